@@ -48,6 +48,16 @@ def time_bucket(micros: str, width: timedelta) -> str:
     return f"(({micros} - pmod({micros}, {in_micros(width)})) DIV {in_micros(width)})"
 
 
+def days_between(first: str, last: str) -> str:
+    """The array of all days from that of one time to that of another, which must not be earlier."""
+    numbers = f"sequence(unix_date(date({first})), unix_date(date({last})))"
+    return f"transform({numbers}, number -> date_from_unix_date(number))"
+
+
+def is_night(time: str) -> str:
+    return f"hour({time}) < 6"
+
+
 def has_begun(day: str, time: str) -> str:
     """Whether a day, at 00:00, is at or before a time. Null if either is."""
     return f"{day} <= CAST({time} AS date)"

@@ -94,12 +94,12 @@ def _bank_copies(extracts: str, tonight: str, columns: str) -> str:
     """
 
 
-_CLIENT = ["last_name", "first_name", "patronymic", "date_of_birth", "passport_num", "passport_valid_to", "phone"]
+CLIENT_ATTRIBUTES = ["last_name", "first_name", "patronymic", "date_of_birth", "passport_num", "passport_valid_to", "phone"]
 _ACCOUNT = ["valid_to", "client"]
 _TERMINAL = ["terminal_type", "terminal_city", "terminal_address"]
-_CLIENT_COPIES = _bank_copies("client_extracts", "bank_clients", f"client_id AS id, {', '.join(_CLIENT)}")
+_CLIENT_COPIES = _bank_copies("client_extracts", "bank_clients", f"client_id AS id, {', '.join(CLIENT_ATTRIBUTES)}")
 
-CLIENT_OUTCOMES_SQL = _walk(_CLIENT_COPIES, _CLIENT)
+CLIENT_OUTCOMES_SQL = _walk(_CLIENT_COPIES, CLIENT_ATTRIBUTES)
 ACCOUNT_OUTCOMES_SQL = _walk(
     _bank_copies("account_extracts", "bank_accounts", "account AS id, valid_to, client"), _ACCOUNT
 )
@@ -107,8 +107,8 @@ CARD_OUTCOMES_SQL = _walk(
     _bank_copies("card_extracts", "bank_cards", "card_num AS id, account AS account_num"), ["account_num"]
 )
 
-CLIENT_HISTORY_SQL = _versions(CLIENT_OUTCOMES_SQL, "client_id", _CLIENT)
-NULL_AWARE_CLIENT_HISTORY_SQL = _versions(_walk(_CLIENT_COPIES, _CLIENT, "IS DISTINCT FROM"), "client_id", _CLIENT)
+CLIENT_HISTORY_SQL = _versions(CLIENT_OUTCOMES_SQL, "client_id", CLIENT_ATTRIBUTES)
+NULL_AWARE_CLIENT_HISTORY_SQL = _versions(_walk(_CLIENT_COPIES, CLIENT_ATTRIBUTES, "IS DISTINCT FROM"), "client_id", CLIENT_ATTRIBUTES)
 ACCOUNT_HISTORY_SQL = _versions(ACCOUNT_OUTCOMES_SQL, "account_num", _ACCOUNT)
 CARD_HISTORY_SQL = _versions(CARD_OUTCOMES_SQL, "cards_num", ["account_num"])
 

@@ -16,6 +16,5 @@ def stage(warehouse: Warehouse, name: str, rows: DataFrame, load_id: str | None
     """
     table = warehouse.staging(name)
     if feed := FEEDS.get(name):
-        delivered_names = {new: old for old, new in feed.renames.items()}
-        rows = accepted(prepare(rows, feed), feed).withColumnsRenamed(delivered_names)
+        rows = accepted(prepare(rows, feed), feed).withColumnsRenamed(feed.delivered_names)
     table.replace(rows, load_id)

@@ -8,7 +8,7 @@ the number of copies merged at once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -118,6 +118,18 @@ def versions(merged: DataFrame) -> DataFrame:
     return merged.where("outcome != 'rejected'").drop("copy_date", "outcome")
 
 
+def differences(old: str, new: str, labels: Mapping[str, str]) -> str:
+    """SQL for the fields in which two structs differ, null being a value; ``labels`` names the fields.
+
+    Gives an array of ``attribute``, ``old_value`` and ``new_value``, all as text.
+    """
+    fields = ", ".join(
+        f"struct('{label}' AS attribute, string({old}.{name}) AS old_value, string({new}.{name}) AS new_value)"
+        for name, label in labels.items()
+    )
+    return f"filter(array({fields}), field -> NOT field.old_value <=> field.new_value)"
+
+
 def _fold(spec: DimensionSpec) -> str:
     """An expression from a key's ``stored`` version and its ``seen`` rows to its versions and rejections."""
     last = "try_element_at(state.accepted, -1)"

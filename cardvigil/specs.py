@@ -61,6 +61,11 @@ class FeedSpec:
     def warehouse_columns(self) -> Columns:
         return {self.renames.get(name, name): kind for name, kind in self.staging_columns.items()}
 
+    @property
+    def delivered_names(self) -> dict[str, str]:
+        """For each warehouse column, its name in the deliveries."""
+        return {self.renames.get(name, name): name for name in self.columns}
+
     @property
     def header_names(self) -> list[str]:
         return [self.headers.get(name, name) for name in self.columns]
