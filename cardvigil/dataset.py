@@ -32,7 +32,7 @@ _EXTRACT_TABLES = {"clients": "client_extracts", "accounts": "account_extracts",
 
 
 class Dataset:
-    """The tables in one folder. Everything is lazy unless a method says that it stores."""
+    """The tables in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardvigil.functions.text import quoted
 from cardvigil.loads.validation import as_rejected, per_key, prepare
+from cardvigil.operators.skew import colocated
 from cardvigil.runtime.concurrency import together
 from cardvigil.runtime.frames import summarize
 from cardvigil.runtime.scratch import materialize, scratch_scope
@@ -16,29 +17,16 @@ CONTENT = [name for name in TRANSACTION_FEED.warehouse_columns if name != "trans
 _CONTENT = f"struct({', '.join(CONTENT)})"
 
 
-def settle(prepared: DataFrame) -> DataFrame:
-    """One row per id: the ``content`` that wins and its ``batch_date``, both null if none does.
-
-    ``contested`` tells whether the id was sent with more than one valid content.
-    """
-    return summarize(
-        per_key(prepared, TRANSACTION_FEED),
-        ["trans_id"],
-        "min(IF(least = greatest, struct(batch_date, least AS content), NULL)) AS winner",
-        "min(least) != max(greatest) AS contested",
-    ).selectExpr("trans_id", "winner.*", "contested")
-
-
 def transaction_facts(rows: DataFrame) -> DataFrame:
     """The facts that an empty table would hold after loading the delivered rows."""
-    return _as_facts(settle(prepare(rows, TRANSACTION_FEED)))
+    return _as_facts(_settle(rows))
 
 
 def load_transactions(warehouse: Warehouse, rows: DataFrame, load_id: str) -> None:
     """Append the facts that aren't stored yet, and quarantine invalid and contradicting rows."""
     with scratch_scope(warehouse.spark):
         prepared = prepare(rows, TRANSACTION_FEED)
-        claims = settle(prepared)
+        claims = _settle(rows)
         if any(write != load_id for write in warehouse.transactions.writes):
             claims = _yield_to_stored(claims, _in_id_range(warehouse.transactions.before(load_id), prepared))
         claims = materialize(claims)
@@ -50,6 +38,19 @@ def load_transactions(warehouse: Warehouse, rows: DataFrame, load_id: str) -> No
         )
 
 
+def _settle(rows: DataFrame) -> DataFrame:
+    """One row per id: the ``content`` that wins and its ``batch_date``, both null if none does.
+
+    ``contested`` tells whether the id was sent with more than one valid content.
+    """
+    return summarize(
+        per_key(prepare(colocated(rows, TRANSACTION_FEED.key), TRANSACTION_FEED), TRANSACTION_FEED),
+        ["trans_id"],
+        "min(IF(least = greatest, struct(batch_date, least AS content), NULL)) AS winner",
+        "min(least) != max(greatest) AS contested",
+    ).selectExpr("trans_id", "winner.*", "contested")
+
+
 def _as_facts(claims: DataFrame) -> DataFrame:
     return claims.where("batch_date IS NOT NULL").selectExpr(
         *(f"content.{name}" if name in CONTENT else name for name in FACT_COLUMNS)

@@ -14,7 +14,7 @@ from cardvigil.runtime.frames import summarize
 def with_session_no(
     rows: DataFrame, keys: Sequence[str], max_gap: timedelta, start: str, end: str | None = None
 ) -> DataFrame:
-    """Add ``session_no``, which counts a key's sessions from 1.
+    """Add ``session_no``, which counts a key's sessions from 1. Rows with a null key or time are left out.
 
     A session ends when more than ``max_gap`` passes without an event. Rows are instants, or
     periods if ``end`` is given; that way finished sessions can be merged with new events.
@@ -24,7 +24,7 @@ def with_session_no(
     many rows it holds.
     """
     slot = time_bucket(epoch_micros(start), max_gap + timedelta(microseconds=1))
-    slotted = rows.selectExpr("*", f"{slot} AS slot")
+    slotted = rows.where(f"{start} IS NOT NULL").selectExpr("*", f"{slot} AS slot")
     order = f"PARTITION BY {', '.join(keys)} ORDER BY slot"
     busy_until = f"max(slot_end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     sessions = (

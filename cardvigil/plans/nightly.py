@@ -80,22 +80,22 @@ def run_nightly(
     warehouse = Warehouse(spark, location)
     warehouse.create()
 
-    # Only the rules need the bank's tables, so those are merged while the files are read.
-    bank_is_loaded = once(partial(sync_bank, warehouse, bank, run_date))
+    # Nothing before the report needs the bank's tables or the marks, so the files are read meanwhile.
+    prepare = once(lambda: together(spark, partial(sync_bank, warehouse, bank, run_date), warehouse.marks.seed))
 
     def load_inbox() -> None:
         for load_id in _loads(warehouse, inbox, options):
             with scratch_scope(spark):
                 load = _store_files(warehouse, inbox, load_id, options)
                 options.on_step("stored", load)
-                bank_is_loaded()
+                prepare()
                 report_load(warehouse, load, run_date, options.rules)
                 options.on_step("reported", load)
                 finish_load(warehouse, load, reported=True)
                 options.on_step("finished", load)
 
     with scratch_scope(spark):
-        together(spark, bank_is_loaded, load_inbox)
+        together(spark, prepare, load_inbox)
     return warehouse
 
 

@@ -12,7 +12,7 @@ from cardvigil.functions.times import interval, midnight
 from cardvigil.operators.periods import DAWN, DUSK
 from cardvigil.operators.scd2 import current
 from cardvigil.plans.feeds import Load
-from cardvigil.rules.documents import listed_owners
+from cardvigil.rules.documents import with_listing
 from cardvigil.rules.owners import link_owners, terminal_cities, with_card_key
 from cardvigil.rules.screening import DEFAULT_SETTINGS, Evidence, RuleSettings, Screening
 from cardvigil.runtime.concurrency import together
@@ -99,7 +99,8 @@ def _evidence(warehouse: Warehouse, in_reach: str, load_id: str | None) -> Evide
 
     def passport_holders() -> DataFrame:
         cards, accounts, clients = (warehouse.history(spec).read() for spec in (CARDS, ACCOUNTS, CLIENTS))
-        return materialize(listed_owners(link_owners(current(cards), accounts, clients), warehouse.blacklist.read()))
+        holders = with_listing(link_owners(current(cards), accounts, clients), warehouse.blacklist.read())
+        return materialize(holders.where("is_listed"))
 
     def owners() -> DataFrame:
         return materialize(stored_owners(warehouse))

@@ -1,22 +1,40 @@
 """What whole jobs leave behind, stated in DuckDB SQL over the source tables. The tests hold the jobs to it."""
 
 from cardvigil.loads import sql as loads
-from cardvigil.rules.sql import CARD_OWNERS_SQL, evidence_sql, report_sql, undated_sql
+from cardvigil.rules.sql import (
+    CARD_OWNERS_SQL,
+    HOLDERS_OF_ALL_VERSIONS_SQL,
+    USES_BY_ALL_HOLDERS_SQL,
+    evidence_sql,
+    report_sql,
+    undated_sql,
+)
 
 _PAST_DAY = "DATE '2024-02-15'"
 
-DAILY_REPLAY_SQL = report_sql(f"""
-judged AS (
-    SELECT facts.*, file_date AS report_day
-    FROM ({loads.KEYED_FACTS_SQL}) facts JOIN (SELECT DISTINCT file_date FROM card_transactions)
-      ON batch_date <= file_date AND trans_date >= file_date - INTERVAL 1 HOUR),
-entries AS (SELECT *, batch_date AS known_from FROM ({loads.BLACKLIST_ENTRIES_SQL})),
-uses AS (
-    SELECT judged.* EXCLUDE (card_num), owners.* EXCLUDE (card_key), terminal_city
-    FROM judged JOIN ({CARD_OWNERS_SQL}) owners USING (card_key)
-    LEFT JOIN ({loads.TERMINAL_HISTORY_SQL})
-      ON terminal = terminal_id AND effective_from <= report_day AND (report_day < effective_to OR NOT deleted_flg))
-""")
+
+def _night_by_night(owners: str) -> str:
+    """The evidence of every date with transactions, as it stood on that date."""
+    return f"""
+    judged AS (
+        SELECT facts.*, file_date AS report_day
+        FROM ({loads.KEYED_FACTS_SQL}) facts JOIN (SELECT DISTINCT file_date FROM card_transactions)
+          ON batch_date <= file_date AND trans_date >= file_date - INTERVAL 1 HOUR),
+    entries AS (SELECT *, batch_date AS known_from FROM ({loads.BLACKLIST_ENTRIES_SQL})),
+    uses AS (
+        SELECT judged.* EXCLUDE (card_num), owners.* EXCLUDE (card_key), terminal_city
+        FROM judged JOIN ({owners}) owners USING (card_key)
+        LEFT JOIN ({loads.TERMINAL_HISTORY_SQL})
+          ON terminal = terminal_id AND effective_from <= report_day AND (report_day < effective_to OR NOT deleted_flg))
+    """
+
+
+DAILY_REPLAY_SQL = report_sql(_night_by_night(CARD_OWNERS_SQL))
+
+DAILY_REPLAY_WITH_HISTORY_SQL = report_sql(
+    _night_by_night(f"SELECT * FROM ({HOLDERS_OF_ALL_VERSIONS_SQL}) WHERE NOT is_former"),
+    passport_uses=USES_BY_ALL_HOLDERS_SQL,
+)
 
 REPORT_SINCE_MARK_SQL = undated_sql(
     report_sql(

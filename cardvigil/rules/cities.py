@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from cardvigil.functions.times import epoch_micros, in_micros, time_bucket
 from cardvigil.runtime.frames import summarize
+from cardvigil.runtime.scratch import materialize
 
 
 def flag_different_cities(uses: DataFrame, window: timedelta, keys: Sequence[str] = ("passport",)) -> DataFrame:
@@ -35,15 +36,17 @@ def flag_different_cities(uses: DataFrame, window: timedelta, keys: Sequence[str
     after = (
         f"IF(lead(terminal_city) {by_start} != terminal_city, lead(first_use) {by_start}, lead(first_use, 2) {by_start})"
     )
-    suspect_stays = (
+    suspect_stays = materialize(
         summarize(slotted, stay, "min(micros) AS first_use", "max(micros) AS last_use")
         .selectExpr(
             "*",
-            f"slot IN (lag(slot) {by_end}, lead(slot) {by_end}) AS shares_slot",
+            f"least(slot - lag(slot) {by_end}, lead(slot) {by_end} - slot) AS slots_to_nearest",
             f"{before} + {in_micros(window)} AS flag_until",
-            f"{after} - {in_micros(window)} AS flag_from",
         )
+        .where("slots_to_nearest <= 1")
+        .selectExpr("*", "slots_to_nearest = 0 AS shares_slot", f"{after} - {in_micros(window)} AS flag_from")
         .where("shares_slot OR first_use <= flag_until OR last_use >= flag_from")
+        .selectExpr(*stay, "shares_slot", "flag_until", "flag_from")
     )
     flagged = slotted.join(suspect_stays, stay).where("shares_slot OR micros <= flag_until OR micros >= flag_from")
     return flagged.selectExpr(*uses.columns)

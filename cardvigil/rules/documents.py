@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from cardvigil.functions.times import has_begun
 from cardvigil.operators.periods import PERIOD, lookup
+from cardvigil.operators.skew import splittable
 from cardvigil.runtime.frames import summarize
 
 _IS_BLACKLISTED = has_begun("entry_dt", "trans_date")
@@ -20,9 +21,10 @@ def flag_expired_contract(uses: DataFrame) -> DataFrame:
     return uses.where(has_begun("valid_to", "trans_date"))
 
 
-def listed_owners(owners: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """The few owners whose passport has an entry. Only their facts can match one."""
-    return owners.join(blacklist.selectExpr("passport_num AS passport").distinct(), "passport", "left_semi")
+def with_listing(owners: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Add ``is_listed`` for the few owners whose passport has an entry. Only their uses need to meet the blacklist."""
+    listed = blacklist.selectExpr("passport_num AS passport", "true AS is_listed").distinct()
+    return owners.join(splittable(listed), "passport", "left")
 
 
 def flag_listed_passport(uses: DataFrame, blacklist: DataFrame) -> DataFrame:

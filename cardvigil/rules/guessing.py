@@ -67,19 +67,22 @@ def falling_runs(
     timeline = Timeline(facts, keys, "trans_date", "trans_id")
     card, order = ", ".join(keys), timeline.segment_order
     whole_run = f"OVER (PARTITION BY {card}, segment, run_no)"
-    goes_on = f"amt < lag(amt) OVER ({order}) AND micros - lag(micros) OVER ({order}) <= {in_micros(window)}"
+    follows = f"amt < lag(amt) OVER ({order}) AND micros - lag(micros) OVER ({order}) <= {in_micros(window)}"
+    is_followed = f"amt > lead(amt) OVER ({order}) AND lead(micros) OVER ({order}) - micros <= {in_micros(window)}"
     candidates = (
         timeline.segmented()
         .selectExpr(
             "*",
-            f"({goes_on}) IS NOT TRUE AS opens_run",
+            f"({follows}) IS NOT TRUE AS opens_run",
+            f"{is_followed} AS is_followed",
             f"lag(micros) OVER ({order}) IS NULL AS opens_segment",
-            f"lead(micros) OVER ({order}) IS NULL AS ends_segment",
+            f"is_split AND (lag(micros) OVER ({order}) IS NULL OR lead(micros) OVER ({order}) IS NULL) AS at_cut",
         )
+        .where("NOT opens_run OR is_followed OR at_cut")
         .selectExpr("*", f"count_if(opens_run) OVER ({order} ROWS UNBOUNDED PRECEDING) AS run_no")
         .selectExpr(
             "*",
-            f"is_split AND bool_or(opens_segment OR ends_segment) {whole_run} AS at_border",
+            f"bool_or(at_cut) {whole_run} AS at_border",
             f"count_if({IS_REJECT}) {whole_run} AS run_rejects",
         )
         .where(f"at_border OR run_rejects >= {min_rejects}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
@@ -29,8 +29,18 @@ RULE_LABELS = {
 RULES = tuple(RULE_LABELS)
 
 _REPORTABLE = has_begun("report_day", "trans_date")
+
+# The columns of a report row and of a hit, and those in which equal guessing attempts are merged.
 _ALERT = ("report_day", "trans_date", "passport", "fio", "phone")
 _HIT = ("trans_id", "client_id", "trans_date", "card_key", "terminal", "amt", "oper_result")
+_ATTEMPT = ("report_day", "lookup_day", "card_key", "trans_date", "oper_result")
+
+# The further columns of a use that each rule tests.
+_TESTED = {
+    "bad_passport": ("lookup_day", "passport", "passport_valid_to", "is_listed"),
+    "expired_contract": ("valid_to",),
+    "different_cities": ("passport", "terminal_city"),
+}
 
 
 @dataclass(frozen=True)
@@ -120,22 +130,21 @@ class Screening:
         """The rows of the fraud report, with the report day as ``batch_date``."""
         uses = once(partial(self._uses, rules, _ALERT))
         alerts = {
-            "bad_passport": self._passport_alerts,
+            "bad_passport": lambda: self._with_bad_passport(uses, documents.match_entries),
             "expired_contract": lambda: documents.flag_expired_contract(uses()),
             "different_cities": lambda: self._in_different_cities(uses()).selectExpr(*_ALERT).distinct(),
-            "amount_guessing": self._guessing_alerts,
+            "amount_guessing": lambda: self._with_owners(materialize(self._guesses().selectExpr(*_ATTEMPT).distinct())),
         }
-        found = together(self._spark, *(alerts[rule] for rule in rules))
+        label = " ".join(f"WHEN '{rule}' THEN '{RULE_LABELS[rule]}'" for rule in rules)
         return (
-            union_all(rows.selectExpr(*_ALERT, f"'{RULE_LABELS[rule]}' AS event_type") for rule, rows in zip(rules, found))
-            .where(_REPORTABLE)
+            self._run({rule: alerts[rule] for rule in rules}, _ALERT)
             .where(f"NOT ({is_one_of('report_day', self._confined)} AND date(trans_date) > report_day)")
             .selectExpr(
                 "trans_date AS event_dt",
                 "passport",
                 "fio",
                 "phone",
-                "event_type",
+                f"CASE rule {label} END AS event_type",
                 f"{midnight(run_date)} AS report_dt",
                 "report_day AS batch_date",
             )
@@ -145,52 +154,49 @@ class Screening:
         """What stands behind the report: one row per transaction, client and rule that flags it."""
         uses = once(partial(self._uses, rules, _HIT))
         flagged = {
-            "bad_passport": self._with_bad_passport,
+            "bad_passport": lambda: self._with_bad_passport(uses, documents.flag_listed_passport),
             "expired_contract": lambda: documents.flag_expired_contract(uses()),
             "different_cities": lambda: self._in_different_cities(uses()),
-            "amount_guessing": lambda: self._with_owners(self._guesses()),
+            "amount_guessing": lambda: self._with_owners(materialize(self._guesses())),
         }
-        found = together(self._spark, *(flagged[rule] for rule in rules))
+        hits = self._run({rule: flagged[rule] for rule in rules}, _HIT)
+        return hits.selectExpr("trans_id", "client_id", "rule", "* EXCEPT (trans_id, client_id, rule)").distinct()
+
+    def _run(self, rules: Mapping[str, Callable[[], DataFrame]], columns: Sequence[str]) -> DataFrame:
+        found = together(self._evidence.facts.sparkSession, *rules.values())
         return union_all(
-            rows.where(_REPORTABLE).selectExpr(*_HIT[:2], f"'{rule}' AS rule", *_HIT[2:]) for rule, rows in zip(rules, found)
-        ).distinct()
+            rows.where(_REPORTABLE).selectExpr(*columns, f"'{rule}' AS rule")
+            for rule, rows in zip(rules, found, strict=True)
+        )
 
     def _with_owners(self, facts: DataFrame, owners: DataFrame | None = None) -> DataFrame:
         return lookup(facts, self._evidence.owners if owners is None else owners, "card_key", "lookup_day")
 
     def _uses(self, rules: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """The one large join. The cities rule reads it twice, so it is stored if that rule runs."""
-        facts = self._evidence.facts
-        if "different_cities" not in rules:
-            return self._with_owners(facts)
-        uses = self._with_owners(lookup(facts, self._evidence.cities, "terminal", "lookup_day", "left"))
-        needed = dict.fromkeys((*columns, "report_day", "passport", "valid_to", "terminal_city"))
-        return materialize(uses.selectExpr(*needed))
+        """The one large join, which three rules share. It is stored unless it will be read only once."""
+        facts, owners = self._evidence.facts, self._evidence.owners
+        if "bad_passport" in rules and self._evidence.passport_holders is None:
+            owners = materialize(documents.with_listing(owners, self._evidence.blacklist))
+        if "different_cities" in rules:
+            facts = lookup(facts, self._evidence.cities, "terminal", "lookup_day", "left")
+        elif len(rules) == 1:
+            return self._with_owners(facts, owners)
+        uses = self._with_owners(facts, owners)
+        needed = {"report_day", *columns, *(name for rule in rules for name in _TESTED.get(rule, ()))}
+        return materialize(uses.selectExpr(*(name for name in uses.columns if name in needed)))
 
     def _in_different_cities(self, uses: DataFrame) -> DataFrame:
-        return flag_different_cities(uses, self._settings.city_window, ["report_day", "passport"])
+        return flag_different_cities(uses, self._settings.city_window, ["passport", "report_day"])
 
     def _guesses(self) -> DataFrame:
         facts, settings = self._evidence.facts.where(_REPORTABLE), self._settings
-        return flag_amount_guessing(facts, settings.guessing_window, settings.min_rejects, ["report_day", "card_key"])
-
-    def _guessing_alerts(self) -> DataFrame:
-        attempts = self._guesses().selectExpr("report_day", "lookup_day", "card_key", "trans_date", "oper_result")
-        return self._with_owners(attempts.distinct())
-
-    def _listed_uses(self) -> DataFrame:
-        evidence = self._evidence
-        holders = evidence.owners if evidence.passport_holders is None else evidence.passport_holders
-        return self._with_owners(evidence.facts, documents.listed_owners(holders, evidence.blacklist))
-
-    def _with_bad_passport(self) -> DataFrame:
-        evidence = self._evidence
-        if not self._settings.any_invalid_passport:
-            return documents.flag_listed_passport(self._listed_uses(), evidence.blacklist)
-        clients = evidence.owners.drop("card_num", "account_num", "valid_to")
-        return documents.flag_invalid_passport(self._with_owners(evidence.facts, clients), evidence.blacklist)
+        return flag_amount_guessing(facts, settings.guessing_window, settings.min_rejects, ["card_key", "report_day"])
 
-    def _passport_alerts(self) -> DataFrame:
+    def _with_bad_passport(
+        self, uses: Callable[[], DataFrame], flag: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        facts, blacklist, holders = self._evidence.facts, self._evidence.blacklist, self._evidence.passport_holders
         if self._settings.any_invalid_passport:
-            return self._with_bad_passport()
-        return documents.match_entries(self._listed_uses(), self._evidence.blacklist)
+            clients = self._evidence.owners.drop("card_num", "account_num", "valid_to")
+            return documents.flag_invalid_passport(self._with_owners(facts, clients), blacklist)
+        return flag(uses().where("is_listed") if holders is None else self._with_owners(facts, holders), blacklist)

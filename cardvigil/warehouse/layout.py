@@ -124,9 +124,8 @@ class Warehouse:
         return self.tables.setdefault(name, Table(self.spark, f"{self.location}/{name}", columns, **layout))
 
     def create(self) -> None:
-        """Create the tables and load marks that are missing."""
+        """Create the tables that are missing."""
         together(self.spark, *(table.create for table in self.tables.values()))
-        self.marks.seed()
 
     def register_views(self) -> None:
         """Make the present contents of all tables available to ``spark.sql`` under their names."""

@@ -52,7 +52,7 @@ class Table:
     ):
         self.spark = spark
         self.columns = columns
-        self._location = location
+        self.location = location
         self._partition_by = partition_by
         self._sort_by = sort_by
         self._known: _Version | None = None
@@ -60,7 +60,7 @@ class Table:
 
     @cached_property
     def _folder(self) -> Folder:
-        return Folder(self.spark, self._location)
+        return Folder(self.spark, self.location)
 
     def exists(self) -> bool:
         return self._folder.exists("_versions")

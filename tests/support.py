@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}
 
@@ -25,6 +27,18 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, (frame.selectExpr(*columns) if columns else frame).collect()))
