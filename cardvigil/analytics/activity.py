@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from cardvigil.functions.amounts import IS_REJECT, IS_SUCCESS
 from cardvigil.functions.times import from_epoch_micros, in_micros, interval
+from cardvigil.operators.skew import splittable
 from cardvigil.operators.timeline import Timeline
 from cardvigil.runtime.frames import summarize
 from cardvigil.runtime.scratch import materialize, materialize_all
@@ -67,7 +68,7 @@ def purchase_points(facts: DataFrame, verdicts: DataFrame, look_back: timedelta,
     frauds = visits.join(verdicts.where("is_fraud"), "trans_id", "left_semi")
     first_frauds = materialize(summarize(frauds, ["card_key"], "min(trans_date) AS first_fraud"))
     customers = summarize(
-        visits.where("terminal IS NOT NULL").join(first_frauds, "card_key", "left"),
+        splittable(visits.where("terminal IS NOT NULL").join(first_frauds, "card_key", "left")),
         ["terminal", "card_key"],
         f"bool_or(trans_date < first_fraud AND trans_date >= first_fraud - {interval(look_back)}) AS is_victim",
     )

@@ -42,6 +42,12 @@ def expiring(facts: DataFrame, owners: DataFrame, today: date, horizon_days: int
         documents.where(f"days_left BETWEEN 0 AND {horizon_days}")
         .join(summarize(recent, ["card_key"], "count(*) AS uses"), "card_key", "left")
         .selectExpr(
-            "card_num", "document", "client_id", "phone", "expires_on", "days_left", "nvl(uses, 0) AS recent_transactions"
+            "card_num",
+            "document",
+            "client_id",
+            "phone",
+            "expires_on",
+            "days_left",
+            "nvl(uses, 0) AS recent_transactions",
         )
     )

@@ -111,5 +111,7 @@ def stratified_sample(hits: DataFrame, size: int, seed: int = 0) -> DataFrame:
         candidates.selectExpr("*", f"{draw} AS draw")
         .where(f"draw <= {size}")
         .join(summarize(candidates, stratum, "count(*) AS stratum_size"), stratum)
-        .selectExpr("rule", "trans_id", "event_day", "stratum_size", f"stratum_size / least(stratum_size, {size}) AS weight")
+        .selectExpr(
+            "rule", "trans_id", "event_day", "stratum_size", f"stratum_size / least(stratum_size, {size}) AS weight"
+        )
     )

@@ -28,8 +28,8 @@ CLIENT_RANKING_SQL = f"""
 SELECT client_id,
        CAST(row_number() OVER (ORDER BY rules_tripped DESC, success_amt DESC, client_id) AS INTEGER) AS risk_rank,
        {FULL_NAME_SQL} AS fio, phone, rules_tripped, transactions, success_amt, last_hit_dt
-FROM (SELECT client_id, CAST(count(DISTINCT rule) AS INTEGER) AS rules_tripped, count(DISTINCT trans_id) AS transactions,
-             {_SUCCESS_AMT} AS success_amt, max(trans_date) AS last_hit_dt
+FROM (SELECT client_id, CAST(count(DISTINCT rule) AS INTEGER) AS rules_tripped,
+             count(DISTINCT trans_id) AS transactions, {_SUCCESS_AMT} AS success_amt, max(trans_date) AS last_hit_dt
       FROM ({HITS_SQL}) GROUP BY client_id)
 JOIN bank_clients USING (client_id)
 QUALIFY risk_rank <= 100
@@ -52,11 +52,12 @@ QUALIFY city_rank <= 5
 CASES_SQL = f"""
 WITH hits AS ({HITS_SQL}),
 moments AS (
-    SELECT *, coalesce(trans_date > lag(trans_date) OVER (PARTITION BY client_id ORDER BY trans_date) + INTERVAL 24 HOUR,
-                       true) AS opens
+    SELECT *, lag(trans_date) OVER (PARTITION BY client_id ORDER BY trans_date) AS previous,
+           coalesce(trans_date > previous + INTERVAL 24 HOUR, true) AS opens
     FROM (SELECT DISTINCT client_id, trans_date FROM hits)),
 numbered AS (
-    SELECT *, CAST(count(*) FILTER (WHERE opens) OVER (PARTITION BY client_id ORDER BY trans_date) AS INTEGER) AS case_no
+    SELECT *, CAST(count(*) FILTER (WHERE opens) OVER (PARTITION BY client_id ORDER BY trans_date) AS INTEGER)
+              AS case_no
     FROM moments)
 SELECT client_id, case_no, min(trans_date) AS opened_dt, max(trans_date) AS last_dt,
        count(DISTINCT trans_id) AS transactions, count(DISTINCT card_key) AS cards,
@@ -98,7 +99,8 @@ FROM judged LEFT JOIN flags USING (trans_id, rule) GROUP BY rule
 
 
 def _past(span: str) -> str:
-    return f"OVER (PARTITION BY card_key ORDER BY trans_date RANGE BETWEEN {span} PRECEDING AND CURRENT ROW EXCLUDE GROUP)"
+    frame = f"RANGE BETWEEN {span} PRECEDING AND CURRENT ROW EXCLUDE GROUP"
+    return f"OVER (PARTITION BY card_key ORDER BY trans_date {frame})"
 
 
 VELOCITY_SQL = f"""
@@ -148,7 +150,8 @@ GROUP BY passport, blocked_from, known_on
 
 EXPIRING_DOCUMENTS_SQL = f"""
 WITH recent AS (
-    SELECT card_key FROM ({KEYED_FACTS_SQL}) WHERE trans_date >= DATE '2024-03-03' - 30 AND trans_date < DATE '2024-03-03')
+    SELECT card_key FROM ({KEYED_FACTS_SQL})
+    WHERE trans_date >= DATE '2024-03-03' - 30 AND trans_date < DATE '2024-03-03')
 SELECT card_num, document, client_id, phone, expires_on, CAST(expires_on - DATE '2024-03-03' AS INTEGER) AS days_left,
        (SELECT count(*) FROM recent WHERE recent.card_key = papers.card_key) AS recent_transactions
 FROM (SELECT *, unnest(['contract', 'passport']) AS document, unnest([valid_to, passport_valid_to]) AS expires_on

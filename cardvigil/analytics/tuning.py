@@ -83,8 +83,9 @@ def _city_hits(evidence: Evidence, windows: Sequence[int]) -> DataFrame:
 
 
 def _guessing_hits(evidence: Evidence, windows: Sequence[int], min_rejects: Sequence[int]) -> DataFrame:
-    runs = materialize(falling_runs(evidence.facts.where(_REPORTABLE), timedelta(minutes=max(windows)), min(min_rejects)))
-    per_threshold = runs.selectExpr("*", f"explode(array({', '.join(map(str, min_rejects))})) AS min_rejects").selectExpr(
+    facts, thresholds = evidence.facts.where(_REPORTABLE), ", ".join(map(str, min_rejects))
+    runs = materialize(falling_runs(facts, timedelta(minutes=max(windows)), min(min_rejects)))
+    per_threshold = runs.selectExpr("*", f"explode(array({thresholds})) AS min_rejects").selectExpr(
         "* EXCEPT (run)", "struct(run, min_rejects) AS run"
     )
     flagged = union_all(

@@ -86,7 +86,10 @@ def _settings(args: Namespace) -> RuleSettings:
 
 def _options(args: Namespace) -> NightlyOptions:
     return NightlyOptions(
-        rules=_settings(args), last_file_only=args.last_file_only, strict=args.strict, dates_per_load=args.dates_per_load
+        rules=_settings(args),
+        last_file_only=args.last_file_only,
+        strict=args.strict,
+        dates_per_load=args.dates_per_load,
     )
 
 

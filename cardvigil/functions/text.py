@@ -4,8 +4,8 @@ from __future__ import annotations
 
 
 def quoted(text: str) -> str:
-    """A text as a SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as a SQL literal. Spark would take ``${...}`` for a variable even inside quotes."""
+    return "'" + text.replace("\\", r"\\").replace("'", r"\'").replace("$", r"\u0024") + "'"
 
 
 def card_key(card_number: str) -> str:

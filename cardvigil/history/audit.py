@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardvigil.operators.periods import PERIOD, merge_adjacent, overlay
 from cardvigil.operators.scd2 import current, differences
+from cardvigil.operators.skew import splittable
 from cardvigil.runtime.frames import summarize
 from cardvigil.specs import DimensionSpec
 
@@ -26,7 +27,7 @@ def change_log(history: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def cards_of_clients(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Every card that is or ever was on an account that a client holds now. Takes the three histories."""
-    attached = (
+    attached = splittable(
         cards.selectExpr("cards_num", "account_num", "deleted_flg")
         .join(current(accounts).selectExpr("account_num", "client AS client_id"), "account_num")
         .join(current(clients).selectExpr("client_id"), "client_id")

@@ -94,7 +94,9 @@ def _bank_copies(extracts: str, tonight: str, columns: str) -> str:
     """
 
 
-CLIENT_ATTRIBUTES = ["last_name", "first_name", "patronymic", "date_of_birth", "passport_num", "passport_valid_to", "phone"]
+CLIENT_ATTRIBUTES = [
+    "last_name", "first_name", "patronymic", "date_of_birth", "passport_num", "passport_valid_to", "phone"
+]
 _ACCOUNT = ["valid_to", "client"]
 _TERMINAL = ["terminal_type", "terminal_city", "terminal_address"]
 _CLIENT_COPIES = _bank_copies("client_extracts", "bank_clients", f"client_id AS id, {', '.join(CLIENT_ATTRIBUTES)}")
@@ -108,7 +110,9 @@ CARD_OUTCOMES_SQL = _walk(
 )
 
 CLIENT_HISTORY_SQL = _versions(CLIENT_OUTCOMES_SQL, "client_id", CLIENT_ATTRIBUTES)
-NULL_AWARE_CLIENT_HISTORY_SQL = _versions(_walk(_CLIENT_COPIES, CLIENT_ATTRIBUTES, "IS DISTINCT FROM"), "client_id", CLIENT_ATTRIBUTES)
+NULL_AWARE_CLIENT_HISTORY_SQL = _versions(
+    _walk(_CLIENT_COPIES, CLIENT_ATTRIBUTES, "IS DISTINCT FROM"), "client_id", CLIENT_ATTRIBUTES
+)
 ACCOUNT_HISTORY_SQL = _versions(ACCOUNT_OUTCOMES_SQL, "account_num", _ACCOUNT)
 CARD_HISTORY_SQL = _versions(CARD_OUTCOMES_SQL, "cards_num", ["account_num"])
 

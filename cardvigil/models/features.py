@@ -68,4 +68,6 @@ def transaction_features(facts: DataFrame, cities: DataFrame) -> DataFrame:
     by_card = Timeline(located, ["card"], "trans_date", "trans_id").with_trailing_sums(_CARD_SUMS)
     by_card = materialize(by_card.selectExpr("* EXCEPT (micros, previous_micros)", "micros - previous_micros AS pause"))
     by_city = Timeline(by_card, ["card", "city"], "trans_date", "trans_id").with_trailing_sums(_CITY_SUMS)
-    return by_city.selectExpr("trans_id", "trans_date", *(f"double({value}) AS {name}" for name, value in FEATURES.items()))
+    return by_city.selectExpr(
+        "trans_id", "trans_date", *(f"double({value}) AS {name}" for name, value in FEATURES.items())
+    )

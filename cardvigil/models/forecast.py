@@ -26,7 +26,9 @@ def city_volumes(facts: DataFrame, cities: DataFrame, first_day: date, last_day:
     in_range = facts.selectExpr("terminal", "date(trans_date) AS event_day").where(
         f"event_day BETWEEN {day_literal(first_day)} AND {day_literal(ahead[-1])}"
     )
-    counts = materialize(summarize(in_range.join(cities, "terminal"), ["terminal_city", "event_day"], "count(*) AS actual"))
+    counts = materialize(
+        summarize(in_range.join(cities, "terminal"), ["terminal_city", "event_day"], "count(*) AS actual")
+    )
 
     history = counts.where(f"event_day <= {day_literal(last_day)}")
     totals = dict.fromkeys(past, 0) | dict(summarize(history, ["event_day"], "sum(actual)").collect())

@@ -85,7 +85,8 @@ def _best_rule(profiles: DataFrame, max_conditions: int) -> int | None:
         quality = {rule: _quality(*counts, base_rate) for rule, counts in coverage.items() if counts[1] >= MIN_FRAUDS}
         beam = sorted(quality, key=lambda rule: (-quality[rule], rule))[:BEAM_WIDTH]
         for rule in beam:
-            if quality[rule] > MIN_IMPROVEMENT * best_quality and _sure_precision(*coverage[rule]) >= MIN_LIFT * base_rate:
+            is_precise = _sure_precision(*coverage[rule]) >= MIN_LIFT * base_rate
+            if is_precise and quality[rule] > MIN_IMPROVEMENT * best_quality:
                 best, best_quality = rule, quality[rule]
     return best
 

@@ -69,7 +69,9 @@ def assign(warehouse: Warehouse, habits: DataFrame) -> DataFrame:
     """Add the ``segment`` with the nearest stored centre; segments are numbered by rising activity."""
     axes = sorted(model(warehouse).read().collect())
     distances = (
-        " + ".join(f"pow({_standardised(axis.habit, axis.mean, axis.scale)} - {axis.centres[segment]!r}D, 2)" for axis in axes)
+        " + ".join(
+            f"pow({_standardised(axis.habit, axis.mean, axis.scale)} - {axis.centres[segment]!r}D, 2)" for axis in axes
+        )
         for segment in range(len(axes[0].centres))
     )
     candidates = ", ".join(f"struct({distance} AS distance, {i} AS segment)" for i, distance in enumerate(distances))

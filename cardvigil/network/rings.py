@@ -26,12 +26,13 @@ def ring_communities(hits: DataFrame, owners: DataFrame) -> DataFrame:
 
     # What only one client uses says nothing about who belongs together; it just follows that client.
     members, ties = communities(edges.join(users.where("users > 1"), "tie", "left_semi"))
-    members = materialize(
-        edges.selectExpr("member").distinct().join(members, "member", "left").selectExpr("member", "nvl(label, member) AS label")
-    )
+    everyone = edges.selectExpr("member").distinct().join(members, "member", "left")
+    members = materialize(everyone.selectExpr("member", "nvl(label, member) AS label"))
     ties = union_all([ties, users.where("users = 1").join(members, "member").selectExpr("tie", "label")])
 
-    nodes = union_all([members.selectExpr("'client:' || member AS node", "label"), ties.selectExpr("tie AS node", "label")])
+    nodes = union_all(
+        [members.selectExpr("'client:' || member AS node", "label"), ties.selectExpr("tie AS node", "label")]
+    )
     return nodes.join(splittable(_descriptions(edges, members, ties)), "label").selectExpr(
         "substring_index(node, ':', 1) AS node_type",
         "substr(node, instr(node, ':') + 1) AS node_id",
@@ -48,7 +49,9 @@ def _ties(hits: DataFrame, owners: DataFrame) -> DataFrame:
     )
     return union_all(
         [
-            terminals.selectExpr("client_id AS member", "'terminal:' || terminal AS tie", "length(bin(hits)) AS weight"),
+            terminals.selectExpr(
+                "client_id AS member", "'terminal:' || terminal AS tie", "1 + int(log2(hits)) AS weight"
+            ),
             personal.distinct().selectExpr("*", f"{PERSONAL_TIE_WEIGHT} AS weight"),
         ]
     ).where("tie IS NOT NULL")

@@ -11,8 +11,9 @@ from cardvigil.runtime.scratch import materialize
 
 def propagated_risk(facts: DataFrame, verdicts: DataFrame, passes: int, damping: float) -> DataFrame:
     """The risk of every card and terminal. Risks add up to 1, or are all 0 without confirmed fraud."""
-    visits = facts.where("card_key IS NOT NULL AND terminal IS NOT NULL").join(verdicts.where("is_fraud"), "trans_id", "left")
-    pairs = visits.selectExpr("'card:' || card_key AS a", "'terminal:' || terminal AS b", "is_fraud")
+    visits = facts.where("card_key IS NOT NULL AND terminal IS NOT NULL")
+    judged = visits.join(verdicts.where("is_fraud"), "trans_id", "left")
+    pairs = judged.selectExpr("'card:' || card_key AS a", "'terminal:' || terminal AS b", "is_fraud")
     edges = materialize(summarize(pairs, ["a", "b"], "bool_or(is_fraud) AS saw_fraud"))
     sources = edges.where("saw_fraud").selectExpr("a AS node").distinct()
     base = sources.selectExpr("node", f"1 / {max(sources.count(), 1)} AS rank")

@@ -3,7 +3,7 @@
 The aim is bipartite modularity (Barber, 2007): more weight inside a community than the degrees of
 its nodes would give by chance. Since that expectation is subtracted, a hub that everybody touches
 doesn't glue everybody together. As in Liu and Murata's LPAb+ (2010), the two sides take turns to
-pick their best labels, and communities merge where that gains more. No step lowers the modularity.
+pick their best labels, and communities merge where that gains more.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cardvigil.operators.skew import splittable
-from cardvigil.runtime.frames import summarize
+from cardvigil.runtime.frames import summarize, union_all
 from cardvigil.runtime.scratch import materialize
 
 
@@ -20,26 +20,29 @@ def communities(edges: DataFrame, max_passes: int = 4) -> tuple[DataFrame, DataF
 
     Returns ``member``, ``label`` and ``tie``, ``label``. A label is one of the members.
     """
-    edges = materialize(edges)
+    members, ties = (
+        splittable(summarize(edges, [side], f"sum(weight) AS {side}_degree")) for side in ("member", "tie")
+    )
+    edges = materialize(edges.join(members, "member").join(ties, "tie"))
     total = edges.selectExpr("sum(weight)").first()[0] or 1
-    members = summarize(edges, ["member"], "sum(weight) AS degree").selectExpr("*", "member AS label")
+    members = edges.selectExpr("member", "member_degree", "member AS label").distinct()
     for _ in range(max_passes):
         ties = _best_labels(edges, members, "member", "tie", total)
-        moved = _merged(edges, _best_labels(edges, ties, "tie", "member", total), ties, total)
-        settled = moved.join(members, ["member", "label"], "left_anti").isEmpty()
-        members = moved
-        if settled:
+        before, members = members, _merged(edges, _best_labels(edges, ties, "tie", "member", total), ties, total)
+        if members.join(before, ["member", "label"], "left_anti").isEmpty():
             break
-    return members.drop("degree"), _best_labels(edges, members, "member", "tie", total).drop("degree")
+    else:
+        ties = _best_labels(edges, members, "member", "tie", total)
+    return members.selectExpr("member", "label"), ties.selectExpr("tie", "label")
 
 
 def _best_labels(edges: DataFrame, labelled: DataFrame, known: str, chooser: str, total: int) -> DataFrame:
     """Give each node of one side the label, among its neighbours', that adds most to the modularity."""
-    pull = summarize(edges.join(splittable(labelled), known), [chooser, "label"], "sum(weight) AS pull")
-    degrees = splittable(summarize(edges, [chooser], "sum(weight) AS degree"))
-    scored = pull.join(_volumes(labelled, "volume"), "label").join(degrees, chooser)
-    best = f"min(struct(degree / {total} * volume - pull, label)).label AS label"
-    return materialize(summarize(scored, [chooser], "max(degree) AS degree", best))
+    node = [chooser, f"{chooser}_degree"]
+    pull = summarize(edges.join(splittable(labelled), known), [*node, "label"], "sum(weight) AS pull")
+    volumes = splittable(summarize(labelled, ["label"], f"sum({known}_degree) AS volume"))
+    best = f"min(struct({chooser}_degree / {total} * volume - pull, label)).label AS label"
+    return materialize(summarize(pull.join(volumes, "label"), node, best))
 
 
 def _merged(edges: DataFrame, members: DataFrame, ties: DataFrame, total: int) -> DataFrame:
@@ -48,21 +51,19 @@ def _merged(edges: DataFrame, members: DataFrame, ties: DataFrame, total: int) -
         edges.join(members.selectExpr("member", "label AS a"), "member")
         .join(ties.selectExpr("tie", "label AS b"), "tie")
         .where("a != b")
-        .selectExpr("inline(array(struct(a AS label, b AS other), struct(b AS label, a AS other)))", "weight")
+        .selectExpr("stack(2, a, b, b, a) AS (label, other)", "weight")
     )
-    volumes = splittable(_volumes(members, "members").join(_volumes(ties, "ties"), "label", "full").fillna(0))
+    sides = ("nvl(sum(member_degree), 0) AS members", "nvl(sum(tie_degree), 0) AS ties")
+    volumes = splittable(summarize(union_all([members, ties]), ["label"], *sides))
     gains = (
         summarize(across, ["label", "other"], "sum(weight) AS weight")
         .join(volumes, "label")
-        .join(volumes.selectExpr("label AS other", "members AS other_members", "ties AS other_ties"), "other")
+        .join(volumes.toDF("other", "other_members", "other_ties"), "other")
         .selectExpr("*", f"weight - (members / {total} * other_ties + other_members / {total} * ties) AS gain")
         .where("gain > 0")
     )
     wishes = summarize(gains, ["label"], "min(struct(-gain, other)).other AS other")
     pairs = wishes.selectExpr("greatest(label, other) AS label", "least(label, other) AS merged")
-    mutual = splittable(summarize(pairs, ["label", "merged"], "count(*) AS wishes").where("wishes = 2"))
-    return materialize(members.join(mutual, "label", "left").selectExpr("member", "degree", "nvl(merged, label) AS label"))
-
-
-def _volumes(labelled: DataFrame, name: str) -> DataFrame:
-    return splittable(summarize(labelled, ["label"], f"sum(degree) AS {name}"))
+    mutual = summarize(pairs, ["label", "merged"], "count(*) AS wishes").where("wishes = 2")
+    relabelled = members.join(mutual, "label", "left")
+    return materialize(relabelled.selectExpr("member", "member_degree", "nvl(merged, label) AS label"))

@@ -41,7 +41,9 @@ def components(memberships: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its least one."""
     parents = splittable(summarize(edges, ["high"], "min(low) AS parent").withColumnRenamed("high", "low"))
-    return edges.join(parents, "low", "left").selectExpr("high", "nvl(parent, low) AS low", "parent IS NOT NULL AS moved")
+    return edges.join(parents, "low", "left").selectExpr(
+        "high", "nvl(parent, low) AS low", "parent IS NOT NULL AS moved"
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -70,11 +70,11 @@ def _with_gaps(versions: DataFrame, key: str) -> DataFrame:
     order = f"OVER (PARTITION BY {key} ORDER BY effective_from)"
     gaps = (
         versions.selectExpr(
-            key,
-            f"struct(lag(effective_to, 1, {DAWN}) {order} AS effective_from, effective_from AS effective_to) AS before",
-            f"struct(effective_to AS effective_from, IF(lead(1) {order} IS NULL, {DUSK}, NULL) AS effective_to) AS after",
+            "*",
+            f"lag(effective_to, 1, {DAWN}) {order} AS gap_from",
+            f"IF(lead(effective_from) {order} IS NULL, {DUSK}, NULL) AS gap_to",
         )
-        .selectExpr(key, "inline(array(before, after))")
+        .selectExpr(key, "stack(2, gap_from, effective_from, effective_to, gap_to) AS (effective_from, effective_to)")
         .where("effective_from < effective_to")
     )
     return union_all([versions, gaps])

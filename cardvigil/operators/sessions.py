@@ -30,6 +30,8 @@ def with_session_no(
     sessions = (
         summarize(slotted, [*keys, "slot"], f"min({start}) AS slot_start", f"max({end or start}) AS slot_end")
         .selectExpr(*keys, "slot", f"coalesce(slot_start - {busy_until} > {interval(max_gap)}, true) AS opens")
-        .selectExpr(*keys, "slot", f"CAST(count_if(opens) OVER ({order} ROWS UNBOUNDED PRECEDING) AS int) AS session_no")
+        .selectExpr(
+            *keys, "slot", f"CAST(count_if(opens) OVER ({order} ROWS UNBOUNDED PRECEDING) AS int) AS session_no"
+        )
     )
     return slotted.join(sessions, [*keys, "slot"]).drop("slot")

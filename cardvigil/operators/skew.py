@@ -18,15 +18,17 @@ def colocated(rows: DataFrame, key: str) -> DataFrame:
     keyed = rows.where(f"{key} IS NOT NULL")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = keyed.selectExpr(key).sample(_PROBED_SHARE, seed=0).groupBy(key).count()
-    (is_hot,) = probes.selectExpr(f"max(count) >= greatest({_MIN_PROBES_OF_HOT_KEY}, sum(count) / {2 * partitions})").first()
+    largest, total = probes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
+    is_hot = largest >= max(_MIN_PROBES_OF_HOT_KEY, total / partitions / 2)
     return keyed if is_hot else keyed.repartition(key)
 
 
-def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join, on its own grouping key, with rows that may have a hot key.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Keep a join on a hot key apart from a grouping by that key right before or after it.
 
-    Spark splits an oversized join partition only if both sides come straight from a shuffle.
-    An aggregate would lend the join its partitioning instead, and the hot key would stay in one
-    task. Coalescing to more partitions than there are moves no data but hides that partitioning.
+    Spark splits an oversized join partition only if both sides come straight from a shuffle and
+    nothing relies on the result's partitioning. A neighbouring aggregate would share the join's
+    partitioning instead, and the hot key would stay in one task. Coalescing to more partitions
+    than there are moves no data but hides the partitioning.
     """
-    return per_key.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
+    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)

@@ -24,9 +24,8 @@ SEGMENTS_PER_PARTITION = 4
 MAX_SEGMENTS = 16_384
 PROBES_PER_SEGMENT = 16
 
-
-def _position(micros: str, tiebreak: str) -> str:
-    return f"named_struct('micros', {micros}, 'tiebreak', {tiebreak})"
+TrailingSums = Mapping[str, tuple[str, timedelta]]
+"""For each new column, the non-null expression that is summed and how far the sum looks back."""
 
 
 class Timeline:
@@ -37,58 +36,75 @@ class Timeline:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], time: str, tiebreak: str):
-        self.keys = list(keys)
+        self._keys = list(keys)
         self._tiebreak = tiebreak
         placed = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, time)))
         self._rows = placed.selectExpr("*", f"{epoch_micros(time)} AS micros")
-        self._cuts = self._find_cuts()
+        self._large_keys = self._probe()
 
     @property
     def segment_order(self) -> str:
         """The window specification that walks one segment in order."""
-        return f"PARTITION BY {', '.join(self.keys)}, segment ORDER BY micros, {self._tiebreak}"
+        return f"PARTITION BY {', '.join(self._keys)}, segment ORDER BY micros, {self._tiebreak}"
 
     def segmented(self) -> DataFrame:
         """The rows with their ``segment`` number, and ``is_split`` if their key has several."""
-        located = self._locate({"segment": _position("micros", self._tiebreak)})
-        return located.selectExpr(*self._rows.columns, "segment", "cuts IS NOT NULL AS is_split")
+        return self._locate({"segment": 0}).drop("cuts")
 
     def with_previous(self, columns: Mapping[str, str]) -> DataFrame:
         """Add values of the key's preceding row; ``columns`` maps new names to existing ones.
 
         A cut is the last row of its segment, so lending that row to the next one is enough.
         """
-        position = _position("micros", self._tiebreak)
-        segments = f"IF(get(cuts, home) = {position}, array(home, home + 1), array(home))"
-        own = self._rows.columns
+        segments = f"IF(get(cuts, home) = {self._position(0)}, array(home, home + 1), array(home))"
         return (
-            self._locate({"home": position})
-            .selectExpr(*own, f"posexplode({segments}) AS (lent, segment)")
+            self._locate({"home": 0})
+            .selectExpr(*self._rows.columns, f"posexplode({segments}) AS (lent, segment)")
             .selectExpr("*", *(f"lag({old}) OVER ({self.segment_order}) AS {new}" for new, old in columns.items()))
             .where("lent = 0")
-            .selectExpr(*own, *columns)
+            .drop("lent", "segment")
         )
 
-    def with_trailing_sums(self, sums: Mapping[str, tuple[str, timedelta]]) -> DataFrame:
+    def with_trailing_sums(self, sums: TrailingSums) -> DataFrame:
         """Add sums over the key's strictly earlier rows, and their latest time as ``previous_micros``.
 
-        ``sums`` maps each new column to a non-null expression and to how far back it looks.
-
         A sum is what has entered the look-back period minus what has left it: two running totals,
         whose cost doesn't depend on how many rows the period holds. A row is lent to another
         segment if it enters or leaves there, and each segment starts from the balance of those
         before it.
         """
-        delays = {"enters": 1} | {f"{name}_leaves": in_micros(span) + 1 for name, (_, span) in sums.items()}
-        places = {"home": _position("micros", self._tiebreak)}
-        places |= {event: _position(f"micros + {delay}", "''") for event, delay in delays.items()}
-        own = self._rows.columns
-        events = (
+
+        def older_than(span: timedelta) -> str:
+            frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {in_micros(span) + 1} PRECEDING"
+            return f"OVER (PARTITION BY {', '.join(self._keys)}, segment ORDER BY micros {frame})"
+
+        movements, entered = self._movements(sums), older_than(timedelta(0))
+        within_segment = movements.selectExpr(
+            "*",
+            f"max(entered_at) {entered} AS previous_micros",
+            *(
+                f"nvl(sum({name}_in) {entered}, 0) - nvl(sum({name}_out) {older_than(span)}, 0) AS {name}"
+                for name, (_, span) in sums.items()
+            ),
+        ).where("at_home")
+        # There is one balance per segment of a split key, so MAX_SEGMENTS bounds their number.
+        balances = F.broadcast(self._opening_balances(movements, sums))
+        return within_segment.join(balances, [*self._keys, "segment"], "left").selectExpr(
+            *self._rows.columns,
+            "greatest(previous_micros, opening_micros) AS previous_micros",
+            *(f"{name} + nvl(opening_{name}, 0) AS {name}" for name in sums),
+        )
+
+    def _movements(self, sums: TrailingSums) -> DataFrame:
+        """Each row once for every segment in which it stands, enters the sums or leaves one."""
+        leaves = {f"{name}_leaves": 2 * in_micros(span) + 1 for name, (_, span) in sums.items()}
+        places = {"home": 0, "enters": 1, **leaves}
+        return (
             self._locate(places)
-            .selectExpr(*own, *places, "cuts IS NOT NULL AS is_split")
+            .drop("cuts")
             .selectExpr("*", f"explode(IF(is_split, array_distinct(array({', '.join(places)})), array(0))) AS segment")
             .selectExpr(
-                *own,
+                *self._rows.columns,
                 "segment",
                 "is_split",
                 "segment = home AS at_home",
@@ -98,74 +114,55 @@ class Timeline:
             )
         )
 
-        keys = ", ".join(self.keys)
-
-        def up_to(event: str) -> str:
-            frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {delays[event]} PRECEDING"
-            return f"OVER (PARTITION BY {keys}, segment ORDER BY micros {frame})"
-
-        within_segment = events.selectExpr(
-            *own,
-            "segment",
-            "at_home",
-            f"max(entered_at) {up_to('enters')} AS previous_micros",
-            *(
-                f"coalesce(sum({name}_in) {up_to('enters')}, 0)"
-                f" - coalesce(sum({name}_out) {up_to(name + '_leaves')}, 0) AS {name}"
-                for name in sums
-            ),
-        ).where("at_home")
-
+    def _opening_balances(self, movements: DataFrame, sums: TrailingSums) -> DataFrame:
+        keys = ", ".join(self._keys)
         earlier = f"OVER (PARTITION BY {keys} ORDER BY segment ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        balances = summarize(
-            events.where("is_split"),
-            [*self.keys, "segment"],
+        return summarize(
+            movements.where("is_split"),
+            [*self._keys, "segment"],
             "max(entered_at) AS entered_at",
             *(f"sum({name}_in) - sum({name}_out) AS {name}" for name in sums),
         ).selectExpr(
-            *self.keys,
+            *self._keys,
             "segment",
             f"max(entered_at) {earlier} AS opening_micros",
             *(f"sum({name}) {earlier} AS opening_{name}" for name in sums),
         )
-        # One balance per segment of a split key: at most twice MAX_SEGMENTS rows.
-        return within_segment.join(F.broadcast(balances), [*self.keys, "segment"], "left").selectExpr(
-            *own,
-            "greatest(previous_micros, opening_micros) AS previous_micros",
-            *(f"{name} + coalesce(opening_{name}, 0) AS {name}" for name in sums),
-        )
 
-    def _find_cuts(self) -> dict[tuple, list[tuple[int, str]]]:
-        """For each key too large for one segment, the positions at which its segments end."""
+    def _probe(self) -> dict[tuple, list[tuple[int, str]]]:
+        """For each key too large for one segment, the time and tiebreak of its probed rows."""
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        probes = min(SEGMENTS_PER_PARTITION * partitions, MAX_SEGMENTS) * PROBES_PER_SEGMENT
-        share = probes / max(self._rows.count(), probes)
-        positions = defaultdict(list)
-        probe = self._rows.sample(share, seed=0).selectExpr(*self.keys, "micros", self._tiebreak)
-        for *key, micros, tiebreak in probe.collect():
-            positions[tuple(key)].append((micros, tiebreak))
-        return {
-            key: sorted(found)[PROBES_PER_SEGMENT - 1 : -1 : PROBES_PER_SEGMENT]
-            for key, found in positions.items()
-            if len(found) > PROBES_PER_SEGMENT
-        }
-
-    def _locate(self, places: Mapping[str, str]) -> DataFrame:
-        """Add ``cuts`` and, for each named position, its segment: a binary search in generated code."""
-        types = dict(self._rows.dtypes)
-        columns = {**{key: types[key] for key in self.keys}, "cuts": "array<struct<micros: bigint, tiebreak: string>>"}
-        cuts = small_frame(self._rows.sparkSession, [(*key, found) for key, found in self._cuts.items()], columns)
-        # All keys together have about MAX_SEGMENTS cuts at most, whatever the size of the input.
-        rows = self._rows.join(F.broadcast(cuts), self.keys, "left").selectExpr("*", *(f"0 AS {name}" for name in places))
-        longest = max(map(len, self._cuts.values()), default=0)
-        for power in reversed(range(longest.bit_length())):
-            step = 2**power
-            rows = rows.selectExpr(
-                *self._rows.columns,
-                "cuts",
-                *(
-                    f"{name} + IF(get(cuts, {name} + {step - 1}) < {position}, {step}, 0) AS {name}"
-                    for name, position in places.items()
-                ),
+        size = min(SEGMENTS_PER_PARTITION * partitions, MAX_SEGMENTS) * PROBES_PER_SEGMENT
+        probe = self._rows.sample(size / max(self._rows.count(), size), seed=0)
+        found = defaultdict(list)
+        for *key, micros, tiebreak in probe.selectExpr(*self._keys, "micros", self._tiebreak).collect():
+            found[tuple(key)].append((micros, tiebreak))
+        return {key: rows for key, rows in found.items() if len(rows) > PROBES_PER_SEGMENT}
+
+    def _position(self, offset: int) -> str:
+        """A place in the order, in half microseconds: an odd offset lies between all rows of two instants."""
+        return f"named_struct('tick', 2 * micros + {offset}, 'tiebreak', {self._tiebreak})"
+
+    def _locate(self, places: Mapping[str, int]) -> DataFrame:
+        """Add ``cuts``, ``is_split`` and, for each named offset from a row, the segment that lies there."""
+        offsets, cuts = set(places.values()), {}
+        for key, probed in self._large_keys.items():
+            positions = sorted((2 * micros + offset, tiebreak) for micros, tiebreak in probed for offset in offsets)
+            cuts[key] = positions[PROBES_PER_SEGMENT - 1 : -1 : PROBES_PER_SEGMENT]
+
+        types = dict(self._rows.dtypes) | {"cuts": "array<struct<tick: bigint, tiebreak: string>>"}
+        columns = {name: types[name] for name in (*self._keys, "cuts")}
+        table = small_frame(self._rows.sparkSession, [(*key, found) for key, found in cuts.items()], columns)
+        # All keys together have about MAX_SEGMENTS cuts per offset at most, whatever the size of the input.
+        rows = self._rows.join(F.broadcast(table), self._keys, "left").selectExpr(
+            "*", "cuts IS NOT NULL AS is_split", *(f"0 AS {name}" for name in places)
+        )
+
+        # A binary search, unrolled so that it stays in generated code.
+        for power in reversed(range(max(map(len, cuts.values()), default=0).bit_length())):
+            steps = (
+                f"{name} + IF(get(cuts, {name} + {2**power - 1}) < {self._position(offset)}, {2**power}, 0) AS {name}"
+                for name, offset in places.items()
             )
+            rows = rows.selectExpr(*self._rows.columns, "cuts", "is_split", *steps)
         return rows

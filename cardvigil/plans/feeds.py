@@ -102,7 +102,7 @@ def load_deliveries(
     """Load deliveries without reporting them. Finished dates are left out unless ``reload`` is set."""
     load = open_load(warehouse, feeds if reload else unfinished(warehouse, feeds), strict=strict)
     if load.feeds:
-        store_load(warehouse, load)
+        together(warehouse.spark, warehouse.marks.seed, partial(store_load, warehouse, load))
         finish_load(warehouse, load)
     return load
 

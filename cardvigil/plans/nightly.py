@@ -106,7 +106,9 @@ def _loads(warehouse: Warehouse, inbox: Inbox, options: NightlyOptions) -> Itera
 
     # A file that is sent again under its old name with another size, say complete this time, is new.
     unseen = inbox.listing().join(warehouse.file_log.read(), ["file_path", "size_bytes"], "left_anti")
-    files = materialize(classify(unseen, options.patterns).selectExpr("*", "IF(status = 'ready', batch_date, NULL) AS due"))
+    files = materialize(
+        classify(unseen, options.patterns).selectExpr("*", "IF(status = 'ready', batch_date, NULL) AS due")
+    )
     found = {row.due for row in files.selectExpr("due").distinct().collect()}
     if not found:
         return

@@ -14,7 +14,7 @@ from cardvigil.plans.bank import load_extracts, sync_bank
 from cardvigil.plans.feeds import Load, load_deliveries
 from cardvigil.plans.nightly import NightlyOptions, run_nightly
 from cardvigil.plans.reporting import report_since, rerun_day
-from cardvigil.plans.status import table_status
+from cardvigil.plans.status import rejection_reasons, table_status
 from cardvigil.runtime.concurrency import together
 from cardvigil.runtime.frames import distinct_days
 from cardvigil.runtime.scratch import scratch_path
@@ -97,6 +97,13 @@ def load_daily_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.feed_log.read().drop("load_id", "reported")
 
 
+def quarantine_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why the rows of each delivery were turned away: what the senders are asked to put right."""
+    warehouse = Warehouse.temporary(spark)
+    load_deliveries(warehouse, Dataset(spark, sf_dir).feeds())
+    return rejection_reasons(warehouse)
+
+
 def sync_bank_dimensions(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Control totals for each copy of the bank's tables: new, changed, rejected and unchanged keys."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.temporary(spark)

@@ -36,10 +36,10 @@ DAILY_REPLAY_WITH_HISTORY_SQL = report_sql(
     passport_uses=USES_BY_ALL_HOLDERS_SQL,
 )
 
+_MARK = "(SELECT max(file_date) FROM card_transactions)"
+
 REPORT_SINCE_MARK_SQL = undated_sql(
-    report_sql(
-        evidence_sql(f"SELECT *, (SELECT max(file_date) FROM card_transactions) AS report_day FROM ({loads.KEYED_FACTS_SQL})")
-    )
+    report_sql(evidence_sql(f"SELECT *, {_MARK} AS report_day FROM ({loads.KEYED_FACTS_SQL})"))
 )
 
 _RERUN_EVIDENCE = evidence_sql(f"SELECT *, {_PAST_DAY} AS report_day FROM ({loads.KEYED_FACTS_SQL})")
@@ -63,15 +63,17 @@ OVERDUE_REPORT_SQL = f"""
 SELECT * FROM ({report_sql(evidence_sql(_OVERDUE_FACTS, _OVERDUE_CITIES))}) WHERE CAST(event_dt AS DATE) = {_PAST_DAY}
 """
 
+_DIFFERS_FROM_FACT = """
+transaction_date IS DISTINCT FROM trans_date OR sent.amt IS DISTINCT FROM facts.amt
+OR sent.card_num IS DISTINCT FROM facts.card_num OR sent.oper_type IS DISTINCT FROM facts.oper_type
+OR sent.oper_result IS DISTINCT FROM facts.oper_result OR sent.terminal IS DISTINCT FROM facts.terminal
+"""
+
 FEED_TOTALS_SQL = f"""
 WITH facts AS ({loads.TRANSACTION_FACTS_SQL}),
 tallies AS (
     SELECT 'transactions' AS feed, file_date, 1 AS received, 0 AS stored,
-           IF(NOT is_valid OR batch_date IS NULL OR file_date < batch_date
-              OR transaction_date IS DISTINCT FROM trans_date OR sent.amt IS DISTINCT FROM facts.amt
-              OR sent.card_num IS DISTINCT FROM facts.card_num OR sent.oper_type IS DISTINCT FROM facts.oper_type
-              OR sent.oper_result IS DISTINCT FROM facts.oper_result OR sent.terminal IS DISTINCT FROM facts.terminal,
-              1, 0) AS rejected
+           IF(NOT is_valid OR batch_date IS NULL OR file_date < batch_date OR {_DIFFERS_FROM_FACT}, 1, 0) AS rejected
     FROM ({loads.CHECKED_TRANSACTIONS_SQL}) sent LEFT JOIN facts ON transaction_id = trans_id
     UNION ALL SELECT 'transactions', batch_date, 0, 1, 0 FROM facts
     UNION ALL SELECT 'terminals', file_date, 1, 0, 1 FROM terminal_lists
@@ -84,6 +86,34 @@ SELECT feed, file_date, CAST(sum(received) AS BIGINT) AS received, CAST(sum(stor
 FROM tallies GROUP BY feed, file_date
 """
 
+
+def _first_too_long(**limits: int) -> str:
+    return " ".join(
+        f"WHEN length(sent.{column}) > {limit} THEN 'too_long:{column}'" for column, limit in limits.items()
+    )
+
+
+REJECTION_REASONS_SQL = f"""
+SELECT source, file_date AS batch_date, reason, count(*) AS row_count FROM (
+    SELECT 'transactions' AS source, file_date,
+           CASE WHEN transaction_id IS NULL THEN 'null_key:transaction_id'
+                WHEN amount IS NOT NULL AND sent.amt IS NULL THEN 'bad_number:amount'
+                {_first_too_long(transaction_id=11, card_num=20, oper_type=8, oper_result=7, terminal=5)}
+                WHEN batch_date IS NULL OR file_date < batch_date THEN 'conflicting_rows'
+                WHEN {_DIFFERS_FROM_FACT} THEN 'contradicts_fact' END AS reason
+    FROM ({loads.CHECKED_TRANSACTIONS_SQL}) sent
+    LEFT JOIN ({loads.TRANSACTION_FACTS_SQL}) facts ON transaction_id = trans_id
+    UNION ALL
+    SELECT 'terminals', file_date,
+           CASE WHEN terminal_id IS NULL THEN 'null_key:terminal_id'
+                {_first_too_long(terminal_id=5, terminal_type=3, terminal_city=20, terminal_address=50)}
+                WHEN copies IS NULL THEN 'conflicting_rows' END
+    FROM terminal_lists sent LEFT JOIN ({loads.ACCEPTED_TERMINALS_SQL}) USING (terminal_id, file_date)
+    UNION ALL
+    SELECT 'blacklist', file_date, CASE {_first_too_long(passport=15)} END FROM passport_blacklist sent)
+WHERE reason IS NOT NULL GROUP BY source, file_date, reason
+"""
+
 BANK_TOTALS_SQL = f"""
 SELECT dimension, load_name, count(*) AS source_rows,
        count(*) FILTER (WHERE outcome = 'new') AS new_keys,

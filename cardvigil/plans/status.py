@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cardvigil.runtime.frames import union_all
+from cardvigil.runtime.frames import summarize, union_all
 from cardvigil.warehouse.layout import Warehouse
 
 # The business tables, with the load mark that applies to each.
@@ -27,8 +27,16 @@ def table_status(warehouse: Warehouse) -> DataFrame:
         current_rows = "count_if(NOT deleted_flg)" if "deleted_flg" in table.columns else "CAST(NULL AS bigint)"
         counts.append(
             table.read().selectExpr(
-                f"'{name}' AS table_name", "count(*) AS row_count", f"{current_rows} AS current_rows", f"'{mark or ''}' AS mark"
+                f"'{name}' AS table_name",
+                "count(*) AS row_count",
+                f"{current_rows} AS current_rows",
+                f"'{mark or ''}' AS mark",
             )
         )
     marks = warehouse.marks.read().selectExpr("table_name AS mark", "max_update_dt AS load_mark")
     return union_all(counts).join(marks, "mark", "left").drop("mark")
+
+
+def rejection_reasons(warehouse: Warehouse) -> DataFrame:
+    """How much of each source's deliveries lies in the quarantine, by date and reason."""
+    return summarize(warehouse.quarantine.read(), ["source", "batch_date", "reason"], "count(*) AS row_count")

@@ -55,8 +55,9 @@ def conflicts(rows: DataFrame) -> DataFrame:
 
     # Within a struct, null is a value like any other.
     differing = (
-        f"IF(min(struct(content.{name})) != max(struct(content.{name})), '{TRANSACTION_FEED.delivered_names[name]}', NULL)"
-        for name in CONTENT
+        f"IF(min(struct(content.{name})) != max(struct(content.{name})), '{delivered_name}', NULL)"
+        for name, delivered_name in TRANSACTION_FEED.delivered_names.items()
+        if name in CONTENT
     )
     per_id = summarize(
         suspects,
@@ -74,7 +75,9 @@ def conflicts(rows: DataFrame) -> DataFrame:
 
 def delays(facts: DataFrame) -> DataFrame:
     """For each delivery date, how its facts spread over days of delay; negative means dated ahead."""
-    dated = facts.where("trans_date IS NOT NULL").selectExpr("*", "datediff(batch_date, date(trans_date)) AS delay_days")
+    dated = facts.where("trans_date IS NOT NULL").selectExpr(
+        "*", "datediff(batch_date, date(trans_date)) AS delay_days"
+    )
     return summarize(
         dated, ["batch_date", "delay_days"], "count(*) AS transactions", f"{total('amt')} AS total_amt"
     ).selectExpr("*", "transactions / sum(transactions) OVER (PARTITION BY batch_date) AS share")

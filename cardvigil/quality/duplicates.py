@@ -21,12 +21,20 @@ def same_people(clients: DataFrame) -> DataFrame:
     """
     person = ["date_of_birth", "first_name"]
     people = clients.selectExpr(
-        "client_id", "passport_num", "date_of_birth", "lower(trim(first_name)) AS first_name", "lower(trim(last_name)) AS text"
+        "client_id",
+        "passport_num",
+        "date_of_birth",
+        "lower(trim(first_name)) AS first_name",
+        "lower(trim(last_name)) AS text",
     ).where("date_of_birth IS NOT NULL AND first_name != '' AND text != ''")
     shared = summarize(people, [*person, "text"], "count(*) AS clients").where("clients > 1")
-    pairs = union_all([one_edit_pairs(people, person, "text"), shared.selectExpr(*person, "text AS text_a", "text AS text_b")])
+    pairs = union_all(
+        [one_edit_pairs(people, person, "text"), shared.selectExpr(*person, "text AS text_a", "text AS text_b")]
+    )
     for side in "ab":
-        bearers = people.selectExpr(*person, f"text AS text_{side}", f"client_id AS id_{side}", f"passport_num AS passport_{side}")
+        bearers = people.selectExpr(
+            *person, f"text AS text_{side}", f"client_id AS id_{side}", f"passport_num AS passport_{side}"
+        )
         pairs = pairs.join(bearers, [*person, f"text_{side}"])
     return pairs.where("text_a != text_b OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS client_a",

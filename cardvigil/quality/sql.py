@@ -102,16 +102,25 @@ def _drift(dimension: str, history: str, keys: tuple[str, str], attributes: dict
     SELECT * FROM (SELECT '{dimension}' AS dimension, stored.{keys[0]} AS business_key,
                           unnest([{values}], recursive := true) {paired} AND found.{keys[1]} IS NOT NULL)
     WHERE warehouse_value IS DISTINCT FROM source_value
-    UNION ALL SELECT '{dimension}', stored.{keys[0]}, 'missing_in_source', NULL, NULL {paired} AND found.{keys[1]} IS NULL
+    UNION ALL
+    SELECT '{dimension}', stored.{keys[0]}, 'missing_in_source', NULL, NULL {paired} AND found.{keys[1]} IS NULL
     """
 
 
 DIMENSION_DRIFT_SQL = " UNION ALL ".join(
     [
         _drift(
-            "clients", loads.CLIENT_HISTORY_SQL, ("client_id", "client_id"), {name: name for name in loads.CLIENT_ATTRIBUTES}
+            "clients",
+            loads.CLIENT_HISTORY_SQL,
+            ("client_id", "client_id"),
+            {name: name for name in loads.CLIENT_ATTRIBUTES},
+        ),
+        _drift(
+            "accounts",
+            loads.ACCOUNT_HISTORY_SQL,
+            ("account_num", "account"),
+            {"valid_to": "valid_to", "client": "client"},
         ),
-        _drift("accounts", loads.ACCOUNT_HISTORY_SQL, ("account_num", "account"), {"valid_to": "valid_to", "client": "client"}),
         _drift("cards", loads.CARD_HISTORY_SQL, ("cards_num", "card_num"), {"account_num": "account"}),
     ]
 )

@@ -31,11 +31,7 @@ def flag_different_cities(uses: DataFrame, window: timedelta, keys: Sequence[str
     stay = [*keys, "slot", "terminal_city"]
     by_end = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY last_use, terminal_city)"
     by_start = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY first_use, terminal_city)"
-    # If the nearest stay is in the same city, the next nearest is elsewhere or two slots away.
-    before = f"IF(lag(terminal_city) {by_end} != terminal_city, lag(last_use) {by_end}, lag(last_use, 2) {by_end})"
-    after = (
-        f"IF(lead(terminal_city) {by_start} != terminal_city, lead(first_use) {by_start}, lead(first_use, 2) {by_start})"
-    )
+    before, after = _nearest_elsewhere("lag", "last_use", by_end), _nearest_elsewhere("lead", "first_use", by_start)
     suspect_stays = materialize(
         summarize(slotted, stay, "min(micros) AS first_use", "max(micros) AS last_use")
         .selectExpr(
@@ -50,3 +46,8 @@ def flag_different_cities(uses: DataFrame, window: timedelta, keys: Sequence[str
     )
     flagged = slotted.join(suspect_stays, stay).where("shares_slot OR micros <= flag_until OR micros >= flag_from")
     return flagged.selectExpr(*uses.columns)
+
+
+def _nearest_elsewhere(step: str, time: str, order: str) -> str:
+    """If the nearest stay is in the same city, the next nearest is elsewhere or too far away to matter."""
+    return f"IF({step}(terminal_city) {order} != terminal_city, {step}({time}) {order}, {step}({time}, 2) {order})"

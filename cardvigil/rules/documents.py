@@ -14,6 +14,7 @@ from cardvigil.runtime.frames import summarize
 
 _IS_BLACKLISTED = has_begun("entry_dt", "trans_date")
 _IS_EXPIRED = has_begun("passport_valid_to", "trans_date")
+_IS_INVALID = f"{_IS_BLACKLISTED} OR {_IS_EXPIRED}"
 
 
 def flag_expired_contract(uses: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def with_listing(owners: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 def flag_listed_passport(uses: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The uses of a listed passport that is blocked or has expired by then, however many entries it has."""
-    return lookup(uses, _first_entries(blacklist), "passport", "lookup_day").where(f"{_IS_BLACKLISTED} OR {_IS_EXPIRED}")
+    return lookup(uses, _first_entries(blacklist), "passport", "lookup_day").where(_IS_INVALID)
 
 
 def match_entries(uses: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def match_entries(uses: DataFrame, blacklist: DataFrame) -> DataFrame:
     Equal entries are counted before the join and spelt out after the test.
     """
     entries = summarize(_entries(blacklist), ["passport", "entry_dt", *_period_of(blacklist)], "count(*) AS copies")
-    matches = lookup(uses, entries, "passport", "lookup_day").where(f"{_IS_BLACKLISTED} OR {_IS_EXPIRED}")
+    matches = lookup(uses, entries, "passport", "lookup_day").where(_IS_INVALID)
     return matches.selectExpr("*", "explode(sequence(1, copies)) AS copy").drop("copies", "copy")
 
 
@@ -47,9 +48,9 @@ def flag_invalid_passport(uses: DataFrame, blacklist: DataFrame) -> DataFrame:
 
     ``is_blacklisted`` and ``is_expired`` give the reason.
     """
-    checked = lookup(uses, _first_entries(blacklist), "passport", "lookup_day", "left")
+    checked = splittable(lookup(uses, _first_entries(blacklist), "passport", "lookup_day", "left"))
     return summarize(
-        checked.where(f"{_IS_BLACKLISTED} OR {_IS_EXPIRED}"),
+        checked.where(_IS_INVALID),
         uses.columns,
         f"bool_or(({_IS_BLACKLISTED}) IS TRUE) AS is_blacklisted",
         f"bool_or(({_IS_EXPIRED}) IS TRUE) AS is_expired",
@@ -66,4 +67,4 @@ def _entries(blacklist: DataFrame) -> DataFrame:
 
 
 def _first_entries(blacklist: DataFrame) -> DataFrame:
-    return summarize(_entries(blacklist), ["passport", *_period_of(blacklist)], "min(entry_dt) AS entry_dt")
+    return splittable(summarize(_entries(blacklist), ["passport", *_period_of(blacklist)], "min(entry_dt) AS entry_dt"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardvigil.functions.text import card_key, full_name
 from cardvigil.operators.periods import PERIOD, overlay
+from cardvigil.operators.skew import splittable
 
 
 def with_card_key(facts: DataFrame) -> DataFrame:
@@ -19,13 +20,9 @@ def link_owners(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> Da
     Pass current versions for today's owners, or whole histories for all combinations that ever were.
     Cards that differ only in outer spaces share a ``card_key``, so a fact can have several owners.
     """
-    return (
-        _cards(cards)
-        .join(_accounts(accounts), "account_num")
-        .join(_clients(clients), "client_id")
-        .selectExpr(
-            "card_num", "card_key", "account_num", "valid_to", "client_id", "passport", "passport_valid_to", "fio", "phone"
-        )
+    linked = splittable(_cards(cards).join(_accounts(accounts), "account_num").join(_clients(clients), "client_id"))
+    return linked.selectExpr(
+        "card_num", "card_key", "account_num", "valid_to", "client_id", "passport", "passport_valid_to", "fio", "phone"
     )
 
 

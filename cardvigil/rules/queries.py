@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardvigil.dataset import RUN_DATE, Dataset
+from cardvigil.functions.times import midnight
 from cardvigil.operators.scd2 import current
 from cardvigil.rules.documents import flag_invalid_passport
 from cardvigil.rules.guessing import guessing_chains
@@ -83,10 +84,14 @@ def fraud_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Dataset(spark, sf_dir).hits()
 
 
-def amount_guessing_chains(spark: SparkSession, sf_dir: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+def amount_guessing_chains(
+    spark: SparkSession, sf_dir: str, cutoff: date = MIN_DATE, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each guessing attack as a whole, with its attempts and the money that was taken."""
     facts = Dataset(spark, sf_dir).stored_facts("trans_id", "trans_date", "card_key", "amt", "oper_result")
-    return guessing_chains(facts, settings.guessing_window, settings.min_rejects)
+    return guessing_chains(
+        facts.where(f"trans_date >= {midnight(cutoff)}"), settings.guessing_window, settings.min_rejects
+    )
 
 
 def _alerts(data: Dataset, rule: str, cutoff: date, run_date: date) -> DataFrame:

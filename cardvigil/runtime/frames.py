@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 from functools import reduce
 
 import pyarrow as pa
@@ -54,6 +54,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns)
 
 
 def distinct_days(rows: DataFrame, day: str) -> list[date]:
-    """The days that a date expression yields, in order. The calendar bounds their number."""
-    days = rows.selectExpr(f"{day} AS day").where("day IS NOT NULL").distinct()
+    """The days of the years 1 to 9999 that a date expression yields, in order. The calendar bounds their number."""
+    days = rows.selectExpr(f"{day} AS day").where(f"year(day) BETWEEN {MINYEAR} AND {MAXYEAR}").distinct()
     return sorted(row.day for row in days.collect())

@@ -2,7 +2,8 @@
 
 INBOX_MANIFEST_SQL = r"""
 WITH named AS (
-    SELECT file_path, octet_length(file_bytes) AS size_bytes, string_split(file_path, '/')[-1] AS name FROM inbox_files),
+    SELECT file_path, octet_length(file_bytes) AS size_bytes, string_split(file_path, '/')[-1] AS name
+    FROM inbox_files),
 matched AS (
     SELECT *, CASE WHEN regexp_matches(name, '^transactions_[0-9]{8}\.txt') THEN 'transactions'
                    WHEN regexp_matches(name, '^terminals_[0-9]{8}\.xlsx') THEN 'terminals'
@@ -19,7 +20,8 @@ judged AS (
                    WHEN batch_date IS NULL THEN 'bad_date' ELSE 'ready' END AS status
     FROM dated)
 SELECT file_path, feed, batch_date, status, size_bytes,
-       IF(status = 'ready', CAST(dense_rank() OVER (PARTITION BY status ORDER BY batch_date) AS INTEGER), NULL) AS batch_no,
+       IF(status = 'ready', CAST(dense_rank() OVER (PARTITION BY status ORDER BY batch_date) AS INTEGER), NULL)
+       AS batch_no,
        IF(status = 'ready', file_path = max(file_path) OVER (PARTITION BY status, feed, batch_date), NULL) AS is_last
 FROM judged
 """

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardvigil.plans.feeds import finish_load, open_load, store_load
@@ -32,6 +32,12 @@ def land(rows: DataFrame, landing: str) -> None:
     folder.publish(f"_{name}", name)
 
 
+def arrivals(spark: SparkSession, feed: str, landing: str) -> DataFrame:
+    """The rows that land for a feed, as a stream with the feed's declared schema."""
+    Folder(spark, landing).make()
+    return spark.readStream.schema(ddl(FEEDS[feed].delivery_columns)).options(**WATCH_OPTIONS).parquet(landing)
+
+
 def start_ingest(
     warehouse: Warehouse, landings: Mapping[str, str], monitors: Sequence[Monitor] = (), every: str | None = None
 ) -> StreamingQuery:
@@ -41,11 +47,6 @@ def start_ingest(
     """
     spark, name = warehouse.spark, "-".join(["stream", *sorted(landings)])
 
-    def arrivals(feed: str) -> DataFrame:
-        Folder(spark, landings[feed]).make()
-        reader = spark.readStream.schema(ddl(FEEDS[feed].delivery_columns)).options(**WATCH_OPTIONS)
-        return reader.parquet(landings[feed]).selectExpr("*", f"'{feed}' AS feed")
-
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         feeds = {feed: batch.where(f"feed = '{feed}'").selectExpr(*FEEDS[feed].delivery_columns) for feed in landings}
         load = open_load(warehouse, feeds, f"{name}-{batch_id}")
@@ -54,13 +55,20 @@ def start_ingest(
             updates = (partial(monitor.update, warehouse, load.id) for monitor in monitors)
             together(spark, partial(finish_load, warehouse, load), *updates)
 
-    return start(union_all(map(arrivals, sorted(landings))), load_batch, warehouse, name, every)
+    streams = (arrivals(spark, feed, landings[feed]).selectExpr("*", f"'{feed}' AS feed") for feed in sorted(landings))
+    return start(union_all(streams), load_batch, warehouse, name, every)
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, every: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    warehouse: Warehouse,
+    name: str,
+    every: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run a stream whose progress is kept with the warehouse, so that the two can't get out of step."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{warehouse.location}/stream_progress/{name}"
-    return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    return writer.start(checkpointLocation=checkpoint)

@@ -25,6 +25,7 @@ from cardvigil.functions.times import (
     in_micros,
     interval,
     is_one_of,
+    midnight,
     time_bucket,
 )
 from cardvigil.operators.sessions import with_session_no
@@ -34,7 +35,7 @@ from cardvigil.rules.documents import flag_expired_contract
 from cardvigil.rules.guessing import flag_amount_guessing
 from cardvigil.rules.owners import with_card_key
 from cardvigil.rules.screening import DEFAULT_SETTINGS, RuleSettings
-from cardvigil.runtime.frames import distinct_days, summarize, union_all
+from cardvigil.runtime.frames import distinct_days, summarize
 from cardvigil.runtime.scratch import materialize, materialize_all
 from cardvigil.specs import AMOUNT_TYPE, MIN_DATE, TOTAL_TYPE, Columns
 from cardvigil.streaming.vicinity import Vicinity
@@ -201,7 +202,9 @@ class AmountGuessingAlerts(Monitor):
         self._recompute(warehouse, load_id, "card_key", self.settings.guessing_window, self._alerts)
 
     def _alerts(self, facts: DataFrame) -> DataFrame:
-        facts = materialize(facts.where(_REPORTABLE).selectExpr("trans_id", "card_key", "trans_date", "amt", "oper_result"))
+        facts = materialize(
+            facts.where(_REPORTABLE).selectExpr("trans_id", "card_key", "trans_date", "amt", "oper_result")
+        )
         flagged = flag_amount_guessing(facts, self.settings.guessing_window, self.settings.min_rejects)
         return flagged.withColumnRenamed("trans_date", "event_dt")
 
@@ -266,11 +269,11 @@ class CardSessions(Monitor):
     def update(self, warehouse: Warehouse, load_id: str) -> None:
         new = _new_facts(warehouse, load_id).where("card_key IS NOT NULL AND trans_date IS NOT NULL")
         touched = materialize(new.selectExpr("card_key", "trans_day AS day").distinct())
-        first_day = touched.selectExpr(f"min(date(CAST(day AS timestamp_ntz) - {interval(self.gap)}))").first()[0]
+        first_day = touched.selectExpr("min(day)").first()[0]
         if first_day is None:
             return
         table, session = self._table(warehouse), ["card_key", "start_dt"]
-        stored = table.read().where(f"event_day >= {day_literal(first_day)}")
+        stored = table.read().where(f"event_day >= date({midnight(first_day)} - {interval(self.gap)})")
         in_reach = days_between(f"start_dt - {interval(self.gap)}", f"end_dt + {interval(self.gap)}")
         reopened = stored.selectExpr("*", f"explode({in_reach}) AS day").join(touched, ["card_key", "day"], "left_semi")
         pieces = materialize(reopened.drop("day").distinct().unionByName(self._dated(self._singles(new))))

@@ -13,7 +13,8 @@ from cardvigil.plans.bank import sync_bank
 from cardvigil.runtime.concurrency import together
 from cardvigil.specs import TERMINALS
 from cardvigil.streaming import monitors
-from cardvigil.streaming.replay import replay_feeds, replay_inbox
+from cardvigil.streaming.progress import progress_table, watch_progress
+from cardvigil.streaming.replay import land_in_instalments, replay_feeds, replay_inbox
 from cardvigil.warehouse.layout import FACT_COLUMNS, Warehouse
 
 
@@ -78,6 +79,14 @@ def stream_card_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _monitored(Dataset(spark, sf_dir), Warehouse.temporary(spark), monitors.CardSessions())
 
 
+def stream_delivery_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running control totals of each date's transaction rows, which show whether a delivery is complete."""
+    warehouse = Warehouse.temporary(spark)
+    for landings in land_in_instalments(warehouse, {"transactions": Dataset(spark, sf_dir).feed("transactions")}):
+        watch_progress(warehouse, landings["transactions"]).awaitTermination()
+    return progress_table(warehouse).read()
+
+
 def _monitored(
     data: Dataset, warehouse: Warehouse, monitor: monitors.Monitor, feeds: Sequence[str] = ("transactions",)
 ) -> DataFrame:

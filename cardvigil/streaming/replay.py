@@ -6,7 +6,7 @@ is stopped after each instalment and resumed from its saved progress for the nex
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -24,13 +24,21 @@ from cardvigil.warehouse.layout import Warehouse
 def replay_feeds(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], monitors: Sequence[Monitor] = (), instalments: int = 2
 ) -> None:
-    """Land the archived rows of the feeds in ``landing/<feed>`` of the warehouse, and ingest them."""
+    """Ingest the archived rows of the feeds, keeping the given monitors current."""
+    for landings in land_in_instalments(warehouse, feeds, instalments):
+        start_ingest(warehouse, landings, monitors).awaitTermination()
+
+
+def land_in_instalments(
+    warehouse: Warehouse, feeds: Mapping[str, DataFrame], instalments: int = 2
+) -> Iterator[dict[str, str]]:
+    """Land the rows in ``landing/<feed>`` of the warehouse, and yield those folders after each instalment."""
     landings = {name: f"{warehouse.location}/landing/{name}" for name in feeds}
     dates = distinct_days(union_all(rows.selectExpr("file_date") for rows in feeds.values()), "file_date")
     for days in _split(dates, instalments):
         for name, rows in feeds.items():
             land(rows.where(is_one_of("file_date", days)), landings[name])
-        start_ingest(warehouse, landings, monitors).awaitTermination()
+        yield landings
 
 
 def replay_inbox(

@@ -1,8 +1,15 @@
 """What the monitors hold once everything has arrived, stated in DuckDB SQL. The tests hold the streams to it."""
 
-from cardvigil.loads.sql import KEYED_FACTS_SQL
+from cardvigil.loads.sql import CHECKED_TRANSACTIONS_SQL, KEYED_FACTS_SQL
 from cardvigil.rules.sql import ALL_FACTS_JUDGED_SQL, WHOLE_EVIDENCE_SQL, guesses_sql, hoppers_sql
 
+DELIVERY_PROGRESS_SQL = f"""
+SELECT file_date, count(*) AS received, count(*) FILTER (WHERE NOT is_valid) AS invalid,
+       count(*) FILTER (WHERE transaction_date < file_date) AS late,
+       CAST(coalesce(sum(amt), 0) AS DECIMAL(28, 2)) AS total_amt, max(transaction_date) AS latest_dt
+FROM ({CHECKED_TRANSACTIONS_SQL}) GROUP BY file_date
+"""
+
 CONTRACT_ALERTS_SQL = f"""
 WITH {WHOLE_EVIDENCE_SQL}
 SELECT DISTINCT trans_id, account_num, trans_date AS event_dt, valid_to, passport, fio, phone, batch_date
@@ -40,8 +47,8 @@ GROUP BY terminal, window_start HAVING rejects >= 3 AND 2 * rejects >= transacti
 
 CARD_SESSIONS_SQL = f"""
 WITH marked AS (
-    SELECT *, coalesce(trans_date >= lag(trans_date) OVER (PARTITION BY card_key ORDER BY trans_date) + INTERVAL 20 MINUTE,
-                       true) AS opens
+    SELECT *, lag(trans_date) OVER (PARTITION BY card_key ORDER BY trans_date) AS previous,
+           coalesce(trans_date >= previous + INTERVAL 20 MINUTE, true) AS opens
     FROM ({KEYED_FACTS_SQL}) WHERE card_key IS NOT NULL AND trans_date IS NOT NULL)
 SELECT card_key, start_dt, max(trans_date) AS end_dt, count(*) AS transactions,
        count(*) FILTER (WHERE oper_result = 'REJECT') AS rejects,

@@ -26,7 +26,9 @@ class Vicinity:
             .selectExpr(key, "slot + step AS slot", "abs(step) AS distance")
         )
         self._slots = materialize(summarize(around, [key, "slot"], "min(distance) AS distance"))
-        first, last = (from_epoch_micros(f"slot * {in_micros(width)} + {offset}") for offset in (0, in_micros(width) - 1))
+        first, last = (
+            from_epoch_micros(f"slot * {in_micros(width)} + {offset}") for offset in (0, in_micros(width) - 1)
+        )
         self.days = distinct_days(self._slots.selectExpr("slot").distinct(), f"explode({days_between(first, last)})")
 
     def keys(self) -> DataFrame:

@@ -80,7 +80,9 @@ def raw_workbook(rows_xml: str, shared_xml: str = "") -> bytes:
     """A workbook whose first sheet is stored under the second sheet's usual name, beside a decoy."""
 
     def links(**targets: tuple[str, str]) -> str:
-        listed = (f'<Relationship Id="{key}" Type="{_LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items())
+        listed = (
+            f'<Relationship Id="{key}" Type="{_LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items()
+        )
         return f'<Relationships xmlns="urn:links">{"".join(listed)}</Relationships>'
 
     sheets = '<sheets><sheet name="List" r:id="b"/><sheet name="Draft" r:id="a"/></sheets>'
@@ -167,10 +169,14 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
                     row[changed] = pick(*choices[changed], nulls=0.15)
                 updated = None if copy_date == days[0] else pick(*(at(number) for number in range(12, 19)))
                 if random.random() < 0.92:
-                    copies.append({spec.source_names[spec.key]: key, **row, "update_dt": updated, "extract_date": copy_date})
+                    copies.append(
+                        {spec.source_names[spec.key]: key, **row, "update_dt": updated, "extract_date": copy_date}
+                    )
         extracts = [row for row in copies if row["extract_date"]]
         write_table(folder, f"{spec.name[:-1]}_extracts", {**spec.source_columns, "extract_date": "date"}, extracts)
-        write_table(folder, f"bank_{spec.name}", spec.source_columns, [row for row in copies if not row["extract_date"]])
+        write_table(
+            folder, f"bank_{spec.name}", spec.source_columns, [row for row in copies if not row["extract_date"]]
+        )
 
     payments = []
     for _ in range(260):
@@ -192,12 +198,20 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
             )
             payments.append(row)
             if random.random() < 0.12:
-                again = {"amount": pick(row["amount"], row["amount"], "7"), "file_date": row["file_date"] + timedelta(pick(0, 1, nulls=0))}
+                again = {
+                    "amount": pick(row["amount"], row["amount"], "7"),
+                    "file_date": row["file_date"] + timedelta(pick(0, 1, nulls=0)),
+                }
                 payments.append(row | again)
-    write_table(folder, "card_transactions", FEEDS["transactions"].delivery_columns, payments)
+    extremes = [
+        payment("first", datetime.min, 14, card_num="card 0"), payment("last", datetime.max, 15, card_num="card 0")
+    ]
+    write_table(folder, "card_transactions", FEEDS["transactions"].delivery_columns, payments + extremes)
 
     lists = [
-        terminal(pick(key), pick("Омск", "Омск", "Омск", "Тула", "ОМСК"), sent.day, terminal_type=pick(*["POS"] * 9, "LONG"))
+        terminal(
+            pick(key), pick("Омск", "Омск", "Омск", "Тула", "ОМСК"), sent.day, terminal_type=pick(*["POS"] * 9, "LONG")
+        )
         for sent in days
         for key in terminals
         for _ in range(random.choice([0, 1, 1, 1, 2]))
@@ -211,9 +225,16 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         {"transaction_id": str(key), "review_date": random.choice(days), "is_fraud": random.random() < 0.1}
         for key in random.sample(range(len(payments) + 9), 300)
     ]
-    write_table(folder, "review_labels", {"transaction_id": "string", "review_date": "date", "is_fraud": "boolean"}, verdicts)
+    write_table(
+        folder, "review_labels", {"transaction_id": "string", "review_date": "date", "is_fraud": "boolean"}, verdicts
+    )
 
-    write_table(folder, "inbox_files", {"file_path": "string", "file_bytes": "binary"}, _as_files(random, payments, lists, entries))
+    write_table(
+        folder,
+        "inbox_files",
+        {"file_path": "string", "file_bytes": "binary"},
+        _as_files(random, payments, lists, entries),
+    )
 
 
 def _as_files(random: Random, payments: list[dict], lists: list[dict], entries: list[dict]) -> list[dict]:
@@ -232,7 +253,9 @@ def _as_files(random: Random, payments: list[dict], lists: list[dict], entries:
     shift = timedelta(days=2)
     for sent in (day(15), day(16), day(18)):
         for share, office in enumerate(["north", "south/01012020"]):
-            todays = [[row for row in rows[share::2] if row["file_date"] == sent] for rows in (payments, lists, entries)]
+            todays = [
+                [row for row in rows[share::2] if row["file_date"] == sent] for rows in (payments, lists, entries)
+            ]
             lines = [HEADER]
             for row in todays[0]:
                 moved = row | {
@@ -242,7 +265,9 @@ def _as_files(random: Random, payments: list[dict], lists: list[dict], entries:
                 lines.append(";".join(str(moved[name] or "") for name in HEADER.split(";")))
             stamp, columns = f"{sent + shift:%d%m%Y}", list(FEEDS["terminals"].columns)
             files[f"data/{office}/transactions_{stamp}.txt"] = "\n".join(lines).encode()
-            files[f"data/{office}/terminals_{stamp}.xlsx"] = workbook(columns, *([row[n] for n in columns] for row in todays[1]))
+            files[f"data/{office}/terminals_{stamp}.xlsx"] = workbook(
+                columns, *([row[n] for n in columns] for row in todays[1])
+            )
             if todays[2]:
                 listed = ([row["entry_date"] and str(row["entry_date"] + shift), row["passport"]] for row in todays[2])
                 files[f"data/{office}/passport_blacklist_{stamp}.xlsx"] = workbook(["date", "passport"], *listed)

@@ -42,7 +42,9 @@ def about_as_many_as(cards, city, last_day, days):
 
 def test_active_cards(spark, folder):
     cards, rows = cards_by_city_and_day(folder), queries.approx_active_cards(spark, folder).collect()
-    assert {(row.terminal_city, row.event_day): row.transactions for row in rows} == {k: len(v) for k, v in cards.items()}
+    assert {(row.terminal_city, row.event_day): row.transactions for row in rows} == {
+        k: len(v) for k, v in cards.items()
+    }
     for city, when, _, daily, weekly in rows:
         assert (daily, weekly) == (about_as_many_as(cards, city, when, 1), about_as_many_as(cards, city, when, 7))
 
@@ -55,13 +57,16 @@ def test_summaries_answer_any_range_of_days(spark, warehouse, awkward_folder):
 
 
 def test_amount_quantiles(spark, folder):
-    groups = f"SELECT oper_type, oper_result, list(amt ORDER BY amt) FROM ({KEYED_FACTS_SQL}) WHERE amt IS NOT NULL GROUP BY ALL"
+    groups = f"""SELECT oper_type, oper_result, list(amt ORDER BY amt) FROM ({KEYED_FACTS_SQL})
+                 WHERE amt IS NOT NULL GROUP BY ALL"""
     exact = {(kind, result): amounts for kind, result, amounts in ask(folder, groups) if None not in (kind, result)}
     for row in queries.approx_amount_quantiles(spark, folder).collect():
         amounts = exact.pop((row.oper_type, row.oper_result))
         assert (row.transactions, row.min_amt, row.max_amt) == (len(amounts), amounts[0], amounts[-1])
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            first, last, slack = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate), len(amounts) / 1000 + 1
+            first, last, slack = bisect_left(
+                amounts, estimate
+            ) + 1, bisect_right(amounts, estimate), len(amounts) / 1000 + 1
             assert first <= last and first - slack <= share * len(amounts) <= last + slack
     assert not exact
 
@@ -82,14 +87,16 @@ def test_heavy_hitters(spark, folder):
 
 
 def test_heavy_hitters_among_more_keys_than_the_sketch_can_hold(spark):
-    card = "CASE WHEN id < 200000 THEN NULL WHEN id < 201200 THEN 'heavy' WHEN id < 201799 THEN 'light' ELSE string(id) END"
+    card = """CASE WHEN id < 200000 THEN NULL WHEN id < 201200 THEN 'heavy' WHEN id < 201799 THEN 'light'
+                   ELSE string(id) END"""
     rows = spark.range(600_000).selectExpr(f"{card} AS card_num", "CAST(NULL AS string) AS terminal")
     ((_, value, estimate),) = heavy_hitters(rows, share=0.002).collect()
     assert (value, estimate) == ("heavy", pytest.approx(1200, abs=120))
 
 
 def test_blacklist_screen(spark, folder):
-    listed = f"SELECT client_id, passport_num FROM bank_clients SEMI JOIN ({BLACKLIST_ENTRIES_SQL}) USING (passport_num)"
+    listed = f"""SELECT client_id, passport_num FROM bank_clients
+                 SEMI JOIN ({BLACKLIST_ENTRIES_SQL}) USING (passport_num)"""
     exact, found = set(ask(folder, listed)), set(rows_of(queries.approx_blacklist_screen(spark, folder)))
     assert exact and exact <= found and len(found - exact) <= 5
 
@@ -105,7 +112,9 @@ def test_the_sample_draws_from_every_stratum(spark, awkward_folder):
 
 
 def test_the_sample_is_even_and_ignores_row_order(spark):
-    hits = spark.range(20_000).selectExpr("'rule' AS rule", "string(id) AS trans_id", "DATE'2024-01-01' + int(id / 100) AS trans_date")
+    hits = spark.range(20_000).selectExpr(
+        "'rule' AS rule", "string(id) AS trans_id", "DATE'2024-01-01' + int(id / 100) AS trans_date"
+    )
     drawn = rows_of(stratified_sample(hits, 10), "int(trans_id)")
     assert drawn == rows_of(stratified_sample(hits.union(hits).repartition(5), 10), "int(trans_id)")
     assert sum(number % 100 < 50 for (number,) in drawn) / len(drawn) == pytest.approx(0.5, abs=0.04)

@@ -47,7 +47,7 @@ def test_amounts(apply, delivered, cleaned, number):
     [
         (text.card_key, "  1 2\t ", "1 2\t"),
         (text.file_name, "a/b/c.txt", "c.txt"),
-        (str, "it's a \\ and a \n", "it's a \\ and a \n"),
+        (str, "it's a \\, a \n and ${env:HOME}", "it's a \\, a \n and ${env:HOME}"),
         (lambda name: text.full_name("'a'", name, name), None, "a  "),
         (times.strict_time, "2024-03-10 02:30:00.25", datetime(2024, 3, 10, 2, 30, 0, 250_000)),
         (times.strict_time, "2024-02-30 10:00:00", None),
@@ -70,7 +70,9 @@ def test_texts_and_times(apply, function, value, expected):
     assert apply(function, value) == expected
 
 
-@pytest.mark.parametrize("moment", [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59), datetime.max])
+@pytest.mark.parametrize(
+    "moment", [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59), datetime.max]
+)
 def test_microseconds_are_exact_and_ignore_daylight_saving(apply, moment):
     def micros(value):
         return times.epoch_micros(times.strict_time(value))

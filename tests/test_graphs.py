@@ -70,7 +70,9 @@ def test_rank_is_the_same_when_hubs_are_sharded(spark):
     degree, base = Counter(a for a, _ in arcs), Counter({"card 1": 0.5, "card 2": 0.5})
     rank = base
     for _ in range(7):
-        rank = {node: 0.2 * base[node] + 0.8 * sum(rank[a] / degree[a] for a, b in arcs if b == node) for node in degree}
+        rank = {
+            node: 0.2 * base[node] + 0.8 * sum(rank[a] / degree[a] for a, b in arcs if b == node) for node in degree
+        }
     ranked = personalized_rank(
         small_frame(spark, edges, {"a": "string", "b": "string"}),
         small_frame(spark, base.items(), {"node": "string", "rank": "double"}),

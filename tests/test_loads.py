@@ -35,7 +35,9 @@ def test_each_transaction_is_stored_once_and_the_rest_is_explained(spark, wareho
         payment(None, at(1), 1),
         payment("wide", at(1), 1, terminal="ЖЖЖЖЖЖ"),
     ]
-    second = [payment("same", at(1), 3, "6"), payment("empty", None, 3, None, card_num=None), payment("mended", at(1), 3)]
+    second = [
+        payment("same", at(1), 3, "6"), payment("empty", None, 3, None, card_num=None), payment("mended", at(1), 3)
+    ]
     load_transactions(warehouse, delivered(spark, "transactions", first), "first")
     load_transactions(warehouse, delivered(spark, "transactions", second), "second")
 
@@ -81,7 +83,9 @@ def test_history_is_the_same_night_by_night_and_in_bulk(spark, warehouse, nights
     ]
     for start in range(10, 13, nights_per_load):
         due = [row for row in copies if day(start) <= row["extract_date"] < day(start + nights_per_load)]
-        load_bank_copies(warehouse, frame(spark, {**ACCOUNTS.source_columns, "extract_date": "date"}, due), ACCOUNTS, str(start))
+        load_bank_copies(
+            warehouse, frame(spark, {**ACCOUNTS.source_columns, "extract_date": "date"}, due), ACCOUNTS, str(start)
+        )
 
     dawn, open_end = date(1900, 1, 1), date(3000, 1, 1)
     assert_same_rows(
@@ -111,9 +115,13 @@ def test_removals_carry_over_from_load_to_load(spark, warehouse, awkward_folder)
 def test_an_overdue_list_cannot_undo_a_later_change(spark, warehouse):
     on_time = [terminal("moved", "A", 1), terminal("moved", "B", 3), terminal("still", "A", 1)]
     load_terminals(warehouse, delivered(spark, "terminals", on_time), "on time")
-    load_terminals(warehouse, delivered(spark, "terminals", [terminal("moved", "C", 2), terminal("still", "C", 2)]), "late")
+    load_terminals(
+        warehouse, delivered(spark, "terminals", [terminal("moved", "C", 2), terminal("still", "C", 2)]), "late"
+    )
     versions = warehouse.history(TERMINALS).read().where("NOT deleted_flg")
-    assert_same_rows(rows_of(versions, "terminal_id", "terminal_city", "day(effective_from)"), [("moved", "B", 3), ("still", "C", 2)])
+    assert_same_rows(
+        rows_of(versions, "terminal_id", "terminal_city", "day(effective_from)"), [("moved", "B", 3), ("still", "C", 2)]
+    )
     assert reasons(warehouse, "terminal_id") == [("moved", "stale_change")]
 
 

@@ -43,7 +43,9 @@ def test_neither_later_facts_nor_later_verdicts_change_a_score(spark, warehouse,
     early = f"trans_date < '{split}'"
     assert rows_of(transaction_features(facts.where(early), cities)) == rows_of(features.where(early))
 
-    overturned = data.verdicts().selectExpr("trans_id", "review_date", f"is_fraud != (review_date >= '{split}') AS is_fraud")
+    overturned = data.verdicts().selectExpr(
+        "trans_id", "review_date", f"is_fraud != (review_date >= '{split}') AS is_fraud"
+    )
     scores = []
     for verdicts in (overturned, data.verdicts()):
         scoring.train(warehouse, features, verdicts, split)
@@ -128,7 +130,9 @@ def test_planted_rules_are_found_and_noise_gives_none(spark):
         "elsewhere_1h": "int(pmod(hash(id, 3), 30) = 0)",
     }
     examples = spark.range(5000).selectExpr(
-        "id", "TIMESTAMP_NTZ'2024-02-01' + INTERVAL 8 MINUTE * id AS trans_date", *(f"{v} AS {k}" for k, v in values.items())
+        "id",
+        "TIMESTAMP_NTZ'2024-02-01' + INTERVAL 8 MINUTE * id AS trans_date",
+        *(f"{v} AS {k}" for k, v in values.items()),
     )
     planted = ["amt >= 5000 AND hour < 6", "elsewhere_1h >= 1"]
     found = mine_rules(examples.selectExpr("*", f"{' OR '.join(planted)} AS is_fraud"), day(22))

@@ -52,7 +52,8 @@ def test_a_first_night_reports_each_date_as_on_its_own_night(spark, awkward_fold
 
 def test_an_ordinary_night_builds_on_history(spark):
     folder = data_folder("sf0.01")
-    new_dates = f"FROM ({DAILY_REPLAY_WITH_HISTORY_SQL}) WHERE batch_date IN (SELECT file_date FROM parsed_card_transactions)"
+    new_dates = f"""FROM ({DAILY_REPLAY_WITH_HISTORY_SQL})
+                    WHERE batch_date IN (SELECT file_date FROM parsed_card_transactions)"""
     connection = with_inbox_as_feeds(spark, folder, after_archive=True)
     assert assert_matches_sql(queries.nightly_run_incremental(spark, folder), connection, new_dates) > 0
 
@@ -64,21 +65,28 @@ def test_the_recovery_drill_ends_like_an_undisturbed_night(spark, awkward_folder
     def mark(table):
         return f"(SELECT CAST(max(file_date) AS TIMESTAMP) FROM {table})"
 
-    bank = (f"('dim_{n}', {rows(f'FROM bank_{n}')}, {rows(f'FROM bank_{n}')}, NULL)" for n in ("clients", "accounts", "cards"))
+    bank = (
+        f"('dim_{n}', {rows(f'FROM bank_{n}')}, {rows(f'FROM bank_{n}')}, NULL)"
+        for n in ("clients", "accounts", "cards")
+    )
     terminals = loads_sql.TERMINAL_HISTORY_SQL
+    current = f"FROM ({terminals}) WHERE NOT deleted_flg"
     expected = f"""
         FROM (VALUES {", ".join(bank)},
-            ('dim_terminals', {rows(terminals)}, {rows(f"FROM ({terminals}) WHERE NOT deleted_flg")}, {mark("terminal_lists")}),
+            ('dim_terminals', {rows(terminals)}, {rows(current)}, {mark("terminal_lists")}),
             ('fact_transactions', {rows(loads_sql.TRANSACTION_FACTS_SQL)}, NULL, {mark("card_transactions")}),
             ('fact_blacklist', {rows(loads_sql.BLACKLIST_ENTRIES_SQL)}, NULL, {mark("passport_blacklist")}),
-            ('rep_fraud', {rows(DAILY_REPLAY_SQL)}, NULL, NULL)) AS status(table_name, row_count, current_rows, load_mark)
+            ('rep_fraud', {rows(DAILY_REPLAY_SQL)}, NULL, NULL)
+        ) AS status(table_name, row_count, current_rows, load_mark)
     """
     assert_matches_sql(queries.nightly_run_restart(spark, awkward_folder), awkward_inbox, expected)
 
 
 def transactions(number, *lines, office="office"):
     """A transaction file of the one card from tuples of id, time, amount, result and terminal."""
-    body = "".join(f"\n{key};{when};{amount};card;PAYMENT;{result};{place}" for key, when, amount, result, place in lines)
+    body = "".join(
+        f"\n{key};{when};{amount};card;PAYMENT;{result};{place}" for key, when, amount, result, place in lines
+    )
     return {f"{office}/transactions_{day(number):%d%m%Y}.txt": HEADER + body}
 
 
@@ -88,7 +96,9 @@ def terminals(number, **cities):
 
 
 def alerts(warehouse):
-    return sorted((row.batch_date.day, row.event_dt, RULE_OF[row.event_type]) for row in warehouse.report.read().collect())
+    return sorted(
+        (row.batch_date.day, row.event_dt, RULE_OF[row.event_type]) for row in warehouse.report.read().collect()
+    )
 
 
 # A guessing attack and a change of city, both across midnight, with a bad row and a stray file.
@@ -96,7 +106,10 @@ MIDNIGHT = (
     terminals(1, T1="Омск", T2="Тула")
     | transactions(1, *((n, at(1, f"23:5{n}"), 900 - n, "REJECT", "T1") for n in (1, 2, 3)), (9, at(1), "?", "", ""))
     | transactions(2, (4, at(2, "00:05"), 100, "SUCCESS", "T2"))
-    | {"office/passport_blacklist_02022024.xlsx": workbook(["date", "passport"], ["2024-02-09", "pass"]), "notes.txt": "x"}
+    | {
+        "office/passport_blacklist_02022024.xlsx": workbook(["date", "passport"], ["2024-02-09", "pass"]),
+        "notes.txt": "x",
+    }
 )
 
 
@@ -145,7 +158,12 @@ def test_a_run_that_keeps_failing_loses_and_doubles_nothing(night, monkeypatch):
     assert_same_rows(rows_of(warehouse.quarantine.read(), "reason"), [("bad_number:amount",), ("unmatched",)])
     assert_same_rows(
         rows_of(warehouse.feed_log.read(), "feed", "day(file_date)", "received", "stored", "rejected"),
-        [("transactions", 1, 4, 3, 1), ("transactions", 2, 1, 1, 0), ("terminals", 1, 2, 2, 0), ("blacklist", 2, 1, 1, 0)],
+        [
+            ("transactions", 1, 4, 3, 1),
+            ("transactions", 2, 1, 1, 0),
+            ("terminals", 1, 2, 2, 0),
+            ("blacklist", 2, 1, 1, 0),
+        ],
     )
     writes = {name: table.writes for name, table in warehouse.tables.items()}
     assert {name: table.writes for name, table in night(MIDNIGHT).tables.items()} == writes
@@ -169,7 +187,9 @@ def test_the_command_line_runs_a_night_from_folders(spark, tmp_path, capsys):
     cli.main(["nightly", "--inbox", inbox, "--bank", bank, "--warehouse", location, "--city-minutes", "5"])
     assert [rule for *_, rule in alerts(Warehouse(spark, location))] == ["expired_contract"]
     cli.main(["report", "--warehouse", location, "--any-invalid-passport"])
-    assert [rule for *_, rule in alerts(Warehouse(spark, location))] == ["bad_passport", "different_cities", "expired_contract"]
+    assert [rule for *_, rule in alerts(Warehouse(spark, location))] == [
+        "bad_passport", "different_cities", "expired_contract"
+    ]
     cli.main(["status", "--warehouse", location])
     cli.main(["query", "rules.card_owners", "--tables", bank])
     shown = capsys.readouterr().out

@@ -25,7 +25,9 @@ def events():
     return [
         (
             random.choice(["hot"] * 8 + ["warm"] * 2 + [f"cold {random.randrange(30)}"] * 3 + [None]),
-            at(1) + random.choice([0, 0, random.randrange(60)]) * timedelta(minutes=5) + random.randrange(2) * MICROSECOND,
+            at(1) + random.choice(
+                [0, 0, random.randrange(60)]
+            ) * timedelta(minutes=5) + random.randrange(2) * MICROSECOND,
             str(number) if number else "",
             random.randrange(100),
         )
@@ -117,7 +119,9 @@ def test_overlay_keeps_days_without_a_version(spark):
 
 
 def test_lookup_includes_the_first_day_and_excludes_the_last(spark):
-    rows = small_frame(spark, [("a", day(2)), ("a", day(3)), ("a", day(6)), ("a", None)], {"key": "string", "on_day": "date"})
+    rows = small_frame(
+        spark, [("a", day(2)), ("a", day(3)), ("a", day(6)), ("a", None)], {"key": "string", "on_day": "date"}
+    )
     found = lookup(rows, periods(spark, "found", [("a", "p", 3, 6)]), "key", "on_day", "left")
     assert_same_rows(rows_of(found, "day(on_day)", "found"), [(2, None), (3, "p"), (6, None), (None, None)])
 

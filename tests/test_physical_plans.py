@@ -20,7 +20,9 @@ def plan_of(frame):
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have one key."""
-    return spark.range(0, 90_000, numPartitions=12).selectExpr("IF(pmod(id, 3) = 0, 0, id) AS key", "sha1(string(id)) AS text")
+    return spark.range(0, 90_000, numPartitions=12).selectExpr(
+        "IF(pmod(id, 3) = 0, 0, id) AS key", "sha1(string(id)) AS text"
+    )
 
 
 def test_rows_are_colocated_only_when_no_key_is_hot(skewed):

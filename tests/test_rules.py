@@ -84,7 +84,9 @@ def test_guessing_equals_trying_every_stretch(spark, seed, min_rejects):
 def test_a_chain_can_span_many_segments(spark):
     rows = [("card", at(1), f"{n:04d}", Decimal(5000 - n), "REJECT" if n < 2999 else "SUCCESS") for n in range(3000)]
     chains = guessing_chains(small_frame(spark, rows, ATTEMPT), WINDOW, 3)
-    assert_same_rows(rows_of(chains, "first_trans_id", "attempts", "rejects", "taken_amt"), [("0000", 3000, 2999, 2001)])
+    assert_same_rows(
+        rows_of(chains, "first_trans_id", "attempts", "rejects", "taken_amt"), [("0000", 3000, 2999, 2001)]
+    )
 
 
 @pytest.mark.parametrize("window", [HOUR, timedelta(minutes=15)])
@@ -114,11 +116,17 @@ def test_different_cities_equals_comparing_every_pair(spark, window):
 def papers(spark):
     """Three clients who each pay a microsecond before, and exactly at, the start of the tenth."""
     owner = dict.fromkeys(["card_key", "client_id", "passport", "fio", "phone"], "string")
-    ends = {"blocked": {"valid_to": day(10)}, "expired": {"passport_valid_to": day(10)}, "both": {"passport_valid_to": day(10)}}
+    ends = {
+        "blocked": {"valid_to": day(10)},
+        "expired": {"passport_valid_to": day(10)},
+        "both": {"passport_valid_to": day(10)},
+    }
     times = [at(10, "00:00") - MICROSECOND, at(10, "00:00")]
     entries = [("blocked", day(10)), ("blocked", day(10)), ("blocked", day(11)), ("both", day(25)), (None, day(1))]
     return Evidence(
-        facts=small_frame(spark, [(name, when, f"{name} {when}", None, None) for name in ends for when in times], ATTEMPT),
+        facts=small_frame(
+            spark, [(name, when, f"{name} {when}", None, None) for name in ends for when in times], ATTEMPT
+        ),
         owners=frame(
             spark,
             {**owner, "valid_to": "date", "passport_valid_to": "date"},

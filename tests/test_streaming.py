@@ -35,7 +35,9 @@ def test_a_late_fact_completes_a_chain_and_a_later_one_breaks_it(deliver, wareho
     def rejected(key, clock, amount, sent):
         return payment(key, at(1, clock), sent, amount, oper_result="REJECT")
 
-    on_time = [rejected("a", "23:50", "900", 1), rejected("c", "23:58", "700", 1), payment("d", at(2, "00:10"), 2, "600")]
+    on_time = [
+        rejected("a", "23:50", "900", 1), rejected("c", "23:58", "700", 1), payment("d", at(2, "00:10"), 2, "600")
+    ]
     deliver(watching, transactions=on_time)
     assert ids(guessing.read(warehouse)) == ""
 
