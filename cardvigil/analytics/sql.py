@@ -86,7 +86,8 @@ WITH flags AS (SELECT DISTINCT trans_id, unnest([rule, 'any']) AS rule, true AS
 judged AS (
     SELECT trans_id, is_fraud,
            unnest(['bad_passport', 'expired_contract', 'different_cities', 'amount_guessing', 'any']) AS rule
-    FROM ({KEYED_FACTS_SQL}) JOIN review_labels ON trans_id = transaction_id)
+    FROM (SELECT trans_id, is_fraud FROM ({KEYED_FACTS_SQL}) JOIN review_labels ON trans_id = transaction_id
+          UNION ALL SELECT NULL, NULL))
 SELECT rule,
        count(*) FILTER (WHERE flagged AND is_fraud) AS true_positives,
        count(*) FILTER (WHERE flagged AND NOT is_fraud) AS false_positives,

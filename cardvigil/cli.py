@@ -63,6 +63,12 @@ def _status(spark: SparkSession, args: Namespace) -> None:
     table_status(Warehouse(spark, args.warehouse)).orderBy("table_name").show(truncate=False)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that many loads have left. Run it while no load is running."""
+    for table in Warehouse(spark, args.warehouse).tables.values():
+        table.compact(args.max_writes)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, such as rules.fraud_report, on a folder of source tables."""
     package, _, name = args.name.partition(".")
@@ -133,6 +139,8 @@ def _parser() -> ArgumentParser:
     period.add_argument("--since", type=date.fromisoformat, help="report everything from this day on")
     period.add_argument("--day", type=date.fromisoformat, help="replace the report of this one day")
     command("status", _status, warehouse)
+    compact = command("compact", _compact, warehouse)
+    compact.add_argument("--max-writes", type=int, default=8, help="leave partitions of up to so many writes alone")
     query = command("query", _query)
     query.add_argument("name")
     query.add_argument("--tables", required=True, help="the folder of source tables")

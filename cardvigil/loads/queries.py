@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,10 +91,10 @@ def update_load_marks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marks.read()
 
 
-def _bank_history(data: Dataset, spec: DimensionSpec, run_date: date = RUN_DATE) -> DataFrame:
+def _bank_history(data: Dataset, spec: DimensionSpec) -> DataFrame:
     """Store the history of all extracts, then merge tonight's table into it."""
     warehouse = Warehouse.temporary(data.spark)
-    tonight = data.bank_table(spec).selectExpr("*", f"{day_literal(run_date)} AS extract_date")
+    tonight = data.bank_table(spec).selectExpr("*", f"{day_literal(RUN_DATE)} AS extract_date")
     load_bank_copies(warehouse, data.extracts(spec), spec, "archive")
     load_bank_copies(warehouse, tonight, spec, "tonight")
     return warehouse.history(spec).read().selectExpr(*spec.version_columns)

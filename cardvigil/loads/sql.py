@@ -36,11 +36,17 @@ SELECT trans_id AS transaction_id, trans_date AS transaction_date, amt AS amount
 FROM ({AGREED_TRANSACTIONS_SQL}) WHERE batch_date = (SELECT max(file_date) FROM card_transactions)
 """
 
-BLACKLIST_ENTRIES_SQL = """
-SELECT passport AS passport_num, entry_date AS entry_dt, file_date AS batch_date
-FROM passport_blacklist WHERE passport IS NULL OR length(passport) <= 15
-QUALIFY file_date = min(file_date) OVER (PARTITION BY passport, entry_date)
-"""
+
+def blacklist_entries_sql(load_order: str) -> str:
+    """The blacklist entries when lists are loaded in the order of an expression."""
+    return f"""
+    SELECT passport AS passport_num, entry_date AS entry_dt, file_date AS batch_date
+    FROM passport_blacklist WHERE passport IS NULL OR length(passport) <= 15
+    QUALIFY rank() OVER (PARTITION BY passport, entry_date ORDER BY {load_order}) = 1
+    """
+
+
+BLACKLIST_ENTRIES_SQL = blacklist_entries_sql("file_date")
 
 LOAD_MARKS_SQL = """
 SELECT 'stg_' || feed AS table_name, CAST(coalesce(newest, DATE '1900-01-01') AS TIMESTAMP) AS max_update_dt

@@ -1,4 +1,8 @@
-"""Transaction facts: each id is stored once, from the first date on which its valid rows agree."""
+"""Transaction facts: each id is stored once, from the first date on which its valid rows agree.
+
+A fact is stored with a digest of its content. Checking a delivery against history then takes two
+narrow columns: the id says whether a row is new, and the digest whether a known one was changed.
+"""
 
 from __future__ import annotations
 
@@ -14,32 +18,35 @@ from cardvigil.specs import TRANSACTION_FEED
 from cardvigil.warehouse.layout import FACT_COLUMNS, Warehouse
 
 CONTENT = [name for name in TRANSACTION_FEED.warehouse_columns if name != "trans_id"]
-_CONTENT = f"struct({', '.join(CONTENT)})"
+
+# The hash skips nulls, so each value is preceded by whether it is one.
+_DIGEST = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in CONTENT)})"
 
 
 def transaction_facts(rows: DataFrame) -> DataFrame:
     """The facts that an empty table would hold after loading the delivered rows."""
-    return _as_facts(_settle(rows))
+    return _claims(rows).where("batch_date IS NOT NULL").selectExpr(*FACT_COLUMNS)
 
 
 def load_transactions(warehouse: Warehouse, rows: DataFrame, load_id: str) -> None:
     """Append the facts that aren't stored yet, and quarantine invalid and contradicting rows."""
     with scratch_scope(warehouse.spark):
-        prepared = prepare(rows, TRANSACTION_FEED)
-        claims = _settle(rows)
+        claims = _claims(rows).selectExpr("*", f"IF(batch_date IS NULL, NULL, {_DIGEST}) AS digest")
         if any(write != load_id for write in warehouse.transactions.writes):
-            claims = _yield_to_stored(claims, _in_id_range(warehouse.transactions.before(load_id), prepared))
+            claims = _yield_to_stored(claims, _in_id_range(warehouse.transactions.before(load_id), rows))
         claims = materialize(claims)
-        facts = _as_facts(claims).selectExpr("*", f"{quoted(load_id)} AS load_id", "date(trans_date) AS trans_day")
+        facts = claims.where("batch_date IS NOT NULL").selectExpr(
+            "*", f"{quoted(load_id)} AS load_id", "date(trans_date) AS trans_day"
+        )
         together(
             warehouse.spark,
             lambda: warehouse.transactions.append(facts, load_id),
-            lambda: warehouse.set_aside(TRANSACTION_FEED.name, _rejections(prepared, claims), load_id),
+            lambda: warehouse.set_aside(TRANSACTION_FEED.name, _rejections(rows, claims), load_id),
         )
 
 
-def _settle(rows: DataFrame) -> DataFrame:
-    """One row per id: the ``content`` that wins and its ``batch_date``, both null if none does.
+def _claims(rows: DataFrame) -> DataFrame:
+    """One row per id: the content that wins and its ``batch_date``, all null if none does.
 
     ``contested`` tells whether the id was sent with more than one valid content.
     """
@@ -48,36 +55,30 @@ def _settle(rows: DataFrame) -> DataFrame:
         ["trans_id"],
         "min(IF(least = greatest, struct(batch_date, least AS content), NULL)) AS winner",
         "min(least) != max(greatest) AS contested",
-    ).selectExpr("trans_id", "winner.*", "contested")
-
-
-def _as_facts(claims: DataFrame) -> DataFrame:
-    return claims.where("batch_date IS NOT NULL").selectExpr(
-        *(f"content.{name}" if name in CONTENT else name for name in FACT_COLUMNS)
-    )
+    ).selectExpr("trans_id", "winner.content.*", "winner.batch_date", "contested")
 
 
-def _in_id_range(stored: DataFrame, prepared: DataFrame) -> DataFrame:
+def _in_id_range(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Ids are issued roughly in order, so Parquet's statistics let this filter skip most of history."""
-    low, high = prepared.selectExpr("min(trans_id)", "max(trans_id)").first()
+    low, high = rows.selectExpr("min(transaction_id)", "max(transaction_id)").first()
     return stored.where("false" if low is None else f"trans_id BETWEEN {quoted(low)} AND {quoted(high)}")
 
 
 def _yield_to_stored(claims: DataFrame, stored: DataFrame) -> DataFrame:
     """A stored fact always wins. It has no ``batch_date`` here, since it is not to be added."""
-    return claims.join(stored.selectExpr("trans_id", f"{_CONTENT} AS stored"), "trans_id", "left").selectExpr(
+    return claims.join(stored.selectExpr("trans_id", "digest AS stored"), "trans_id", "left").selectExpr(
         "trans_id",
+        *CONTENT,
         "IF(stored IS NULL, batch_date, NULL) AS batch_date",
-        "coalesce(stored, content) AS content",
-        "contested OR stored != content AS contested",
+        "contested OR stored != digest AS contested",
+        "coalesce(stored, digest) AS digest",
     )
 
 
-def _rejections(prepared: DataFrame, claims: DataFrame) -> DataFrame:
+def _rejections(rows: DataFrame, claims: DataFrame) -> DataFrame:
     # Contested ids are usually so few that, once their size is known, the rows need no shuffle.
-    contested = materialize(claims.where("contested").selectExpr("trans_id", "batch_date AS won_on", "content"))
-    reason = f"""CASE WHEN problem IS NOT NULL THEN problem
-                      WHEN contested IS NULL THEN NULL
-                      WHEN content IS NULL OR batch_date < won_on THEN 'conflicting_rows'
-                      WHEN {_CONTENT} != content THEN 'contradicts_fact' END"""
-    return as_rejected(prepared.join(contested.selectExpr("*", "true AS contested"), "trans_id", "left"), reason)
+    contested = claims.where("contested").selectExpr("trans_id", "contested", "batch_date AS won_on", "digest")
+    reason = f"""CASE WHEN problem IS NOT NULL OR contested IS NULL THEN problem
+                      WHEN digest IS NULL OR batch_date < won_on THEN 'conflicting_rows'
+                      WHEN {_DIGEST} != digest THEN 'contradicts_fact' END"""
+    return as_rejected(prepare(rows, TRANSACTION_FEED).join(materialize(contested), "trans_id", "left"), reason)

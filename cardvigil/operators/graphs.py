@@ -83,26 +83,25 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, rows_per_task: i
 
 def _search_in_tasks(links: DataFrame, min_tasks: int) -> DataFrame:
     """Breadth-first search in batches of whole components."""
+    schema = pa.schema({"member": pa.string(), "distance": pa.int32(), "source": pa.string()})
 
     def search(batch: pa.Table) -> pa.Table:
-        ties_of, members_of, frontier = defaultdict(list), defaultdict(list), {}
-        for member, tie, is_source in zip(*(batch[name].to_pylist() for name in ("member", "tie", "is_source"))):
-            ties_of[member].append(tie)
-            members_of[tie].append(member)
-            if is_source:
-                frontier[member] = member
+        ties_of, members_of, seen = defaultdict(list), defaultdict(list), set()
+        for link in batch.to_pylist():
+            ties_of[link["member"]].append(link["tie"])
+            members_of[link["tie"]].append(link["member"])
+            if link["is_source"]:
+                seen.add(link["member"])
         # Members are visited in the order of their sources, so the first to arrive is the least.
-        queue = [(member, 0, member) for member in sorted(frontier)]
-        seen = set(frontier)
+        queue = [(member, 0, member) for member in sorted(seen)]
         for member, distance, source in queue:
             for other in (other for tie in ties_of[member] for other in members_of.pop(tie, ())):
                 if other not in seen:
                     seen.add(other)
                     queue.append((other, distance + 1, source))
-        rows = [dict(zip(schema.names, row)) for row in queue[len(frontier) :]]
+        rows = [dict(zip(schema.names, row, strict=True)) for row in queue if row[1] > 0]
         return pa.Table.from_pylist(rows, schema)
 
-    schema = pa.schema({"member": pa.string(), "distance": pa.int32(), "source": pa.string()})
     tasks = max(min_tasks, links.sparkSession.sparkContext.defaultParallelism)
     batches = links.selectExpr("member", "tie", "is_source", f"pmod(xxhash64(component), {tasks}) AS batch")
     return batches.groupBy("batch").applyInArrow(search, "member string, distance int, source string")

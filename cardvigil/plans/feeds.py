@@ -115,9 +115,9 @@ def _control_totals(warehouse: Warehouse, load: Load) -> DataFrame:
         "terminals": lambda: opened.selectExpr("effective_from AS batch_date"),
         "blacklist": lambda: warehouse.blacklist.written_by(load.id),
     }
-    received = [(feed, day, count) for (feed, day), count in load.received.items()]
-    parts = [small_frame(warehouse.spark, received, {"feed": "string", "file_date": "date", "received": "bigint"})]
-    parts[0] = parts[0].selectExpr("*", "'received' AS fate")
+    received = [(feed, day, "received", count) for (feed, day), count in load.received.items()]
+    columns = {"feed": "string", "file_date": "date", "fate": "string", "received": "bigint"}
+    parts = [small_frame(warehouse.spark, received, columns)]
     for name in load.feeds:
         for fate, rows in (("stored", stored[name]()), ("rejected", warehouse.set_aside_by(name, load.id))):
             parts.append(rows.selectExpr(f"'{name}' AS feed", "batch_date AS file_date", f"'{fate}' AS fate"))

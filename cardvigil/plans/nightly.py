@@ -33,6 +33,8 @@ from cardvigil.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
+_LOAD_PREFIX = "inbox-"
+
 
 def _log_step(step: str, load: Load) -> None:
     log.info("Load %s %s: %s", load.id, step, ", ".join(map(str, load.days())) or "no rows")
@@ -102,7 +104,8 @@ def run_nightly(
 def _loads(warehouse: Warehouse, inbox: Inbox, options: NightlyOptions) -> Iterator[str]:
     """The ids of the loads to do. Each must be finished before the next one takes its files."""
     finished = set(warehouse.feed_log.writes)
-    yield from (load_id for load_id in warehouse.file_log.writes if load_id not in finished)
+    begun = (write for write in warehouse.file_log.writes if write.startswith(_LOAD_PREFIX))
+    yield from (load_id for load_id in begun if load_id not in finished)
 
     # A file that is sent again under its old name with another size, say complete this time, is new.
     unseen = inbox.listing().join(warehouse.file_log.read(), ["file_path", "size_bytes"], "left_anti")
@@ -115,7 +118,7 @@ def _loads(warehouse: Warehouse, inbox: Inbox, options: NightlyOptions) -> Itera
     days = sorted(found - {None})
     size = options.dates_per_load or len(found)
     for start in range(0, max(len(days), 1), size):
-        load_id = f"inbox-{len(warehouse.file_log.writes) + 1}"
+        load_id = f"{_LOAD_PREFIX}{len(warehouse.file_log.writes) + 1}"
         strays = "due IS NULL" if start == 0 else "false"
         warehouse.file_log.append(files.where(f"{is_one_of('due', days[start : start + size])} OR {strays}"), load_id)
         yield load_id
@@ -130,7 +133,8 @@ def _store_files(warehouse: Warehouse, inbox: Inbox, load_id: str, options: Nigh
     if options.strict and (first := unreadable.first()):
         raise DeliveryRefused(f"{first.file_path}: {first.reason}")
 
-    feeds = {name: result.rows.withColumnRenamed("batch_date", "file_date") for name, result in zip(FEEDS, parsed)}
+    rows = (result.rows.withColumnRenamed("batch_date", "file_date") for result in parsed)
+    feeds = dict(zip(FEEDS, rows, strict=True))
     load = open_load(warehouse, feeds, load_id, options.strict)
     unread = files.where("status != 'ready'").selectExpr("file_path", "batch_date", "status AS reason")
     together(

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from cardvigil.functions.text import quoted
-from cardvigil.functions.times import interval, midnight
 from cardvigil.operators.periods import DAWN, DUSK
 from cardvigil.operators.scd2 import current
 from cardvigil.plans.feeds import Load
@@ -68,22 +67,24 @@ def _report(
     settings: RuleSettings,
     load_id: str | None = None,
 ) -> None:
-    # Bounds on the partition column keep the scan to the days that can matter.
-    reach = interval(max(settings.city_window, settings.guessing_window))
-    in_reach = f"trans_day >= date({midnight(min(days))} - {reach})"
-    if len(confined) == len(days):
-        in_reach += f" AND trans_day <= date({midnight(max(days))} + {reach}) + 1"
+    # Only the folders of days that the rules' windows can reach are opened.
+    reach = max(settings.city_window, settings.guessing_window) + timedelta(days=1)
+    in_reach = [
+        day
+        for day in warehouse.transactions.days()
+        if min(days) - day < reach and (day - max(days) < reach or len(confined) < len(days))
+    ]
     with scratch_scope(warehouse.spark):
         screening = Screening.daily(_evidence(warehouse, in_reach, load_id), days, settings, confined)
         warehouse.report.replace_partitions(screening.report(run_date), days, load_id)
 
 
-def _evidence(warehouse: Warehouse, in_reach: str, load_id: str | None) -> Evidence:
+def _evidence(warehouse: Warehouse, in_reach: Collection[date], load_id: str | None) -> Evidence:
     """The warehouse as the rules see it: rows of the given load count only from their own date."""
     is_new = f"load_id = {quoted(load_id)}" if load_id else "false"
 
     def facts() -> DataFrame:
-        stored = warehouse.transactions.read().where(in_reach)
+        stored = warehouse.transactions.read_partitions(in_reach)
         return with_card_key(stored).selectExpr("*", f"IF({is_new}, batch_date, NULL) AS known_from")
 
     def cities() -> DataFrame:

@@ -50,17 +50,20 @@ UNION ALL
 SELECT * FROM ({report_sql(_RERUN_EVIDENCE, run_date="2024-03-04")}) WHERE CAST(event_dt AS DATE) = {_PAST_DAY}
 """
 
+_OVERDUE_LAST = f"IF(file_date = {_PAST_DAY}, DATE 'infinity', file_date)"
 _OVERDUE_FACTS = f"""
 SELECT *, trim(card_num, ' ') AS card_key, {_PAST_DAY} AS report_day FROM ({loads.AGREED_TRANSACTIONS_SQL})
 QUALIFY row_number() OVER (PARTITION BY trans_id ORDER BY batch_date = {_PAST_DAY}, batch_date) = 1
 """
 _OVERDUE_CITIES = f"""
 SELECT terminal_id AS terminal, terminal_city
-FROM ({loads.terminal_history_sql(f"IF(file_date = {_PAST_DAY}, DATE 'infinity', file_date)")}) WHERE NOT deleted_flg
+FROM ({loads.terminal_history_sql(_OVERDUE_LAST)}) WHERE NOT deleted_flg
 """
+_OVERDUE_ENTRIES = loads.blacklist_entries_sql(_OVERDUE_LAST)
 
 OVERDUE_REPORT_SQL = f"""
-SELECT * FROM ({report_sql(evidence_sql(_OVERDUE_FACTS, _OVERDUE_CITIES))}) WHERE CAST(event_dt AS DATE) = {_PAST_DAY}
+SELECT * FROM ({report_sql(evidence_sql(_OVERDUE_FACTS, _OVERDUE_CITIES, _OVERDUE_ENTRIES))})
+WHERE CAST(event_dt AS DATE) = {_PAST_DAY}
 """
 
 _DIFFERS_FROM_FACT = """

@@ -4,7 +4,7 @@ No uses are paired and none are sorted. Time is cut into slots as wide as the wi
 uses of a passport in one slot and city shrink, map-side, to a *stay* with a first and a last
 time. A use has a partner exactly if its slot has a second city, or if the last use elsewhere in
 the slot before, or the first use elsewhere in the slot after, is near enough. Only stays are put
-in order, and their number per passport is bounded by slots times cities, not by its traffic.
+in order, a block of slots at a time, so no group grows with a passport's traffic or with history.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from cardvigil.functions.times import epoch_micros, in_micros, time_bucket
 from cardvigil.runtime.frames import summarize
 from cardvigil.runtime.scratch import materialize
 
+# A block has 2^7 slots, and sees one more on each side.
+_BLOCK_BITS = 7
+
 
 def flag_different_cities(uses: DataFrame, window: timedelta, keys: Sequence[str] = ("passport",)) -> DataFrame:
     """The uses for which another with the same keys lies in another city, at most ``window`` before or after.
@@ -29,23 +32,36 @@ def flag_different_cities(uses: DataFrame, window: timedelta, keys: Sequence[str
         "*", f"{epoch_micros('trans_date')} AS micros", f"{time_bucket('micros', window)} AS slot"
     )
     stay = [*keys, "slot", "terminal_city"]
-    by_end = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY last_use, terminal_city)"
-    by_start = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY first_use, terminal_city)"
-    before, after = _nearest_elsewhere("lag", "last_use", by_end), _nearest_elsewhere("lead", "first_use", by_start)
-    suspect_stays = materialize(
-        summarize(slotted, stay, "min(micros) AS first_use", "max(micros) AS last_use")
+    stays = summarize(slotted, stay, "min(micros) AS first_use", "max(micros) AS last_use")
+    suspects = materialize(
+        _with_partners(stays, window, keys)
+        .where("shares_slot OR first_use <= flag_until OR last_use >= flag_from")
+        .selectExpr(*stay, "shares_slot", "flag_until", "flag_from")
+    )
+    flagged = slotted.join(suspects, stay).where("shares_slot OR micros <= flag_until OR micros >= flag_from")
+    return flagged.selectExpr(*uses.columns)
+
+
+def _with_partners(stays: DataFrame, window: timedelta, keys: Sequence[str]) -> DataFrame:
+    """The stays that have a neighbour, with the times until and from which one in another city is near."""
+    own, *neighbouring = (f"shiftright(slot + {step}, {_BLOCK_BITS})" for step in (0, -1, 1))
+    by_end = f"OVER (PARTITION BY {', '.join(keys)}, block ORDER BY last_use, terminal_city)"
+    by_start = f"OVER (PARTITION BY {', '.join(keys)}, block ORDER BY first_use, terminal_city)"
+    return (
+        stays.selectExpr("*", f"posexplode(array_distinct(array({own}, {', '.join(neighbouring)}))) AS (lent, block)")
         .selectExpr(
             "*",
             f"least(slot - lag(slot) {by_end}, lead(slot) {by_end} - slot) AS slots_to_nearest",
-            f"{before} + {in_micros(window)} AS flag_until",
+            f"{_nearest_elsewhere('lag', 'last_use', by_end)} + {in_micros(window)} AS flag_until",
         )
         .where("slots_to_nearest <= 1")
-        .selectExpr("*", "slots_to_nearest = 0 AS shares_slot", f"{after} - {in_micros(window)} AS flag_from")
-        .where("shares_slot OR first_use <= flag_until OR last_use >= flag_from")
-        .selectExpr(*stay, "shares_slot", "flag_until", "flag_from")
+        .selectExpr(
+            "*",
+            "slots_to_nearest = 0 AS shares_slot",
+            f"{_nearest_elsewhere('lead', 'first_use', by_start)} - {in_micros(window)} AS flag_from",
+        )
+        .where("lent = 0")
     )
-    flagged = slotted.join(suspect_stays, stay).where("shares_slot OR micros <= flag_until OR micros >= flag_from")
-    return flagged.selectExpr(*uses.columns)
 
 
 def _nearest_elsewhere(step: str, time: str, order: str) -> str:

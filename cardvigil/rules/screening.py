@@ -90,7 +90,6 @@ class Screening:
         self._evidence = evidence
         self._settings = settings
         self._confined = confined
-        self._spark = evidence.facts.sparkSession
 
     @classmethod
     def since(cls, evidence: Evidence, cutoff: date = MIN_DATE, settings: RuleSettings = DEFAULT_SETTINGS) -> Screening:

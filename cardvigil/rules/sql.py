@@ -74,11 +74,11 @@ def hoppers_sql(minutes: int = 60) -> str:
     """
 
 
-def evidence_sql(judged: str, cities: str = CITIES_SQL) -> str:
+def evidence_sql(judged: str, cities: str = CITIES_SQL, entries: str = BLACKLIST_ENTRIES_SQL) -> str:
     """The table expressions that `report_sql` needs, for today's owners and a whole blacklist."""
     return f"""
     judged AS ({judged}),
-    entries AS (SELECT *, DATE '-infinity' AS known_from FROM ({BLACKLIST_ENTRIES_SQL})),
+    entries AS (SELECT *, DATE '-infinity' AS known_from FROM ({entries})),
     uses AS (SELECT judged.* EXCLUDE (card_num), owners.* EXCLUDE (card_key), terminal_city
              FROM judged JOIN ({CARD_OWNERS_SQL}) owners USING (card_key) LEFT JOIN ({cities}) USING (terminal))
     """

@@ -20,8 +20,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# On one machine, listing a few hundred folders directly is quicker than starting a job for it.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("cardvigil").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("cardvigil").config(map=RECOMMENDED_SETTINGS | local | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -7,9 +7,9 @@ however late they came, but only the part near the new facts is computed again.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -24,8 +24,6 @@ from cardvigil.functions.times import (
     has_begun,
     in_micros,
     interval,
-    is_one_of,
-    midnight,
     time_bucket,
 )
 from cardvigil.operators.sessions import with_session_no
@@ -73,9 +71,9 @@ class Monitor(ABC):
         New facts can then change rows one slot away, and those depend on facts two slots away.
         """
         table, vicinity = self._table(warehouse), Vicinity(_new_facts(warehouse, load_id), key, width, reach=2)
-        context = vicinity.inside(with_card_key(warehouse.transactions.read()), "trans_date", "trans_day", reach=2)
-        fresh = vicinity.inside(self._dated(derive(context)), self.time, "event_day", reach=1)
-        unaffected = vicinity.outside(table.read(), self.time, "event_day", reach=1)
+        context = vicinity.inside(_facts_of(warehouse, vicinity.days), "trans_date", reach=2)
+        fresh = vicinity.inside(self._dated(derive(context)), self.time, reach=1)
+        unaffected = vicinity.outside(table.read_partitions(vicinity.days), self.time, reach=1)
         table.replace_partitions(fresh.unionByName(unaffected), vicinity.days, load_id)
 
 
@@ -83,6 +81,10 @@ def _new_facts(warehouse: Warehouse, load_id: str) -> DataFrame:
     return with_card_key(warehouse.transactions.written_by(load_id))
 
 
+def _facts_of(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    return with_card_key(warehouse.transactions.read_partitions(days))
+
+
 class ExpiredContractAlerts(Monitor):
     """One alert per transaction and account whose contract had ended."""
 
@@ -176,10 +178,9 @@ class DifferentCitiesAlerts(Monitor):
 
         table, window = self._table(warehouse), self.settings.city_window
         vicinity = Vicinity(uses(_new_facts(warehouse, load_id)), "passport", window, reach=1)
-        nearby = vicinity.inside(uses(with_card_key(warehouse.transactions.read())), "trans_date", "trans_day", reach=1)
+        nearby = vicinity.inside(uses(_facts_of(warehouse, vicinity.days)), "trans_date", reach=1)
         flagged = flag_different_cities(materialize(nearby), window).where(_REPORTABLE)
-        raised = table.read().where(is_one_of("event_day", vicinity.days))
-        alerts = flagged.join(raised, ["trans_id", "passport"], "left_anti")
+        alerts = flagged.join(table.read_partitions(vicinity.days), ["trans_id", "passport"], "left_anti")
         table.append(self._dated(alerts.withColumnRenamed("trans_date", "event_dt")), load_id)
 
 
@@ -273,14 +274,14 @@ class CardSessions(Monitor):
         if first_day is None:
             return
         table, session = self._table(warehouse), ["card_key", "start_dt"]
-        stored = table.read().where(f"event_day >= date({midnight(first_day)} - {interval(self.gap)})")
+        stored = table.read_partitions([day for day in table.days() if first_day - day < self.gap + timedelta(days=1)])
         in_reach = days_between(f"start_dt - {interval(self.gap)}", f"end_dt + {interval(self.gap)}")
         reopened = stored.selectExpr("*", f"explode({in_reach}) AS day").join(touched, ["card_key", "day"], "left_semi")
         pieces = materialize(reopened.drop("day").distinct().unionByName(self._dated(self._singles(new))))
 
         # A merged session ends where one of its pieces did, so no other day can change.
         days = distinct_days(pieces, "event_day")
-        unaffected = stored.where(is_one_of("event_day", days)).join(pieces, session, "left_anti")
+        unaffected = table.read_partitions(days).join(pieces, session, "left_anti")
         table.replace_partitions(self._dated(self._merged(pieces)).unionByName(unaffected), days, load_id)
 
     @staticmethod

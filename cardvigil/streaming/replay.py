@@ -1,4 +1,4 @@
-"""Send archived deliveries through the streams: how a new warehouse or monitor catches up with history.
+"""Send archived deliveries through the streams: how a new warehouse and its monitors catch up with history.
 
 The archive goes in instalments of whole dates, which bounds the size of a micro-batch. The stream
 is stopped after each instalment and resumed from its saved progress for the next.

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from cardvigil.functions.times import days_between, epoch_micros, from_epoch_micros, in_micros, is_one_of, time_bucket
+from cardvigil.functions.times import days_between, epoch_micros, from_epoch_micros, in_micros, time_bucket
 from cardvigil.runtime.frames import distinct_days, summarize
 from cardvigil.runtime.scratch import materialize
 
@@ -31,20 +31,17 @@ class Vicinity:
         )
         self.days = distinct_days(self._slots.selectExpr("slot").distinct(), f"explode({days_between(first, last)})")
 
-    def keys(self) -> DataFrame:
-        return self._slots.selectExpr(self._key).distinct()
+    def inside(self, rows: DataFrame, time: str, reach: int) -> DataFrame:
+        """The rows within ``reach`` slots of a new fact of their key."""
+        return self._match(rows, time, reach, "left_semi")
 
-    def inside(self, rows: DataFrame, time: str, day: str, reach: int) -> DataFrame:
-        """The rows within ``reach`` slots of a new fact of their key; ``day`` is their partition column."""
-        return self._match(rows, time, day, reach, "left_semi")
+    def outside(self, rows: DataFrame, time: str, reach: int) -> DataFrame:
+        """All other rows."""
+        return self._match(rows, time, reach, "left_anti")
 
-    def outside(self, rows: DataFrame, time: str, day: str, reach: int) -> DataFrame:
-        """The other rows of the same days."""
-        return self._match(rows, time, day, reach, "left_anti")
-
-    def _match(self, rows: DataFrame, time: str, day: str, reach: int, how: str) -> DataFrame:
-        slotted = self._slotted(rows.where(is_one_of(day, self.days)), time)
-        return slotted.join(self._slots.where(f"distance <= {reach}"), [self._key, "slot"], how).drop("slot")
+    def _match(self, rows: DataFrame, time: str, reach: int, how: str) -> DataFrame:
+        slots = self._slots.where(f"distance <= {reach}")
+        return self._slotted(rows, time).join(slots, [self._key, "slot"], how).drop("slot")
 
     def _slotted(self, rows: DataFrame, time: str) -> DataFrame:
         return rows.selectExpr("*", f"{time_bucket(epoch_micros(time), self._width)} AS slot")

@@ -102,7 +102,7 @@ class Warehouse:
 
         self.transactions = self.table(
             "fact_transactions",
-            {**FACT_COLUMNS, "load_id": "string", "trans_day": "date"},
+            {**FACT_COLUMNS, "digest": "bigint", "load_id": "string", "trans_day": "date"},
             partition_by="trans_day",
             sort_by=["trans_id"],
         )

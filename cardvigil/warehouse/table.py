@@ -9,8 +9,11 @@ skipped. Nothing is ever changed in place or removed. One process writes at a ti
 from __future__ import annotations
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import cached_property
 from threading import RLock
 from uuid import uuid4
@@ -21,6 +24,8 @@ from cardvigil.runtime.filesystem import Folder
 from cardvigil.runtime.frames import conform, ddl, empty_frame
 from cardvigil.specs import Columns
 
+_DAY = re.compile(r"(?!0000)\d{4}-\d\d-\d\d")
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -34,6 +39,11 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:09d}.json"
 
 
+def _partition_of(folder: str) -> str:
+    """The value in a path such as ``write=.../day=2024-02-01``; empty for a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
 class Table:
     """A table at ``location``. It reads as empty until it is first written.
 
@@ -79,6 +89,16 @@ class Table:
         """The rows as they are now. Later writes don't affect the result."""
         return self._scan(self._latest().folders)
 
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The rows of some partitions. The folders of the others aren't even listed."""
+        wanted = {str(value).lower() for value in values}
+        return self._scan([folder for folder in self._latest().folders if _partition_of(folder) in wanted])
+
+    def days(self) -> list[date]:
+        """For a table in folders by day, the days that have rows, in order."""
+        values = {_partition_of(folder) for folder in self._latest().folders}
+        return sorted(date.fromisoformat(value) for value in values if _DAY.fullmatch(value))
+
     def is_empty(self) -> bool:
         return self.read().isEmpty()
 
@@ -101,16 +121,26 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Collection, write_id: str | None = None) -> None:
         """Empty the named partitions and add the rows, whichever partitions those fall into."""
-        endings = tuple(f"/{self._partition_by}={str(value).lower()}" for value in values)
-        self._write(rows, write_id, keeps=lambda folder: not folder.endswith(endings))
+        emptied = {str(value).lower() for value in values}
+        self._write(rows, write_id, keeps=lambda folder: _partition_of(folder) not in emptied)
 
     def clear(self) -> None:
         with self._lock:
             self._publish(_Version([*self._latest().writes, uuid4().hex]))
 
-    def compact(self) -> None:
-        """Rewrite the many small files of many small writes as a few large ones. Run it between loads."""
-        self.replace(self.read())
+    def compact(self, max_writes: int = 8, spare_last: int = 10) -> None:
+        """Rewrite the partitions that more than ``max_writes`` writes have added to.
+
+        The last writes are left as they are, because a load that broke off finds its rows by them.
+        """
+        latest, by_partition = self._latest(), defaultdict(set)
+        spared = set(latest.writes[::-1][:spare_last])
+        for folder, writer in latest.folders.items():
+            if writer not in spared:
+                by_partition[_partition_of(folder)].add(folder)
+        scattered = {folder for folders in by_partition.values() if len(folders) > max_writes for folder in folders}
+        if scattered:
+            self._write(self._scan(scattered), None, keeps=lambda folder: folder not in scattered)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded and failed writes, for the storage's retention job to expire."""

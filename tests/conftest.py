@@ -7,8 +7,9 @@ from tests.made_up import write_awkward_tables
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    # Tiny inputs finish before the optimizing compiler would pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # The tests write thousands of tiny files; checksum files and large memory pages only slow that down.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving time, to show that no result depends on the session's zone.
     "spark.sql.session.timeZone": "America/New_York",

@@ -2,7 +2,6 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -36,8 +35,8 @@ def cards_by_city_and_day(folder):
 
 
 def about_as_many_as(cards, city, last_day, days):
-    distinct = {card for back in range(days) for card in cards.get((city, last_day - timedelta(back)), [])}
-    return pytest.approx(len(distinct), rel=0.03)
+    in_range = (used for (place, when), used in cards.items() if place == city and 0 <= (last_day - when).days < days)
+    return pytest.approx(len(set().union(*in_range)), rel=0.03)
 
 
 def test_active_cards(spark, folder):

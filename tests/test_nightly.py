@@ -165,6 +165,7 @@ def test_a_run_that_keeps_failing_loses_and_doubles_nothing(night, monkeypatch):
             ("blacklist", 2, 1, 1, 0),
         ],
     )
+    warehouse.file_log.compact(max_writes=0, spare_last=0)
     writes = {name: table.writes for name, table in warehouse.tables.items()}
     assert {name: table.writes for name, table in night(MIDNIGHT).tables.items()} == writes
 
@@ -190,6 +191,7 @@ def test_the_command_line_runs_a_night_from_folders(spark, tmp_path, capsys):
     assert [rule for *_, rule in alerts(Warehouse(spark, location))] == [
         "bad_passport", "different_cities", "expired_contract"
     ]
+    cli.main(["compact", "--warehouse", location])
     cli.main(["status", "--warehouse", location])
     cli.main(["query", "rules.card_owners", "--tables", bank])
     shown = capsys.readouterr().out

@@ -1,6 +1,7 @@
 """How the work is done, where that decides whether it would hold up on a large cluster."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -45,16 +46,18 @@ def test_a_join_with_an_aggregate_splits_its_hot_key(spark, skewed):
 
 
 def test_a_backfill_stays_in_the_jvm_pairs_no_rows_and_prunes_days(spark, warehouse, awkward_folder, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
+    writes, write = [], DataFrameWriter.parquet
 
     def recording(writer, path):
-        plans.append(plan_of(writer._df))
+        writes.append((plan_of(writer._df), writer._df.inputFiles()))
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     data = Dataset(spark, awkward_folder)
     backfill(warehouse, data.feeds(), data.bank(), day(20))
 
-    everything = "\n".join(plans)
+    everything = "\n".join(plan for plan, _ in writes)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", everything)
-    assert re.search(r"PartitionFilters: \[[^\]]*trans_day#\d+ >= 2024-02", everything)
+    assert warehouse.transactions.days()[0] == date.min
+    judged = [files for plan, files in writes if "report_day" in plan]
+    assert "trans_day=2024-02-15" in str(judged) and "trans_day=0001" not in str(judged)

@@ -77,9 +77,13 @@ def test_compaction_keeps_rows_and_names_what_can_be_expired(open_table, rows):
     for name in "abc":
         table.append(rows(**{name: 1}))
         assert name in names(watcher.read())
-    table.compact()
-    assert names(table.read()) == "abc"
-    assert len(table.read().inputFiles()) == 1
+    table.append(rows(d=2, e=None), "tidy")
+    table.append(rows(f=2), "recent")
+    table.compact(max_writes=1, spare_last=1)
+    assert names(table.read()) == "abcdef"
+    assert names(table.written_by("tidy")) + names(table.written_by("recent")) == "def"
+    assert table.days() == [day(1), day(2)]
+    assert len(table.read_partitions([day(1)]).inputFiles()) == 1
     assert len(table.obsolete_folders()) == 3
 
 
