@@ -26,7 +26,7 @@ def blacklist_entries(rows: DataFrame, stored: DataFrame | None = None) -> DataF
 
 def load_blacklist(warehouse: Warehouse, rows: DataFrame, load_id: str) -> None:
     """Append the new entries, and quarantine invalid rows."""
-    entries = blacklist_entries(rows, warehouse.blacklist.before(load_id))
+    entries = blacklist_entries(rows, warehouse.blacklist.before(load_id)).hint("rebalance")
     together(
         warehouse.spark,
         lambda: warehouse.blacklist.append(entries.selectExpr("*", f"{quoted(load_id)} AS load_id"), load_id),
