@@ -1,4 +1,10 @@
-"""Group events that lie close in time into sessions."""
+"""Group events that lie close in time into sessions.
+
+A session ends when more than ``max_gap`` passes without an event. Rows that start in the same slot
+of that width are always in one session, so they are combined map-side and only the slots are put
+in order. A key has no more of those than the calendar allows, however many rows it holds.
+Rows with a null key or time are left out.
+"""
 
 from __future__ import annotations
 
@@ -11,27 +17,33 @@ from cardvigil.functions.times import epoch_micros, interval, time_bucket
 from cardvigil.runtime.frames import summarize
 
 
-def with_session_no(
-    rows: DataFrame, keys: Sequence[str], max_gap: timedelta, start: str, end: str | None = None
+def with_session_no(rows: DataFrame, keys: Sequence[str], max_gap: timedelta, time: str) -> DataFrame:
+    """Add ``session_no``, which counts a key's sessions from 1."""
+    slotted = _slotted(rows, keys, max_gap, time)
+    slots = summarize(slotted, [*keys, "slot"], f"min({time}) AS since", f"max({time}) AS until")
+    numbers = _numbered(slots, keys, max_gap).drop("since", "until")
+    return slotted.join(numbers, [*keys, "slot"]).drop("slot")
+
+
+def merge_sessions(
+    periods: DataFrame, keys: Sequence[str], max_gap: timedelta, start: str, end: str, sums: Sequence[str]
 ) -> DataFrame:
-    """Add ``session_no``, which counts a key's sessions from 1. Rows with a null key or time are left out.
+    """Fuse periods into sessions and add up the columns ``sums``. The result can be fused again with more."""
+    totals = [f"sum({name}) AS {name}" for name in sums]
+    slotted = _slotted(periods, keys, max_gap, start)
+    slots = summarize(slotted, [*keys, "slot"], f"min({start}) AS since", f"max({end}) AS until", *totals)
+    span = (f"min(since) AS {start}", f"max(until) AS {end}")
+    return summarize(_numbered(slots, keys, max_gap), [*keys, "session_no"], *span, *totals).drop("session_no")
+
+
+def _slotted(rows: DataFrame, keys: Sequence[str], max_gap: timedelta, time: str) -> DataFrame:
+    known = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, time)))
+    return known.selectExpr("*", f"{time_bucket(epoch_micros(time), max_gap + timedelta(microseconds=1))} AS slot")
 
-    A session ends when more than ``max_gap`` passes without an event. Rows are instants, or
-    periods if ``end`` is given; that way finished sessions can be merged with new events.
 
-    Rows that start in the same slot of width ``max_gap`` are always in one session, so only
-    the slots are put in order. A key has no more of those than the calendar allows, however
-    many rows it holds.
-    """
-    slot = time_bucket(epoch_micros(start), max_gap + timedelta(microseconds=1))
-    slotted = rows.where(f"{start} IS NOT NULL").selectExpr("*", f"{slot} AS slot")
+def _numbered(slots: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
     order = f"PARTITION BY {', '.join(keys)} ORDER BY slot"
-    busy_until = f"max(slot_end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    sessions = (
-        summarize(slotted, [*keys, "slot"], f"min({start}) AS slot_start", f"max({end or start}) AS slot_end")
-        .selectExpr(*keys, "slot", f"coalesce(slot_start - {busy_until} > {interval(max_gap)}, true) AS opens")
-        .selectExpr(
-            *keys, "slot", f"CAST(count_if(opens) OVER ({order} ROWS UNBOUNDED PRECEDING) AS int) AS session_no"
-        )
+    busy_until = f"max(until) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return slots.selectExpr("*", f"nvl(since - {busy_until} > {interval(max_gap)}, true) AS opens").selectExpr(
+        *slots.columns, f"int(count_if(opens) OVER ({order} ROWS UNBOUNDED PRECEDING)) AS session_no"
     )
-    return slotted.join(sessions, [*keys, "slot"]).drop("slot")

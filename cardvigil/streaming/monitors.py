@@ -26,7 +26,7 @@ from cardvigil.functions.times import (
     interval,
     time_bucket,
 )
-from cardvigil.operators.sessions import with_session_no
+from cardvigil.operators.sessions import merge_sessions
 from cardvigil.plans.reporting import stored_cities, stored_owners
 from cardvigil.rules.cities import flag_different_cities
 from cardvigil.rules.documents import flag_expired_contract
@@ -273,16 +273,20 @@ class CardSessions(Monitor):
         first_day = touched.selectExpr("min(day)").first()[0]
         if first_day is None:
             return
-        table, session = self._table(warehouse), ["card_key", "start_dt"]
+        table = self._table(warehouse)
         stored = table.read_partitions([day for day in table.days() if first_day - day < self.gap + timedelta(days=1)])
         in_reach = days_between(f"start_dt - {interval(self.gap)}", f"end_dt + {interval(self.gap)}")
-        reopened = stored.selectExpr("*", f"explode({in_reach}) AS day").join(touched, ["card_key", "day"], "left_semi")
-        pieces = materialize(reopened.drop("day").distinct().unionByName(self._dated(self._singles(new))))
+        nearby = stored.selectExpr("*", f"explode({in_reach}) AS day").join(touched, ["card_key", "day"], "left_semi")
+        reopened = materialize(nearby.drop("day").distinct())
+        pieces = reopened.unionByName(self._dated(self._singles(new)))
+
+        max_gap, sums = self.gap - timedelta(microseconds=1), ["transactions", "rejects", "success_amt"]
+        merged = merge_sessions(pieces, ["card_key"], max_gap, "start_dt", "end_dt", sums)
 
         # A merged session ends where one of its pieces did, so no other day can change.
         days = distinct_days(pieces, "event_day")
-        unaffected = table.read_partitions(days).join(pieces, session, "left_anti")
-        table.replace_partitions(self._dated(self._merged(pieces)).unionByName(unaffected), days, load_id)
+        unaffected = table.read_partitions(days).join(reopened, ["card_key", "start_dt"], "left_anti")
+        table.replace_partitions(self._dated(merged).unionByName(unaffected), days, load_id)
 
     @staticmethod
     def _singles(facts: DataFrame) -> DataFrame:
@@ -292,16 +296,5 @@ class CardSessions(Monitor):
             "trans_date AS end_dt",
             "1L AS transactions",
             f"bigint({IS_REJECT}) AS rejects",
-            f"IF({IS_SUCCESS}, amt, NULL) AS success_amt",
-        )
-
-    def _merged(self, pieces: DataFrame) -> DataFrame:
-        return summarize(
-            with_session_no(pieces, ["card_key"], self.gap - timedelta(microseconds=1), "start_dt", "end_dt"),
-            ["card_key", "session_no"],
-            "min(start_dt) AS start_dt",
-            "max(end_dt) AS end_dt",
-            "sum(transactions) AS transactions",
-            "sum(rejects) AS rejects",
-            f"{total('success_amt')} AS success_amt",
+            f"IF({IS_SUCCESS}, nvl(amt, 0), 0) AS success_amt",
         )
