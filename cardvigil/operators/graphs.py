@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from cardvigil.operators.skew import splittable
 from cardvigil.runtime.frames import summarize, union_all
-from cardvigil.runtime.scratch import materialize, materialize_all
+from cardvigil.runtime.scratch import Passes, materialize, materialize_all
 
 ROWS_PER_TASK = 200_000
 PASSES_PER_CHECKPOINT = 5
@@ -31,9 +31,10 @@ def components(memberships: DataFrame) -> DataFrame:
     needs passes in the logarithm of a chain's length.
     """
     least = splittable(summarize(memberships, ["tie"], "min(member) AS low"))
-    edges = materialize(memberships.join(least, "tie").where("member != low").selectExpr("member AS high", "low"))
+    passes = Passes(memberships.sparkSession)
+    edges = passes.store(memberships.join(least, "tie").where("member != low").selectExpr("member AS high", "low"))
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.store(_small_star(_large_star(edges)))
         if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS member", "low AS component")
 

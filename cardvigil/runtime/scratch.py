@@ -7,8 +7,8 @@ that Spark broadcasts it only when it really is small.
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardvigil.runtime.concurrency import together
 from cardvigil.runtime.filesystem import TemporaryFolder
+from cardvigil.runtime.session import session_settings
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -28,8 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.startswith("local"):
-        return f"file:{tempfile.gettempdir()}"
+    if context.master.partition("[")[0] == "local":
+        return spark.conf.get("spark.sql.warehouse.dir")
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
 
 
@@ -53,12 +54,41 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them with their lineage cut."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` for several independent results, side by side."""
     return together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a job of several steps, and free everything that it stored on the way.
+
+    Each step's shuffle files go as soon as its table is written, so the job needs the disk of its
+    largest step and not that of all steps together.
+    """
+    path = scratch_path(spark)
+    prompt_cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with scratch_scope(spark), session_settings(spark, prompt_cleanup):
+        return _store(job(), path)
+
+
+class Passes:
+    """Stores the passes of an iteration, and frees each one when ``keep`` newer ones are stored."""
+
+    def __init__(self, spark: SparkSession, keep: int = 1):
+        self._parent, self._keep = scratch_path(spark), keep
+        self._folders: deque[TemporaryFolder] = deque()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        self._folders.append(TemporaryFolder(rows.sparkSession, self._parent))
+        stored = _store(rows, f"{self._folders[-1].location}/rows")
+        if len(self._folders) > self._keep:
+            self._folders.popleft().remove()
+        return stored
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
