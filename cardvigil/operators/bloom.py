@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardvigil.operators.skew import splittable
 from cardvigil.runtime.frames import summarize
@@ -19,6 +20,9 @@ WORD_COLUMNS = {"word_no": "bigint", "bits": "bigint", "word_count": "bigint"}
 VALUES_PER_WORD = 3
 BITS_PER_VALUE = 7
 
+MAX_BROADCAST_WORDS = 1 << 21
+_VALUES_THAT_FILL_A_WORD = 20
+
 
 def _placement(value: str, word_count: int) -> tuple[str, str]:
     """The word of a value and its bits there, from two independent hashes."""
@@ -50,3 +54,16 @@ class BloomFilter:
         """All rows whose value is in the set, and a few whose value isn't."""
         placed = rows.where(f"{value} IS NOT NULL").selectExpr("*", *_placement(value, self.word_count))
         return placed.join(self.words, "word_no").where("bits & mask = mask").selectExpr(*rows.columns)
+
+
+def likely_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Thin ``rows`` out before a join with the stored table ``keys``, without shuffling them. No match is lost.
+
+    The filter is broadcast, so it has `MAX_BROADCAST_WORDS` at most. So many keys that they would set
+    nearly all its bits leave the rows as they are.
+    """
+    count = keys.count()
+    if count > MAX_BROADCAST_WORDS * _VALUES_THAT_FILL_A_WORD:
+        return rows
+    bloom = BloomFilter.of(keys, key, min(count, MAX_BROADCAST_WORDS * VALUES_PER_WORD - 1))
+    return BloomFilter(F.broadcast(bloom.words), bloom.word_count).might_contain(rows, key)
