@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -18,7 +18,7 @@ _HOMOGLYPHS = {
     "j": "Јј", "k": "КкΚκ", "l": "łӏ", "m": "МмΜ", "n": "Νηп", "o": "ОоΟοøօ", "p": "РрΡρ", "q": "ԛ", "s": "Ѕѕ",
     "t": "ТтΤτ", "u": "υμս", "v": "νѵ", "w": "ԝω", "x": "ХхΧχ", "y": "УуΥγ", "z": "Ζ",
 }
-_LATIN = {glyph: letter for letter, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
+_LATIN = {ord(glyph): letter for letter, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
 # Digits that stand in for letters. A 1 may mean i or l, so those two letters fold together.
 _DIGITS = str.maketrans("01345789l", "oieastbgi")
 # Signs that stand in for letters. Unlike digits, they are as often mere punctuation.
@@ -27,29 +27,34 @@ _SIGN_IN_WORD = re.compile(r"[@$€!|+](?:(?=\w)|(?<=[\w$][@$€])|(?<=\$)(?=\$)
 _PLAIN_NUMBER = re.compile(r"[0-9](?<!\w.)[0-9]*+(?!\w)")
 
 
-class _Folding(dict):
+class _Translation(dict):
     """A table for `str.translate` that works out each character when it first meets it."""
 
+    def __init__(self, rule: Callable[[str], str]):
+        self._rule = rule
+
     def __missing__(self, code: int) -> str:
-        folded = ""
-        for char in unicodedata.normalize("NFKD", _LATIN.get(chr(code), chr(code))):
-            if char.isalnum():
-                folded += "".join(_LATIN.get(lower, lower) for lower in _LATIN.get(char, char).casefold())
-            elif unicodedata.category(char) not in ("Mn", "Mc", "Me", "Cf"):
-                folded += " "
-        self[code] = folded.translate(_DIGITS)
+        self[code] = self._rule(chr(code)).translate(_LATIN).translate(_DIGITS)
         return self[code]
 
 
-_FOLDING = _Folding()
+def _simplified(char: str) -> str:
+    parts = unicodedata.normalize("NFKC", char.translate(_LATIN)).translate(_LATIN).casefold()
+    visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf"))
+    return "".join(part if part.isalnum() else " " for part in visible)
+
+
+_FOLDING = _Translation(_simplified)
+_WITHOUT_ACCENTS = _Translation(lambda char: unicodedata.normalize("NFD", char)[0])
 
 
 def fold(text: str) -> str:
-    """A text's words between single spaces, without case, accents, invisible characters and disguises.
+    """A text's words between single spaces, without case, invisible characters and disguises.
 
     A plain number is no disguise, and becomes ``n``.
     """
-    return " ".join(["", *_PLAIN_NUMBER.sub("n", text).translate(_FOLDING).split(), ""])
+    composed = _PLAIN_NUMBER.sub("n", unicodedata.normalize("NFC", text))
+    return " ".join(["", *composed.translate(_FOLDING).split(), ""])
 
 
 def _pattern(entry: str) -> str:
@@ -60,9 +65,11 @@ def _pattern(entry: str) -> str:
 class Lexicon:
     """Terms with their ``weights``, and ``exceptions``: phrases within which a term is harmless.
 
-    Entries match whole words; one that ends in ``*`` matches any ending. A text's density is the weight
-    of its matches per word, with ``padding_words`` added so that a few words don't make a verdict of their
-    own. The score is density / (density + ``threshold``), which is one half at the threshold.
+    Entries match whole words; one that ends in ``*`` matches any ending. An entry without accents
+    matches its letters under any accents, and one with accents only that spelling.
+
+    A text's density is the weight of its matches per word, with ``padding_words`` added so that a few
+    words don't make a verdict of their own. The score is density / (density + ``threshold``).
     """
 
     weights: Mapping[str, float]
@@ -87,23 +94,32 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        terms = [(term, term) for term in sorted(self.weights, key=self.weights.get)]
-        for entry, term in [*terms, *((phrase, None) for phrase in self.exceptions)]:
+        """Finds patterns whatever their accents. Each leads to the entries that are spelled like it."""
+        terms = [(term, term) for term in sorted(self.weights, key=self.weights.get, reverse=True)]
+        spellings, automaton = defaultdict(list), ahocorasick.Automaton()
+        for entry, term in [*((phrase, None) for phrase in self.exceptions), *terms]:
             if (pattern := _pattern(entry)).strip():
-                automaton.add_word(pattern, (len(pattern), term))
+                plain = pattern.translate(_WITHOUT_ACCENTS)
+                spellings[plain].append((len(plain), "" if plain == pattern else pattern, term))
+        for plain, entries in spellings.items():
+            automaton.add_word(plain, entries)
         automaton.make_automaton()
         return automaton
 
+    def occurrences(self, folded: str) -> Iterator[tuple[int, int, str | None]]:
+        """Start, stop and term, or None for an exception, of everything that occurs in a folded text."""
+        if len(self._automaton):
+            for last, entries in self._automaton.iter(folded.translate(_WITHOUT_ACCENTS)):
+                for length, accented, term in entries:
+                    if folded.startswith(accented, last + 1 - length):
+                        yield last + 1 - length, last + 1, term
+
     def matches(self, folded: str) -> Iterator[tuple[int, str]]:
-        """The position and term of each match in a folded text that lies within no exception or longer term."""
-        if not len(self._automaton):
-            return
-        found = [(last + 1 - length, -last, term) for last, (length, term) in self._automaton.iter(folded)]
-        covered = -1
-        for start, negated_last, term in sorted(found):
-            if -negated_last > covered:
-                covered = -negated_last
+        """The position and term of each occurrence that lies within no exception or longer term."""
+        covered = 0
+        for start, stop, term in sorted(self.occurrences(folded), key=lambda found: (found[0], -found[1])):
+            if stop > covered:
+                covered = stop
                 if term is not None:
                     yield start + 1, term
 

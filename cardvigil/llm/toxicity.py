@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 from cardvigil.llm.batches import per_value, slices
 from cardvigil.llm.columns import named, one_row_per_id, text_of, with_fields
 from cardvigil.llm.lexicon import Lexicon, fold
-from cardvigil.llm.words import sorted_distinct
+from cardvigil.llm.lexicon_fitting import Evidence, fit_lexicon
 from cardvigil.runtime.frames import summarize
 from cardvigil.runtime.scratch import materialize, scratch_scope
 
 _VERDICT = "struct<score: double, predicted: int, n_words: bigint, n_matches: bigint, terms: array<string>>"
-_STEM_LENGTHS = range(4, 9)
-_STEPS_PER_DOUBLING = 4
+_STEM_LENGTHS = range(3, 10)
+_USES_PER_EXAMPLE = 4
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
@@ -49,14 +50,15 @@ class Training:
     """How a lexicon is learned.
 
     ``max_examples`` bounds the labelled documents used, which are drawn by a hash of their ids.
-    ``max_terms`` bounds the candidate terms and the exceptions. A term must occur in ``min_support``
-    toxic examples, and these must be the share ``min_precision`` of the examples that hold it.
+    ``max_terms`` bounds the candidate terms and the exceptions, so the table on which the weights are
+    fitted has ``max_examples`` times ``max_terms`` counts at most. A term must occur in ``min_support``
+    toxic examples, and must lower the log loss by ``term_cost``.
     """
 
     max_examples: int = 30_000
-    max_terms: int = 2_000
+    max_terms: int = 1_000
     min_support: int = 2
-    min_precision: float = 0.7
+    term_cost: float = 7.0
 
 
 def learn_lexicon(
@@ -69,19 +71,16 @@ def learn_lexicon(
     label: str = "toxic",
     exceptions: Sequence[str] = (),
 ) -> Lexicon:
-    """Learn terms, weights, further exceptions and the threshold from documents labelled 1 (toxic) or 0.
+    """Learn terms, weights, padding and further exceptions from documents labelled 1 (toxic) or 0.
 
-    Terms are words and word stems, weighted by the smoothed share of toxic examples among those that
-    hold them. Rows with a null id or label are ignored, and a text that is labelled both ways is toxic.
-    Equal texts count once. Without toxic examples the lexicon is empty.
+    Terms are words and word stems. Rows with a null id or label are ignored, and a text that is labelled
+    both ways is toxic. Equal texts count once. Without toxic examples the lexicon is empty.
     """
     with scratch_scope(documents.sparkSession):
         examples = materialize(_examples(documents, labels, training.max_examples, key, text, label))
-        lexicon = Lexicon(_choose_terms(examples, _candidates(examples, training), training), tuple(exceptions))
-        if not lexicon.weights:
-            return lexicon
-        lexicon = replace(lexicon, exceptions=(*exceptions, *_harmless_phrases(examples, lexicon, training)))
-        return replace(lexicon, threshold=_best_threshold(examples, lexicon))
+        lexicon = _fit(examples, _candidates(examples, training), training)
+        learned = _harmless_phrases(examples, lexicon, training) if lexicon.weights else []
+        return replace(lexicon, exceptions=(*exceptions, *learned))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int, key: str, text: str, label: str) -> DataFrame:
@@ -95,7 +94,10 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int, key: str, tex
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word and stem of a slice of examples: in how many it occurs, and in how many toxic ones."""
+    """For each word and stem of a slice of examples: its toxic examples, and its toxic less its clean uses.
+
+    One example counts for `_USES_PER_EXAMPLE` uses at most, so that a text of one repeated word proves little.
+    """
     for some in (batch[part] for batch in batches for part in slices(batch["folded"])):
         split, is_toxic = pc.ascii_split_whitespace(some["folded"]), some["toxic"].to_numpy(zero_copy_only=False)
         words, holders = split.flatten().dictionary_encode(), split.value_parent_indices().to_numpy()
@@ -106,62 +108,43 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 terms = pc.if_else(pc.greater_equal(pc.utf8_length(terms), length), stems, "")
             terms = terms.dictionary_encode()
             size = len(terms.dictionary)
-            pairs = sorted_distinct(holders * size + terms.indices.to_numpy()[words.indices.to_numpy()])
-            examples, toxic = (np.bincount(held % size, minlength=size) for held in (pairs, pairs[is_toxic[pairs // size]]))
-            yield pa.record_batch({"term": terms.dictionary, "examples": examples, "toxic": toxic})
-
+            pairs = holders * size + terms.indices.to_numpy()[words.indices.to_numpy()]
+            pairs, uses = np.unique(pairs, return_counts=True)
+            toxic = is_toxic[pairs // size]
+            merits = np.where(toxic, 1, -1) * uses.clip(max=_USES_PER_EXAMPLE)
+            support, merit = (np.bincount(pairs % size, values, size) for values in (toxic, merits))
+            yield pa.record_batch({"term": terms.dictionary, "support": support, "merit": merit})
 
-def _candidates(examples: DataFrame, training: Training) -> dict[str, float]:
-    """The most telling terms with their weights, best first and, among equals, the most specific first.
 
-    A term is left out if a better one matches all its words, or only some of them.
-    """
-    counts = examples.mapInArrow(_count_terms, "term string, examples long, toxic long").where("term != ''")
+def _candidates(examples: DataFrame, training: Training) -> list[str]:
+    """The most telling terms, best first and, among equals, the most specific first."""
+    counts = examples.mapInArrow(_count_terms, "term string, support double, merit double").where("term != ''")
     best = (
-        summarize(counts, ["term"], "sum(toxic) AS toxic", "sum(examples) AS examples")
-        .where(f"toxic >= {training.min_support} AND toxic >= {training.min_precision}D * examples")
-        .selectExpr("term", "toxic / (examples + 1) AS weight", "toxic - 2 * (examples - toxic) AS merit")
+        summarize(counts, ["term"], "sum(support) AS support", "sum(merit) AS merit")
+        .where(f"support >= {training.min_support} AND merit > 0")
         .orderBy(F.desc("merit"), F.col("term").endswith("*"), F.length("term").desc(), "term")
-        .limit(training.max_terms)
     )
-    weights, beginnings = {}, []
-    for term, weight, _ in best.collect():
-        beginning = term[:-1] if term.endswith("*") else term + " "
-        if not any(beginning.startswith(other) or other.startswith(beginning) for other in beginnings):
-            weights[term] = weight
-            beginnings.append(beginning)
-    return weights
+    return [row.term for row in best.limit(training.max_terms).collect()]
 
 
-def _choose_terms(examples: DataFrame, candidates: dict[str, float], training: Training) -> dict[str, float]:
-    """Weed out the rare words that toxic examples share by chance.
+def _fit(examples: DataFrame, terms: list[str], training: Training) -> Lexicon:
+    """Count the candidate terms in every example, and fit their weights on those counts."""
+    finder, numbers = Lexicon(dict.fromkeys(terms, 1.0)), {term: number for number, term in enumerate(terms)}
 
-    Terms that run through a good part of the toxic examples stay. Others are added greedily, while one
-    explains enough toxic examples that no chosen term explains. What is collected for this is bounded by
-    ``max_examples`` times ``max_terms`` bits.
-    """
-    if not candidates:
-        return {}
-    terms, lexicon = list(candidates), Lexicon(candidates)
-
-    def held(folded: str) -> bytes | None:
-        found = {term for _, term in lexicon.matches(folded)}
-        return np.packbits([term in found for term in terms]).tobytes() if found else None
-
-    rows = [row for row in examples.select(per_value(held, "binary")("folded"), "toxic").collect() if row[0]]
-    if not rows:
-        return {}
-    holds = np.array([np.unpackbits(np.frombuffer(bits, np.uint8), count=len(terms)) for bits, _ in rows], bool)
-    is_toxic = np.array([toxic for _, toxic in rows])
-
-    is_chosen = holds[is_toxic].sum(axis=0) - 2 * holds[~is_toxic].sum(axis=0) >= max(8, is_toxic.sum() / 20)
-    is_open = ~holds[:, is_chosen].any(axis=1)
-    while True:
-        gains = holds[is_open & is_toxic].sum(axis=0) - 2 * holds[is_open & ~is_toxic].sum(axis=0)
-        if gains.max() < max(training.min_support, 1):
-            return {term: candidates[term] for term, chosen in zip(terms, is_chosen, strict=True) if chosen}
-        is_chosen[gains.argmax()] = True
-        is_open &= ~holds[:, gains.argmax()]
+    def counted(folded: str) -> tuple:
+        times = Counter(numbers[term] for *_, term in finder.occurrences(folded))
+        return folded.count(" ") - 1, list(times), list(times.values())
+
+    count = per_value(counted, "struct<words: int, terms: array<int>, times: array<int>>")
+    rows = with_fields(examples, count("folded")).drop("folded").toArrow()
+    evidence = Evidence(
+        is_toxic=rows["toxic"].to_numpy(),
+        words=rows["words"].to_numpy(),
+        example=pc.list_parent_indices(rows["terms"]).to_numpy(),
+        term=pc.list_flatten(rows["terms"]).to_numpy(),
+        times=pc.list_flatten(rows["times"]).to_numpy(),
+    )
+    return fit_lexicon(terms, evidence, training.term_cost)
 
 
 def _harmless_phrases(examples: DataFrame, lexicon: Lexicon, training: Training) -> list[str]:
@@ -180,19 +163,3 @@ def _harmless_phrases(examples: DataFrame, lexicon: Lexicon, training: Training)
         f"NOT toxic AND examples > {training.min_support}"
     )
     return [row.phrase for row in harmless.orderBy(F.desc("examples"), "phrase").limit(training.max_terms).collect()]
-
-
-def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:
-    """The density that misjudges the fewest examples; of several, the middle one."""
-    density = per_value(lambda folded: lexicon.measure(folded)[0], "double")("folded")
-    steps = examples.select(F.floor(F.log2(density) * _STEPS_PER_DOUBLING).alias("step"), "toxic")
-    histogram = [row for row in steps.groupBy("step", "toxic").count().collect() if row.step is not None]
-    if not histogram:
-        return lexicon.threshold
-    lowest, highest = min(row.step for row in histogram), max(row.step for row in histogram)
-    errors = {
-        cut: sum(times for step, toxic, times in histogram if (step >= cut) != toxic)
-        for cut in range(lowest - 4 * _STEPS_PER_DOUBLING, highest + 1)
-    }
-    best = [cut for cut, wrong in errors.items() if wrong == min(errors.values())]
-    return 2 ** (best[len(best) // 2] / _STEPS_PER_DOUBLING)
