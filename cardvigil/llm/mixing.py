@@ -133,7 +133,9 @@ def _targets(buckets: DataFrame, schedules: DataFrame, settings: MixSettings) ->
     while True:
         is_full = F.col("weight") * rate >= F.col("most")
         rest = settings.budget * F.sum("source_size") - F.sum(F.when(is_full, F.col("most")).otherwise(0))
-        (raised,) = sources.select(F.try_divide(rest, F.sum(F.when(~is_full, F.col("weight"))))).first()
+        # Decimals add up to the same in any order, so the partitioning can't move a target by a rounding.
+        open_weight = F.sum(F.when(~is_full, F.col("weight").cast("decimal(38,18)")))
+        (raised,) = sources.select(F.try_divide(rest, open_weight)).first()
         if raised is None or raised <= rate:
             return sources.withColumn("target", F.least(F.col("weight") * rate, "most")).drop("weight", "most")
         rate = raised
