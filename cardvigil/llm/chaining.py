@@ -113,15 +113,6 @@ def align(words: list[int], source: list[int], matches: Sequence[Match]) -> Iter
             yield Alignment(start, stop, source_start, source_stop, edits)
 
 
-def widen(words: list[int], source: list[int], match: Match, reach: int) -> Alignment:
-    """A match together with the equal words next to it, up to ``reach`` of them on each side."""
-    behind = min(reach, match.start, match.source_start)
-    before = words[match.start - behind : match.start], source[match.source_start - behind : match.source_start]
-    back = _slide(before[0][::-1], before[1][::-1], 0, 0)
-    ahead = _slide(words[match.stop : match.stop + reach], source, 0, match.source_stop)
-    return Alignment(match.start - back, match.stop + ahead, match.source_start - back, match.source_stop + ahead, 0)
-
-
 def _extend(words: list[int], source: list[int], bridging: bool) -> tuple[int, int, int]:
     """Align two sequences from their beginnings; gives the words used of each, and the edits.
 

@@ -13,6 +13,7 @@ So every word of every exact repeat of at least ``min_words`` words is found.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardvigil.llm.batches import flat_map, per_slice, per_value, slices
-from cardvigil.llm.chaining import Match, align, chain, widen
+from cardvigil.llm.chaining import Match, align, chain
 from cardvigil.llm.columns import named, one_row_per_id, text_of, unused_name
 from cardvigil.llm.words import hash_ngrams, hash_words
 from cardvigil.operators.skew import splittable
@@ -120,9 +121,9 @@ def _search(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     )
     aligned = flat_map(chains.hint("rebalance"), partial(_align, settings), f"{_RANGES}, edits int")
 
-    doubtful = excerpts.where("source_id IS NULL").select("doc_id", "start", "words")
+    doubtful = excerpts.where("source_id IS NULL").select("doc_id", "start", "words").distinct()
     hidden = _anchors(_seeds(doubtful, partial(_windows, settings))).where("source_id != doc_id")
-    return _outermost(aligned.unionByName(_merge_windows(hidden, settings)))
+    return _outermost(aligned.unionByName(_merge_windows(hidden, settings)), settings)
 
 
 def _excerpt(start: str, stop: str, words: str = "words") -> str:
@@ -169,10 +170,11 @@ def _anchors(seeds: DataFrame) -> DataFrame:
 
 
 def _leads(settings: PassageSettings, document: pa.Scalar, anchors: pa.ListScalar) -> Iterator[tuple]:
-    """A document's chains that are worth aligning and, without a source, its doubtful stretches.
+    """A document's chains that are worth aligning and, without a source, the stretches that need long seeds.
 
-    A window of ``min_words`` is doubtful if anchors cover it as they would cover a repeat, but no
-    single match does. A chain comes with a margin on both sides into which it can be extended.
+    A chain comes with a margin on both sides into which it can be extended. A window of ``min_words`` is
+    doubtful if anchors cover it as they would cover a repeat, but no single match does. It needs a long
+    seed, and so does each window of a source that one of its anchors puts opposite it.
     """
     doc_id, size, fringe = document.as_py(), settings.min_words, settings.seed_words - 1
     by_source = _matches(*(field.to_numpy() for field in anchors.values.flatten()), settings.seed_words)
@@ -184,17 +186,27 @@ def _leads(settings: PassageSettings, document: pa.Scalar, anchors: pa.ListScala
         is_doubtful[max(start - fringe, 0) : max(stop + fringe - size + 1, 0)] = True
     for match in (match for matches in by_source.values() for match in matches if match.length >= size):
         is_doubtful[match.start : match.stop - size + 1] = False
-    for first, after in np.flatnonzero(np.diff(is_doubtful, prepend=False)).reshape(-1, 2).tolist():
-        yield doc_id, None, first, after - 1 + size, None, None, None
+    edges = np.flatnonzero(np.diff(is_doubtful, prepend=False)).tolist()
+    firsts, afters = edges[::2], edges[1::2]
+    windows = {doc_id: list(zip(firsts, afters, strict=True))}
 
     for source_id, matches in by_source.items():
+        windows[source_id] = []
+        for match in matches:
+            low, high, shift = match.start - size + fringe + 1, match.stop - fringe, match.source_start - match.start
+            for run in range(bisect_right(afters, low), bisect_left(firsts, high)):
+                windows[source_id].append((max(firsts[run], low, -shift) + shift, min(afters[run], high) + shift))
         for links in chain(matches, settings.gap_cost):
             first, last = links[0], links[-1]
-            if last.stop - first.start >= size / 2 or is_doubtful[max(first.start - size, 0) : last.stop].any():
+            if last.stop - first.start >= size / 2:
                 start, source_start = max(first.start - size, 0), max(first.source_start - size, 0)
                 shifted = [[link.start - start, link.source_start - source_start, link.length] for link in links]
                 yield doc_id, source_id, start, last.stop + size, source_start, last.source_stop + size, shifted
 
+    for holder, starts in windows.items():
+        for first, after in _union(sorted((first, after) for first, after in starts if first < after)):
+            yield holder, None, first, after - 1 + size, None, None, None
+
 
 def _matches(sources: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, length: int) -> dict[int, list[Match]]:
     """Merge anchors that touch on one diagonal, by source."""
@@ -224,18 +236,12 @@ def _union(ranges: list[tuple[int, int]]) -> list[list[int]]:
 def _align(
     settings: PassageSettings, origin: pa.StructScalar, links: pa.ListScalar, *excerpts: pa.BinaryScalar
 ) -> Iterator[tuple]:
-    """The passages in one chain. An exact repeat counts even where the alignment around it falls short."""
+    """The passages in one chain."""
     doc_id, source_id, offset, source_offset = origin.as_py().values()
     words, source = (np.frombuffer(excerpt.as_buffer(), _WORD_CODE).tolist() for excerpt in excerpts)
-    matches = [Match(*link) for link in links.as_py()]
-    exact = (widen(words, source, match, settings.min_words) for match in matches)
-    reported = 0
-    for start, stop, source_start, source_stop, edits in sorted(
-        [*align(words, source, matches), *exact], key=lambda found: (found.start, -found.stop, found.edits)
-    ):
+    for start, stop, source_start, source_stop, edits in align(words, source, [Match(*it) for it in links.as_py()]):
         length = min(stop - start, source_stop - source_start)
-        if stop > reported and length >= settings.min_words and length - edits >= settings.min_identity * length:
-            reported = stop
+        if length >= settings.min_words and length - edits >= settings.min_identity * length:
             ranges = offset + start, offset + stop, source_offset + source_start, source_offset + source_stop
             yield doc_id, source_id, *ranges, edits
 
@@ -244,7 +250,7 @@ def _merge_windows(anchors: DataFrame, settings: PassageSettings) -> DataFrame:
     """Turn each run of consecutive full-length anchors into one passage."""
     along = Window.partitionBy("doc_id").orderBy("source_id", "shift", "start")
     runs = anchors.selectExpr("*", "source_start - start AS shift").withColumn(
-        "run", F.col("start") - F.row_number().over(along)
+        "run", F.col("start") - F.dense_rank().over(along)
     )
     ends = "min(start) AS start", f"max(start) + {settings.min_words} AS stop"
     return summarize(runs, ["doc_id", "source_id", "shift", "run"], *ends).selectExpr(
@@ -252,14 +258,22 @@ def _merge_windows(anchors: DataFrame, settings: PassageSettings) -> DataFrame:
     )
 
 
-def _outermost(passages: DataFrame) -> DataFrame:
-    """Leave out passages that add no word to those before them."""
-    earlier = (
-        Window.partitionBy("doc_id")
-        .orderBy("start", F.desc("stop"), "edits", "source_id", "source_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
+def _outermost(passages: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Leave out passages that add no word to those before them.
+
+    Text that repeats itself in a loop yields a passage at every turn. Of those that begin within one
+    passage's length, the first and the last cover all that the others do.
+    """
+    in_order = "PARTITION BY doc_id ORDER BY start, stop DESC, edits, source_id, source_start"
+    covered = f"max(stop) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before, after = (f"{side}(start) OVER ({in_order}) DIV {settings.min_words}" for side in ("lag", "lead"))
+    return (
+        passages.selectExpr("*", f"stop > nvl({covered}, 0) AS adds_words")
+        .where("adds_words")
+        .selectExpr("*", f"{before} = {after} AS is_between")
+        .where("is_between IS NOT TRUE")
+        .select(*passages.columns)
     )
-    return passages.withColumn("covered", F.max("stop").over(earlier)).where("stop > nvl(covered, 0)").drop("covered")
 
 
 def _cut(text: str | None, starts: list[int], stops: list[int]) -> tuple[str | None, int]:
