@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from itertools import groupby, pairwise
 from math import inf
 
@@ -25,7 +25,7 @@ import numpy as np
 from cardvigil.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 
 _FALLBACK_PENALTY = 10.0
-_REMEMBERED, _REMEMBERED_LENGTH = 300_000, 64
+_REMEMBERED, _REMEMBERED_LENGTH = 1 << 19, 64
 _ACCEPT = ""
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -147,10 +147,7 @@ class Transducer:
                 state = state.setdefault(char, {})
             state[_ACCEPT] = text, weight, array("i", [self._ids[text]]).tobytes()
 
-        # If no piece holds a space after another character, every path returns to the root before each word.
-        space = model.space
-        spans_words = any(space in text.lstrip(space) for text in weights)
-        self._segments = re.compile("(?s).+" if spans_words else f"{space}*+[^{space}]++|{space}++").findall
+        self._segments = _segment_pattern(weights, model.space).findall
         self._paths = _Memo(self._shortest_path)
         self._surfaces = np.array([_surface(model, number) for number in range(len(model.pieces))], object)
         self._is_byte = np.array([piece.kind == BYTE for piece in model.pieces])
@@ -214,6 +211,23 @@ class Transducer:
         return b"".join(reversed(outputs))
 
 
+def _segment_pattern(pieces: Collection[str], space: str) -> re.Pattern:
+    """Cuts a text only where every path is back at the root, so that each segment's path stands for itself.
+
+    Characters fall into families that no piece mixes, such as Latin letters and punctuation, and most
+    models have spaces only at the start of a piece. A segment is any spaces and then a run of one family.
+    """
+    families: dict[str, frozenset[str]] = {}
+    for body in (piece.lstrip(space) for piece in pieces):
+        if space in body:
+            return re.compile("(?s).+")
+        if len(body) > 1 and not families.get(body[0], frozenset()).issuperset(body):
+            family = frozenset(body).union(*(families.get(char, ()) for char in body))
+            families |= dict.fromkeys(family, family)
+    runs = "".join(f"[{re.escape(''.join(family))}]++|" for family in dict.fromkeys(families.values()))
+    return re.compile(f"(?s){space}*+(?:{runs}.)|{space}++")
+
+
 def _surface(model: PieceModel, number: int) -> bytes:
     """What a piece contributes to a decoded text."""
     text, _, kind = model.pieces[number]
