@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 from cardvigil.llm.batches import flat_map, per_slice
 from cardvigil.llm.columns import named, one_row_per_id, text_of, unused_name
 from cardvigil.llm.words import hash_ngrams, hash_words, sorted_distinct
+from cardvigil.operators.bloom import likely_matches
 from cardvigil.operators.graphs import components
 from cardvigil.operators.skew import splittable
 from cardvigil.runtime.frames import summarize
 from cardvigil.runtime.scratch import materialize, materialize_job
 
-_TOKENS_PER_SPARE = 16
+_TOKENS_PER_SPARE = 6
 
 
 @dataclass(frozen=True)
@@ -138,25 +139,22 @@ def _sketches(settings: JaccardSettings, texts: pa.Array) -> Iterator[tuple]:
     """Each set's size, digest and *head*: as many of its least tokens as a partner may lack, and some to spare."""
     above, below = settings.ratio
     for tokens in _token_sets(settings, texts):
-        lacking, spare = len(tokens) * (below - above) // below, 1 + len(tokens) // _TOKENS_PER_SPARE
+        lacking = len(tokens) * (below - above) // below
+        spare = 1 + (len(tokens) - lacking) // _TOKENS_PER_SPARE
         yield len(tokens), xxhash.xxh3_128_digest(tokens), tokens[: lacking + spare]
 
 
 def _may_have_partners(sets: DataFrame, sketches: DataFrame, settings: JaccardSettings) -> DataFrame:
     """Put aside the sets whose heads prove that they are alone, which spares most tokens every shuffle.
 
-    The least common tokens of two linked sets lie in both heads: as many as the smaller set has to spare.
+    The least common tokens of two linked sets lie in both heads: as many as either set has to spare.
     """
-    heads = sketches.selectExpr("doc_id AS set_id", "head").join(sets, "set_id", "left_semi")
-    holders = summarize(
-        heads.selectExpr("set_id", "explode(head) AS token"), ["token"], "min(set_id) AS set_id", "count(*) AS holders"
-    )
-    unshared = summarize(holders.where("holders = 1"), ["set_id"], "count(*) AS unshared")
-    least = settings.least_overlap("size")
-    head_size = f"least(size, size - {least} + 1 + size DIV {_TOKENS_PER_SPARE})"
+    heads = sketches.selectExpr("doc_id", "xxhash64(digest) AS tag", "head").selectExpr("*", "explode(head) AS token")
+    holders = summarize(heads, ["token"], "min(doc_id) AS set_id", "min(tag) = max(tag) AS in_one_set")
+    unshared = summarize(holders.where("in_one_set"), ["set_id"], "count(*) AS unshared")
     return (
         sets.join(unshared, "set_id", "left")
-        .where(f"{head_size} - nvl(unshared, 0) > {least} DIV {_TOKENS_PER_SPARE}")
+        .where(f"nvl(unshared, 0) <= size - {settings.least_overlap('size')}")
         .select("set_id", "size", "copies")
     )
 
@@ -164,7 +162,8 @@ def _may_have_partners(sets: DataFrame, sketches: DataFrame, settings: JaccardSe
 def _shared_tokens(texts: DataFrame, sets: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The sets that share enough tokens for a link, with those ``tokens``, rarest first, and a digest of them."""
     tokens_of = per_slice(partial(_token_sets, settings), "array<bigint>")
-    chosen = texts.withColumnRenamed("doc_id", "set_id").join(sets, "set_id", "left_semi")
+    likely = likely_matches(texts.withColumnRenamed("doc_id", "set_id"), sets, "set_id")
+    chosen = likely.join(sets, "set_id", "left_semi")
     held = materialize(chosen.select("set_id", F.explode(tokens_of("text")).alias("token")))
     shared = splittable(summarize(held, ["token"], "count(*) AS holders").where("holders > 1"))
     rarest_first = "sort_array(collect_list(struct(holders, token))).token AS tokens"
