@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable
 from itertools import batched, pairwise
 from typing import Iterator
@@ -9,13 +10,20 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_SIZE = 4 << 20
 ROWS_PER_BATCH = 2000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send a slice at a time: workers never give large buffers back."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_SIZE)
 
 
 def slices(values: pa.Array) -> list[slice]:
@@ -28,14 +36,18 @@ def slices(values: pa.Array) -> list[slice]:
 
 def per_slice(compute: Callable[..., Iterable], result_type: str) -> Callable[..., Column]:
     """A column function. ``compute`` takes slices of the arguments as Arrow arrays and gives a value per row."""
+    _prefer_small_batches(SparkSession.active())
     kind = DataType.fromDDL(result_type)
     arrow_kind = to_arrow_type(kind)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A reused worker may still hold the model of its last task.
+        gc.collect()
         for batch in batches:
             arguments = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(arguments[0]):
                 yield pa.array(list(compute(*(values[part] for values in arguments))), arrow_kind)
+        pa.default_memory_pool().release_unused()
 
     return arrow_udf(run, kind)
 
