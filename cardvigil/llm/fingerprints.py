@@ -53,7 +53,8 @@ def combine_by(rows: DataFrame, keys: Sequence[str], column: str = "fingerprint"
     """One fingerprint for all rows of each key, such as a source or a shard. Lanes are summed before the shuffle."""
     lane, value, groups = unused_name(), unused_name(), [named(key) for key in keys]
     lanes = rows.select(*groups, F.posexplode(named(column)).alias(lane, value))
-    sums = lanes.groupBy(*groups, lane).agg((F.sum(F.col(value).cast("decimal(20,0)")) % MODULUS).cast("long").alias(value))
+    lane_sum = F.sum(F.col(value).cast("decimal(20,0)")) % MODULUS
+    sums = lanes.groupBy(*groups, lane).agg(lane_sum.cast("long").alias(value))
     return sums.groupBy(*groups).agg(F.sort_array(F.collect_list(F.struct(lane, value)))[value].alias(column))
 
 

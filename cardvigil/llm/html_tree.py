@@ -21,7 +21,8 @@ _VOID = frozenset("area base br col embed frame hr img input link meta param sou
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _PREFORMATTED = frozenset("listing plaintext pre textarea xmp".split())
 _NEVER_SHOWN = frozenset(
-    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video".split()
+    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title
+    video""".split()
 )
 _SCOPES = CELLS | {"caption", "object", "table", "template"}
 

@@ -192,7 +192,8 @@ def _scan_block(asking: pa.Table, block: pa.Table, rotation: np.ndarray, head: i
         scores = _products(queries, askers, vectors, found)
         counts = (scores >= floors[askers]) & ~(skip_own & (query_ids[askers] == ids[found]))
 
-        merged = [np.concatenate((old, new[counts])) for old, new in zip(best, (askers, ids[found], scores), strict=True)]
+        offered = askers[counts], ids[found[counts]], scores[counts]
+        merged = [np.concatenate(parts) for parts in zip(best, offered, strict=True)]
         order = np.lexsort((merged[1], -merged[2], merged[0]))
         places = _places(merged[0][order])
         best, kth = [column[order[places < k]] for column in merged], order[places == k - 1]

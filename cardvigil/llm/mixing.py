@@ -100,7 +100,8 @@ def plan_mix(
     middle = F.col("offset") + F.sum("size").over(lined_up) - F.col("size") / 2
     placed = rows.join(materialize(offsets), ["source", "bucket"]).withColumn("middle", middle)
 
-    due = F.transform(F.sequence(F.lit(0), F.lit(settings.max_epochs - 1)), lambda epoch: placed.middle + epoch * placed.source_size)
+    epochs = F.sequence(F.lit(0), F.lit(settings.max_epochs - 1))
+    due = F.transform(epochs, lambda epoch: placed.middle + epoch * placed.source_size)
     taken = F.filter(due, lambda token: (token <= placed.target) & (F.col("size") > 0))
     positions = F.transform(taken, lambda token: _position(token / placed.target, placed.schedule, placed.demand))
     added = ["size", "source_size", "target", "taken", "positions"]

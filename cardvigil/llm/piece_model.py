@@ -46,7 +46,8 @@ def parse_model(content: bytes) -> PieceModel:
     algorithm, kinds = trainer.get(3, UNIGRAM), {piece.kind for piece in pieces}
     if UNKNOWN not in kinds:
         raise ValueError("not a SentencePiece model")
-    if algorithm not in (UNIGRAM, BPE) or trainer.get(24) or denormalizer.get(2) or algorithm == BPE and UNUSED in kinds:
+    has_unused_merges = algorithm == BPE and UNUSED in kinds
+    if algorithm not in (UNIGRAM, BPE) or trainer.get(24) or denormalizer.get(2) or has_unused_merges:
         raise ValueError("word and character models, trailing spaces, denormalizers and unused merges aren't supported")
     return PieceModel(
         pieces,

@@ -48,7 +48,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """For every fiftieth vector, the five others with the highest inner product, in fixed point with 8 binary places."""
+    """For every fiftieth vector, the five others with the highest inner product, with components in 256ths."""
     fixed_point = "transform(embedding, x -> IF(abs(x) < double('inf'), floor(256 * double(x)), NULL)) AS embedding"
     vectors = table(spark, folder, "embeddings").selectExpr("vec_id", fixed_point)
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5, exclude_own=True)

@@ -65,12 +65,13 @@ def battery(token: Column, alphabet: Column) -> Column:
         return F.pow(observed - length * share, 2) / (length * share)
 
     def kinds_test(kinds: Column) -> Column:
-        misfits = F.transform(kinds, lambda kind: misfit(F.regexp_count(token, kind), F.regexp_count(alphabet, kind) / size))
+        shares = F.transform(kinds, lambda kind: F.regexp_count(alphabet, kind) / size)
+        misfits = F.zip_with(F.transform(kinds, lambda kind: F.regexp_count(token, kind)), shares, misfit)
         return _chi_squared_tail(total(misfits), F.greatest(F.size(kinds) - 1, F.lit(1)))
 
     def neighbour_test(values: Column, score: Callable[[Column], Column]) -> Column:
         """Scores have mean 0 and variance 1, so the sum of their neighbouring products is about normal."""
-        products = F.transform(values, lambda value, i: score(value) * F.coalesce(score(F.get(values, i + 1)), F.lit(0)))
+        products = F.transform(values, lambda value, i: score(value) * F.nvl(score(F.get(values, i + 1)), F.lit(0)))
         return 2 * _normal_tail(F.abs(total(products)) / F.sqrt(length - 1))
 
     by_symbol = F.transform(F.split(alphabet, ""), lambda it: misfit(length - F.length(F.replace(token, it)), 1 / size))

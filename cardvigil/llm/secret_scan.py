@@ -10,6 +10,7 @@ keys it takes a lot. Texts are never shuffled; only a histogram of p-values is.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,7 +121,7 @@ def _matches(text: Column, pattern: str, offset: Column | int = 0) -> Column:
 
 
 def _tested_tokens(text: Column) -> Column:
-    """Each token that is long enough for its encoding, with its ``stratum`` and the ``level`` of evidence for structure.
+    """Each token that is long enough for its encoding, with its ``stratum`` and ``level`` of evidence for structure.
 
     The long parts of a token are tested on their own too, so that a path or prefix doesn't hide a key.
     """
@@ -163,10 +164,9 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     between = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")))
     byte_order_mark = F.lit("\ufeff".encode("utf-32-be"))
 
-    def cut(wide: Column) -> Column:
-        return F.transform(
-            F.filter(between, lambda it: it["length"] >= 0),
-            lambda it: F.decode(F.concat(byte_order_mark, F.substr(wide, 4 * it["start"] + 1, 4 * it["length"])), "UTF-32"),
-        )
+    def cut(wide: Column, stretch: Column) -> Column:
+        part = F.substr(wide, 4 * stretch["start"] + 1, 4 * stretch["length"])
+        return F.decode(F.concat(byte_order_mark, part), "UTF-32")
 
-    return F.array_join(let(F.encode(text, "UTF-32"), cut), mask)
+    outside = F.filter(between, lambda it: it["length"] >= 0)
+    return F.array_join(let(F.encode(text, "UTF-32"), lambda wide: F.transform(outside, partial(cut, wide))), mask)

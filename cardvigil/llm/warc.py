@@ -31,6 +31,7 @@ from cardvigil.runtime.scratch import materialize
 _PAGE_URN = "urn:x-page:"
 # The standard's name for a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -169,7 +170,7 @@ def _page_record(moment: str, page_id: int, url: str, payload: bytes, original:
         "WARC-Payload-Digest": sha1_label(payload),
         "Content-Type": "application/http;msgtype=response",
     }
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     if original is None:
         return encode_record(headers, http_head + payload)
     reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{_PAGE_URN}{original}>"}

@@ -16,7 +16,8 @@ def plain_fingerprint(text):
     paragraphs = filter(None, (line.strip(" \t\r") for line in (text or "").split("\n")))
     digests = [hashlib.sha256(paragraph.encode()).digest() for paragraph in paragraphs]
     seeds = (xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), 42) for lane in range(LANES))
-    return [sum(int.from_bytes(xxhash.xxh64_digest(it, seed)[:2], signed=True) for it in digests) % MODULUS for seed in seeds]
+    lanes = ([int.from_bytes(xxhash.xxh64_digest(it, seed)[:2], signed=True) for it in digests] for seed in seeds)
+    return [sum(lane) % MODULUS for lane in lanes]
 
 
 def of(text):
@@ -26,7 +27,7 @@ def of(text):
 def test_every_row_gets_the_sum_of_its_paragraphs(spark):
     texts = [None, "", " \n\r\n", "a", "a", "é😀\r\n\n b\nb", "x" * 3_000_000, "\n".join(map(str, range(3000)))]
     printed = with_fingerprints(cluttered(keyed(spark, [(None, text) for text in texts])))
-    assert [(row.fingerprint, row.size) for row in printed.collect()] == [(plain_fingerprint(it), "mine") for it in texts]
+    assert [row.fingerprint for row in printed.where("size = 'mine'").collect()] == list(map(plain_fingerprint, texts))
     assert not re.search("Python|Arrow|Exchange", printed._jdf.queryExecution().executedPlan().toString())
     assert with_fingerprints(documents(spark, [])).isEmpty()
 

@@ -32,7 +32,8 @@ def test_the_best_scores_are_those_of_all_pairs(spark, number, values_per_block)
         best = sorted((-score, other) for other, score in enumerate(scores) if other != query)[:4]
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(best, 1)]
     rows = table(spark, enumerate(vectors.tolist()), number)
-    found = top_inner_products(rows.where("vec_id % 5 = 0"), rows, 4, exclude_own=True, values_per_block=values_per_block)
+    asking = rows.where("vec_id % 5 = 0")
+    found = top_inner_products(asking, rows, 4, exclude_own=True, values_per_block=values_per_block)
     assert_same_rows(rows_of(found), expected)
 
 

@@ -58,7 +58,8 @@ def test_odd_rows_have_defined_results(spark):
     rows = [(1, "a", 10), (1, "a", 10), (None, "a", 10**12), (2, "a", None), (3, "a", -4), (4, "empty", 0)]
     rows += [(5, "unscheduled", 7), (6, "weightless", 7)]
     schedules = schedule_table(spark, {"a": [None, 1], "empty": [9], "weightless": [-1, 0], "absent": [5]})
-    plan = plan_mix(cluttered(small_frame(spark, rows, SIZED)), schedules, F.col("tokens"), MixSettings(9, max_epochs=2))
+    settings = MixSettings(budget=9, max_epochs=2)
+    plan = plan_mix(cluttered(small_frame(spark, rows, SIZED)), schedules, F.col("tokens"), settings)
     expected = [(1, 20), (1, 20), (None, 2 * 10**12), *((key, 0) for key in range(2, 7))]
     assert_same_rows(rows_of(plan.where("row = 'mine' AND `a.b` = 'mine'"), "doc_id", "taken"), expected)
     assert training_order(plan).where("position BETWEEN 0 AND 1").count() == 6

@@ -64,7 +64,8 @@ def test_every_exact_repeat_is_found_and_every_passage_is_real(spark):
     random, stream, texts = Random(3), prose(3, 900, vocabulary=30), []
     for number in range(150):
         starts = [random.randrange(860) for _ in range(random.randrange(1, 5))]
-        texts.append([word for start in starts for word in stream[start : start + random.randrange(8, 16 + number // 8)]])
+        fragments = (stream[start : start + random.randrange(8, 16 + number // 8)] for start in starts)
+        texts.append([word for fragment in fragments for word in fragment])
     texts += [["again"] * 45, ["again"] * 21, ["and", "again"] * 30, ["so", "and", "again", *["and", "again"] * 10]]
     passages = repeated_passages(documents(spark, texts), PassageSettings(min_words=20, seed_words=4)).collect()
 

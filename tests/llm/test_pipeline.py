@@ -28,7 +28,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     story, key = " ".join(prose(1, 200)), "9f86d081884c7d659a2feaa0c55ad015"
     texts = {1: story + " stupid idiot moron", 2: story, 3: story + " indeed", 4: f"token={key} " + "so " * 30, 5: None}
     rows = [(number, text, None, "web" if number < 4 else None, len(text or "")) for number, text in texts.items()]
-    results = stage_results(spark, cluttered(small_frame(spark, [*rows, rows[1], (None, "", None, None, None)], DOCUMENT)))
+    rows += [rows[1], (None, "", None, None, None)]
+    results = stage_results(spark, cluttered(small_frame(spark, rows, DOCUMENT)))
 
     kept = {name: Counter(row.doc_id for row in found) for name, found in results.items()}
     assert kept["toxicity"] == Counter([2, 2, 3, 4, 5, None])

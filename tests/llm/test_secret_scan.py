@@ -34,7 +34,7 @@ def spans_by_pattern(text):
 
 
 def test_pattern_spans_are_those_of_plain_regular_expressions(spark):
-    parts = ["token", "PassWord", "api_key", "apikey", "ſecret", "=", ":", " ", '"', "'", "AKIA", "ABCDEF12", "\n", "😀é"]
+    parts = ["token", "PassWord", "api_key", "apikey", "ſecret", *"=: \"'", "AKIA", "ABCDEF12", "\n", "😀é"]
     parts += ["0123abcd", "0123abcd", "token=", "secret: ", "x.y/z"]
     random = Random(1)
     texts = ["".join(random.choices(parts, k=random.randrange(120))) for _ in range(400)]
@@ -68,10 +68,12 @@ def test_each_test_of_the_battery_sees_its_own_kind_of_structure(spark):
 def test_redaction_masks_overlapping_spans_once_and_keeps_every_row(spark):
     key = "9f86d081884c7d659a2feaa0c55ad015"
     rows = [(1, f"😀 token = '{key}'\ufeff and {key}"), (2, None), (3, ""), (None, key), (None, key), (4, "plain")]
-    rows += [(5, f"\ufeff{key}\ufeff"), (6, f"é {key[:16]} " * 30_000), (7, "/some/long/path/q7Zp2LxV9mKd4RtY8bWn3HsJ/")]
+    rows += [(5, f"﻿{key}﻿"), (6, f"é {key[:16]} " * 30_000)]
+    rows += [(7, "/some/long/path/q7Zp2LxV9mKd4RtY8bWn3HsJ/")]
     masked = [(1, "😀 token = '#'\ufeff and #"), (2, None), (3, ""), (None, "#"), (None, "#"), (4, "plain")]
     masked += [(5, "\ufeff#\ufeff"), (6, "é # " * 30_000)]
-    redacted = rows_of(redact_secrets(cluttered(keyed(spark, rows)), mask="#").where("start = 'mine'"), "doc_id", "text")
+    result = redact_secrets(cluttered(keyed(spark, rows)), mask="#")
+    redacted = rows_of(result.where("start = 'mine'"), "doc_id", "text")
     assert_same_rows([row for row in redacted.elements() if row[0] != 7], masked)
     assert "q7Zp" not in dict(list(redacted))[7]
     assert redact_secrets(documents(spark, [])).isEmpty()

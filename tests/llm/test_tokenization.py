@@ -16,7 +16,8 @@ from cardvigil.runtime.frames import small_frame
 from tests.llm.corpus import cluttered, documents, keyed, sample
 from tests.support import data_folder
 
-FRAGMENTS = [*"aabeinst  \n\t.1é▁梦😀\0ﬁ①Ａ\u3000\u200bｶﾞ\u0301𐍈", "the", "ing", " " * 9, "<s>", "<0x41>", "[MASK]", "Привет"]
+FRAGMENTS = [*"aabeinst  \n\t.1é▁梦😀\0ﬁ①Ａ　​ｶﾞ́𐍈"]
+FRAGMENTS += ["the", "ing", " " * 9, "<s>", "<0x41>", "[MASK]", "Привет"]
 
 
 def jumbles(count):
@@ -49,7 +50,8 @@ def variant(name):
 
 
 @pytest.mark.parametrize(
-    "name", ["as published", "normalizing", "without fallback", "reserved", "unigram", "normalizing unigram without fallback"]
+    "name",
+    ["as published", "normalizing", "without fallback", "reserved", "unigram", "normalizing unigram without fallback"],
 )
 def test_ids_and_decoded_texts_equal_the_librarys(name):
     content, random = variant(name), Random(3)

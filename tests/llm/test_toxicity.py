@@ -18,7 +18,8 @@ LABEL = {"doc_id": "bigint", "toxic": "int"}
 
 @pytest.mark.parametrize(
     "text",
-    ["IDIOT!", "idiotic", "1d10t", "id!ot", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "ídìöt", "id\u200bi\xadot", "$$$idiot###"]
+    ["IDIOT!", "idiotic", "1d10t", "id!ot", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "ídìöt"]
+    + ["id​i\xadot", "$$$idiot###"]
     + ["1o5er", "lo$er!", "a$$", "@ss.", "shut\n  up", "trash cannot"],
 )
 def test_disguises_are_seen_through(text):
@@ -43,7 +44,8 @@ def test_every_row_is_scored_on_its_whole_text(spark):
     filler = "fine " * 200_000
     rows = [(1, None), (2, ""), (None, "idiot"), (None, "idiot"), (3, filler + "idiot"), (4, filler + "idiot " * 900)]
     texts = cluttered(keyed(spark, rows))
-    verdicts = rows_of(score_toxicity(texts, LEXICON), "doc_id", "predicted", "score > 0", "score < 1 AND size = 'mine'")
+    scored = score_toxicity(texts, LEXICON)
+    verdicts = rows_of(scored, "doc_id", "predicted", "score > 0", "score < 1 AND size = 'mine'")
     expected = [(1, 0, False), (2, 0, False), (None, 1, True), (None, 1, True), (3, 0, True), (4, 1, True)]
     assert_same_rows(verdicts, [(*row, True) for row in expected])
     assert_same_rows(rows_of(drop_toxic(texts, LEXICON), "doc_id", "score"), [(key, "mine") for key in (1, 2, 3)])

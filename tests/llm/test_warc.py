@@ -71,7 +71,8 @@ def test_records_of_other_writers_are_understood():
     )
     first, second = read_records(io.BytesIO(gzip.compress((head.encode() + block + b"\r\n\r\n") * 2)))
     assert first == second and "problem" not in first
-    assert (first["payload"], first["headers"]["x-note"], first["http_headers"]) == (b"body", "one two", {"server": "x"})
+    assert (first["payload"], first["http_headers"]) == (b"body", {"server": "x"})
+    assert first["headers"]["x-note"] == "one two"
 
 
 def test_a_huge_record_is_verified_in_little_memory():
