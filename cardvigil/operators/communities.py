@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cardvigil.operators.skew import splittable
-from cardvigil.runtime.frames import summarize, union_all
-from cardvigil.runtime.scratch import materialize
+from cardvigil.runtime.frames import rows_digest, summarize, union_all
+from cardvigil.runtime.scratch import Passes, materialize
 
 
-def communities(edges: DataFrame, max_passes: int = 4) -> tuple[DataFrame, DataFrame]:
+def communities(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label both sides of distinct edges ``member``, ``tie``, ``weight``; weights are whole numbers.
 
-    Returns ``member``, ``label`` and ``tie``, ``label``. A label is one of the members.
+    Returns ``member``, ``label`` and ``tie``, ``label``. A label is one of the members. No pass lowers
+    the modularity, and passes go on until they bring no new labelling.
     """
     members, ties = (
         splittable(summarize(edges, [side], f"sum(weight) AS {side}_degree")) for side in ("member", "tie")
@@ -26,14 +27,14 @@ def communities(edges: DataFrame, max_passes: int = 4) -> tuple[DataFrame, DataF
     edges = materialize(edges.join(members, "member").join(ties, "tie"))
     total = edges.selectExpr("sum(weight)").first()[0] or 1
     members = edges.selectExpr("member", "member_degree", "member AS label").distinct()
-    for _ in range(max_passes):
-        ties = _best_labels(edges, members, "member", "tie", total)
-        before, members = members, _merged(edges, _best_labels(edges, ties, "tie", "member", total), ties, total)
-        if members.join(before, ["member", "label"], "left_anti").isEmpty():
-            break
-    else:
-        ties = _best_labels(edges, members, "member", "tie", total)
-    return members.selectExpr("member", "label"), ties.selectExpr("tie", "label")
+    passes, seen = Passes(edges.sparkSession, keep=3), set()
+    while True:
+        ties = passes.store(_best_labels(edges, members, "member", "tie", total))
+        if (labelling := members.selectExpr(rows_digest(["member", "label"])).first()[0]) in seen:
+            return members.selectExpr("member", "label"), ties.selectExpr("tie", "label")
+        seen.add(labelling)
+        moved = passes.store(_best_labels(edges, ties, "tie", "member", total))
+        members = passes.store(_merged(edges, moved, ties, total))
 
 
 def _best_labels(edges: DataFrame, labelled: DataFrame, known: str, chooser: str, total: int) -> DataFrame:
@@ -42,7 +43,7 @@ def _best_labels(edges: DataFrame, labelled: DataFrame, known: str, chooser: str
     pull = summarize(edges.join(splittable(labelled), known), [*node, "label"], "sum(weight) AS pull")
     volumes = splittable(summarize(labelled, ["label"], f"sum({known}_degree) AS volume"))
     best = f"min(struct({chooser}_degree / {total} * volume - pull, label)).label AS label"
-    return materialize(summarize(pull.join(volumes, "label"), node, best))
+    return summarize(pull.join(volumes, "label"), node, best)
 
 
 def _merged(edges: DataFrame, members: DataFrame, ties: DataFrame, total: int) -> DataFrame:
@@ -66,4 +67,4 @@ def _merged(edges: DataFrame, members: DataFrame, ties: DataFrame, total: int) -
     pairs = wishes.selectExpr("greatest(label, other) AS label", "least(label, other) AS merged")
     mutual = summarize(pairs, ["label", "merged"], "count(*) AS wishes").where("wishes = 2")
     relabelled = members.join(mutual, "label", "left")
-    return materialize(relabelled.selectExpr("member", "member_degree", "nvl(merged, label) AS label"))
+    return relabelled.selectExpr("member", "member_degree", "nvl(merged, label) AS label")

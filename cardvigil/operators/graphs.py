@@ -9,15 +9,13 @@ each other. That states a clique of any size without listing its pairs.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cardvigil.operators.skew import splittable
 from cardvigil.runtime.frames import summarize, union_all
-from cardvigil.runtime.scratch import Passes, materialize, materialize_all
+from cardvigil.runtime.scratch import Passes, materialize
 
 ROWS_PER_TASK = 200_000
 PASSES_PER_CHECKPOINT = 5
@@ -56,69 +54,57 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return summarize(handed_over, ["high", "low"], "bool_or(moved) AS moved")
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``member``, ``distance`` and ``source``: the fewest links to a source, and the least source that near.
 
-    ``sources`` are distinct rows of ``member``. Components of up to ``rows_per_task`` memberships,
-    which is nearly all, are searched within tasks, whatever their depth. Larger ones are searched
-    by the whole cluster, one link per pass.
+    ``sources`` are distinct rows of ``member``. Members and shared ties are the nodes of one graph, over
+    whose arcs each pass offers every improved distance to the neighbours. Along chains, where each node
+    has just two neighbours, each pass also doubles the length of *jumps*, so that a chain takes passes in
+    the logarithm of its length.
     """
-    shared = summarize(memberships, ["tie"], "count(*) AS members").where("members > 1")
-    links, sources = materialize_all(memberships.join(splittable(shared), "tie", "left_semi"), sources)
-    links = materialize(
-        links.join(components(links), "member", "left")
-        .join(sources.selectExpr("member", "true AS is_source"), "member", "left")
-        .selectExpr("member", "tie", "nvl(component, member) AS component", "is_source IS NOT NULL AS is_source")
+    spark, member = memberships.sparkSession, "'m' || member"
+    shared = splittable(summarize(memberships, ["tie"], "count(*) AS members").where("members > 1"))
+    steps = materialize(
+        memberships.join(shared, "tie", "left_semi").selectExpr(
+            f"stack(2, {member}, 't' || tie, 't' || tie, {member}) AS (node, target)"
+        )
+    )
+    jump_passes, arc_passes, distance_passes = Passes(spark), Passes(spark), Passes(spark)
+    jumps, arcs, longest = _chain_steps(steps), steps.selectExpr("*", "1L AS length"), steps.count()
+    best = sources.selectExpr(f"{member} AS node", "struct(0L AS length, member AS source) AS way", "true AS is_new")
+    for done in count(1):
+        best = distance_passes.store(_relaxed(_relaxed(best, arcs), arcs))
+        if best.where("is_new").isEmpty():
+            return best.where("startswith(node, 'm')").selectExpr(
+                "substr(node, 2) AS member", "int(way.length DIV 2) AS distance", "way.source"
+            )
+        # Jumps around a closed ring would double for ever, but none longer than the graph is of use.
+        if 2**done < longest and not jumps.isEmpty():
+            jumps = jump_passes.store(_doubled(jumps))
+            arcs = arc_passes.store(arcs.union(jumps.select(*arcs.columns)))
+
+
+def _chain_steps(steps: DataFrame) -> DataFrame:
+    """The steps as jumps: ``via`` is a jump's first stop, and ``onward`` the only way on from its target, if any."""
+    in_chains = summarize(steps, ["target"], "count(*) AS degree", "min(node) AS one", "max(node) AS other")
+    return steps.join(splittable(in_chains.where("degree = 2")), "target", "left").selectExpr(
+        "node", "target AS via", "target", "IF(node = one, other, one) AS onward", "1L AS length"
     )
-    sizes = materialize(
-        summarize(links, ["component"], "count(*) AS size", "bool_or(is_source) AS reachable").where("reachable")
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    following = jumps.selectExpr("node AS target", "via AS onward", "target AS end", "onward AS beyond")
+    return jumps.join(following, ["target", "onward"]).selectExpr(
+        "node", "via", "end AS target", "beyond AS onward", "2 * length AS length"
     )
-    small, large = (sizes.where(f"size {test} {rows_per_task}") for test in ("<=", ">"))
-    found = [sources.selectExpr("member", "0 AS distance", "member AS source")]
-    if small_rows := small.selectExpr("sum(size)").first()[0]:
-        found.append(_search_in_tasks(links.join(small, "component", "left_semi"), small_rows // rows_per_task + 1))
-    if not large.isEmpty():
-        found.append(_search_by_passes(materialize(links.join(large, "component", "left_semi"))))
-    return union_all(found)
-
-
-def _search_in_tasks(links: DataFrame, min_tasks: int) -> DataFrame:
-    """Breadth-first search in batches of whole components."""
-    schema = pa.schema({"member": pa.string(), "distance": pa.int32(), "source": pa.string()})
-
-    def search(batch: pa.Table) -> pa.Table:
-        ties_of, members_of, seen = defaultdict(list), defaultdict(list), set()
-        for link in batch.to_pylist():
-            ties_of[link["member"]].append(link["tie"])
-            members_of[link["tie"]].append(link["member"])
-            if link["is_source"]:
-                seen.add(link["member"])
-        # Members are visited in the order of their sources, so the first to arrive is the least.
-        queue = [(member, 0, member) for member in sorted(seen)]
-        for member, distance, source in queue:
-            for other in (other for tie in ties_of[member] for other in members_of.pop(tie, ())):
-                if other not in seen:
-                    seen.add(other)
-                    queue.append((other, distance + 1, source))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in queue if row[1] > 0]
-        return pa.Table.from_pylist(rows, schema)
-
-    tasks = max(min_tasks, links.sparkSession.sparkContext.defaultParallelism)
-    batches = links.selectExpr("member", "tie", "is_source", f"pmod(xxhash64(component), {tasks}) AS batch")
-    return batches.groupBy("batch").applyInArrow(search, "member string, distance int, source string")
-
-
-def _search_by_passes(links: DataFrame) -> DataFrame:
-    """Breadth-first search as joins. A step can only lead back into the last two levels."""
-    frontier = previous = materialize(links.where("is_source").selectExpr("member", "member AS source").distinct())
-    levels = []
-    for distance in count(1):
-        ties = summarize(links.join(frontier, "member"), ["tie"], "min(source) AS source")
-        reached = summarize(links.join(splittable(ties), "tie"), ["member"], "min(source) AS source")
-        frontier, previous = materialize(reached.join(frontier.unionByName(previous), "member", "left_anti")), frontier
-        levels.append(frontier.selectExpr("member", f"{distance} AS distance", "source"))
-        if frontier.isEmpty():
-            return union_all(levels)
+
+
+def _relaxed(best: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Each node's best ``way`` after the new ones were offered along all arcs. An equal offer is not new."""
+    offered = "struct(way.length + length AS length, way.source AS source)"
+    offers = best.where("is_new").join(arcs, "node").selectExpr("target", offered, "true")
+    standing = best.selectExpr("node", "way", "false AS is_new")
+    return summarize(standing.union(offers), ["node"], "min(struct(way, is_new)) AS best").select("node", "best.*")
 
 
 def personalized_rank(

@@ -15,10 +15,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from cardvigil.functions.amounts import IS_REJECT, IS_SUCCESS
-from cardvigil.functions.times import in_micros
+from cardvigil.functions.times import in_micros, time_bucket
 from cardvigil.operators.timeline import Timeline
 from cardvigil.specs import TOTAL_TYPE
 
+_WINDOWS_PER_BLOCK = 4
 _RUN_ORDER = "PARTITION BY run ORDER BY micros, trans_id"
 
 
@@ -39,7 +40,7 @@ def guessing_chains(facts: DataFrame, window: timedelta, min_rejects: int) -> Da
     earlier_ends = f"max(chain_end.position) OVER ({_RUN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         starts.selectExpr("*", f"chain_end.position > coalesce({earlier_ends}, 0) AS is_outermost")
-        .where("is_outermost")
+        .where("is_outermost AND is_home")
         .selectExpr(
             "trans_id AS first_trans_id",
             "chain_end.trans_id AS last_trans_id",
@@ -62,7 +63,9 @@ def falling_runs(
     The runs serve any shorter window and any higher number of rejects as well.
 
     A busy card is walked in segments. The first and last run of a segment may go on in its
-    neighbours, so these few are always kept, and are walked once more together.
+    neighbours, so these few are always kept, and are walked once more together. Such a run can
+    last for weeks, so that is done in blocks of time, each with a window's overlap on both sides: all
+    that decides about a fact lies that near. A fact counts only in the block that ``is_home`` to it.
     """
     timeline = Timeline(facts, keys, "trans_date", "trans_id")
     card, order = ", ".join(keys), timeline.segment_order
@@ -88,13 +91,18 @@ def falling_runs(
         .where(f"at_border OR run_rejects >= {min_rejects}")
     )
 
+    width = max(_WINDOWS_PER_BLOCK * window, timedelta(microseconds=1))
+    home, before, after = (time_bucket(f"(micros + {step * in_micros(window)})", width) for step in (0, -1, 1))
+    blocks = f"IF(at_border, array_distinct(array({home}, {before}, {after})), array(0L))"
     again = f"PARTITION BY {card}, piece ORDER BY micros, trans_id"
     return (
-        candidates.selectExpr("*", "IF(at_border, -1, segment) AS piece")
+        candidates.selectExpr("*", f"posexplode({blocks}) AS (lent, block)")
+        .selectExpr("*", "struct(IF(at_border, -1, segment) AS segment, block) AS piece")
         .selectExpr("*", f"IF(opens_segment, (amt < lag(amt) OVER ({again})) IS NOT TRUE, opens_run) AS opens")
         .selectExpr(
             *facts.columns,
             "micros",
+            "lent = 0 AS is_home",
             f"struct({card}, piece, count_if(opens) OVER ({again} ROWS UNBOUNDED PRECEDING) AS run_no) AS run",
         )
     )
@@ -115,7 +123,7 @@ def flag_in_runs(runs: DataFrame, window: timedelta, min_rejects: int | str) ->
             f"max(chain_end.position) OVER ({_RUN_ORDER} ROWS UNBOUNDED PRECEDING) AS covered_until",
             f"{earliest_start} AS earliest_start",
         )
-        .where(f"({IS_REJECT} AND covered_until > position) OR earliest_start.ends_at = position")
+        .where(f"is_home AND ({IS_REJECT} AND covered_until > position OR earliest_start.ends_at = position)")
         .selectExpr(*runs.columns)
     )
 

@@ -34,6 +34,12 @@ def summarize(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame
     return rows.groupBy(*by).agg(*map(F.expr, aggregates))
 
 
+def rows_digest(columns: Iterable[str]) -> str:
+    """Aggregate: a text that is the same for the same rows in any order. The hash skips nulls, so they are marked."""
+    values = ", ".join(f"{name} IS NULL, {name}" for name in columns)
+    return f"count(*) || '-' || hex(xxhash64(sum(xxhash64({values}) & 16777215), bit_xor(xxhash64({values}))))"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

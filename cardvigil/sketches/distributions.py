@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame
 
 from cardvigil.functions.text import card_key
 from cardvigil.runtime.frames import summarize
-from cardvigil.runtime.scratch import materialize
 from cardvigil.specs import AMOUNT_TYPE
 
 PERCENTILES = (50, 90, 99)
 
-# Amounts below this have at most 15 digits, and come back from a double unchanged.
-_EXACT_AS_DOUBLE = 10**13
+# The sketch works on doubles, which can't tell large amounts a cent apart. It needs only their order, though.
+# So the low bits of the cents go into the mantissa and the others into the exponent, which is exact both ways.
+_LOW_BITS = 50
+_LEADING_ONE = 2**52
+_CENTS = "bigint(amt * 100)"
+_ORDER_KEY = f"double({_LEADING_ONE} + pmod({_CENTS}, {2**_LOW_BITS})) * pow(2, shiftright({_CENTS}, {_LOW_BITS}))"
+
+
+def _amount_of(key: str) -> str:
+    exponent = f"bigint(round(log2({key} / {_LEADING_ONE})))"
+    cents = f"shiftleft({exponent}, {_LOW_BITS}) + bigint({key} / pow(2, {exponent})) - {_LEADING_ONE}"
+    return f"CAST(CAST({cents} AS decimal(20,0)) / 100 AS {AMOUNT_TYPE})"
 
 
 def amount_quantiles(facts: DataFrame, rank_error: float = 0.0001) -> DataFrame:
@@ -22,24 +31,15 @@ def amount_quantiles(facts: DataFrame, rank_error: float = 0.0001) -> DataFrame:
     group = ["oper_type", "oper_result"]
     known = facts.where("amt IS NOT NULL AND oper_type IS NOT NULL AND oper_result IS NOT NULL")
     shares = ", ".join(str(percent / 100) for percent in PERCENTILES)
-    summaries = materialize(
-        summarize(
-            known,
-            group,
-            "count(*) AS transactions",
-            "min(amt) AS min_amt",
-            "max(amt) AS max_amt",
-            f"percentile_approx(double(amt), array({shares}), {math.ceil(1 / rank_error)}) AS estimates",
-        )
+    summaries = summarize(
+        known,
+        group,
+        "count(*) AS transactions",
+        "min(amt) AS min_amt",
+        "max(amt) AS max_amt",
+        f"percentile_approx({_ORDER_KEY}, array({shares}), {math.ceil(1 / rank_error)}) AS keys",
     )
-    amounts = [f"try_cast(estimates[{i}] AS {AMOUNT_TYPE})" for i in range(len(PERCENTILES))]
-    if not summaries.where(f"array_max(estimates) >= {_EXACT_AS_DOUBLE}").isEmpty():
-        # The sketch has lost the last digits of these estimates, so the amounts behind them are looked up.
-        huge = known.where(f"amt >= {_EXACT_AS_DOUBLE}").join(summaries, group)
-        behind = (f"min(IF(double(amt) = estimates[{i}], amt, NULL)) AS exact_{i}" for i in range(len(PERCENTILES)))
-        summaries = summaries.join(summarize(huge, group, *behind), group, "left")
-        amounts = [f"nvl(exact_{i}, {amount})" for i, amount in enumerate(amounts)]
-    named = (f"{amount} AS p{percent}" for amount, percent in zip(amounts, PERCENTILES, strict=True))
+    named = (f"{_amount_of(f'keys[{i}]')} AS p{percent}" for i, percent in enumerate(PERCENTILES))
     return summaries.selectExpr(*group, "transactions", "min_amt", *named, "max_amt")
 
 

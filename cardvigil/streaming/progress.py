@@ -1,8 +1,7 @@
 """Running totals of the deliveries that are still coming in, for whoever waits to start the night's load.
 
-Here a date may arrive in any number of pieces, as its offices send them. Unlike transaction times,
-delivery dates are late by days at most, so this is a windowed aggregation with a watermark, and
-Spark's state holds only the dates that are still open.
+Here a date may arrive in any number of pieces, as its offices send them, and however late. The
+aggregation has no watermark, which would drop overdue pieces; its state is one row per date.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from cardvigil.streaming.ingest import arrivals, start
 from cardvigil.warehouse.layout import Warehouse
 from cardvigil.warehouse.table import Table
 
-_SECONDS_PER_DAY = 86_400
 _COLUMNS = {
     "file_date": "date",
     "received": "bigint",
@@ -36,11 +34,8 @@ def progress_table(warehouse: Warehouse) -> Table:
     return warehouse.table("delivery_progress", _COLUMNS, partition_by="file_date")
 
 
-def watch_progress(warehouse: Warehouse, landing: str, open_days: int = 14, every: str | None = None) -> StreamingQuery:
-    """Start, or resume, counting the transactions that land.
-
-    A date's totals are final once a date more than ``open_days`` later has arrived.
-    """
+def watch_progress(warehouse: Warehouse, landing: str, every: str | None = None) -> StreamingQuery:
+    """Start, or resume, counting the transactions that land."""
     table, rows = progress_table(warehouse), arrivals(warehouse.spark, TRANSACTION_FEED.name, landing)
     aggregates = (
         "count(*) AS received",
@@ -49,17 +44,12 @@ def watch_progress(warehouse: Warehouse, landing: str, open_days: int = 14, ever
         f"{total('amt')} AS total_amt",
         "max(trans_date) AS latest_dt",
     )
-    totals = (
-        prepare(rows, TRANSACTION_FEED)
-        .selectExpr("*", f"timestamp_seconds({_SECONDS_PER_DAY}L * unix_date(batch_date)) AS delivered_at")
-        .withWatermark("delivered_at", f"{open_days} days")
-        .groupBy(F.window("delivered_at", "1 day"), F.col("batch_date").alias("file_date"))
-        .agg(*map(F.expr, aggregates))
-    )
+    by_date = prepare(rows, TRANSACTION_FEED).groupBy(F.col("batch_date").alias("file_date"))
+    totals = by_date.agg(*map(F.expr, aggregates))
 
     def store(changed: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
-            changed = materialize(changed.drop("window"))
+            changed = materialize(changed)
             table.replace_partitions(changed, distinct_days(changed, "file_date"), f"progress-{batch_id}")
 
     return start(totals, store, warehouse, "progress", every, output_mode="update")

@@ -75,6 +75,9 @@ def test_quantiles_of_huge_amounts_keep_their_last_digits(spark):
     columns = {"oper_type": "string", "oper_result": "string", "amt": "decimal(18,2)"}
     row = amount_quantiles(small_frame(spark, [("a", "b", amount) for amount in amounts], columns)).first()
     assert [row.p50, row.p99] == amounts[1:]
+    close = [Decimal("9500000000000000.00") + Decimal(cents) / 100 for cents in range(1, 101)]
+    row = amount_quantiles(small_frame(spark, [("a", "b", amount) for amount in close], columns)).first()
+    assert [row.p50, row.p90, row.p99] == [close[49], close[89], close[98]]
 
 
 def test_heavy_hitters(spark, folder):

@@ -3,12 +3,12 @@
 from collections import Counter, defaultdict
 from random import Random
 
-import pytest
-
-from cardvigil.network.rings import ring_communities
+from cardvigil.network import queries, rings
+from cardvigil.operators import communities
 from cardvigil.operators.graphs import components, nearest_sources, personalized_rank
 from cardvigil.runtime.frames import small_frame
-from tests.support import assert_same_rows, rows_of
+from cardvigil.runtime.scratch import materialize
+from tests.support import assert_same_rows, data_folder, rows_of
 
 MEMBERSHIP = {"member": "string", "tie": "string"}
 
@@ -46,11 +46,11 @@ def test_components(spark):
     assert_same_rows(rows_of(components(small_frame(spark, memberships, MEMBERSHIP))), expected)
 
 
-@pytest.mark.parametrize(("chain_length", "rows_per_task"), [(300, 10_000), (7, 12)], ids=["in tasks", "by passes"])
-def test_nearest_sources(spark, chain_length, rows_per_task):
-    memberships, chain_end = tangled_graph(chain_length)
+def test_nearest_sources(spark):
+    memberships, chain_end = tangled_graph(chain_length=300)
     off_chain = sorted({member for member, tie in memberships if not tie.startswith("chain")})
-    sources = [chain_end, "alone", *Random(6).sample(off_chain, 25)]
+    memberships += [(f"seat {seat}", f"ring {(seat + side) % 11}") for seat in range(11) for side in (0, 1)]
+    sources = [chain_end, "alone", "seat 3", *Random(6).sample(off_chain, 25)]
     offers = defaultdict(list)
     for source in sources:
         for member, distance in distances_from(source, memberships).items():
@@ -58,7 +58,6 @@ def test_nearest_sources(spark, chain_length, rows_per_task):
     found = nearest_sources(
         small_frame(spark, memberships, MEMBERSHIP),
         small_frame(spark, [[source] for source in sources], {"member": "string"}),
-        rows_per_task,
     )
     assert_same_rows(rows_of(found), [(member, *min(offered)) for member, offered in offers.items()])
 
@@ -85,14 +84,14 @@ def test_rank_is_the_same_when_hubs_are_sharded(spark):
 
 def test_planted_rings_are_found_although_everybody_uses_one_terminal(spark):
     random = Random(8)
-    rings = [{f"client {ring}-{seat}" for seat in range(6)} for ring in range(4)]
+    planted = [{f"client {ring}-{seat}" for seat in range(6)} for ring in range(4)]
     visits = [
         (client, f"atm {number}-{machine}")
-        for number, ring in enumerate(rings)
+        for number, ring in enumerate(planted)
         for client in sorted(ring)
         for machine in random.sample(range(4), 3) * 2
     ]
-    clients = [*sorted(set().union(*rings)), *(f"bystander {number}" for number in range(12))]
+    clients = [*sorted(set().union(*planted)), *(f"bystander {number}" for number in range(12))]
     visits += [(client, "supermarket") for client in clients] + [("loner", "kiosk"), ("loner", None)]
     hits = small_frame(
         spark,
@@ -101,11 +100,38 @@ def test_planted_rings_are_found_although_everybody_uses_one_terminal(spark):
     )
     owners = hits.selectExpr("client_id", "card_key", "nullif('phone of ' || client_id, 'phone of loner') AS phone")
 
-    nodes = ring_communities(hits, owners.distinct()).collect()
+    nodes = rings.ring_communities(hits, owners.distinct()).collect()
 
     assert len(nodes) == len({(node.node_type, node.node_id) for node in nodes}) == 3 * 37 - 1 + 18
-    for ring in rings:
+    for ring in planted:
         members = [node for node in nodes if node.community_id == min(ring)]
         assert {node.node_id for node in members if node.node_type == "client"} == ring
         assert (members[0].clients, members[0].shared_nodes, members[0].density) == (6, 4, 0.75)
     assert {node.node_id for node in nodes if node.community_id == "loner"} == {"loner", "card of loner", "kiosk"}
+
+
+def test_one_more_pass_over_the_sample_communities_changes_nothing(spark, monkeypatch):
+    found = []
+
+    def recorded(edges):
+        found.extend((materialize(edges), *communities.communities(edges)))
+        return found[1:]
+
+    monkeypatch.setattr(rings, "communities", recorded)
+    assert not queries.fraud_ring_communities(spark, data_folder("sf0.01")).isEmpty()
+    edges, members, ties = found[0].collect(), dict(found[1].collect()), dict(found[2].collect())
+    total = sum(edge.weight for edge in edges)
+    degrees, pulls, member_volumes, tie_volumes, across = (Counter() for _ in range(5))
+    for edge in edges:
+        degrees[edge.member] += edge.weight
+        pulls[edge.member, ties[edge.tie]] += edge.weight
+        member_volumes[members[edge.member]] += edge.weight
+        tie_volumes[ties[edge.tie]] += edge.weight
+        across[frozenset((members[edge.member], ties[edge.tie]))] += edge.weight
+
+    def gain(member, label):
+        return total * pulls[member, label] - degrees[member] * tie_volumes[label]
+
+    assert all(gain(member, label) <= gain(member, members[member]) for member, label in pulls)
+    for (a, b), weight in (pair for pair in across.items() if len(pair[0]) == 2):
+        assert total * weight <= member_volumes[a] * tie_volumes[b] + member_volumes[b] * tie_volumes[a]
