@@ -6,7 +6,9 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 
@@ -17,12 +19,15 @@ from cardvigil.plans.backfill import backfill
 from cardvigil.plans.bank import BANK_TABLES, read_bank
 from cardvigil.plans.nightly import NightlyOptions, run_nightly
 from cardvigil.plans.reporting import report_since, rerun_day
+from cardvigil.plans.retraction import account_for_changes, loaded_rows, retract
 from cardvigil.plans.status import table_status
 from cardvigil.rules.screening import DEFAULT_SETTINGS, RuleSettings
 from cardvigil.runtime.session import build_session
 from cardvigil.sources.database import Database
+from cardvigil.specs import FEEDS
 from cardvigil.streaming.nightly import watch_inbox
 from cardvigil.warehouse.layout import Warehouse
+from cardvigil.warehouse.table import ROWS_PER_FILE
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,14 +44,28 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Do the same as a stream that watches the inbox."""
-    bank = _bank(spark, args)
+    bank = partial(_bank, spark, args)
     watch_inbox(spark, args.inbox, bank, args.warehouse, args.run_date, _options(args), args.every).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load archived deliveries, giving each date the report of its own night."""
     warehouse, feeds = Warehouse(spark, args.warehouse), Dataset(spark, args.archive).feeds()
-    backfill(warehouse, feeds, _bank(spark, args), args.run_date or date.today(), _settings(args))
+    backfill(warehouse, feeds, _bank(spark, args), args.run_date or date.today(), _settings(args), reload=args.reload)
+
+
+def _retract(spark: SparkSession, args: Namespace) -> None:
+    """Take a wrongly delivered date out again, repair the later ones, and show what changed."""
+    warehouse, feeds = Warehouse(spark, args.warehouse), Dataset(spark, args.archive).feeds()
+    before = loaded_rows(warehouse)
+    retract(warehouse, args.day, feeds, args.run_date or date.today(), _settings(args))
+    changes = account_for_changes(before, loaded_rows(warehouse)).where("rows_removed + rows_added > 0")
+    changes.orderBy("table_name", "load_date").show(1000, truncate=False)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Enter the tables in the catalog, under names that follow every later load."""
+    Warehouse(spark, args.warehouse).publish(args.prefix)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -64,9 +83,11 @@ def _status(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that many loads have left. Run it while no load is running."""
+    """Merge small files, and print the folders that are no longer needed. Run it while no load is running."""
     for table in Warehouse(spark, args.warehouse).tables.values():
-        table.compact(args.max_writes)
+        table.compact(args.rows_per_file, args.spare_last)
+        for folder in table.expire(keep_versions=args.spare_last + 2):
+            print(folder)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -91,8 +112,10 @@ def _settings(args: Namespace) -> RuleSettings:
 
 
 def _options(args: Namespace) -> NightlyOptions:
+    changes = json.loads(args.feeds.read_text()) if args.feeds else {}
     return NightlyOptions(
         rules=_settings(args),
+        feeds={name: replace(FEEDS[name], **fields) for name, fields in changes.items()},
         last_file_only=args.last_file_only,
         strict=args.strict,
         dates_per_load=args.dates_per_load,
@@ -104,8 +127,9 @@ def _minutes(text: str) -> timedelta:
 
 
 def _parser() -> ArgumentParser:
-    warehouse, rules, bank, inbox = (ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, rules, bank, inbox, archive = (ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--warehouse", required=True, help="the folder of the warehouse")
+    archive.add_argument("--archive", required=True, help="a folder with the rows of the three feeds as Parquet")
 
     rules.add_argument("--run-date", type=date.fromisoformat, help="stamps the report; today by default")
     rules.add_argument("--city-minutes", type=_minutes, default=DEFAULT_SETTINGS.city_window)
@@ -118,6 +142,7 @@ def _parser() -> ArgumentParser:
     bank.add_argument("--bank-tables", nargs=3, default=list(BANK_TABLES.values()), metavar=tuple(BANK_TABLES))
 
     inbox.add_argument("--inbox", required=True, help="the folder into which files are delivered")
+    inbox.add_argument("--feeds", type=Path, help="a JSON file with the fields of each feed's FeedSpec that differ")
     inbox.add_argument("--strict", action="store_true", help="stop at any violation instead of quarantining")
     inbox.add_argument("--last-file-only", action="store_true", help="read one file per feed and date")
     inbox.add_argument("--dates-per-load", type=int, help="all dates at once by default")
@@ -133,14 +158,19 @@ def _parser() -> ArgumentParser:
     command("nightly", _nightly, warehouse, inbox, bank, rules)
     watch = command("watch", _watch, warehouse, inbox, bank, rules)
     watch.add_argument("--every", help="an interval such as '10 minutes'; without it, stop when caught up")
-    archive = command("backfill", _backfill, warehouse, bank, rules)
-    archive.add_argument("--archive", required=True, help="a folder with the rows of the three feeds as Parquet")
+    replay = command("backfill", _backfill, warehouse, archive, bank, rules)
+    replay.add_argument("--reload", action="store_true", help="also load and report deliveries that haven't changed")
+    retraction = command("retract", _retract, warehouse, archive, rules)
+    retraction.add_argument("--day", required=True, type=date.fromisoformat, help="the date that is taken out")
+    publication = command("publish", _publish, warehouse)
+    publication.add_argument("--prefix", default="", help="stands before each table's name, such as 'fraud.'")
     period = command("report", _report, warehouse, rules).add_mutually_exclusive_group()
     period.add_argument("--since", type=date.fromisoformat, help="report everything from this day on")
     period.add_argument("--day", type=date.fromisoformat, help="replace the report of this one day")
     command("status", _status, warehouse)
     compact = command("compact", _compact, warehouse)
-    compact.add_argument("--max-writes", type=int, default=8, help="leave partitions of up to so many writes alone")
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    compact.add_argument("--spare-last", type=int, default=4, help="0 is safe once the last load has finished")
     query = command("query", _query)
     query.add_argument("name")
     query.add_argument("--tables", required=True, help="the folder of source tables")

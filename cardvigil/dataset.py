@@ -62,6 +62,10 @@ class Dataset:
     def inbox_files(self) -> DataFrame:
         return self._table("inbox_files", {"file_path": "string", "file_bytes": "binary"})
 
+    def resent_files(self) -> DataFrame:
+        """The files that arrive after tonight's run, some under the paths of `inbox_files`."""
+        return self._table("resent_files", {"file_path": "string", "file_bytes": "binary"})
+
     def verdicts(self) -> DataFrame:
         """The analysts' verdicts: ``trans_id``, ``review_date`` and ``is_fraud``."""
         columns = {"transaction_id": "string", "review_date": "date", "is_fraud": "boolean"}

@@ -8,16 +8,16 @@ from cardvigil.functions.text import quoted
 from cardvigil.loads.validation import accepted, as_rejected, prepare
 from cardvigil.runtime.concurrency import together
 from cardvigil.runtime.frames import summarize
-from cardvigil.specs import BLACKLIST_FEED
+from cardvigil.specs import BLACKLIST_FEED, FeedSpec
 from cardvigil.warehouse.layout import Warehouse
 
 # Structs compare their null fields as equal, so an entry with a null is recognised too.
 _ENTRY = "struct(passport_num, entry_dt) AS entry"
 
 
-def blacklist_entries(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def blacklist_entries(rows: DataFrame, stored: DataFrame | None = None, feed: FeedSpec = BLACKLIST_FEED) -> DataFrame:
     """The rows whose passport and entry date no earlier list brought. Repeats within that list stay."""
-    listed = accepted(prepare(rows, BLACKLIST_FEED), BLACKLIST_FEED).selectExpr(_ENTRY, "batch_date")
+    listed = accepted(prepare(rows, feed), feed).selectExpr(_ENTRY, "batch_date")
     first_listed = summarize(listed, ["entry"], "min(batch_date) AS batch_date")
     if stored is not None:
         first_listed = first_listed.join(stored.selectExpr(_ENTRY).distinct(), "entry", "left_anti")
@@ -26,9 +26,10 @@ def blacklist_entries(rows: DataFrame, stored: DataFrame | None = None) -> DataF
 
 def load_blacklist(warehouse: Warehouse, rows: DataFrame, load_id: str) -> None:
     """Append the new entries, and quarantine invalid rows."""
-    entries = blacklist_entries(rows, warehouse.blacklist.before(load_id)).hint("rebalance")
+    feed = warehouse.feeds["blacklist"]
+    entries = blacklist_entries(rows, warehouse.blacklist.before(load_id), feed).hint("rebalance")
     together(
         warehouse.spark,
         lambda: warehouse.blacklist.append(entries.selectExpr("*", f"{quoted(load_id)} AS load_id"), load_id),
-        lambda: warehouse.set_aside(BLACKLIST_FEED.name, as_rejected(prepare(rows, BLACKLIST_FEED)), load_id),
+        lambda: warehouse.set_aside(feed.name, as_rejected(prepare(rows, feed)), load_id),
     )

@@ -46,11 +46,11 @@ def load_bank_copies(warehouse: Warehouse, copies: DataFrame, spec: DimensionSpe
 def load_terminals(warehouse: Warehouse, lists: DataFrame, load_id: str, spec: DimensionSpec = TERMINALS) -> None:
     """Merge terminal lists into their history, and quarantine invalid, conflicting and stale rows."""
     with scratch_scope(warehouse.spark):
-        prepared = prepare(lists, TERMINAL_FEED)
+        prepared = prepare(lists, warehouse.feeds["terminals"])
         history = warehouse.history(spec).before(load_id)
         seen = _listed_terminals(prepared)
         if spec.track_removals:
-            listed = lists.selectExpr("terminal_id", "file_date AS copy_date")
+            listed = prepared.selectExpr("terminal_id", "batch_date AS copy_date")
             seen = union_all([seen, scd2.absences(listed, history, spec, distinct_days(lists, "file_date"))])
         merged = materialize(scd2.merge(seen, spec, history))
 

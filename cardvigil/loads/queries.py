@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +13,15 @@ from cardvigil.functions.times import day_literal, is_one_of
 from cardvigil.loads.blacklist import load_blacklist
 from cardvigil.loads.dimensions import load_bank_copies, load_terminals
 from cardvigil.loads.staging import stage
-from cardvigil.loads.transactions import load_transactions
+from cardvigil.loads.transactions import load_transactions, store_facts, transaction_facts
+from cardvigil.runtime.concurrency import together
 from cardvigil.runtime.frames import distinct_days, union_all
+from cardvigil.runtime.scratch import materialize, scratch_scope
 from cardvigil.specs import ACCOUNTS, CARDS, CLIENTS, TERMINALS, DimensionSpec
 from cardvigil.warehouse.layout import ENTRY_COLUMNS, FACT_COLUMNS, Warehouse
+from cardvigil.warehouse.table import ROWS_PER_FILE
+
+_WRITES_AT_ONCE = 8
 
 
 def load_transaction_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,6 +31,27 @@ def load_transaction_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.transactions.read().selectExpr(*FACT_COLUMNS)
 
 
+def compact_transaction_facts(spark: SparkSession, sf_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """The facts, stored delivery by delivery and then compacted, with their day's number of files before and after."""
+    warehouse = Warehouse.temporary(spark)
+    with scratch_scope(spark):
+        facts = transaction_facts(Dataset(spark, sf_dir).feed("transactions"))
+        facts = materialize(facts.hint("rebalance", "batch_date").sortWithinPartitions("batch_date"))
+        appends = (
+            partial(store_facts, warehouse, facts.where(f"batch_date = {day_literal(day)}"), f"delivery-{day}")
+            for day in distinct_days(facts, "batch_date")
+        )
+        for some in batched(appends, _WRITES_AT_ONCE):
+            together(spark, *some)
+
+    table, day = warehouse.transactions, "struct(trans_day) AS day"
+    before = materialize(table.file_counts().selectExpr(day, "files AS files_before"))
+    table.compact(rows_per_file)
+    table.expire()
+    counts = materialize(before.join(table.file_counts().selectExpr(day, "files AS files_after"), "day"))
+    return table.read().selectExpr(*FACT_COLUMNS, "trans_day", day).join(counts, "day").drop("day")
+
+
 def load_blacklist_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The blacklist table after loading every delivered list."""
     warehouse = Warehouse.temporary(spark)

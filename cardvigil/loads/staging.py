@@ -15,6 +15,6 @@ def stage(warehouse: Warehouse, name: str, rows: DataFrame, load_id: str | None
     Raises `UnknownFeed` for any other name.
     """
     table = warehouse.staging(name)
-    if feed := FEEDS.get(name):
-        rows = accepted(prepare(rows, feed), feed).withColumnsRenamed(feed.delivered_names)
+    if feed := warehouse.feeds.get(name):
+        rows = accepted(prepare(rows, feed), feed).withColumnsRenamed(FEEDS[name].delivered_names)
     table.replace(rows, load_id)

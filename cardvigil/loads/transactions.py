@@ -1,5 +1,8 @@
 """Transaction facts: each id is stored once, from the first date on which its valid rows agree.
 
+Nearly every id is sent once and is new. Those rows become facts as they are. Only the ids are
+shuffled to find the *doubtful* rest, whose rows alone go through the comparison of contents.
+
 A fact is stored with a digest of its content. Checking a delivery against history then takes two
 narrow columns: the id says whether a row is new, and the digest whether a known one was changed.
 """
@@ -10,75 +13,99 @@ from pyspark.sql import DataFrame
 
 from cardvigil.functions.text import quoted
 from cardvigil.loads.validation import as_rejected, per_key, prepare
-from cardvigil.operators.skew import colocated
+from cardvigil.operators.bloom import likely_matches
 from cardvigil.runtime.concurrency import together
-from cardvigil.runtime.frames import summarize
+from cardvigil.runtime.frames import summarize, union_all
 from cardvigil.runtime.scratch import materialize, scratch_scope
-from cardvigil.specs import TRANSACTION_FEED
+from cardvigil.specs import TRANSACTION_FEED, FeedSpec
 from cardvigil.warehouse.layout import FACT_COLUMNS, Warehouse
 
 CONTENT = [name for name in TRANSACTION_FEED.warehouse_columns if name != "trans_id"]
 
+MAX_ID_RANGES = 32
+
 # The hash skips nulls, so each value is preceded by whether it is one.
 _DIGEST = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in CONTENT)})"
 
 
 def transaction_facts(rows: DataFrame) -> DataFrame:
     """The facts that an empty table would hold after loading the delivered rows."""
-    return _claims(rows).where("batch_date IS NOT NULL").selectExpr(*FACT_COLUMNS)
+    key = TRANSACTION_FEED.key
+    repeated = materialize(summarize(rows, [key], "count(*) AS sent").where("sent > 1").select(key))
+    single, doubtful = (prepare(rows.join(repeated, key, how), TRANSACTION_FEED) for how in ("left_anti", "left_semi"))
+    return single.where("problem IS NULL").select(*FACT_COLUMNS).union(_winners(doubtful))
 
 
 def load_transactions(warehouse: Warehouse, rows: DataFrame, load_id: str) -> None:
     """Append the facts that aren't stored yet, and quarantine invalid and contradicting rows."""
     with scratch_scope(warehouse.spark):
-        claims = _claims(rows).selectExpr("*", f"IF(batch_date IS NULL, NULL, {_DIGEST}) AS digest")
+        prepared = _cleaned_once(rows, warehouse.feeds["transactions"])
+        valid = prepared.where("problem IS NULL")
+        sightings = valid.selectExpr("trans_id", "1 AS sent", "bigint(NULL) AS stored")
         if any(write != load_id for write in warehouse.transactions.writes):
-            claims = _yield_to_stored(claims, _in_id_range(warehouse.transactions.before(load_id), rows))
-        claims = materialize(claims)
-        facts = claims.where("batch_date IS NOT NULL").selectExpr(
-            "*", f"{quoted(load_id)} AS load_id", "date(trans_date) AS trans_day"
+            known = stored_among(warehouse.transactions.before(load_id), valid)
+            sightings = sightings.union(known.selectExpr("trans_id", "0", "digest"))
+        doubtful_ids = materialize(
+            summarize(sightings, ["trans_id"], "sum(sent) AS sent", "max(stored) AS stored")
+            .where("sent > IF(stored IS NULL, 1, 0)")
+            .drop("sent")
         )
+
+        doubtful = materialize(valid.join(doubtful_ids, "trans_id"))
+        winners = _winners(doubtful.where("stored IS NULL"))
+        facts = valid.join(doubtful_ids, "trans_id", "left_anti").select(*FACT_COLUMNS).union(winners)
+        rejected = union_all([as_rejected(prepared), _contradictions(doubtful, winners)])
         together(
             warehouse.spark,
-            lambda: warehouse.transactions.append(facts, load_id),
-            lambda: warehouse.set_aside(TRANSACTION_FEED.name, _rejections(rows, claims), load_id),
+            lambda: store_facts(warehouse, facts, load_id),
+            lambda: warehouse.set_aside(TRANSACTION_FEED.name, rejected, load_id),
         )
 
 
-def _claims(rows: DataFrame) -> DataFrame:
-    """One row per id: the content that wins and its ``batch_date``, all null if none does.
+def store_facts(warehouse: Warehouse, facts: DataFrame, load_id: str) -> None:
+    """Append facts that are known to be new."""
+    bookkeeping = f"{_DIGEST} AS digest", f"{quoted(load_id)} AS load_id", "date(trans_date) AS trans_day"
+    warehouse.transactions.append(facts.selectExpr("*", *bookkeeping), load_id)
+
+
+def stored_among(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Id and digest of the stored facts whose ids are delivered again, and of very few others. Nothing is shuffled.
 
-    ``contested`` tells whether the id was sent with more than one valid content.
+    Ids are issued roughly in order, so those of one day form a range, and Parquet's statistics skip the
+    history outside the ranges of the delivery's days. Within them, a Bloom filter of the ids decides.
     """
-    return summarize(
-        per_key(prepare(colocated(rows, TRANSACTION_FEED.key), TRANSACTION_FEED), TRANSACTION_FEED),
-        ["trans_id"],
-        "min(IF(least = greatest, struct(batch_date, least AS content), NULL)) AS winner",
-        "min(least) != max(greatest) AS contested",
-    ).selectExpr("trans_id", "winner.content.*", "winner.batch_date", "contested")
-
-
-def _in_id_range(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Ids are issued roughly in order, so Parquet's statistics let this filter skip most of history."""
-    low, high = rows.selectExpr("min(transaction_id)", "max(transaction_id)").first()
-    return stored.where("false" if low is None else f"trans_id BETWEEN {quoted(low)} AND {quoted(high)}")
-
-
-def _yield_to_stored(claims: DataFrame, stored: DataFrame) -> DataFrame:
-    """A stored fact always wins. It has no ``batch_date`` here, since it is not to be added."""
-    return claims.join(stored.selectExpr("trans_id", "digest AS stored"), "trans_id", "left").selectExpr(
-        "trans_id",
-        *CONTENT,
-        "IF(stored IS NULL, batch_date, NULL) AS batch_date",
-        "contested OR stored != digest AS contested",
-        "coalesce(stored, digest) AS digest",
-    )
-
-
-def _rejections(rows: DataFrame, claims: DataFrame) -> DataFrame:
-    # Contested ids are usually so few that, once their size is known, the rows need no shuffle.
-    contested = claims.where("contested").selectExpr("trans_id", "contested", "batch_date AS won_on", "digest")
-    reason = f"""CASE WHEN problem IS NOT NULL OR contested IS NULL THEN problem
-                      WHEN digest IS NULL OR batch_date < won_on THEN 'conflicting_rows'
-                      WHEN {_DIGEST} != digest THEN 'contradicts_fact' END"""
-    return as_rejected(prepare(rows, TRANSACTION_FEED).join(materialize(contested), "trans_id", "left"), reason)
+    dated = delivered.selectExpr("date(trans_date) AS day", "trans_id")
+    days = summarize(dated, ["day"], "min(trans_id)", "max(trans_id)")
+    ranges: list[list[str]] = []
+    for low, high in sorted(row[1:] for row in days.collect()):
+        if ranges and low <= ranges[-1][1]:
+            ranges[-1][1] = max(ranges[-1][1], high)
+        else:
+            ranges.append([low, high])
+    step = len(ranges) // MAX_ID_RANGES + 1
+    bounds = ((ranges[start][0], ranges[start : start + step][-1][1]) for start in range(0, len(ranges), step))
+    in_range = " OR ".join(f"trans_id >= {quoted(low)} AND trans_id <= {quoted(high)}" for low, high in bounds)
+    return likely_matches(stored.where(in_range or "false").select("trans_id", "digest"), delivered, "trans_id")
+
+
+def _cleaned_once(rows: DataFrame, feed: FeedSpec) -> DataFrame:
+    """`prepare`, stored. Of the row as ``delivered``, only the values that cleaning alters are stored a second time."""
+    texts = (f"delivered.{name} AS {name}_text" for name in feed.numeric_columns)
+    cleaned = materialize(prepare(rows, feed).selectExpr("* EXCEPT (delivered)", *texts))
+    kept_as = feed.renames | {name: f"{name}_text" for name in feed.numeric_columns}
+    delivered = ", ".join(f"{kept_as.get(name, name)} AS {name}" for name in feed.columns)
+    return cleaned.selectExpr("*", f"struct({delivered}) AS delivered")
+
+
+def _winners(prepared: DataFrame) -> DataFrame:
+    """For each id, the content of the first date on which its valid rows agree, if there is one."""
+    agreed = per_key(prepared, TRANSACTION_FEED).where("least = greatest")
+    first = summarize(agreed, ["trans_id"], "min(struct(batch_date, least AS content)) AS winner")
+    return first.selectExpr("trans_id", "winner.content.*", "winner.batch_date").select(*FACT_COLUMNS)
+
+
+def _contradictions(doubtful: DataFrame, winners: DataFrame) -> DataFrame:
+    won = winners.selectExpr("trans_id", "batch_date AS won_on", f"{_DIGEST} AS won")
+    reason = f"""CASE WHEN stored IS NULL AND (won IS NULL OR batch_date < won_on) THEN 'conflicting_rows'
+                      WHEN {_DIGEST} != nvl(stored, won) THEN 'contradicts_fact' END"""
+    return as_rejected(doubtful.join(won, "trans_id", "left"), reason)

@@ -36,8 +36,9 @@ def prepare(rows: DataFrame, feed: FeedSpec) -> DataFrame:
     values = {name: f"{name}_number" if name in feed.numeric_columns else name for name in feed.columns}
     return _cleaned(rows, feed).selectExpr(
         *(f"{value} AS {feed.renames.get(name, name)}" for name, value in values.items()),
+        *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in feed.absent.items()),
         "file_date AS batch_date",
-        f"CASE {problems} END AS problem",
+        f"CASE {problems} END AS problem" if problems else "CAST(NULL AS string) AS problem",
         "file_path" if "file_path" in rows.columns else "CAST(NULL AS string) AS file_path",
         f"struct({', '.join(feed.columns)}) AS delivered",
     )
@@ -70,16 +71,15 @@ def as_rejected(prepared: DataFrame, reason: str = "problem") -> DataFrame:
     )
 
 
-def violations(feeds: Mapping[str, DataFrame]) -> DataFrame:
+def violations(feeds: Mapping[str, DataFrame], specs: Mapping[str, FeedSpec] = FEEDS) -> DataFrame:
     """Count the rows that break each constraint, per feed, date and column. Checks are independent."""
-    return union_all(_violations_of(rows, FEEDS[name]) for name, rows in feeds.items())
+    return union_all(_violations_of(rows, specs[name]) for name, rows in feeds.items())
 
 
-def refuse_violations(feeds: Mapping[str, DataFrame]) -> None:
+def refuse_violations(feeds: Mapping[str, DataFrame], specs: Mapping[str, FeedSpec]) -> None:
     """Strict mode: raise `DeliveryRefused` unless every row meets every constraint."""
-    kinds = ["feed", "column_name", "violation"]
-    found = summarize(violations(feeds), kinds, "sum(row_count) AS rows", "min(file_date) AS since").collect()
-    if found:
+    kinds, totals = ["feed", "column_name", "violation"], ("sum(row_count) AS rows", "min(file_date) AS since")
+    if found := summarize(violations(feeds, specs), kinds, *totals).collect():
         lines = (f"{v.feed}.{v.column_name}: {v.violation} in {v.rows} rows, first on {v.since}" for v in sorted(found))
         raise DeliveryRefused("; ".join(lines))
 

@@ -5,22 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 _MORE_PARTITIONS_THAN_ANY_JOB = 2**24
-_PROBED_SHARE = 0.01
-_MIN_PROBES_OF_HOT_KEY = 8
-
-
-def colocated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that have a key, shuffled by it, so that a series of groupings that include it needs no more shuffles.
-
-    If a probe finds a key that would fill half a partition, the rows stay where they are, and each
-    grouping shrinks that key map-side before its own shuffle. Results are the same either way.
-    """
-    keyed = rows.where(f"{key} IS NOT NULL")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probes = keyed.selectExpr(key).sample(_PROBED_SHARE, seed=0).groupBy(key).count()
-    largest, total = probes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
-    is_hot = largest >= max(_MIN_PROBES_OF_HOT_KEY, total / partitions / 2)
-    return keyed if is_hot else keyed.repartition(key)
 
 
 def splittable(rows: DataFrame) -> DataFrame:

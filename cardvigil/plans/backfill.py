@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cardvigil.plans.bank import sync_bank
-from cardvigil.plans.feeds import finish_load, open_load, store_load, unfinished
+from cardvigil.plans.feeds import Load, finish_load, open_load, store_load
 from cardvigil.plans.reporting import report_load
 from cardvigil.rules.screening import DEFAULT_SETTINGS, RuleSettings
 from cardvigil.runtime.concurrency import together
@@ -22,13 +22,15 @@ def backfill(
     run_date: date,
     settings: RuleSettings = DEFAULT_SETTINGS,
     overdue: bool = False,
-) -> None:
-    """Load all unfinished dates and give each the report it would have had on its own night.
+    reload: bool = False,
+) -> Load:
+    """Load all new and changed deliveries and give each date the report it would have had on its own night.
 
     The work is one pass over the rows, not one per date. With ``overdue``, for deliveries that
-    come after later days were loaded, each report is confined to its own day.
+    come after later days were loaded, each report is confined to its own day. A delivery whose
+    very rows were loaded before is left out, and named in the result, unless ``reload`` is set.
     """
-    load = open_load(warehouse, unfinished(warehouse, feeds))
+    load = open_load(warehouse, feeds, reload=reload)
     together(
         warehouse.spark,
         warehouse.marks.seed,
@@ -36,5 +38,6 @@ def backfill(
         lambda: store_load(warehouse, load),
     )
     if load.feeds:
-        report_load(warehouse, load, run_date, settings, overdue)
+        report_load(warehouse, load, run_date, settings, load.days() if overdue else ())
         finish_load(warehouse, load, reported=True)
+    return load

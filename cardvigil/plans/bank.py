@@ -12,10 +12,11 @@ from cardvigil.functions.times import day_literal
 from cardvigil.loads.dimensions import load_bank_copies
 from cardvigil.loads.staging import stage
 from cardvigil.runtime.concurrency import together
-from cardvigil.runtime.frames import summarize, union_all
+from cardvigil.runtime.frames import rows_digest, summarize, union_all
 from cardvigil.sources.database import Database
 from cardvigil.specs import BANK_DIMENSIONS, DimensionSpec
 from cardvigil.warehouse.layout import Warehouse
+from cardvigil.warehouse.table import Table
 
 BANK_TABLES = {spec.name: f"bank_{spec.name}" for spec in BANK_DIMENSIONS}
 
@@ -45,18 +46,24 @@ def sync_bank(
 ) -> None:
     """Stage tonight's tables, so that the source is read only once, and merge them into the histories.
 
-    This happens once per run date: a restart completes what is missing. To copy the bank a
-    second time on the same date, give a new ``load_id``.
+    Every call does so, but a copy that equals the one last merged on the same date is not merged again,
+    and a restart completes what is missing.
     """
-    load_id = load_id or f"bank-{run_date}"
-    finished = warehouse.bank_log.writes
 
     def sync(spec: DimensionSpec) -> None:
-        stage(warehouse, spec.name, bank[spec.name], load_id)
+        stage(warehouse, spec.name, bank[spec.name])
         copy = warehouse.staging(spec.name).read().selectExpr("*", f"{day_literal(run_date)} AS extract_date")
-        load_bank_copies(warehouse, copy, spec, load_id)
+        merge_id = load_id or _merge_id(warehouse.history(spec), copy, run_date)
+        if f"{merge_id}/{spec.name}" not in warehouse.bank_log.writes:
+            load_bank_copies(warehouse, copy, spec, merge_id)
 
-    together(warehouse.spark, *(partial(sync, spec) for spec in specs if f"{load_id}/{spec.name}" not in finished))
+    together(warehouse.spark, *(partial(sync, spec) for spec in specs))
+
+
+def _merge_id(history: Table, copy: DataFrame, run_date: date) -> str:
+    """The id of the history's last write if that merged this very copy, and otherwise a new one."""
+    content = f"{run_date}-{copy.selectExpr(rows_digest(copy.columns)).first()[0]}"
+    return next((it for it in history.writes[-1:] if it.endswith(content)), f"bank-{history.version + 1}-{content}")
 
 
 def load_extracts(warehouse: Warehouse, extracts: Mapping[DimensionSpec, DataFrame], load_id: str = "extracts") -> None:

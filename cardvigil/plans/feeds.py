@@ -8,7 +8,8 @@ two. Every write carries the load's id, so a load that stopped anywhere can simp
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+import logging
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -23,10 +24,12 @@ from cardvigil.loads.staging import stage
 from cardvigil.loads.transactions import load_transactions
 from cardvigil.loads.validation import refuse_violations
 from cardvigil.runtime.concurrency import together
-from cardvigil.runtime.frames import small_frame, summarize, union_all
-from cardvigil.specs import FEEDS, TERMINALS
+from cardvigil.runtime.frames import rows_digest, small_frame, summarize, union_all
+from cardvigil.specs import TERMINALS
 from cardvigil.warehouse.layout import UnknownFeed, Warehouse
 
+log = logging.getLogger(__name__)
+
 _LOADERS = {"transactions": load_transactions, "terminals": load_terminals, "blacklist": load_blacklist}
 
 
@@ -37,11 +40,15 @@ class Load:
     Attributes:
         feeds: The rows of each feed that has any, with their ``file_date``.
         received: Their number per feed and date.
+        digests: A digest of them per feed and date.
+        skipped: The feeds and dates that were left out, because exactly these rows were loaded before.
     """
 
     id: str
     feeds: Mapping[str, DataFrame]
     received: Mapping[tuple[str, date], int]
+    digests: Mapping[tuple[str, date], str]
+    skipped: Sequence[tuple[str, date]] = ()
 
     def days(self, feed: str | None = None) -> list[date]:
         """The dates of one feed, or of all, in calendar order."""
@@ -49,32 +56,40 @@ class Load:
 
 
 def open_load(
-    warehouse: Warehouse, feeds: Mapping[str, DataFrame], load_id: str | None = None, strict: bool = False
+    warehouse: Warehouse,
+    feeds: Mapping[str, DataFrame],
+    load_id: str | None = None,
+    strict: bool = False,
+    reload: bool = True,
 ) -> Load:
     """Count the deliveries, writing nothing. With ``strict``, any violation refuses them all.
 
-    The default id comes out the same for a retry with the same deliveries.
+    Without ``reload``, a feed's date is left out if the feed log shows the very same rows as loaded; one
+    new or altered row brings it in again. The default id comes out the same for a retry.
     """
-    if unknown := feeds.keys() - FEEDS.keys():
+    if unknown := feeds.keys() - warehouse.feeds.keys():
         raise UnknownFeed(", ".join(sorted(unknown)))
-    if strict:
-        refuse_violations(feeds)
-    dated = union_all(rows.selectExpr(f"'{name}' AS feed", "file_date") for name, rows in feeds.items())
-    counts = summarize(dated, ["feed", "file_date"], "count(*) AS received").collect()
-    received = {(row.feed, row.file_date): row.received for row in sorted(counts)}
-    if load_id is None:
-        digest = hashlib.blake2s(repr(received).encode(), digest_size=6).hexdigest()
-        load_id = f"feeds-{len(warehouse.feed_log.writes) + 1}-{digest}"
-    return Load(load_id, {name: feeds[name] for name, _ in received}, received)
-
-
-def unfinished(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The deliveries without those whose feed and date the feed log shows as finished."""
-    finished = warehouse.feed_log.read().selectExpr("feed", "file_date").distinct().collect()
-    return {
-        name: rows.where(f"NOT {is_one_of('file_date', (day for feed, day in finished if feed == name))}")
-        for name, rows in feeds.items()
+
+    def count(name: str) -> DataFrame:
+        digest = f"{rows_digest(warehouse.feeds[name].columns)} AS digest"
+        return summarize(feeds[name], ["file_date"], f"'{name}' AS feed", digest, "count(*) AS received")
+
+    counts = sorted(union_all(map(count, feeds)).collect())
+    finished = set() if reload else set(warehouse.feed_log.read().select("file_date", "feed", "digest").collect())
+    due = {(row.feed, row.file_date): row for row in counts if row[:3] not in finished}
+    skipped = [(row.feed, row.file_date) for row in counts if row[:3] in finished]
+    if skipped:
+        log.info("Already loaded, and skipped: %s", ", ".join(f"{feed} of {day}" for feed, day in skipped))
+    rows = {
+        name: feeds[name].where(f"NOT {is_one_of('file_date', (day for feed, day in skipped if feed == name))}")
+        for name in sorted({name for name, _ in due})
     }
+    if strict and rows:
+        refuse_violations(rows, warehouse.feeds)
+    digests = {delivery: row.digest for delivery, row in due.items()}
+    content = hashlib.blake2s(repr(digests).encode(), digest_size=6).hexdigest()
+    load_id = load_id or f"feeds-{warehouse.feed_log.version + 1}-{content}"
+    return Load(load_id, rows, {delivery: row.received for delivery, row in due.items()}, digests, skipped)
 
 
 def store_load(warehouse: Warehouse, load: Load) -> None:
@@ -90,33 +105,30 @@ def finish_load(warehouse: Warehouse, load: Load, reported: bool = False) -> Non
     """Set the marks, then record the control totals, which is what makes a load finished."""
     if load.feeds:
         warehouse.marks.set({name: load.days(name)[-1] for name in load.feeds}, load.id)
-    totals = _control_totals(warehouse, load).selectExpr(
-        "*", f"{quoted(load.id)} AS load_id", f"{reported} AND feed = 'transactions' AS reported"
-    )
-    warehouse.feed_log.append(totals, load.id)
+        warehouse.feed_log.append(control_totals(warehouse, load, load.days() if reported else []), load.id)
 
 
 def load_deliveries(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], *, reload: bool = False, strict: bool = False
 ) -> Load:
-    """Load deliveries without reporting them. Finished dates are left out unless ``reload`` is set."""
-    load = open_load(warehouse, feeds if reload else unfinished(warehouse, feeds), strict=strict)
+    """Load deliveries without reporting them. Those that are already loaded are left out unless ``reload`` is set."""
+    load = open_load(warehouse, feeds, strict=strict, reload=reload)
     if load.feeds:
         together(warehouse.spark, warehouse.marks.seed, partial(store_load, warehouse, load))
         finish_load(warehouse, load)
     return load
 
 
-def _control_totals(warehouse: Warehouse, load: Load) -> DataFrame:
-    """What was stored and rejected is counted in the tables themselves, as a check on the load."""
+def control_totals(warehouse: Warehouse, load: Load, reported: Collection[date]) -> DataFrame:
+    """A load's rows for the feed log. What was stored and rejected is counted in the tables themselves, as a check."""
     opened = warehouse.history(TERMINALS).read().where(f"load_id = {quoted(load.id)}")
     stored = {
         "transactions": lambda: warehouse.transactions.written_by(load.id),
         "terminals": lambda: opened.selectExpr("effective_from AS batch_date"),
         "blacklist": lambda: warehouse.blacklist.written_by(load.id),
     }
-    received = [(feed, day, "received", count) for (feed, day), count in load.received.items()]
-    columns = {"feed": "string", "file_date": "date", "fate": "string", "received": "bigint"}
+    received = [(*delivery, "received", count, load.digests[delivery]) for delivery, count in load.received.items()]
+    columns = {"feed": "string", "file_date": "date", "fate": "string", "received": "bigint", "digest": "string"}
     parts = [small_frame(warehouse.spark, received, columns)]
     for name in load.feeds:
         for fate, rows in (("stored", stored[name]()), ("rejected", warehouse.set_aside_by(name, load.id))):
@@ -127,4 +139,10 @@ def _control_totals(warehouse: Warehouse, load: Load) -> DataFrame:
         "sum(received) AS received",
         "count_if(fate = 'stored') AS stored",
         "count_if(fate = 'rejected') AS rejected",
-    ).selectExpr("*", "received - stored - rejected AS skipped")
+        "max(digest) AS digest",
+    ).selectExpr(
+        "*",
+        "received - stored - rejected AS skipped",
+        f"{quoted(load.id)} AS load_id",
+        f"feed = 'transactions' AND {is_one_of('file_date', reported)} AS reported",
+    )

@@ -1,14 +1,9 @@
-"""The nightly run: from the bank's tables and the inbox to a loaded warehouse and its fraud reports.
-
-A load begins by entering the files that it takes in the file log, and ends with its entry in the
-feed log. A run that finds the first without the second completes that load, with the same files,
-before it takes new ones. Files stay in the inbox; the file log keeps them from being read again.
-"""
+"""The nightly run: from the bank's tables and the inbox to a loaded warehouse and its fraud reports."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -16,25 +11,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvigil.functions.times import is_one_of
 from cardvigil.loads.validation import DeliveryRefused
 from cardvigil.plans.bank import sync_bank
 from cardvigil.plans.feeds import Load, finish_load, open_load, store_load
+from cardvigil.plans.intake import Intake, consume, consumed_days, intakes
 from cardvigil.plans.reporting import report_load
 from cardvigil.rules.screening import DEFAULT_SETTINGS, RuleSettings
 from cardvigil.runtime.concurrency import once, together
 from cardvigil.runtime.frames import union_all
-from cardvigil.runtime.scratch import materialize, scratch_scope
-from cardvigil.sources.files import read_feed
+from cardvigil.runtime.scratch import scratch_scope
+from cardvigil.sources.files import parse_feed
 from cardvigil.sources.inbox import Inbox, open_inbox
-from cardvigil.sources.manifest import FILE_PATTERNS, classify, with_batches
-from cardvigil.specs import FEEDS
+from cardvigil.sources.manifest import with_batches
+from cardvigil.specs import BANK_DIMENSIONS, FEEDS, DimensionSpec, FeedSpec
 from cardvigil.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
-_LOAD_PREFIX = "inbox-"
-
 
 def _log_step(step: str, load: Load) -> None:
     log.info("Load %s %s: %s", load.id, step, ", ".join(map(str, load.days())) or "no rows")
@@ -45,7 +38,8 @@ class NightlyOptions:
     """How a run treats its inbox.
 
     Attributes:
-        patterns: For each feed, the pattern of its file names.
+        feeds: File names, separator, columns, keys, limits and mappings of the feeds that differ from the usual.
+        dimensions: The bank's tables that are merged, and what counts as a change in each.
         last_file_only: Of several files of one feed and date, read only the greatest path. That
             suits a single sender who re-sends; by default all files count together.
         strict: Stop at a delivery with any violation instead of quarantining its bad rows.
@@ -55,7 +49,8 @@ class NightlyOptions:
     """
 
     rules: RuleSettings = DEFAULT_SETTINGS
-    patterns: Mapping[str, str] = field(default_factory=FILE_PATTERNS.copy)
+    feeds: Mapping[str, FeedSpec] = field(default_factory=FEEDS.copy)
+    dimensions: Sequence[DimensionSpec] = BANK_DIMENSIONS
     last_file_only: bool = False
     strict: bool = False
     dates_per_load: int | None = None
@@ -65,81 +60,70 @@ class NightlyOptions:
 def run_nightly(
     spark: SparkSession,
     inbox: Inbox | DataFrame | str,
-    bank: Mapping[str, DataFrame],
+    bank: Mapping[str, DataFrame] | None,
     location: str,
     run_date: date | None = None,
     options: NightlyOptions | None = None,
 ) -> Warehouse:
     """Bring the warehouse at ``location`` up to date. Running it again changes nothing.
 
+    A file that comes again with other content is loaded like an overdue one, and its date is reported anew.
+
     Args:
         inbox: A folder, or a table of ``file_path`` and ``file_bytes``.
-        bank: Tonight's ``clients``, ``accounts`` and ``cards``.
+        bank: Tonight's ``clients``, ``accounts`` and ``cards``. Without them, files are loaded but not reported.
         run_date: The date that stamps the report; by default today.
     """
     run_date, options = run_date or date.today(), options or NightlyOptions()
     inbox = open_inbox(spark, inbox)
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location, options.feeds)
     warehouse.create()
 
     # Nothing before the report needs the bank's tables or the marks, so the files are read meanwhile.
-    prepare = once(lambda: together(spark, partial(sync_bank, warehouse, bank, run_date), warehouse.marks.seed))
+    sync = partial(sync_bank, warehouse, bank, run_date, options.dimensions if bank else ())
+    prepare = once(lambda: together(spark, sync, warehouse.marks.seed))
 
     def load_inbox() -> None:
-        for load_id in _loads(warehouse, inbox, options):
+        for intake in intakes(warehouse, inbox, options.dates_per_load):
             with scratch_scope(spark):
-                load = _store_files(warehouse, inbox, load_id, options)
+                load = _store_files(warehouse, intake, options)
                 options.on_step("stored", load)
                 prepare()
-                report_load(warehouse, load, run_date, options.rules)
-                options.on_step("reported", load)
-                finish_load(warehouse, load, reported=True)
+                if bank:
+                    report_load(warehouse, load, run_date, options.rules, _outdated(warehouse, intake), intake.days)
+                    options.on_step("reported", load)
+                finish_load(warehouse, load, reported=bool(bank))
+                consume(warehouse, intake.files, load.id)
                 options.on_step("finished", load)
 
     with scratch_scope(spark):
         together(spark, prepare, load_inbox)
+    warehouse.tidy()
     return warehouse
 
 
-def _loads(warehouse: Warehouse, inbox: Inbox, options: NightlyOptions) -> Iterator[str]:
-    """The ids of the loads to do. Each must be finished before the next one takes its files."""
-    finished = set(warehouse.feed_log.writes)
-    begun = (write for write in warehouse.file_log.writes if write.startswith(_LOAD_PREFIX))
-    yield from (load_id for load_id in begun if load_id not in finished)
+def _outdated(warehouse: Warehouse, intake: Intake) -> list[date]:
+    """The dates of a load that come after later files, or come again together with later files."""
+    seen = consumed_days(warehouse)
+    return [day for day in intake.days if seen and (day < seen[-1] or day == seen[-1] and day < intake.newest_day)]
 
-    # A file that is sent again under its old name with another size, say complete this time, is new.
-    unseen = inbox.listing().join(warehouse.file_log.read(), ["file_path", "size_bytes"], "left_anti")
-    files = materialize(
-        classify(unseen, options.patterns).selectExpr("*", "IF(status = 'ready', batch_date, NULL) AS due")
-    )
-    found = {row.due for row in files.selectExpr("due").distinct().collect()}
-    if not found:
-        return
-    days = sorted(found - {None})
-    size = options.dates_per_load or len(found)
-    for start in range(0, max(len(days), 1), size):
-        load_id = f"{_LOAD_PREFIX}{len(warehouse.file_log.writes) + 1}"
-        strays = "due IS NULL" if start == 0 else "false"
-        warehouse.file_log.append(files.where(f"{is_one_of('due', days[start : start + size])} OR {strays}"), load_id)
-        yield load_id
-
-
-def _store_files(warehouse: Warehouse, inbox: Inbox, load_id: str, options: NightlyOptions) -> Load:
-    files = warehouse.file_log.written_by(load_id)
+
+def _store_files(warehouse: Warehouse, intake: Intake, options: NightlyOptions) -> Load:
+    files = intake.files.where("status != 'unchanged'")
     if options.last_file_only:
         files = with_batches(files).withColumn("status", F.expr("IF(NOT is_last, 'superseded', status)"))
-    parsed = together(warehouse.spark, *(partial(read_feed, inbox, files, feed) for feed in FEEDS.values()))
+    blocks = intake.blocks.join(files.where("status = 'ready'"), "file_path", "left_semi")
+    parsed = together(warehouse.spark, *(partial(parse_feed, blocks, feed) for feed in warehouse.feeds.values()))
     unreadable = union_all(result.rejected for result in parsed)
     if options.strict and (first := unreadable.first()):
         raise DeliveryRefused(f"{first.file_path}: {first.reason}")
 
     rows = (result.rows.withColumnRenamed("batch_date", "file_date") for result in parsed)
-    feeds = dict(zip(FEEDS, rows, strict=True))
-    load = open_load(warehouse, feeds, load_id, options.strict)
+    load = open_load(warehouse, dict(zip(warehouse.feeds, rows, strict=True)), intake.load_id, options.strict)
     unread = files.where("status != 'ready'").selectExpr("file_path", "batch_date", "status AS reason")
     together(
         warehouse.spark,
         lambda: store_load(warehouse, load),
-        lambda: warehouse.set_aside("inbox", union_all([unreadable, unread]), load_id),
+        lambda: warehouse.set_aside("inbox", union_all([unreadable, unread]), load.id),
     )
     return load

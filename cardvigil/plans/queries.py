@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import date, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardvigil.dataset import RUN_DATE, Dataset
-from cardvigil.functions.times import day_literal
+from cardvigil.functions.times import day_literal, is_one_of
 from cardvigil.plans.backfill import backfill
 from cardvigil.plans.bank import load_extracts, sync_bank
 from cardvigil.plans.feeds import Load, load_deliveries
 from cardvigil.plans.nightly import NightlyOptions, run_nightly
 from cardvigil.plans.reporting import report_since, rerun_day
-from cardvigil.plans.status import rejection_reasons, table_status
+from cardvigil.plans.retraction import account_for_changes, loaded_rows, retract
+from cardvigil.plans.status import published_status, rejection_reasons, table_status
 from cardvigil.runtime.concurrency import together
 from cardvigil.runtime.frames import distinct_days
 from cardvigil.runtime.scratch import scratch_path
-from cardvigil.sources.inbox import TableInbox
+from cardvigil.sources.inbox import FolderInbox, TableInbox, unpack
 from cardvigil.sources.manifest import classify
 from cardvigil.specs import BANK_DIMENSIONS
 from cardvigil.warehouse.layout import Warehouse
@@ -34,14 +36,41 @@ class _Interrupted(Exception):
 def nightly_run(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The report of a first night: the bank's tables and the inbox go into an empty warehouse."""
     data = Dataset(spark, sf_dir)
-    return run_nightly(spark, data.inbox_files(), data.bank(), scratch_path(spark), run_date).report.read()
+    return run_nightly(spark, _as_folder(data.inbox_files()), data.bank(), scratch_path(spark), run_date).report.read()
 
 
 def nightly_run_incremental(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The report of an ordinary night, on a warehouse that already holds all extracts and past deliveries."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.temporary(spark)
-    together(spark, lambda: _load_extracts(warehouse, data), lambda: load_deliveries(warehouse, data.feeds()))
-    return run_nightly(spark, data.inbox_files(), data.bank(), warehouse.location, run_date).report.read()
+    inbox, _ = together(spark, lambda: _as_folder(data.inbox_files()), lambda: _load_history(warehouse, data))
+    return run_nightly(spark, inbox, data.bank(), warehouse.location, run_date).report.read()
+
+
+def nightly_run_resent_file(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The report after a second night, for which corrected files have replaced some of the first night's."""
+    data = Dataset(spark, sf_dir)
+    inbox, location = _as_folder(data.inbox_files()), scratch_path(spark)
+    run_nightly(spark, inbox, data.bank(), location, run_date)
+    unpack(data.resent_files(), inbox)
+    return run_nightly(spark, inbox, data.bank(), location, run_date + timedelta(days=1)).report.read()
+
+
+def resync_bank_between_runs(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The report after three runs on one day, of which the second finds the bank changed and no new file.
+
+    The first run sees the oldest copy of the bank and the files of the first date; the third, all other files.
+    """
+    data, location = Dataset(spark, sf_dir), scratch_path(spark)
+    files = classify(TableInbox(data.inbox_files()).listing())
+    is_early = f"status = 'ready' AND {_is_earliest(files.where("status = 'ready'"), 'batch_date')}"
+    extracts = {spec.name: data.extracts(spec) for spec in BANK_DIMENSIONS}
+    oldest_bank = {name: rows.where(_is_earliest(rows, "extract_date")) for name, rows in extracts.items()}
+
+    inbox = _as_folder(files.where(is_early))
+    run_nightly(spark, inbox, oldest_bank, location, run_date)
+    run_nightly(spark, inbox, data.bank(), location, run_date)
+    unpack(files.where(f"NOT ({is_early})"), inbox)
+    return run_nightly(spark, inbox, data.bank(), location, run_date).report.read()
 
 
 def nightly_run_restart(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -50,7 +79,7 @@ def nightly_run_restart(spark: SparkSession, sf_dir: str, run_date: date = RUN_D
     The first run stops between the facts of the second inbox date and that date's report.
     """
     data, location = Dataset(spark, sf_dir), scratch_path(spark)
-    inbox = TableInbox(data.inbox_files())
+    inbox = FolderInbox(spark, _as_folder(data.inbox_files()))
     fatal_days = distinct_days(classify(inbox.listing()).where("status = 'ready'"), "batch_date")[:2][-1:]
 
     def break_off(step: str, load: Load) -> None:
@@ -83,6 +112,41 @@ def load_overdue_date(spark: SparkSession, sf_dir: str, day: date = PAST_DAY, ru
     return warehouse.report.read()
 
 
+def retract_delivery(spark: SparkSession, sf_dir: str, day: date = PAST_DAY, run_date: date = RUN_DATE) -> DataFrame:
+    """What taking one date out of the backfilled warehouse removes and adds, by table and load date."""
+    data = Dataset(spark, sf_dir)
+    warehouse = _backfilled(data, run_date)
+    before = loaded_rows(warehouse)
+    retract(warehouse, day, data.feeds(), run_date)
+    return account_for_changes(before, loaded_rows(warehouse))
+
+
+def publish_warehouse_tables(
+    spark: SparkSession, sf_dir: str, prefix: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """What another session sees under the published names: of the empty warehouse, of its history, and after tonight.
+
+    The warehouse is temporary, so its names leave the catalog again at the end.
+    """
+    data, warehouse, reader = Dataset(spark, sf_dir), Warehouse.temporary(spark), spark.newSession()
+    warehouse.create()
+    names, seen = warehouse.publish(prefix or f"cardvigil_{uuid4().hex[:8]}_"), scratch_path(spark)
+    inbox = _as_folder(data.inbox_files())
+    stages = {
+        "empty": warehouse.marks.seed,
+        "history": lambda: _load_history(warehouse, data),
+        "tonight": lambda: run_nightly(spark, inbox, data.bank(), warehouse.location, run_date),
+    }
+    try:
+        for stage, advance in stages.items():
+            advance()
+            published_status(reader, names).selectExpr(f"'{stage}' AS stage", "*").write.parquet(seen, mode="append")
+    finally:
+        for name in names.values():
+            spark.sql(f"DROP VIEW {name}")
+    return spark.read.parquet(seen)
+
+
 def fraud_report_since_mark(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The report of the newest day only, with the cutoff taken from the stored load mark."""
     warehouse = _loaded(Dataset(spark, sf_dir), run_date)
@@ -94,7 +158,7 @@ def load_daily_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Control totals for each delivery of the three feeds: received, stored, rejected and skipped rows."""
     warehouse = Warehouse.temporary(spark)
     load_deliveries(warehouse, Dataset(spark, sf_dir).feeds())
-    return warehouse.feed_log.read().drop("load_id", "reported")
+    return warehouse.feed_log.read().drop("load_id", "reported", "digest")
 
 
 def quarantine_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,6 +180,21 @@ def sync_bank_dimensions(spark: SparkSession, sf_dir: str, run_date: date = RUN_
     )
 
 
+def _as_folder(files: DataFrame) -> str:
+    """Restore archived files to a new inbox folder."""
+    folder = scratch_path(files.sparkSession)
+    unpack(files, folder)
+    return folder
+
+
+def _is_earliest(rows: DataFrame, day: str) -> str:
+    return is_one_of(day, distinct_days(rows, day)[:1])
+
+
+def _load_history(warehouse: Warehouse, data: Dataset) -> None:
+    together(data.spark, lambda: _load_extracts(warehouse, data), lambda: load_deliveries(warehouse, data.feeds()))
+
+
 def _load_extracts(warehouse: Warehouse, data: Dataset) -> None:
     load_extracts(warehouse, {spec: data.extracts(spec) for spec in BANK_DIMENSIONS})
 

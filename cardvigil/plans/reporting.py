@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,39 +15,50 @@ from cardvigil.rules.documents import with_listing
 from cardvigil.rules.owners import link_owners, terminal_cities, with_card_key
 from cardvigil.rules.screening import DEFAULT_SETTINGS, Evidence, RuleSettings, Screening
 from cardvigil.runtime.concurrency import together
+from cardvigil.runtime.frames import summarize
 from cardvigil.runtime.scratch import materialize, scratch_scope
 from cardvigil.specs import ACCOUNTS, CARDS, CLIENTS, TERMINALS
 from cardvigil.warehouse.layout import Warehouse
 
 
 def report_load(
-    warehouse: Warehouse, load: Load, run_date: date, settings: RuleSettings = DEFAULT_SETTINGS, overdue: bool = False
+    warehouse: Warehouse,
+    load: Load,
+    run_date: date,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    confined: Collection[date] = (),
+    touched: Collection[date] = (),
 ) -> None:
-    """Give each date of a load that has transactions the report it would have had on its own night.
+    """Give each date of a load that has, or ever had, transactions the report it would have had on its own night.
 
-    A date sees what was stored before the load, and the load's own rows up to that date. A date
-    that lies before one already reported is overdue: its report is confined to its own day, so
-    that later days aren't reported twice. ``overdue`` treats all dates that way.
+    A date sees what was stored before the load, and the load's own rows up to that date. A date that lies
+    before one already reported is overdue: like those in ``confined``, it is reported for its own day only,
+    so that later days aren't reported twice. ``touched`` are further dates of the load that brought no rows.
     """
-    days = load.days("transactions")
-    if not days:
-        return
-    newest = warehouse.feed_log.read().where("reported").selectExpr("max(file_date)").first()[0]
-    confined = [day for day in days if overdue or (newest and day < newest)]
-    _report(warehouse, days, confined, run_date, settings, load.id)
+    earlier = _transaction_days(warehouse)
+    days = sorted({*load.days(), *touched} & {*load.days("transactions"), *earlier})
+    newest = _newest_reported(earlier)
+    report_days(warehouse, days, [day for day in days if day < newest or day in confined], run_date, settings, load.id)
 
 
 def report_since(
     warehouse: Warehouse, run_date: date, cutoff: date | None = None, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> None:
-    """Report everything from a cutoff on, by default the transactions' load mark, under that date."""
-    if cutoff := cutoff or warehouse.marks.of("transactions"):
-        _report(warehouse, [cutoff], [], run_date, settings)
+    """Report everything from a cutoff on, by default the transactions' load mark, under that date.
+
+    No alert may stand under two dates. So if later dates are reported already, a given cutoff renews each
+    day's own report up to the newest, and the mark, which an overdue load has moved back, only that of its day.
+    """
+    if first := cutoff or warehouse.marks.of("transactions"):
+        newest = max([_newest_reported(_transaction_days(warehouse)), *warehouse.report.days()])
+        known = {*warehouse.transactions.days(), *warehouse.report.days(), newest} if cutoff else set()
+        days = [first, *(day for day in known if first < day <= newest)]
+        report_days(warehouse, days, [day for day in days if day < newest], run_date, settings)
 
 
 def rerun_day(warehouse: Warehouse, day: date, run_date: date, settings: RuleSettings = DEFAULT_SETTINGS) -> None:
     """Report one day again with everything known now. Its old rows go even if there are no new ones."""
-    _report(warehouse, [day], [day], run_date, settings)
+    report_days(warehouse, [day], [day], run_date, settings)
 
 
 def stored_owners(warehouse: Warehouse) -> DataFrame:
@@ -59,7 +70,17 @@ def stored_cities(warehouse: Warehouse) -> DataFrame:
     return terminal_cities(current(warehouse.history(TERMINALS).read()))
 
 
-def _report(
+def _transaction_days(warehouse: Warehouse) -> dict[date, bool]:
+    """The finished dates that brought transactions, and whether each was reported."""
+    logged = warehouse.feed_log.read().where("feed = 'transactions'")
+    return dict(summarize(logged, ["file_date"], "max(reported)").collect())
+
+
+def _newest_reported(days: Mapping[date, bool]) -> date:
+    return max((day for day, is_reported in days.items() if is_reported), default=date.min)
+
+
+def report_days(
     warehouse: Warehouse,
     days: Collection[date],
     confined: Collection[date],
@@ -67,6 +88,9 @@ def _report(
     settings: RuleSettings,
     load_id: str | None = None,
 ) -> None:
+    """Replace the reports of some days. The rows of the load ``load_id`` count only from their own dates on."""
+    if not days:
+        return
     # Only the folders of days that the rules' windows can reach are opened.
     reach = max(settings.city_window, settings.guessing_window) + timedelta(days=1)
     in_reach = [

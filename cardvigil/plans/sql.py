@@ -1,5 +1,7 @@
 """What whole jobs leave behind, stated in DuckDB SQL over the source tables. The tests hold the jobs to it."""
 
+import re
+
 from cardvigil.loads import sql as loads
 from cardvigil.rules.sql import (
     CARD_OWNERS_SQL,
@@ -128,3 +130,31 @@ FROM (SELECT 'clients' AS dimension, load_name, outcome FROM ({loads.CLIENT_OUTC
       UNION ALL SELECT 'cards', load_name, outcome FROM ({loads.CARD_OUTCOMES_SQL}))
 GROUP BY dimension, load_name
 """
+
+_LOADED_ROWS = {
+    "fact_transactions": f"SELECT * RENAME (batch_date AS load_date) FROM ({loads.TRANSACTION_FACTS_SQL})",
+    "fact_blacklist": f"SELECT * RENAME (batch_date AS load_date) FROM ({loads.BLACKLIST_ENTRIES_SQL})",
+    "dim_terminals": f"""SELECT * EXCLUDE (version_no) RENAME (effective_from AS load_date)
+                         FROM ({loads.TERMINAL_HISTORY_SQL})""",
+    "rep_fraud": f"SELECT * RENAME (batch_date AS load_date) FROM ({DAILY_REPLAY_SQL})",
+}
+_FEED_TABLES = ("card_transactions", "terminal_lists", "passport_blacklist")
+
+
+def _copies_with_and_without_the_day(table: str, rows: str) -> str:
+    without = re.sub(rf"\b({'|'.join(_FEED_TABLES)})\b", r"other_\1", rows)
+    return f"""
+    SELECT '{table}' AS table_name, load_date, old, new FROM (
+        SELECT * EXCLUDE (is_old), count(*) FILTER (WHERE is_old) AS old, count(*) FILTER (WHERE NOT is_old) AS new
+        FROM (SELECT *, true AS is_old FROM ({rows}) UNION ALL SELECT *, false FROM ({without})) GROUP BY ALL)
+    """
+
+
+RETRACTION_CHANGES_SQL = f"""
+WITH {", ".join(f"other_{table} AS (FROM {table} WHERE file_date <> {_PAST_DAY})" for table in _FEED_TABLES)}
+SELECT table_name, load_date, CAST(sum(old) AS BIGINT) AS rows_before, CAST(sum(new) AS BIGINT) AS rows_after,
+       CAST(sum(greatest(old - new, 0)) AS BIGINT) AS rows_removed,
+       CAST(sum(greatest(new - old, 0)) AS BIGINT) AS rows_added
+FROM ({" UNION ALL ".join(_copies_with_and_without_the_day(*table) for table in _LOADED_ROWS.items())})
+GROUP BY table_name, load_date
+"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cardvigil.runtime.frames import summarize, union_all
 from cardvigil.warehouse.layout import Warehouse
@@ -37,6 +39,20 @@ def table_status(warehouse: Warehouse) -> DataFrame:
     return union_all(counts).join(marks, "mark", "left").drop("mark")
 
 
+def published_status(session: SparkSession, names: Mapping[str, str]) -> DataFrame:
+    """Rows, current versions and latest date of the business tables and marks, by plain SQL on their names."""
+
+    def status(table: str) -> str:
+        is_history = table.startswith("dim_")
+        latest = "effective_from" if is_history else "max_update_dt" if table == "meta_load_marks" else "batch_date"
+        return f"""SELECT '{table.removeprefix("meta_")}' AS table_name, count(*) AS row_count,
+                          bigint({"count_if(NOT deleted_flg)" if is_history else "NULL"}) AS current_rows,
+                          date(max({latest})) AS latest_date
+                   FROM {names[table]}"""
+
+    return session.sql(" UNION ALL ".join(map(status, [*_MARKS, "meta_load_marks"])))
+
+
 def rejection_reasons(warehouse: Warehouse) -> DataFrame:
     """How much of each source's deliveries lies in the quarantine, by date and reason."""
     return summarize(warehouse.quarantine.read(), ["source", "batch_date", "reason"], "count(*) AS row_count")

@@ -7,18 +7,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cardvigil.dataset import RUN_DATE, Dataset
+from cardvigil.loads.transactions import transaction_facts
 from cardvigil.loads.validation import violations
 from cardvigil.operators.periods import DUSK
 from cardvigil.operators.scd2 import current
-from cardvigil.quality import deliveries, duplicates, reconciliation
+from cardvigil.quality import corrections, deliveries, duplicates, reconciliation
 from cardvigil.rules.owners import terminal_cities
 from cardvigil.rules.screening import Evidence, Screening
 from cardvigil.runtime.concurrency import together
 from cardvigil.runtime.frames import distinct_days, union_all
 from cardvigil.runtime.scratch import materialize_all
+from cardvigil.sources.files import read_feed
 from cardvigil.sources.inbox import TableInbox
 from cardvigil.sources.manifest import classify
-from cardvigil.specs import BANK_DIMENSIONS, CLIENTS, TERMINALS
+from cardvigil.specs import BANK_DIMENSIONS, CLIENTS, TERMINALS, TRANSACTION_FEED
 
 
 def inbox_missing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,3 +90,24 @@ def duplicate_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
 def double_charges(spark: SparkSession, sf_dir: str, within: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Operations that were charged twice under different ids."""
     return duplicates.repeated_charges(Dataset(spark, sf_dir).facts(), within)
+
+
+def resent_file_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each corrected transaction file adds, alters and withdraws, and whether the id is already stored."""
+
+    def rows_of(files: DataFrame) -> DataFrame:
+        inbox = TableInbox(files)
+        rows = read_feed(inbox, classify(inbox.listing()), TRANSACTION_FEED).rows
+        return rows.withColumnRenamed("batch_date", "file_date")
+
+    data = Dataset(spark, sf_dir)
+    old, new = together(spark, lambda: rows_of(data.inbox_files()), lambda: rows_of(data.resent_files()))
+    replaced = old.join(data.resent_files(), "file_path", "left_semi")
+    return corrections.file_changes(replaced, new, transaction_facts(old))
+
+
+def delisted_passport_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The passport alerts that were raised after the passport had left the blacklist: likely false alarms."""
+    data, rules = Dataset(spark, sf_dir), ["bad_passport"]
+    hits = Screening.since(data.evidence(rules)).hits(rules)
+    return corrections.delisted_hits(hits, data.bank_table(CLIENTS), data.feed("blacklist"))

@@ -2,7 +2,7 @@
 
 from cardvigil.loads import sql as loads
 from cardvigil.plans.sql import DAILY_REPLAY_SQL
-from cardvigil.rules.sql import CARD_OWNERS_SQL, FRAUD_REPORT_SQL
+from cardvigil.rules.sql import CARD_OWNERS_SQL, FRAUD_REPORT_SQL, HITS_SQL
 from cardvigil.sources.sql import INBOX_MANIFEST_SQL
 
 MISSING_FILES_SQL = f"""
@@ -157,3 +157,18 @@ WHERE oper_result = 'SUCCESS' AND card_key IS NOT NULL AND terminal IS NOT NULL
 WINDOW charges AS (PARTITION BY card_key, terminal, oper_type, amt ORDER BY trans_date, trans_id)
 QUALIFY trans_date <= previous_dt + INTERVAL 60 SECOND
 """
+
+DELISTED_HITS_SQL = f"""
+WITH hits AS (
+    SELECT trans_id, client_id, trans_date, passport_num, passport_valid_to,
+           (SELECT max(file_date) FROM passport_blacklist WHERE file_date <= CAST(trans_date AS DATE)) AS list_date
+    FROM ({HITS_SQL}) JOIN bank_clients USING (client_id) WHERE rule = 'bad_passport'),
+dropped AS (
+    SELECT *, (SELECT max(file_date) FROM passport_blacklist WHERE passport = passport_num AND file_date < list_date)
+                  AS last_listed_on
+    FROM hits WHERE NOT EXISTS (FROM passport_blacklist WHERE passport = passport_num AND file_date = list_date))
+SELECT trans_id, client_id, trans_date, passport_num AS passport, last_listed_on,
+       (SELECT min(file_date) FROM passport_blacklist WHERE file_date > last_listed_on) AS delisted_on,
+       coalesce(passport_valid_to <= trans_date, false) AS is_expired
+FROM dropped WHERE last_listed_on IS NOT NULL
+"""

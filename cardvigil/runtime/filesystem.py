@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# What this run has made under names of its own invention. Nothing else is ever removed.
+_made_by_this_run: set[str] = set()
+
 
 class Folder:
     """A folder on HDFS, an object store or a disk. All names are relative to it."""
@@ -36,6 +39,20 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._path(name))
 
+    def new_name(self, prefix: str) -> str:
+        """An unused name for something that this run is about to make, and may therefore remove again."""
+        name = f"{prefix}{uuid4().hex}"
+        _made_by_this_run.add(f"{self.location}/{name}")
+        return name
+
+    def remove_if_own(self, name: str) -> bool:
+        """Remove an entry if this run made it, or its parent, under a `new_name`. Tells whether it did."""
+        path = f"{self.location}/{name}"
+        if is_own := not _made_by_this_run.isdisjoint((path, path.rpartition("/")[0])):
+            self._fs.delete(self._path(name), True)
+            _made_by_this_run.discard(path)
+        return is_own
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:
@@ -55,10 +72,13 @@ class Folder:
         """Give a finished file or folder its final name, which must be free."""
         if self.exists(name) or not self._fs.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"{self.location}/{name} was published by another writer")
+        if f"{self.location}/{draft}" in _made_by_this_run:
+            _made_by_this_run.remove(f"{self.location}/{draft}")
+            _made_by_this_run.add(f"{self.location}/{name}")
 
 
 class TemporaryFolder(Folder):
-    """A new folder with a random name. It is the only kind of folder that the library removes."""
+    """A new folder with a random name, which is removed when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/cardvigil-{uuid4().hex}")

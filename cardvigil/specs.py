@@ -1,7 +1,7 @@
 """What the warehouse is fed with: three dated feeds and three tables of the bank.
 
-Readers, validation, staging and history keeping are all steered by these specifications,
-so a new column or another length limit is a change in this file only.
+Readers, validation, staging and history keeping are all steered by these specifications. The ones
+here are the defaults; a sender with other files or columns is taken on by passing others.
 """
 
 from __future__ import annotations
@@ -28,24 +28,26 @@ class FeedSpec:
     Attributes:
         file_pattern: Regular expression for the start of a file's name. Its first group is the
             date, written DDMMYYYY.
-        separator: The character between the fields of a text file; None for workbooks.
+        separator: The character between the fields of those files that are text.
         columns: The columns as delivered.
         key: The column that identifies a row within one delivery, if there is one.
         max_lengths: Limits in characters; a longer text makes its row invalid.
         numeric_columns: Text columns that are cleaned into amounts.
         renames: Warehouse names of the columns whose names differ there.
         headers: File headers of the columns whose names differ there.
+        absent: Warehouse columns that this sender doesn't deliver. They are stored as null.
     """
 
     name: str
     file_pattern: str
-    separator: str | None
+    separator: str
     columns: Columns
     key: str | None
     max_lengths: Mapping[str, int]
     numeric_columns: tuple[str, ...] = ()
     renames: Mapping[str, str] = field(default_factory=dict)
     headers: Mapping[str, str] = field(default_factory=dict)
+    absent: Columns = field(default_factory=dict)
 
     @property
     def delivery_columns(self) -> Columns:
@@ -59,7 +61,7 @@ class FeedSpec:
 
     @property
     def warehouse_columns(self) -> Columns:
-        return {self.renames.get(name, name): kind for name, kind in self.staging_columns.items()}
+        return {self.renames.get(name, name): kind for name, kind in self.staging_columns.items()} | dict(self.absent)
 
     @property
     def delivered_names(self) -> dict[str, str]:
@@ -142,7 +144,7 @@ TRANSACTION_FEED = FeedSpec(
 TERMINAL_FEED = FeedSpec(
     name="terminals",
     file_pattern=r"terminals_([0-9]{8})\.xlsx",
-    separator=None,
+    separator=";",
     columns={
         "terminal_id": "string",
         "terminal_type": "string",
@@ -156,7 +158,7 @@ TERMINAL_FEED = FeedSpec(
 BLACKLIST_FEED = FeedSpec(
     name="blacklist",
     file_pattern=r"passport_blacklist_([0-9]{8})\.xlsx",
-    separator=None,
+    separator=";",
     columns={"passport": "string", "entry_date": "date"},
     key=None,
     max_lengths={"passport": 15},

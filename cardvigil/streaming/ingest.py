@@ -54,6 +54,7 @@ def start_ingest(
         with scratch_scope(spark):
             updates = (partial(monitor.update, warehouse, load.id) for monitor in monitors)
             together(spark, partial(finish_load, warehouse, load), *updates)
+        warehouse.tidy()
 
     streams = (arrivals(spark, feed, landings[feed]).selectExpr("*", f"'{feed}' AS feed") for feed in sorted(landings))
     return start(union_all(streams), load_batch, warehouse, name, every)

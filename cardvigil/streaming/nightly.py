@@ -1,8 +1,8 @@
-"""The nightly run as a stream: watch the inbox and load and report whatever is new."""
+"""The nightly run as a stream: watch the inbox and load and report whatever is new or changed."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,29 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardvigil.plans.nightly import NightlyOptions, run_nightly
 from cardvigil.runtime.filesystem import Folder
-from cardvigil.sources.inbox import FolderInbox
-from cardvigil.streaming.ingest import WATCH_OPTIONS, start
+from cardvigil.streaming.ingest import start
 from cardvigil.warehouse.layout import Warehouse
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-class _Arrivals(FolderInbox):
-    """The files of one micro-batch. A stream has no row for an empty file, so those come from the folder."""
-
-    def __init__(self, spark: SparkSession, folder: str, arrived: DataFrame):
-        super().__init__(spark, folder)
-        self._arrived = arrived
-
-    def listing(self) -> DataFrame:
-        arrived = self._arrived.selectExpr(f"{self.relative_path('uri')} AS file_path", "length AS size_bytes")
-        return super().listing().where("size_bytes = 0").unionByName(arrived.where("size_bytes > 0"))
-
 
 def watch_inbox(
     spark: SparkSession,
     inbox: str,
-    bank: Mapping[str, DataFrame],
+    bank: Mapping[str, DataFrame] | Callable[[], Mapping[str, DataFrame]],
     location: str,
     run_date: date | None = None,
     options: NightlyOptions | None = None,
@@ -40,14 +25,15 @@ def watch_inbox(
 ) -> StreamingQuery:
     """Start, or resume, a stream that does `run_nightly` for the files that no earlier batch consumed.
 
-    The stream carries file names only; the run reads the files and takes their dates in calendar
-    order. It stops when it has caught up, unless ``every`` gives an interval such as '10 minutes'.
+    Spark's file source never looks at a path twice and skips hidden folders, so it would miss corrected
+    files. The stream therefore only gives the beat, and the warehouse's file log says what is new. It stops
+    when it has caught up, unless ``every`` gives an interval such as '10 minutes'. ``bank`` may be a function
+    that opens the bank's tables anew for each batch.
     """
     Folder(spark, inbox).make()
-    files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**WATCH_OPTIONS).load(inbox)
 
-    def run(batch: DataFrame, _batch_id: int) -> None:
-        run_nightly(spark, _Arrivals(spark, inbox, batch), bank, location, run_date, options)
+    def run(_beat: DataFrame, _batch_id: int) -> None:
+        run_nightly(spark, inbox, bank() if callable(bank) else bank, location, run_date, options)
 
-    names = files.selectExpr("_metadata.file_path AS uri", "length")
-    return start(names, run, Warehouse(spark, location), "inbox", every)
+    beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start(beats, run, Warehouse(spark, location), "inbox-beats", every)

@@ -45,11 +45,9 @@ def replay_inbox(
     warehouse: Warehouse, files: DataFrame, bank: Mapping[str, DataFrame], run_date: date, instalments: int = 2
 ) -> None:
     """Unpack a table of archived files into ``landing/inbox`` of the warehouse, and load and report them."""
-    archive, folder = TableInbox(files), f"{warehouse.location}/landing/inbox"
-    manifest = classify(archive.listing())
+    manifest, folder = classify(TableInbox(files).listing()), f"{warehouse.location}/landing/inbox"
     for number, days in enumerate(_split(distinct_days(manifest, "batch_date"), instalments)):
-        due = manifest.where(f"nvl({is_one_of('batch_date', days)}, {number == 0})")
-        unpack(archive.contents(due), folder)
+        unpack(manifest.where(f"nvl({is_one_of('batch_date', days)}, {number == 0})"), folder)
         watch_inbox(warehouse.spark, folder, bank, warehouse.location, run_date).awaitTermination()
 
 

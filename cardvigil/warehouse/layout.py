@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardvigil.functions.text import quoted
@@ -9,7 +12,16 @@ from cardvigil.operators.scd2 import history_columns
 from cardvigil.runtime.concurrency import together
 from cardvigil.runtime.frames import empty_frame, union_all
 from cardvigil.runtime.scratch import scratch_path
-from cardvigil.specs import AMOUNT_TYPE, BANK_DIMENSIONS, BLACKLIST_FEED, DIMENSIONS, FEEDS, Columns, DimensionSpec
+from cardvigil.specs import (
+    AMOUNT_TYPE,
+    BANK_DIMENSIONS,
+    BLACKLIST_FEED,
+    DIMENSIONS,
+    FEEDS,
+    Columns,
+    DimensionSpec,
+    FeedSpec,
+)
 from cardvigil.warehouse.marks import MARK_COLUMNS, LoadMarks
 from cardvigil.warehouse.table import Table
 
@@ -50,6 +62,7 @@ FEED_LOG_COLUMNS = {
     "skipped": "bigint",
     "load_id": "string",
     "reported": "boolean",
+    "digest": "string",
 }
 BANK_LOG_COLUMNS = {
     "dimension": "string",
@@ -61,14 +74,19 @@ BANK_LOG_COLUMNS = {
     "unchanged_keys": "bigint",
     "load_id": "string",
 }
-FILE_LOG_COLUMNS = {
+FILE_COLUMNS = {
     "file_path": "string",
     "size_bytes": "bigint",
+    "stamp": "string",
+    "digest": "string",
     "feed": "string",
     "batch_date": "date",
     "status": "string",
 }
 
+READABLE_VERSIONS = 8
+"""When a job tidies up, readers that began up to so many versions of a table ago can still finish."""
+
 
 class UnknownFeed(KeyError):
     """The warehouse has no feed or bank table of that name."""
@@ -78,18 +96,24 @@ class Warehouse:
     """All tables under one folder. The object holds no state that isn't stored there.
 
     Attributes:
+        feeds: How the three feeds are delivered to the loads that run on this object.
         transactions: One fact per transaction, in folders by the day it happened.
         blacklist: The entries of the passport blacklist.
         report: The fraud report, in folders by the date that was reported.
         quarantine: Files, rows and changes that were not loaded, each with a reason.
         feed_log: Control totals per feed and date. A load is finished once it stands here.
         bank_log: Control totals per copy of a bank table.
-        file_log: The inbox files that loads have taken on.
+        file_claims: The inbox files of the latest load, finished or not.
+        file_log: The inbox files that loads have consumed, each time that one was.
+        retractions: The entries that were taken out of the feed log again.
         marks: Up to which date each feed is loaded.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, feeds: Mapping[str, FeedSpec] = FEEDS):
+        if unknown := feeds.keys() - FEEDS.keys():
+            raise UnknownFeed(", ".join(sorted(unknown)))
         self.spark = spark
+        self.feeds = FEEDS | dict(feeds)
         self.location = str(location).rstrip("/")
         self.tables: dict[str, Table] = {}
 
@@ -111,7 +135,9 @@ class Warehouse:
         self.quarantine = self.table("quarantine", QUARANTINE_COLUMNS)
         self.feed_log = self.table("meta_feed_log", FEED_LOG_COLUMNS)
         self.bank_log = self.table("meta_bank_log", BANK_LOG_COLUMNS)
-        self.file_log = self.table("meta_file_log", FILE_LOG_COLUMNS)
+        self.file_claims = self.table("meta_file_claims", FILE_COLUMNS)
+        self.file_log = self.table("meta_file_log", {**FILE_COLUMNS, "entry_no": "bigint"})
+        self.retractions = self.table("meta_retractions", {**FEED_LOG_COLUMNS, "retracted_on": "date"})
         self.marks = LoadMarks(self.table("meta_load_marks", MARK_COLUMNS), list(staged))
 
     @classmethod
@@ -132,6 +158,26 @@ class Warehouse:
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
 
+    def publish(self, prefix: str = "", names: Mapping[str, str] | None = None) -> dict[str, str]:
+        """Enter all tables in the catalog, for any session that shares it, and return their SQL names.
+
+        A name is the table's own behind ``prefix``, such as ``fraud.``, unless ``names`` gives another. The
+        names are stored with the tables, so they follow every later write without a further call.
+        """
+        chosen = {name: prefix + name for name in self.tables} | dict(names or {})
+        together(self.spark, *(partial(self.tables[name].publish_as, view) for name, view in chosen.items()))
+        return chosen
+
+    def tidy(self) -> None:
+        """Between two loads: merge the small folders of earlier ones, and free what this run has superseded."""
+
+        def tidy_table(table: Table) -> None:
+            if table.version > READABLE_VERSIONS:
+                table.merge_recent()
+                table.expire(READABLE_VERSIONS)
+
+        together(self.spark, *(partial(tidy_table, table) for table in self.tables.values()))
+
     def staging(self, name: str) -> Table:
         """The table that holds the latest delivery of a feed, or the latest copy of a bank table."""
         if f"stg_{name}" not in self.tables:

@@ -2,8 +2,8 @@
 
 Plain Parquet has no transactions, so every write goes to a new folder and is then published by
 a small numbered file that lists the folders in force. A reader sees all of a write or none of
-it, a failed write leaves the table as it was, and a write that is repeated under the same id is
-skipped. Nothing is ever changed in place or removed. One process writes at a time.
+it, a failed write leaves the table as it was, and a recent write that is repeated under the same
+id is skipped. Nothing is ever changed in place. One process writes at a time.
 """
 
 from __future__ import annotations
@@ -12,27 +12,39 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cached_property
 from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardvigil.functions.text import quoted
 from cardvigil.runtime.filesystem import Folder
-from cardvigil.runtime.frames import conform, ddl, empty_frame
+from cardvigil.runtime.frames import conform, ddl, empty_frame, summarize
 from cardvigil.specs import Columns
+from cardvigil.warehouse.views import define_view
+
+REMEMBERED_WRITES = 64
+"""For so many versions, a write can be recognised when it is retried, and the state before it read."""
+
+ROWS_PER_FILE = 5_000_000
 
 _DAY = re.compile(r"(?!0000)\d{4}-\d\d-\d\d")
+_MERGED = "merged-"
+_FOLDER_OF_ROW = "url_decode(replace(regexp_extract(_metadata.file_path, '.*/(write=.*)/'), '+', '%2B'))"
 
 
 @dataclass(frozen=True)
 class _Version:
-    """The ids of all writes so far, and the folders in force with the write that made each."""
+    """The recent writes with the version that each made, the folders in force with their writes, and the SQL names."""
 
-    writes: list[str] = field(default_factory=list)
+    number: int = 0
+    writes: dict[str, int] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
+    views: list[str] = field(default_factory=list)
 
 
 def _version_file(number: int) -> str:
@@ -63,7 +75,7 @@ class Table:
         self.spark = spark
         self.columns = columns
         self.location = location
-        self._partition_by = partition_by
+        self._partition_by = [partition_by] if partition_by else []
         self._sort_by = sort_by
         self._known: _Version | None = None
         self._lock = RLock()
@@ -76,17 +88,31 @@ class Table:
         return self._folder.exists("_versions")
 
     def create(self) -> None:
-        """Create the table, empty, unless it exists."""
-        if not self.exists():
-            self._publish(_Version())
+        """Create the table, empty, unless it exists. If it does, its SQL names are brought up to date."""
+        with self._lock:
+            (self._define_views if self.exists() else self._publish)(self._latest())
+
+    def publish_as(self, name: str) -> None:
+        """Show the table under a name in the catalog. From now on every writer keeps that view current."""
+        with self._lock:
+            latest = self._latest()
+            published = replace(latest, number=latest.number + 1, views=sorted({*latest.views, name}))
+            self._define_views(published)
+            if name not in latest.views:
+                self._publish(published)
+
+    @property
+    def version(self) -> int:
+        """A number that grows with every change."""
+        return self._latest().number
 
     @property
     def writes(self) -> list[str]:
-        """The ids of all published writes, oldest first."""
+        """The ids of the recent writes, oldest first."""
         return list(self._latest().writes)
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't affect the result."""
+        """The rows as they are now. Later writes don't affect the result, until they `expire` it."""
         return self._scan(self._latest().folders)
 
     def read_partitions(self, values: Collection) -> DataFrame:
@@ -105,11 +131,10 @@ class Table:
     def before(self, write_id: str) -> DataFrame:
         """The rows that a write found, or would find now: a retry starts from the same state."""
         latest = self._latest()
-        version = self._load(latest.writes.index(write_id)) if write_id in latest.writes else latest
-        return self._scan(version.folders)
+        return self._scan((self._load(latest.writes[write_id] - 1) if write_id in latest.writes else latest).folders)
 
     def written_by(self, write_id: str) -> DataFrame:
-        """The rows of one write that are still in force."""
+        """The rows of one write that are still in force and haven't been merged with others."""
         return self._scan([folder for folder, writer in self._latest().folders.items() if writer == write_id])
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
@@ -124,73 +149,151 @@ class Table:
         emptied = {str(value).lower() for value in values}
         self._write(rows, write_id, keeps=lambda folder: _partition_of(folder) not in emptied)
 
+    def delete_where(self, condition: str) -> None:
+        """Take out the rows that meet a condition. Only the folders that hold such rows are rewritten."""
+        found = self._scan(self._latest().folders, f"{_FOLDER_OF_ROW} AS folder").where(condition)
+        if affected := {row.folder for row in found.select("folder").distinct().collect()}:
+            remaining = self._scan(affected).where(f"({condition}) IS NOT TRUE")
+            self._write(remaining, None, keeps=lambda folder: folder not in affected)
+
     def clear(self) -> None:
-        with self._lock:
-            self._publish(_Version([*self._latest().writes, uuid4().hex]))
+        self._commit({}, lambda folder: False, uuid4().hex)
+
+    def file_counts(self) -> DataFrame:
+        """Each partition's value with its number of ``rows`` and of the ``files`` that hold them."""
+        return self._file_counts(self._partition_by)
 
-    def compact(self, max_writes: int = 8, spare_last: int = 10) -> None:
-        """Rewrite the partitions that more than ``max_writes`` writes have added to.
+    def compact(self, rows_per_file: int = ROWS_PER_FILE, spare_last: int = 0) -> None:
+        """Rewrite the partitions that have more files than their rows need; the others stay untouched.
 
-        The last writes are left as they are, because a load that broke off finds its rows by them.
+        The folders of the last ``spare_last`` writes are left out: a load that broke off finds its rows by them.
+        """
+        folders = self._settled(spare_last)
+        counts = self._file_counts(["part"], folders).collect()
+        needed = {part: fewest for part, rows, files in counts if files > (fewest := -(-rows // rows_per_file))}
+        if scattered := {folder for folder in folders if _partition_of(folder) in needed}:
+            files = f"map({', '.join(f'{quoted(part)}, {number}' for part, number in needed.items())})[part]"
+            share = F.expr(f"pmod(xxhash64({', '.join(self.columns)}), {files})")
+            self._rewrite(scattered, self._located(scattered).repartition("part", share), level=3)
+
+    def merge_recent(self, fan_in: int = 8, spare_last: int = 4) -> None:
+        """Keep the number of folders logarithmic in that of writes, by merging ``fan_in`` of like age at a time."""
+        tiers = defaultdict(set)
+        for folder, writer in self._settled(spare_last).items():
+            level = int(writer.removeprefix(_MERGED)) if writer.startswith(_MERGED) else 0
+            tiers[level, _partition_of(folder)].add(folder)
+        if due := [(level, folders) for (level, _), folders in tiers.items() if len(folders) >= fan_in]:
+            level = max(level for level, _ in due)
+            scattered = set().union(*(folders for tier, folders in due if tier == level))
+            self._rewrite(scattered, self._scan(scattered).hint("rebalance", *self._partition_by), level + 1)
+
+    def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the last versions needs: those of superseded and of failed writes."""
+        newest = self.version
+        versions = range(max(newest - min(keep_versions, REMEMBERED_WRITES), 0) + 1, newest + 1)
+        needed = {folder for number in versions for folder in self._load(number).folders}
+        used_writes, obsolete = {folder.partition("/")[0] for folder in needed}, []
+        for write in (name for name in self._folder.children() if name.startswith("write=")):
+            obsolete += [it for it in self._folders_of(write) if it not in needed] if write in used_writes else [write]
+        return obsolete
+
+    def expire(self, keep_versions: int = 1) -> list[str]:
+        """Free the `obsolete_folders` that this run wrote, and return the others for the storage's retention job.
+
+        No write to the table may be under way.
         """
-        latest, by_partition = self._latest(), defaultdict(set)
-        spared = set(latest.writes[::-1][:spare_last])
-        for folder, writer in latest.folders.items():
-            if writer not in spared:
-                by_partition[_partition_of(folder)].add(folder)
-        scattered = {folder for folders in by_partition.values() if len(folders) > max_writes for folder in folders}
-        if scattered:
-            self._write(self._scan(scattered), None, keeps=lambda folder: folder not in scattered)
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders of superseded and failed writes, for the storage's retention job to expire."""
-        in_force = {folder.split("/")[0] for folder in self._latest().folders}
-        written = [name for name in self._folder.children() if name.startswith("write=")]
-        return [f"{self._folder.location}/{name}" for name in written if name not in in_force]
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
+        obsolete = self.obsolete_folders(keep_versions)
+        return [f"{self._folder.location}/{name}" for name in obsolete if not self._folder.remove_if_own(name)]
+
+    def _settled(self, spare_last: int) -> dict[str, str]:
+        latest = self._latest()
+        spared = list(latest.writes)[::-1][:spare_last]
+        return {folder: writer for folder, writer in latest.folders.items() if writer not in spared}
+
+    def _scan(self, folders: Collection[str], *about_files: str) -> DataFrame:
         if not folders:
-            return empty_frame(self.spark, self.columns)
+            nothing = empty_frame(self.spark, {**self.columns, "_metadata": "struct<file_path: string>"})
+            return nothing.selectExpr(*self.columns, *about_files)
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self._folder.location)
-        return reader.parquet(*(f"{self._folder.location}/{name}" for name in folders)).selectExpr(*self.columns)
+        rows = reader.parquet(*(f"{self._folder.location}/{name}" for name in folders))
+        return rows.selectExpr(*self.columns, *about_files)
+
+    def _located(self, folders: Collection[str]) -> DataFrame:
+        part = f"regexp_extract({_FOLDER_OF_ROW}, '/[^=]*=(.*)') AS part"
+        return self._scan(folders, "_metadata.file_path AS file", part)
+
+    def _file_counts(self, by: Sequence[str], folders: Collection[str] | None = None) -> DataFrame:
+        rows = self._located(self._latest().folders if folders is None else folders)
+        return summarize(rows, by, "count(*) AS rows", "count(DISTINCT file) AS files")
 
     def _write(self, rows: DataFrame, write_id: str | None, keeps: Callable[[str], bool]) -> None:
         write_id = write_id or uuid4().hex
-        if write_id in self._latest().writes:
-            return
+        if write_id not in self._latest().writes:
+            rows = conform(rows, self.columns)
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            written = self._write_files(rows.hint("rebalance", *self._partition_by) if self._partition_by else rows)
+            self._commit(dict.fromkeys(written, write_id), keeps, write_id)
+
+    def _rewrite(self, folders: Collection[str], rows: DataFrame, level: int) -> None:
         written = self._write_files(conform(rows, self.columns))
+        self._commit(dict.fromkeys(written, f"{_MERGED}{level}"), lambda folder: folder not in folders)
+
+    def _write_files(self, rows: DataFrame) -> list[str]:
+        name = self._folder.new_name("write=w")
+        if self._partition_by:
+            in_order = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+            writer = in_order.write.partitionBy(self._partition_by)
+        else:
+            writer = rows.write
+        writer.parquet(f"{self._folder.location}/{name}")
+        return self._folders_of(name)
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self._partition_by:
+            return [write]
+        return [f"{write}/{child}" for child in self._folder.children(write) if child.startswith(self._partition_by[0])]
+
+    def _commit(self, written: dict[str, str], keeps: Callable[[str], bool], write_id: str | None = None) -> None:
         with self._lock:
             latest = self._latest()
+            number = latest.number + 1
+            writes = {name: made for name, made in latest.writes.items() if made > number - REMEMBERED_WRITES}
             kept = {folder: writer for folder, writer in latest.folders.items() if keeps(folder)}
-            self._publish(_Version([*latest.writes, write_id], kept | dict.fromkeys(written, write_id)))
-
-    def _write_files(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid4().hex}"
-        path = f"{self._folder.location}/{name}"
-        if self._partition_by is None:
-            rows.write.parquet(path)
-            return [name]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        arranged = rows.hint("rebalance", self._partition_by).sortWithinPartitions(self._partition_by, *self._sort_by)
-        arranged.write.partitionBy(self._partition_by).parquet(path)
-        return [f"{name}/{child}" for child in self._folder.children(name) if child.startswith(self._partition_by)]
+            if write_id:
+                writes[write_id] = number
+            self._publish(_Version(number, writes, kept | written, latest.views))
 
     def _latest(self) -> _Version:
         with self._lock:
-            if self._known is None or self._folder.exists(_version_file(len(self._known.writes) + 1)):
+            known = self._known
+            # Old version files are removed, so a version whose own file is gone is out of date too.
+            if not known or not self._has_version(known.number) or self._has_version(known.number + 1):
                 names = self._folder.children("_versions")
                 numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
                 self._known = self._load(max(numbers, default=0))
             return self._known
 
+    def _has_version(self, number: int) -> bool:
+        return self._folder.exists(_version_file(number))
+
     def _load(self, number: int) -> _Version:
         if number == 0:
             return _Version()
         stored = json.loads(self._folder.read_text(_version_file(number)))
-        return _Version(stored["writes"], stored["folders"])
+        writes = stored["writes"]
+        if isinstance(writes, list):
+            # The first format of these files listed all writes, one for each version.
+            writes = {name: made for made, name in enumerate(writes, 1)}
+        return _Version(number, writes, stored["folders"], stored.get("views", []))
 
     def _publish(self, version: _Version) -> None:
-        draft = f"_versions/{uuid4().hex}.draft"
+        draft = self._folder.new_name("_versions/draft-")
         self._folder.write_text(draft, json.dumps({"schema": ddl(self.columns), **asdict(version)}))
-        self._folder.publish(draft, _version_file(len(version.writes)))
+        self._folder.publish(draft, _version_file(version.number))
         self._known = version
+        self._define_views(version)
+        self._folder.remove_if_own(_version_file(version.number - REMEMBERED_WRITES - 1))
+
+    def _define_views(self, version: _Version) -> None:
+        for name in version.views:
+            define_view(self.spark, name, self.columns, self._folder.location, version.folders, self._partition_by)

@@ -71,6 +71,12 @@ def one_client_bank(spark: SparkSession, valid_to: date | None = None, **client)
     return {spec.name: frame(spark, spec.source_columns, [rows[spec.name]]) for spec in BANK_DIMENSIONS}
 
 
+def write_files(folder: Path, files: dict[str, bytes | str]) -> None:
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def file_table(spark: SparkSession, files: dict[str, bytes | str]) -> DataFrame:
     rows = [(path, content.encode() if isinstance(content, str) else content) for path, content in files.items()]
     return small_frame(spark, rows, {"file_path": "string", "file_bytes": "binary"})

@@ -8,17 +8,21 @@ from cardvigil import cli
 from cardvigil.loads import sql as loads_sql
 from cardvigil.loads.validation import DeliveryRefused
 from cardvigil.plans import queries
+from cardvigil.plans.backfill import backfill
+from cardvigil.plans.bank import sync_bank
 from cardvigil.plans.nightly import NightlyOptions, run_nightly
-from cardvigil.plans.reporting import rerun_day
+from cardvigil.plans.reporting import report_since, rerun_day
+from cardvigil.plans.retraction import ArchiveIncomplete, retract
 from cardvigil.plans.sql import DAILY_REPLAY_SQL, DAILY_REPLAY_WITH_HISTORY_SQL
 from cardvigil.rules.screening import RULE_LABELS
 from cardvigil.sources import queries as sources
-from cardvigil.sources.inbox import unpack
-from cardvigil.specs import TERMINAL_FEED
+from cardvigil.sources.inbox import FolderInbox, unpack
+from cardvigil.specs import BANK_DIMENSIONS, CLIENTS, TERMINAL_FEED
+from cardvigil.streaming.nightly import watch_inbox
 from cardvigil.streaming.queries import stream_nightly_run
 from cardvigil.warehouse.layout import Warehouse
 from cardvigil.warehouse.table import Table
-from tests.made_up import HEADER, at, day, file_table, one_client_bank, workbook
+from tests.made_up import HEADER, at, day, delivered, file_table, one_client_bank, payment, workbook, write_files
 from tests.support import assert_matches_sql, assert_same_rows, connect, data_folder, rows_of
 
 READERS = {
@@ -101,6 +105,12 @@ def alerts(warehouse):
     )
 
 
+def writes(warehouse):
+    """The recent writes to all tables but the copies of the bank, which every run stages anew."""
+    restaged = {f"stg_{spec.name}" for spec in BANK_DIMENSIONS}
+    return {name: table.writes for name, table in warehouse.tables.items() if name not in restaged}
+
+
 # A guessing attack and a change of city, both across midnight, with a bad row and a stray file.
 MIDNIGHT = (
     terminals(1, T1="Омск", T2="Тула")
@@ -130,6 +140,9 @@ def test_late_files_and_reruns_touch_only_their_own_day(night):
     warehouse = night(files | transactions(3, (7, at(3), 1, "SUCCESS", "T1"), (8, at(3), 1, "SUCCESS", "T2")))
     overdue = [(3, at(3), "different_cities")]
     assert alerts(warehouse) == sorted(on_time + overdue)
+    for cutoff in (None, day(2)):
+        report_since(warehouse, day(21), cutoff)
+        assert alerts(warehouse) == sorted(on_time + overdue)
 
     rerun_day(warehouse, day(1), day(21))
     rerun_day(warehouse, day(1), day(21))
@@ -165,9 +178,67 @@ def test_a_run_that_keeps_failing_loses_and_doubles_nothing(night, monkeypatch):
             ("blacklist", 2, 1, 1, 0),
         ],
     )
-    warehouse.file_log.compact(max_writes=0, spare_last=0)
-    writes = {name: table.writes for name, table in warehouse.tables.items()}
-    assert {name: table.writes for name, table in night(MIDNIGHT).tables.items()} == writes
+    warehouse.file_log.compact()
+    before = writes(warehouse)
+    assert writes(night(MIDNIGHT)) == before
+
+
+@pytest.mark.parametrize("watching", [False, True], ids=["nightly", "watch"])
+def test_a_correction_of_equal_size_is_loaded_and_a_touched_file_is_not(spark, warehouse, tmp_path, watching):
+    def run(when):
+        write_files(tmp_path / "inbox", transactions(5, (1, when, 5, "SUCCESS", "T1"), office=".hidden/_resent"))
+        arguments = (spark, str(tmp_path / "inbox"), one_client_bank(spark, day(1)), warehouse.location, day(20))
+        watch_inbox(*arguments).awaitTermination() if watching else run_nightly(*arguments)
+
+    run("2024-02-35 12:00:00")
+    assert alerts(warehouse) == []
+    run("2024-02-05 12:00:00")
+    assert alerts(warehouse) == [(5, at(5), "expired_contract")]
+    before = writes(warehouse)
+    run("2024-02-05 12:00:00")
+    assert {name for name, ids in writes(warehouse).items() if ids != before[name]} == {"meta_file_log"}
+
+
+def test_a_late_office_opens_only_its_own_file(spark, warehouse, tmp_path):
+    class Recording(FolderInbox):
+        def contents(self, files):
+            opened.extend(row.file_path.partition("/")[0] for row in files.collect())
+            return super().contents(files)
+
+    opened = []
+    for office in ("early", "late"):
+        write_files(tmp_path / "inbox", transactions(1, (office, at(1), 5, "SUCCESS", "T1"), office=office))
+        run_nightly(spark, Recording(spark, str(tmp_path / "inbox")), None, warehouse.location)
+    assert opened == ["early", "late"] and warehouse.transactions.read().count() == 2
+
+
+def test_every_run_merges_the_bank_as_it_is_then(spark, warehouse):
+    for phone in ("old", "new", "new", "old"):
+        sync_bank(warehouse, one_client_bank(spark, phone=phone, update_dt=at(1)), day(20))
+    versions = rows_of(warehouse.history(CLIENTS).read(), "version_no", "phone")
+    assert_same_rows(versions, [(1, "old"), (2, "new"), (3, "old")])
+
+
+def test_a_backfill_takes_new_rows_of_finished_dates_and_a_retraction_undoes_a_date(spark, warehouse):
+    def feeds(*payments):
+        return {"transactions": delivered(spark, "transactions", list(payments))}
+
+    bank, sent = one_client_bank(spark, day(1)), [payment("a", at(1), 1), payment("a", at(2), 2)]
+    backfill(warehouse, feeds(*sent), bank, day(20))
+    load = backfill(warehouse, feeds(*sent, payment("b", at(1), 1)), bank, day(20))
+    assert load.skipped == [("transactions", day(2))]
+    assert alerts(warehouse) == [(1, at(1), "expired_contract")] * 2
+
+    with pytest.raises(ArchiveIncomplete, match="transactions of 2024-02-02"):
+        retract(warehouse, day(1), feeds(), day(21))
+    retract(warehouse, day(1), feeds(*sent), day(21))
+    assert alerts(warehouse) == [(2, at(2), "expired_contract")] and warehouse.quarantine.is_empty()
+    before = writes(warehouse)
+    retract(warehouse, day(1), feeds(*sent), day(21))
+    assert writes(warehouse) == before and warehouse.retractions.read().first().file_date == day(1)
+
+    assert not backfill(warehouse, feeds(sent[1], payment("c", at(1), 1)), bank, day(22), reload=True).skipped
+    assert alerts(warehouse) == [(number, at(number), "expired_contract") for number in (1, 2)]
 
 
 def test_a_strict_run_waits_until_the_file_is_mended(night, warehouse):

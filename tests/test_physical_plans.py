@@ -1,17 +1,21 @@
 """How the work is done, where that decides whether it would hold up on a large cluster."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from cardvigil.dataset import Dataset
-from cardvigil.operators.skew import colocated, splittable
+from cardvigil.loads.transactions import stored_among
+from cardvigil.operators.skew import splittable
 from cardvigil.plans.backfill import backfill
-from cardvigil.runtime.frames import summarize
-from tests.made_up import day
-from tests.support import rows_of, session_settings
+from cardvigil.rules.guessing import falling_runs, flag_in_runs
+from cardvigil.runtime.frames import small_frame, summarize
+from cardvigil.runtime.scratch import materialize
+from cardvigil.runtime.session import session_settings
+from tests.made_up import at, day
+from tests.support import rows_of
 
 
 def plan_of(frame):
@@ -26,9 +30,33 @@ def skewed(spark):
     )
 
 
-def test_rows_are_colocated_only_when_no_key_is_hot(skewed):
-    assert "Exchange" in plan_of(colocated(skewed.where("key != 0"), "key"))
-    assert max(rows_of(colocated(skewed, "key"), "spark_partition_id()").values()) < 10_000
+def test_the_stored_facts_that_reach_a_shuffle_follow_the_size_of_the_delivery(spark):
+    stored = materialize(spark.range(200_000).selectExpr("lpad(string(id), 11, '0') AS trans_id", "id AS digest"))
+    ids = [(f"{number:011}", at(sent)) for number, sent in [(3, 1), *((n, 2) for n in range(199_990, 200_050))]]
+    ids.append(("99999999999", at(2)))
+    candidates = stored_among(stored, small_frame(spark, ids, {"trans_id": "string", "trans_date": "timestamp_ntz"}))
+    assert {row.digest for row in candidates.collect()} == {3, *range(199_990, 200_000)}
+
+    # Even if one day's ids span all of history, next to nothing but their own facts is left before any shuffle.
+    spanning = small_frame(spark, [(key, None) for key, _ in ids], {"trans_id": "string", "trans_date": "date"})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        candidates = stored_among(stored, spanning)
+        assert 11 <= candidates.count() < 1000 and not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(candidates))
+
+
+def test_a_falling_run_of_weeks_is_spread_over_tasks(spark):
+    facts = spark.range(200_000).selectExpr(
+        "lpad(string(id), 6, '0') AS trans_id",
+        "'card' AS card_key",
+        "TIMESTAMP_NTZ '2024-02-01' + id * INTERVAL 10 SECONDS AS trans_date",
+        "CAST(200000 - id AS decimal(18,2)) AS amt",
+        "IF(id % 500 = 499, 'SUCCESS', 'REJECT') AS oper_result",
+    )
+    window = timedelta(minutes=20)
+    runs = materialize(falling_runs(facts, window, 3))
+    assert summarize(runs, ["run"], "count(*) AS facts").where("facts > 1000").isEmpty()
+    flagged = rows_of(flag_in_runs(runs, window, 3), "int(trans_id)")
+    assert flagged == {(number,): 1 for number in range(200_000) if number % 500 >= 499 - 120}
 
 
 def test_a_join_with_an_aggregate_splits_its_hot_key(spark, skewed):

@@ -5,11 +5,17 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardvigil.dataset import Dataset
+from cardvigil.loads.sql import TERMINAL_HISTORY_SQL, TRANSACTION_FACTS_SQL
 from cardvigil.plans.bank import sync_bank
-from cardvigil.streaming import monitors
+from cardvigil.specs import TERMINALS
+from cardvigil.streaming import monitors, sql
 from cardvigil.streaming.ingest import land, start_ingest
+from cardvigil.streaming.progress import progress_table, watch_progress
+from cardvigil.streaming.replay import replay_feeds
+from cardvigil.warehouse.layout import FACT_COLUMNS
 from tests.made_up import MICROSECOND, at, day, delivered, entry, one_client_bank, payment, terminal
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of
 
 
 @pytest.fixture
@@ -92,3 +98,29 @@ def test_a_batch_that_broke_off_is_completed_on_restart(spark, deliver, warehous
     assert ids(warehouse.transactions.read()) == ids(contracts.read(warehouse)) == "a"
     assert rows_of(sessions.read(warehouse), "transactions") == {(1,): 1}
     assert warehouse.quarantine.read().count() == warehouse.feed_log.read().count() == 1
+
+
+def test_a_date_that_lands_in_pieces_and_months_late_is_counted_in_full(spark, warehouse, tmp_path):
+    for dates in ([1, 62], [63], [1, 2]):
+        land(delivered(spark, "transactions", [payment("a", at(1), sent) for sent in dates]), f"{tmp_path}/landing")
+        watch_progress(warehouse, f"{tmp_path}/landing").awaitTermination()
+    counted = rows_of(progress_table(warehouse).read(), "file_date", "received")
+    assert_same_rows(counted, [(day(1), 2), (day(2), 1), (day(62), 1), (day(63), 1)])
+
+
+@pytest.mark.parametrize("instalments", [1, 99], ids=["all at once", "date by date"])
+def test_it_does_not_matter_how_many_dates_arrive_together(spark, warehouse, awkward_folder, instalments):
+    expected = {
+        monitors.AmountGuessingAlerts(): sql.GUESSING_ALERTS_SQL,
+        monitors.BadPassportAlerts(): sql.PASSPORT_ALERTS_SQL,
+        monitors.CardSessions(): sql.CARD_SESSIONS_SQL,
+        monitors.TerminalRejectWindows(): sql.REJECT_WINDOWS_SQL,
+    }
+    data, connection = Dataset(spark, awkward_folder), connect(awkward_folder)
+    sync_bank(warehouse, data.bank(), day(1))
+    replay_feeds(warehouse, data.feeds(), list(expected), instalments)
+    for monitor, statement in expected.items():
+        assert_matches_sql(monitor.read(warehouse), connection, statement)
+    assert_matches_sql(warehouse.transactions.read().select(*FACT_COLUMNS), connection, TRANSACTION_FACTS_SQL)
+    versions = warehouse.history(TERMINALS).read().select(*TERMINALS.version_columns)
+    assert_matches_sql(versions, connection, TERMINAL_HISTORY_SQL)

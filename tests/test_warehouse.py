@@ -5,12 +5,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from cardvigil.runtime.frames import small_frame
-from cardvigil.runtime.scratch import materialize, scratch_scope, shared_folder
-from cardvigil.warehouse.layout import Warehouse
-from cardvigil.warehouse.table import Table
+from cardvigil.loads.queries import compact_transaction_facts
+from cardvigil.loads.sql import TRANSACTION_FACTS_SQL
+from cardvigil.runtime.frames import small_frame, summarize
+from cardvigil.runtime.scratch import Passes, materialize, scratch_scope, shared_folder
+from cardvigil.warehouse.layout import FACT_COLUMNS, Warehouse
+from cardvigil.warehouse.table import REMEMBERED_WRITES, Table
 from tests.made_up import at, day
-from tests.support import rows_of
+from tests.support import assert_matches_sql, connect, rows_of
 
 COLUMNS = {"name": "string", "on_day": "date"}
 
@@ -79,13 +81,62 @@ def test_compaction_keeps_rows_and_names_what_can_be_expired(open_table, rows):
         assert name in names(watcher.read())
     table.append(rows(d=2, e=None), "tidy")
     table.append(rows(f=2), "recent")
-    table.compact(max_writes=1, spare_last=1)
+    table.compact(spare_last=1)
     assert names(table.read()) == "abcdef"
     assert names(table.written_by("tidy")) + names(table.written_by("recent")) == "def"
     assert table.days() == [day(1), day(2)]
     assert len(table.read_partitions([day(1)]).inputFiles()) == 1
     assert len(table.obsolete_folders()) == 3
 
+    version, foreign = table.version, Path(table.location, "write=from an earlier run")
+    foreign.mkdir()
+    table.compact(spare_last=1)
+    assert table.version == version
+    assert table.expire() == [f"file:{foreign}"] and table.obsolete_folders() == [foreign.name]
+    assert names(watcher.read()) == "abcdef"
+
+
+def test_compacted_facts_are_the_loaded_ones_in_one_file_a_day(spark, awkward_folder):
+    facts = compact_transaction_facts(spark, awkward_folder)
+    assert_matches_sql(facts.select(*FACT_COLUMNS), connect(awkward_folder), TRANSACTION_FACTS_SQL)
+    days = summarize(facts, ["trans_day", "files_before", "files_after"], "count(DISTINCT batch_date)").collect()
+    assert all(before >= deliveries >= after == 1 for _, before, after, deliveries in days)
+    assert any(row.trans_day is None and row.files_before > 1 for row in days)
+
+
+def test_metadata_and_folders_stay_bounded_over_hundreds_of_writes(spark, tmp_path):
+    table, stale = (Table(spark, str(tmp_path), {"id": "bigint"}) for _ in range(2))
+    for number in range(200):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+        table.merge_recent()
+        if number == 0:
+            assert stale.version == 1
+    assert table.expire() == [] and len(list(tmp_path.glob("write=*"))) < 20
+    versions = list(tmp_path.glob("_versions/*.json"))
+    assert len(versions) <= REMEMBERED_WRITES + 1 and max(file.stat().st_size for file in versions) < 4000
+    assert rows_of(stale.read()) == {(number,): 1 for number in range(200)}
+    assert table.written_by("batch-199").count() == 1
+
+
+def test_deleting_rewrites_only_the_folders_that_hold_such_rows(open_table, rows):
+    table = open_table()
+    table.delete_where("true")
+    table.append(rows(a=1, b=1, c=2, d=None), "all")
+    table.delete_where("name = 'a' OR on_day > DATE '2030-01-01'")
+    assert (names(table.read()), names(table.written_by("all"))) == ("bcd", "cd")
+
+
+def test_a_published_name_follows_every_writer_in_any_session(spark, open_table, rows):
+    reader = spark.newSession()
+    open_table().publish_as("published_names")
+    assert reader.table("published_names").dtypes == list(COLUMNS.items())
+    open_table().append(rows(a=1, b=2, c=None))
+    assert names(reader.table("published_names")) == "abc"
+    open_table().replace_partitions(rows(d=1), [day(1)])
+    open_table().publish_as("published_names")
+    assert rows_of(reader.table("published_names")) == {("d", day(1)): 1, ("b", day(2)): 1, ("c", None): 1}
+    spark.sql("DROP VIEW published_names")
+
 
 def test_marks_can_go_back_but_seeding_never_resets_them(spark, warehouse):
     assert warehouse.marks.of("transactions") is None
@@ -115,6 +166,13 @@ def test_a_scratch_scope_frees_only_its_own_tables(spark, rows):
     assert lasting.exists() and not passing.exists()
 
 
+def test_a_pass_is_freed_when_the_next_is_stored(spark, rows):
+    passes = Passes(spark)
+    first = passes.store(rows(a=1))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+    assert names(passes.store(first)) == "a" and not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="checkpoint"):
