@@ -8,7 +8,8 @@ groups formed by sorting instead of learning. A *token* is the 64-bit hash of a
    one page under many timestamps, become one *member*.
 3. Similar members are packed into groups of bounded size, each stored with the union of its tokens.
 4. A member's overlap with a union bounds its overlap with everyone in that group. Only groups whose
-   bound reaches the threshold are opened and compared exactly.
+   bound reaches the threshold are opened and compared exactly. Two groups that lie so close that all
+   their members must link stay closed as well.
 
 Links are counted and reduced to stars in the task that finds them; no list of pairs is ever made.
 """
@@ -104,8 +105,11 @@ def _join(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
             profiles, ["profile", "size"], "min(set_id) AS member", "sum(copies) AS weight", "first(tokens) AS tokens"
         )
     )
-    opened = _qualifying_groups(materialize(_groups(members, settings)), settings)
-    stars = materialize(flat_map(opened, partial(_compare, settings.ratio), "member long, tie long, links long"))
+    groups = materialize(_groups(members, settings))
+    neighbours = materialize(_neighbours(groups, settings))
+    opened = _qualifying_groups(groups, neighbours.where("NOT all_link"), settings)
+    compared = flat_map(opened, partial(_compare, settings.ratio), "member long, tie long, links long")
+    stars = materialize(compared.union(_links_in_bulk(groups, neighbours.where("all_link"))))
 
     # Sets of one member share all its tokens and nothing else, which may or may not link them to each other.
     above, below = settings.ratio
@@ -193,20 +197,24 @@ def _groups(members: DataFrame, settings: JaccardSettings) -> DataFrame:
     ).orderBy("common_hash", "rare_hash", "size", "member")
     packed = ordered.drop("common_hash", "rare_hash").mapInArrow(
         partial(_pack, settings),
-        "members array<struct<member: bigint, size: bigint, weight: bigint, tokens: array<bigint>, n_probes: int>>",
+        "members array<struct<member: bigint, size: bigint, weight: bigint, tokens: array<bigint>, n_probes: int>>,"
+        " token_union array<bigint>, centre array<bigint>, radius bigint",
     )
     return packed.selectExpr(
         "members[0].member AS group_id",
         "array_min(members.size) AS least_size",
         "array_max(members.size) AS greatest_size",
-        "array_distinct(flatten(members.tokens)) AS token_union",
+        "aggregate(members.weight, 0L, (so_far, weight) -> so_far + weight) AS weight",
         "array_distinct(flatten(transform(members, m -> slice(m.tokens, 1, m.n_probes)))) AS probes",
-        "members",
+        "*",
     )
 
 
 def _pack(settings: JaccardSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted members into groups. One ends when it is full or the next member is unlike its first."""
+    """Cut sorted members into groups. One ends when it is full or the next member is unlike its first.
+
+    A group's ``centre`` are the tokens that most members hold, and no member lacks more than ``radius`` of them.
+    """
     for batch in batches:
         starts, leader, held = [], set(), 0
         for row, cell in enumerate(batch["tokens"]):
@@ -217,26 +225,61 @@ def _pack(settings: JaccardSettings, batches: Iterator[pa.RecordBatch]) -> Itera
                 starts.append(row)
                 leader, held = set(tokens), len(tokens)
         groups = pa.ListArray.from_arrays(pa.array([*starts, len(batch)], pa.int32()), batch.to_struct_array())
-        yield pa.record_batch({"members": groups})
+        if starts:
+            outlines = zip(*(_outline(group.values) for group in groups), strict=True)
+            yield pa.record_batch([groups, *map(pa.array, outlines)], ["members", "token_union", "centre", "radius"])
+
+
+def _outline(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray, int]:
+    union = sorted_distinct(members.field("tokens").flatten().to_numpy())
+    holds = _incidence(members, union)
+    is_central = 2 * holds.sum(axis=0) > len(holds)
+    return union, union[is_central], int(is_central.sum() - holds[:, is_central].sum(axis=1).min())
+
+
+def _neighbours(groups: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The groups ``asking`` and ``group_id`` that share a probe and fit in size, and whether ``all_link``."""
+    postings = groups.selectExpr("explode(probes) AS token", "struct(group_id, least_size, greatest_size) AS a")
+    pairs = (
+        postings.join(postings.withColumnRenamed("a", "b"), "token")
+        .where("a.group_id < b.group_id")
+        .where(f"a.greatest_size >= {settings.least_overlap('b.least_size')}")
+        .where(f"b.greatest_size >= {settings.least_overlap('a.least_size')}")
+        .selectExpr("a.group_id AS asking", "b.group_id AS group_id")
+        .distinct()
+    )
+    above, below = settings.ratio
+    outlines = groups.selectExpr("group_id", "struct(centre, radius, greatest_size, weight) AS b")
+    sure_overlap = "(size(array_intersect(a.centre, b.centre)) - a.radius - b.radius)"
+    return (
+        pairs.join(outlines.toDF("asking", "a"), "asking")
+        .join(outlines, "group_id")
+        .selectExpr(
+            "asking",
+            "group_id",
+            "a.weight AS asking_weight",
+            "b.weight",
+            f"{above + below}L * {sure_overlap} >= {above} * (a.greatest_size + b.greatest_size) AS all_link",
+        )
+    )
+
 
+def _links_in_bulk(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What `_compare` would yield for pairs of groups in which all members link, from their weights alone."""
+    both_ways = pairs.selectExpr("stack(2, asking, weight, group_id, asking_weight) AS (group_id, links)")
+    linked = groups.join(summarize(both_ways, ["group_id"], "sum(links) AS links"), "group_id")
+    to_first_member = linked.selectExpr("explode(members.member)", "group_id", "links")
+    return to_first_member.union(pairs.selectExpr("group_id", "asking", "0L"))
 
-def _qualifying_groups(groups: DataFrame, settings: JaccardSettings) -> DataFrame:
+
+def _qualifying_groups(groups: DataFrame, pairs: DataFrame, settings: JaccardSettings) -> DataFrame:
     """``queries``, and the ``members`` of a group that their bounds oblige them to open."""
-    postings = groups.selectExpr("explode(probes) AS token", "struct(group_id, least_size, greatest_size) AS asking")
-    neighbours = (
-        postings.join(postings.withColumnRenamed("asking", "asked"), "token")
-        .where("asking.group_id < asked.group_id")
-        .where(f"asking.greatest_size >= {settings.least_overlap('asked.least_size')}")
-        .where(f"asked.greatest_size >= {settings.least_overlap('asking.least_size')}")
-        .selectExpr("asking.group_id AS asking", "asked.group_id AS group_id")
-        .distinct()
-    )
     above, below = settings.ratio
     overlap_bound = "size(array_intersect(token_union, q.tokens))"
     least_partner = f"greatest(least_size, {settings.least_overlap('q.size')})"
     may_link = f"{above + below}L * {overlap_bound} >= {above} * (q.size + {least_partner})"
     elsewhere = (
-        materialize(neighbours)
+        pairs.select("asking", "group_id")
         .join(groups.selectExpr("group_id AS asking", "members AS queries"), "asking")
         .join(groups.select("group_id", "token_union", "least_size"), "group_id")
         .selectExpr("group_id", f"explode(array(filter(queries, q -> {may_link}))) AS queries")

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from cardvigil.llm import queries
+from cardvigil.llm import jaccard, queries
 from cardvigil.llm.jaccard import JaccardSettings, drop_near_duplicates, similarity_groups
 from cardvigil.llm.sql import SIMILARITY_GROUPS_SQL
 from tests.llm.corpus import CLASHING, cluttered, documents, edited, keyed, prose
@@ -54,6 +54,18 @@ def test_groups_and_links_are_those_of_all_pairs(spark, settings):
     assert_same_rows(rows_of(similarity_groups(documents(spark, texts), settings)), all_pairs(texts, settings))
 
 
+def test_a_large_family_of_close_copies_is_linked_without_opening_its_groups(spark, monkeypatch):
+    random, original, opened = Random(2), prose(2, 400), []
+
+    def recording(groups, pairs, settings, choose=jaccard._qualifying_groups):
+        opened.append(pairs.count())
+        return choose(groups, pairs, settings)
+
+    monkeypatch.setattr(jaccard, "_qualifying_groups", recording)
+    found = similarity_groups(documents(spark, [edited(original, random, 3) for _ in range(3000)]))
+    assert rows_of(found, "component_id", "n_links") == {(0, 2999): 3000} and opened == [0]
+
+
 def test_the_sample_documents_group_as_in_sql(spark):
     folder = data_folder("sf0.01")
     assert assert_matches_sql(queries.near_duplicate_groups(spark, folder), connect(folder), SIMILARITY_GROUPS_SQL)
