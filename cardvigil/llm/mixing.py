@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardvigil.llm.columns import let, named, running_sums
+from cardvigil.llm.columns import let, named, running_sums, unused_name
 from cardvigil.runtime.frames import summarize
 from cardvigil.runtime.scratch import materialize
 
@@ -116,6 +117,25 @@ def training_order(plan: DataFrame, key: str = "doc_id") -> DataFrame:
     return copies.drop("positions").orderBy("position", named(key))
 
 
+def with_steps(stored: DataFrame) -> DataFrame:
+    """Add, or replace, ``step``: each row's place from 0 in a table that was written in `training_order`.
+
+    Spark reads files by size and not by name, so this is what carries the order through later work.
+    Rows that don't come straight from Parquet files are stored first.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_steps(materialize(stored))
+    file, index, offset = unused_name(), unused_name(), unused_name()
+    located = stored.withColumns({file: origin["file_path"], index: origin["row_index"]})
+    offsets = summarize(located, [file], f"max({index}) + 1 AS rows").selectExpr(
+        file, f"sum(rows) OVER (ORDER BY length({file}), {file}) - rows AS {offset}"
+    )
+    stepped = located.join(materialize(offsets), file).withColumn("step", F.col(offset) + F.col(index))
+    return stepped.drop(file, index, offset)
+
+
 def _targets(buckets: DataFrame, schedules: DataFrame, settings: MixSettings) -> DataFrame:
     """Each source's size, target, schedule, and ``demand``: the schedule's integral up to each of its moments."""
     weights = summarize(schedules.where("size(schedule) > 0"), ["source"], "max(schedule) AS given").selectExpr(

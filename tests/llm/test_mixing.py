@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardvigil.llm import queries
-from cardvigil.llm.mixing import MixSettings, plan_mix, rotate_schedules, training_order, word_count
+from cardvigil.llm.mixing import MixSettings, plan_mix, rotate_schedules, training_order, with_steps, word_count
 from cardvigil.runtime.frames import small_frame
+from cardvigil.runtime.scratch import materialize
 from cardvigil.runtime.session import session_settings
 from tests.llm.corpus import cluttered, documents, sample
 from tests.support import assert_same_rows, data_folder, rows_of
@@ -54,6 +55,12 @@ def test_the_order_follows_the_schedules_however_the_input_is_split(spark):
         assert training_order(again).collect() == stream
 
 
+def test_steps_restore_the_order_of_a_stored_stream(spark):
+    stream = spark.range(0, 4000, numPartitions=8).selectExpr("id", "repeat(sha1(string(id)), int(id / 200)) AS step")
+    for rows in (stream, materialize(stream)):
+        assert rows_of(with_steps(rows), "id - step") == {(0,): 4000}
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, "a", 10), (1, "a", 10), (None, "a", 10**12), (2, "a", None), (3, "a", -4), (4, "empty", 0)]
     rows += [(5, "unscheduled", 7), (6, "weightless", 7)]
