@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardvigil.llm.columns import unused_name
 from cardvigil.llm.jaccard import drop_near_duplicates
-from cardvigil.llm.mixing import plan_mix, rotate_schedules, training_order, word_count
+from cardvigil.llm.mixing import plan_mix, rotate_schedules, training_order, with_steps, word_count
 from cardvigil.llm.queries import CURRICULUM, table, toxicity_lexicon
 from cardvigil.llm.secret_scan import redact_secrets
 from cardvigil.llm.tokenization import Tokenizer
@@ -48,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and decode them again as a check."""
-    return Tokenizer.load().encode(docs, verify=True).drop("text")
+    """Replace each text by its token ids, which are decoded again as a check. ``step`` is the place in training."""
+    return Tokenizer.load().encode(with_steps(docs), verify=True).drop("text")
 
 
 STAGES = [
