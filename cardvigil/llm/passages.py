@@ -73,21 +73,23 @@ def cut_repeated_passages(
 ) -> DataFrame:
     """The documents with their `repeated_passages` cut from the text, so that only first occurrences stay.
 
-    Adds, or replaces, ``n_passages``, ``removed_words``, ``source_ids`` and ``passages``. Texts without a
-    passage, null ones and those of rows without an id are unchanged. Rows that share an id give one row.
+    Adds, or replaces, ``n_passages``, ``removed_words``, ``source_ids``, ``passages`` and ``shares_text``,
+    which is true of a passage's source as well. Texts without a passage, null ones and those of rows
+    without an id are unchanged. Rows that share an id give one row.
     """
     owner, found, rest = unused_name(), unused_name(), unused_name()
     passage = F.struct("start", "stop", "source_id", "source_start", "source_stop", "edits")
     by_document = (
         repeated_passages(documents, settings, key, text)
-        .groupBy(F.col("doc_id").alias(owner))
-        .agg(F.sort_array(F.collect_list(passage)).alias(found))
+        .withColumn(owner, F.explode(F.array("doc_id", "source_id")))
+        .groupBy(owner)
+        .agg(F.sort_array(F.collect_list(F.when(F.col(owner) == F.col("doc_id"), passage))).alias(found))
     )
     rows = one_row_per_id(documents, key, text).union(documents.where(named(key).isNull()))
     cut, passages = per_value(_cut, "struct<text: string, words: bigint>"), F.coalesce(found, F.array())
     return (
         rows.join(by_document, named(key) == F.col(owner), "left")
-        .withColumn(rest, cut(F.when(F.col(found).isNotNull(), text_of(text)), passages["start"], passages["stop"]))
+        .withColumn(rest, cut(F.when(F.size(passages) > 0, text_of(text)), passages["start"], passages["stop"]))
         .withColumns(
             {
                 text: F.coalesce(F.col(rest)["text"], named(text)),
@@ -95,6 +97,7 @@ def cut_repeated_passages(
                 "removed_words": F.col(rest)["words"],
                 "source_ids": F.sort_array(F.array_distinct(passages["source_id"])),
                 "passages": passages,
+                "shares_text": F.col(owner).isNotNull(),
             }
         )
         .drop(owner, found, rest)

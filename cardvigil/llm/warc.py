@@ -173,5 +173,5 @@ def _page_record(moment: str, page_id: int, url: str, payload: bytes, original:
     http_head = _HTTP_HEAD % len(payload)
     if original is None:
         return encode_record(headers, http_head + payload)
-    reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{_PAGE_URN}{original}>"}
-    return encode_record(headers | reference, http_head)
+    pointer = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{_PAGE_URN}{original}>"}
+    return encode_record(headers | pointer, http_head)

@@ -82,7 +82,9 @@ def test_fuzzy_passages_are_found_and_short_or_scattered_ones_are_not(spark):
     fuzzy = [prose(n, 90) + edited(passage, random, 12) + prose(n + 100, 70) for n in range(1, 21)]
     clean = [prose(50, 80) + passage[:49] + prose(51, 80), passage[100:140] + passage[20:60], prose(52, 60) * 3]
     result = cut_repeated_passages(documents(spark, [passage, *fuzzy, *clean]))
-    removed = [row.removed_words for row in result.orderBy("doc_id").collect()]
+    rows = result.orderBy("doc_id").collect()
+    removed = [row.removed_words for row in rows]
+    assert [row.shares_text for row in rows] == [True] * 21 + [False] * 3
     assert removed[0] == 0 and all(185 <= words <= 210 for words in removed[1:21]) and removed[21:] == [0, 0, 0]
 
 
