@@ -24,4 +24,6 @@ def define_view(
         pattern = f"{location}/{{{','.join(folders)}}}".replace("`", "``")
         source = f"FROM parquet.`{pattern}`"
     selected = ", ".join(f"try_cast({values[column]} AS {kind}) AS {column}" for column, kind in columns.items())
+    if schema := name.rpartition(".")[0]:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS SELECT {selected} {source}")

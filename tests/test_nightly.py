@@ -1,8 +1,11 @@
 """Whole nights: against SQL over the parsed inbox, and through failures, late files and reruns."""
 
+import json
 from pathlib import Path
+from queue import Queue
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cardvigil import cli
 from cardvigil.loads import sql as loads_sql
@@ -199,6 +202,29 @@ def test_a_correction_of_equal_size_is_loaded_and_a_touched_file_is_not(spark, w
     assert {name for name, ids in writes(warehouse).items() if ids != before[name]} == {"meta_file_log"}
 
 
+def test_a_watch_that_broke_off_resumes_and_then_keeps_watching(spark, warehouse, tmp_path):
+    def watch(on_step, every=None):
+        arguments = (str(tmp_path / "inbox"), lambda: one_client_bank(spark, day(1)), warehouse.location, day(20))
+        return watch_inbox(spark, *arguments, NightlyOptions(on_step=on_step), every)
+
+    def break_off(step, load):
+        raise ConnectionError("storage is down")
+
+    write_files(tmp_path / "inbox", transactions(1, (1, at(1), 5, "SUCCESS", "T1")))
+    with pytest.raises(StreamingQueryException, match="storage is down"):
+        watch(break_off).awaitTermination()
+
+    finished = Queue()
+    stream = watch(lambda step, load: step == "finished" and finished.put(load.days()), every="1 second")
+    try:
+        assert finished.get(timeout=120) == [day(1)]
+        write_files(tmp_path / "inbox", transactions(2, (2, at(2), 5, "SUCCESS", "T1")))
+        assert finished.get(timeout=120) == [day(2)]
+    finally:
+        stream.stop()
+    assert alerts(warehouse) == [(number, at(number), "expired_contract") for number in (1, 2)]
+
+
 def test_a_late_office_opens_only_its_own_file(spark, warehouse, tmp_path):
     class Recording(FolderInbox):
         def contents(self, files):
@@ -262,6 +288,13 @@ def test_the_command_line_runs_a_night_from_folders(spark, tmp_path, capsys):
     assert [rule for *_, rule in alerts(Warehouse(spark, location))] == [
         "bad_passport", "different_cities", "expired_contract"
     ]
+    write_files(tmp_path, {"inbox/devices_03022024.csv": ",".join(TERMINAL_FEED.columns) + "\nT3,POS,Омск,Main St"})
+    sender = {"terminals": {"file_pattern": "devices_([0-9]{8})", "separator": ","}}
+    write_files(tmp_path, {"feeds.json": json.dumps(sender)})
+    cli.main(["publish", "--warehouse", location, "--prefix", "cli_"])
+    cli.main(["watch", "--inbox", inbox, "--bank", bank, "--warehouse", location, "--feeds", f"{tmp_path}/feeds.json"])
+    assert spark.newSession().table("cli_dim_terminals").count() == 3
+
     cli.main(["compact", "--warehouse", location])
     cli.main(["status", "--warehouse", location])
     cli.main(["query", "rules.card_owners", "--tables", bank])

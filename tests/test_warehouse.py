@@ -1,3 +1,4 @@
+import json
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -138,6 +139,15 @@ def test_a_published_name_follows_every_writer_in_any_session(spark, open_table,
     spark.sql("DROP VIEW published_names")
 
 
+def test_a_table_in_the_first_format_is_read_and_written_on(open_table, rows):
+    open_table().append(rows(a=1), "first")
+    file = Path(open_table().location, "_versions", "000000001.json")
+    file.write_text(json.dumps({"writes": ["first"], "folders": json.loads(file.read_text())["folders"]}))
+    for write_id in ("first", "second"):
+        open_table().append(rows(b=1), write_id)
+    assert names(open_table().read()) == "ab"
+
+
 def test_marks_can_go_back_but_seeding_never_resets_them(spark, warehouse):
     assert warehouse.marks.of("transactions") is None
     warehouse.marks.set({"transactions": day(9), "terminals": day(9)})
