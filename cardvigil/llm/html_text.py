@@ -18,6 +18,9 @@ COLUMN_GAP = 2
 MAX_COLUMN_WIDTH = 120
 """A wider cell sticks out of its column, so that one long cell doesn't pad every other row."""
 
+MAX_SPANNED_COLUMNS = 100
+"""Spans shift a cell by so many columns at most, so that a staircase of them can't pad a page beyond measure."""
+
 # Line breaks around an element: one starts a new line, two leave an empty line.
 _BREAKS = dict.fromkeys(BLOCKS | CELLS | {"caption", "legend", "option", "tr"}, 1) | dict.fromkeys(
     HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}, 2
@@ -201,9 +204,9 @@ def _place(rows: list[list[Element]]) -> Iterator[list[_Cell]]:
     for number, row in enumerate(rows):
         column, placed = 0, []
         for cell in row:
-            while column in reaching_down and reaching_down[column][0] > number:
+            while column < MAX_SPANNED_COLUMNS and column in reaching_down and reaching_down[column][0] > number:
                 column += reaching_down[column][1]
-            span = min(max(_integer(cell, "colspan", 1), 1), 1000)
+            span = min(max(_integer(cell, "colspan", 1), 1), MAX_SPANNED_COLUMNS)
             reaching_down[column] = number + (_integer(cell, "rowspan", 1) or len(rows)), span
             placed.append(_Cell(column, span, _lines(cell)))
             column += span

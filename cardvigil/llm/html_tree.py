@@ -84,7 +84,7 @@ def visible_tree(html: str) -> Element:
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     """Start tags with the source of their attributes, end tags, and texts with the raw-text element they fill."""
-    position = 0
+    position, in_drawing = 0, False
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             yield "text", "", _decode(html[position : markup.start()])
@@ -93,7 +93,10 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
         if name:
             tag = name.lower()
             yield "end" if slash else "start", tag, attributes
-            if not slash and tag in _RAW_TEXT_END:
+            if tag == "svg":
+                in_drawing = not slash
+            # Only within a drawing can a tag close itself.
+            elif not slash and tag in _RAW_TEXT_END and not (in_drawing and attributes.endswith("/")):
                 raw = html[position : _RAW_TEXT_END[tag].search(html, position).start()]
                 position += len(raw)
                 yield "text", tag, _decode(raw) if tag == "textarea" else raw

@@ -19,6 +19,7 @@ PAGES = {
     "implied paragraph ends": ("<p hidden>a<p>b<div>c</div>d</p>e", "b\n\nc\nd\n\ne"),
     "implied head and body": ("<head><title>t</title><meta charset=x>a</body></html>b", "ab"),
     "raw text": ('<script>"</p><p>x"</script><style>a>b{}</style>a<textarea><b>&lt;</textarea>', "a<b><"),
+    "drawings": ("<svg><title/><path d='m'/><desc>x</desc><text>a</text></svg>b<script/>x</script>", "ab"),
     "comments": ("<!DOCTYPE html>a<!-- <p>x -->b<!-->c<?pi?> 1 < 2<!-- open", "abc 1 < 2"),
     "quoted brackets": ("<a title='a>b' href=x/y>link</a><img alt=\">\">", "link"),
     "preformatted": ("a<pre>\n  b\n\n <b>c  d</b></pre>e", "a\n\n  b\n\n c  d\n\ne"),
@@ -77,6 +78,11 @@ def test_endless_junk_is_rendered(junk):
     assert render("seen " + junk * (500_000 // len(junk))).startswith("seen")
 
 
+def test_a_staircase_of_spans_keeps_every_cell_and_a_bounded_width():
+    lines = render("<table>" + "<tr><td rowspan=0>x" * 20_000).split("\n")
+    assert [line.strip() for line in lines] == ["x"] * 20_000 and max(map(len, lines)) < 400
+
+
 def test_every_row_gets_a_text(spark):
     columns = {"html": "string", "text": "int"}
     pages = small_frame(spark, [(None, 1), ("", 1), ("<p>a", 1), ("<p>a", 1), ("<p>word" * 100_000, 1)], columns)
