@@ -122,7 +122,7 @@ def _search(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         "words",
         f"{_excerpt('source_start', 'source_stop', 'source')} AS source",
     )
-    aligned = flat_map(chains.hint("rebalance"), partial(_align, settings), f"{_RANGES}, edits int")
+    aligned = materialize(flat_map(chains.hint("rebalance"), partial(_align, settings), f"{_RANGES}, edits int"))
 
     doubtful = excerpts.where("source_id IS NULL").select("doc_id", "start", "words").distinct()
     hidden = _anchors(_seeds(doubtful, partial(_windows, settings))).where("source_id != doc_id")
