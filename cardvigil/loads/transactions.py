@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from cardvigil.functions.text import quoted
 from cardvigil.loads.validation import as_rejected, per_key, prepare
 from cardvigil.operators.bloom import likely_matches
+from cardvigil.operators.skew import splittable
 from cardvigil.runtime.concurrency import together
 from cardvigil.runtime.frames import summarize, union_all
 from cardvigil.runtime.scratch import materialize, scratch_scope
@@ -33,7 +34,7 @@ def transaction_facts(rows: DataFrame) -> DataFrame:
     key = TRANSACTION_FEED.key
     repeated = materialize(summarize(rows, [key], "count(*) AS sent").where("sent > 1").select(key))
     single, doubtful = (prepare(rows.join(repeated, key, how), TRANSACTION_FEED) for how in ("left_anti", "left_semi"))
-    return single.where("problem IS NULL").select(*FACT_COLUMNS).union(_winners(doubtful))
+    return single.where("problem IS NULL").select(*FACT_COLUMNS).union(_winners(splittable(doubtful)))
 
 
 def load_transactions(warehouse: Warehouse, rows: DataFrame, load_id: str) -> None:
@@ -108,4 +109,4 @@ def _contradictions(doubtful: DataFrame, winners: DataFrame) -> DataFrame:
     won = winners.selectExpr("trans_id", "batch_date AS won_on", f"{_DIGEST} AS won")
     reason = f"""CASE WHEN stored IS NULL AND (won IS NULL OR batch_date < won_on) THEN 'conflicting_rows'
                       WHEN {_DIGEST} != nvl(stored, won) THEN 'contradicts_fact' END"""
-    return as_rejected(doubtful.join(won, "trans_id", "left"), reason)
+    return as_rejected(doubtful.join(splittable(won), "trans_id", "left"), reason)

@@ -26,6 +26,13 @@ from cardvigil.warehouse.layout import Warehouse
 
 _READY = "status = 'ready'"
 
+# By default Parquet weighs its buffers only after a hundred rows or more, and a row here holds a whole block.
+_LARGE_CELLS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 1 << 24,
+}
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -33,7 +40,7 @@ class Intake:
 
     Attributes:
         files: Their rows for the file log.
-        blocks: The contents of at least the ready ones among them.
+        blocks: The contents of the ready ones among them.
         days: The dates of the ready ones.
         newest_day: The latest date that this run takes in, in any of its loads.
     """
@@ -51,7 +58,7 @@ def intakes(warehouse: Warehouse, inbox: Inbox, dates_per_load: int | None = Non
     for load_id in claims.writes[-1:]:
         if load_id not in warehouse.file_log.writes:
             days = distinct_days(claims.read().where(_READY), "batch_date")
-            blocks = materialize(inbox.contents(claims.read().where(_READY)))
+            blocks = materialize(inbox.contents(claims.read().where(_READY)), _LARGE_CELLS)
             yield Intake(load_id, claims.read(), blocks, days, max(days, default=None))
 
     last_seen = "max_by(struct(size_bytes, stamp, digest), entry_no) AS known"
@@ -59,7 +66,7 @@ def intakes(warehouse: Warehouse, inbox: Inbox, dates_per_load: int | None = Non
     candidates = classify(inbox.listing().join(known, "file_path", "left"), file_patterns(warehouse.feeds)).where(
         "NOT (size_bytes <=> known.size_bytes AND stamp <=> known.stamp)"
     )
-    blocks = materialize(inbox.contents(candidates.where(_READY)))
+    blocks = materialize(inbox.contents(candidates.where(_READY)), _LARGE_CELLS)
     digest = "sha2(to_json(sort_array(collect_list(struct(block_no, sha2(file_bytes, 256))))), 256) AS content"
     files = materialize(
         candidates.drop("file_bytes")
@@ -73,12 +80,15 @@ def intakes(warehouse: Warehouse, inbox: Inbox, dates_per_load: int | None = Non
         if found:
             consume(warehouse, files)
         return
+    if ("unchanged", None) in found:
+        blocks = blocks.join(files.where("status = 'unchanged'"), "file_path", "left_anti")
     days = sorted(day for _, day in found if day)
     # Strays, and files that were merely touched, go with the first load.
     for number, taken in enumerate(batched(days, dates_per_load or len(days)) if days else [()]):
         load_id = f"inbox-{claims.version + 1}-{warehouse.file_log.version}"
         claims.replace(files.where(f"IF(due IS NULL, {number == 0}, {is_one_of('due', taken)})"), load_id)
-        yield Intake(load_id, claims.read(), blocks, taken, max(days, default=None))
+        own_blocks = blocks.where(is_one_of("batch_date", taken))
+        yield Intake(load_id, claims.read(), own_blocks, taken, max(days, default=None))
 
 
 def consume(warehouse: Warehouse, files: DataFrame, load_id: str | None = None) -> None:

@@ -109,10 +109,10 @@ def _outdated(warehouse: Warehouse, intake: Intake) -> list[date]:
 
 
 def _store_files(warehouse: Warehouse, intake: Intake, options: NightlyOptions) -> Load:
-    files = intake.files.where("status != 'unchanged'")
+    files, blocks = intake.files.where("status != 'unchanged'"), intake.blocks
     if options.last_file_only:
         files = with_batches(files).withColumn("status", F.expr("IF(NOT is_last, 'superseded', status)"))
-    blocks = intake.blocks.join(files.where("status = 'ready'"), "file_path", "left_semi")
+        blocks = blocks.join(files.where("status = 'ready'"), "file_path", "left_semi")
     parsed = together(warehouse.spark, *(partial(parse_feed, blocks, feed) for feed in warehouse.feeds.values()))
     unreadable = union_all(result.rejected for result in parsed)
     if options.strict and (first := unreadable.first()):

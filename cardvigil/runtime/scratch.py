@@ -8,7 +8,7 @@ that Spark broadcasts it only when it really is small.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -52,9 +52,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them with their lineage cut."""
-    return _store(rows, scratch_path(rows.sparkSession))
+def materialize(rows: DataFrame, options: Mapping[str, int] | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them with their lineage cut. ``options`` go to the Parquet writer."""
+    return _store(rows, scratch_path(rows.sparkSession), options)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -89,6 +89,6 @@ class Passes:
         return stored
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(rows: DataFrame, path: str, options: Mapping[str, int] | None = None) -> DataFrame:
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
