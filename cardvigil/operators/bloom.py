@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.operators.skew import splittable
-from cardvigil.runtime.frames import summarize
+from cardvigil.runtime.frames import summarize, union_all
 
 WORD_COLUMNS = {"word_no": "bigint", "bits": "bigint", "word_count": "bigint"}
 
@@ -55,15 +55,29 @@ class BloomFilter:
         placed = rows.where(f"{value} IS NOT NULL").selectExpr("*", *_placement(value, self.word_count))
         return placed.join(self.words, "word_no").where("bits & mask = mask").selectExpr(*rows.columns)
 
+    def lacks(self, rows: DataFrame, value: str) -> DataFrame:
+        """Exactly the rows that `might_contain` leaves out."""
+        placed = rows.selectExpr("*", *_placement(value, self.word_count)).join(self.words, "word_no", "left")
+        return placed.where(f"{value} IS NULL OR nvl(bits, 0) & mask != mask").selectExpr(*rows.columns)
+
 
 def likely_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Thin ``rows`` out before a join with the stored table ``keys``, without shuffling them. No match is lost.
+    """Thin ``rows`` out before a join with the stored table ``keys``, without shuffling them. No match is lost."""
+    bloom = _broadcast_filter(keys, key)
+    return bloom.might_contain(rows, key) if bloom else rows
+
+
+def sparse_left_join(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """A left join with a stored table that most rows have no match in. Those rows bypass the shuffle."""
+    if not (bloom := _broadcast_filter(few, key)):
+        return rows.join(few, key, "left")
+    return union_all([bloom.might_contain(rows, key).join(few, key, "left"), bloom.lacks(rows, key)])
+
 
-    The filter is broadcast, so it has `MAX_BROADCAST_WORDS` at most. So many keys that they would set
-    nearly all its bits leave the rows as they are.
-    """
+def _broadcast_filter(keys: DataFrame, key: str) -> BloomFilter | None:
+    """A filter of `MAX_BROADCAST_WORDS` at most; none for so many keys that they would set nearly all its bits."""
     count = keys.count()
     if count > MAX_BROADCAST_WORDS * _VALUES_THAT_FILL_A_WORD:
-        return rows
+        return None
     bloom = BloomFilter.of(keys, key, min(count, MAX_BROADCAST_WORDS * VALUES_PER_WORD - 1))
-    return BloomFilter(F.broadcast(bloom.words), bloom.word_count).might_contain(rows, key)
+    return BloomFilter(F.broadcast(bloom.words), bloom.word_count)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from cardvigil.dataset import Dataset
 from cardvigil.loads.transactions import stored_among
+from cardvigil.operators import bloom
 from cardvigil.operators.skew import splittable
 from cardvigil.plans.backfill import backfill
 from cardvigil.rules.guessing import falling_runs, flag_in_runs
@@ -44,6 +45,14 @@ def test_the_stored_facts_that_reach_a_shuffle_follow_the_size_of_the_delivery(s
         assert 11 <= candidates.count() < 1000 and not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(candidates))
 
 
+@pytest.mark.parametrize("words", [1 << 21, 8, 1], ids=["roomy", "crowded", "no filter"])
+def test_a_sparse_join_equals_the_plain_one_whatever_its_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_WORDS", words)
+    rows = spark.range(3000).selectExpr("nullif(id DIV 2, 7) AS id")
+    few = spark.range(0, 2000, 20).selectExpr("id", "-id AS negated")
+    assert rows_of(bloom.sparse_left_join(rows, few, "id")) == rows_of(rows.join(few, "id", "left"))
+
+
 def test_a_falling_run_of_weeks_is_spread_over_tasks(spark):
     facts = spark.range(200_000).selectExpr(
         "lpad(string(id), 6, '0') AS trans_id",
