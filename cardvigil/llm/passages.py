@@ -29,6 +29,7 @@ from cardvigil.llm.batches import flat_map, per_slice, per_value, slices
 from cardvigil.llm.chaining import Match, align, chain
 from cardvigil.llm.columns import named, one_row_per_id, text_of, unused_name
 from cardvigil.llm.words import hash_ngrams, hash_words
+from cardvigil.operators.bloom import likely_matches, sparse_left_join
 from cardvigil.operators.skew import splittable
 from cardvigil.runtime.frames import summarize
 from cardvigil.runtime.scratch import materialize, materialize_job
@@ -77,18 +78,17 @@ def cut_repeated_passages(
     which is true of a passage's source as well. Texts without a passage, null ones and those of rows
     without an id are unchanged. Rows that share an id give one row.
     """
-    owner, found, rest = unused_name(), unused_name(), unused_name()
-    passage = F.struct("start", "stop", "source_id", "source_start", "source_stop", "edits")
-    by_document = (
-        repeated_passages(documents, settings, key, text)
-        .withColumn(owner, F.explode(F.array("doc_id", "source_id")))
-        .groupBy(owner)
-        .agg(F.sort_array(F.collect_list(F.when(F.col(owner) == F.col("doc_id"), passage))).alias(found))
-    )
+    passage = "IF(id = doc_id, struct(start, stop, source_id, source_start, source_stop, edits), NULL)"
+    involved = repeated_passages(documents, settings, key, text).selectExpr("*", "explode(array(doc_id, source_id)) id")
+    by_document = materialize(summarize(involved, ["id"], f"sort_array(collect_list({passage})) AS found"))
     rows = one_row_per_id(documents, key, text).union(documents.where(named(key).isNull()))
+    packed = rows.select(named(key).cast("long").alias("id"), F.struct("*").alias("row"))
+
+    found, rest = unused_name(), unused_name()
     cut, passages = per_value(_cut, "struct<text: string, words: bigint>"), F.coalesce(found, F.array())
     return (
-        rows.join(by_document, named(key) == F.col(owner), "left")
+        sparse_left_join(packed, by_document, "id")
+        .select("row.*", F.col("found").alias(found))
         .withColumn(rest, cut(F.when(F.size(passages) > 0, text_of(text)), passages["start"], passages["stop"]))
         .withColumns(
             {
@@ -97,10 +97,10 @@ def cut_repeated_passages(
                 "removed_words": F.col(rest)["words"],
                 "source_ids": F.sort_array(F.array_distinct(passages["source_id"])),
                 "passages": passages,
-                "shares_text": F.col(owner).isNotNull(),
+                "shares_text": F.col(found).isNotNull(),
             }
         )
-        .drop(owner, found, rest)
+        .drop(found, rest)
     )
 
 
@@ -111,11 +111,10 @@ def _search(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     anchors = _anchors(_seeds(coded.selectExpr("doc_id", "0 AS start", "words"), partial(_minimizers, settings)))
     by_document = summarize(anchors, ["doc_id"], "collect_list(struct(source_id, start, source_start)) AS anchors")
     leads = materialize(flat_map(by_document, partial(_leads, settings), f"{_RANGES}, matches array<array<int>>"))
-    excerpts = materialize(
-        leads.join(coded, "doc_id").selectExpr(*leads.columns, f"{_excerpt('start', 'stop')} AS words")
-    )
+    with_words = leads.join(likely_matches(coded, leads, "doc_id"), "doc_id")
+    excerpts = materialize(with_words.selectExpr(*leads.columns, f"{_excerpt('start', 'stop')} AS words"))
 
-    sources = coded.selectExpr("doc_id AS source_id", "words AS source")
+    sources = likely_matches(coded.selectExpr("doc_id AS source_id", "words AS source"), leads, "source_id")
     chains = excerpts.join(sources, "source_id").selectExpr(
         "struct(doc_id, source_id, start, source_start) AS origin",
         "matches",
