@@ -6,10 +6,13 @@ import io
 import tracemalloc
 from base64 import b32encode
 from random import Random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
-from cardvigil.llm import queries
+from cardvigil.llm import queries, warc
 from cardvigil.llm.warc import list_archives, page_id_of, read_archives, write_archives
 from cardvigil.llm.warc_format import encode_record, read_records, sha1_label
 from cardvigil.runtime.frames import small_frame
@@ -100,6 +103,25 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path):
     assert ("http://a/%C3%BC%20b%0D%0AX:%20y",) in rows_of(records, "target_uri")
 
 
+def test_a_task_that_is_lost_halfway_or_run_twice_doubles_no_record(tmp_path, monkeypatch):
+    def attempt(number, pages):
+        task = SimpleNamespace(partitionId=lambda: 0, taskAttemptId=lambda: number)
+        monkeypatch.setattr(TaskContext, "get", lambda: task)
+        return list(warc._write_files(f"{tmp_path.as_uri()}/crawl", "2024-01-01T00:00:00Z", 1000, pages))
+
+    def pages(count, lost=False):
+        rows = [{"page_id": number, "url": "u", "payload": b"x", "original": None} for number in range(count)]
+        yield pa.RecordBatch.from_pylist(rows)
+        if lost:
+            raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        attempt(0, pages(6, lost=True))
+    assert attempt(1, pages(10)) == attempt(2, pages(10))
+    records = [record for file in tmp_path.glob("*.warc.gz") for record in read_records(io.BytesIO(file.read_bytes()))]
+    assert len(records) == len({record["headers"]["warc-record-id"] for record in records}) == 10
+
+
 def test_no_pages_make_no_files(spark, tmp_path):
     files = write_archives(small_frame(spark, [], PAGE), str(tmp_path))
     assert read_archives(files).isEmpty() and not list(tmp_path.iterdir())
