@@ -9,9 +9,12 @@ from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from cardvigil.llm.batches import per_value
-from cardvigil.llm.columns import text_of
+from cardvigil.llm.columns import named, text_of
+from cardvigil.llm.html_charset import decode_page
 from cardvigil.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, visible_tree
 
 COLUMN_GAP = 2
@@ -30,13 +33,21 @@ _SPACE_RUN = re.compile("  +")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
-def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
+def extract_text(
+    pages: DataFrame, html: str = "html", text: str = "text", content_type: str | None = None
+) -> DataFrame:
     """Add, or replace, the column ``text``: all that a browser would show of the page, as `render` lays it out.
 
     Every row gives one row, whatever its other columns hold, and nothing is shuffled. A null or empty
     page has an empty text. Malformed markup is repaired as browsers repair it, at any length or depth.
+
+    Binary pages go through `decode_page`, for which ``content_type`` may name a column with the HTTP header.
     """
-    return pages.withColumn(text, per_value(render, "string")(text_of(html)))
+    if pages.select(named(html)).schema[0].dataType != BinaryType():
+        return pages.withColumn(text, per_value(render, "string")(text_of(html)))
+    header = text_of(content_type) if content_type else F.lit("")
+    render_bytes = per_value(lambda page, declared: render(decode_page(page or b"", declared)), "string")
+    return pages.withColumn(text, render_bytes(named(html), header))
 
 
 def render(html: str) -> str:

@@ -6,6 +6,9 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import pairwise
+
+from cardvigil.llm.html_styles import HIDING, Cascade, Context
 
 # Classes of elements, as the HTML standard defines them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -51,13 +54,13 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE | re.ASCII)
 _RAW_TEXT_END["plaintext"] = re.compile(r"\Z")
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
-_CSS_NOISE = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
+_SCRIPT_MARK = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.IGNORECASE | re.ASCII)
 
 
 class Element:
     """An element, its ``children`` (elements and texts), and how it shows them."""
 
-    __slots__ = ("tag", "attributes", "children", "is_displayed", "is_visible", "keeps_spaces", "display")
+    __slots__ = ("tag", "attributes", "children", "is_displayed", "is_visible", "keeps_spaces", "display", "context")
 
     def __init__(self, tag: str, attributes: dict[str, str]):
         self.tag, self.attributes, self.children = tag, attributes, []
@@ -71,7 +74,7 @@ class Element:
 def visible_tree(html: str) -> Element:
     """The body of a page without everything that is hidden. Any text parses."""
     tokens = list(_tokens(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")))
-    builder = _TreeBuilder(_style_rules(value for kind, tag, value in tokens if kind == "text" and tag == "style"))
+    builder = _TreeBuilder(Cascade(_style_sheets(tokens)))
     for kind, tag, value in tokens:
         if kind == "text":
             builder.text(value)
@@ -97,46 +100,58 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
                 in_drawing = not slash
             # Only within a drawing can a tag close itself.
             elif not slash and tag in _RAW_TEXT_END and not (in_drawing and attributes.endswith("/")):
-                raw = html[position : _RAW_TEXT_END[tag].search(html, position).start()]
+                raw = html[position : _raw_text_end(html, position, tag)]
                 position += len(raw)
                 yield "text", tag, _decode(raw) if tag == "textarea" else raw
     yield "text", "", _decode(html[position:])
 
 
+def _raw_text_end(html: str, position: int, tag: str) -> int:
+    """Within a comment, a script may spell out another script, whose end tag is then not its own."""
+    if tag != "script":
+        return _RAW_TEXT_END[tag].search(html, position).start()
+    in_comment = in_inner_script = False
+    for mark in _SCRIPT_MARK.finditer(html, position):
+        if mark[0] == "<!":
+            in_comment = True
+        elif mark[0] == "-->":
+            in_comment = in_inner_script = False
+        elif not mark[0].startswith("</"):
+            in_inner_script = in_comment
+        elif in_inner_script:
+            in_inner_script = False
+        else:
+            return mark.start()
+    return len(html)
+
+
 def _decode(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
-def _declarations(css: str) -> dict[str, str]:
-    pairs = (declaration.partition(":") for declaration in css.lower().split(";"))
-    return {name.strip(): value.partition("!")[0].strip() for name, _, value in pairs}
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
 
-def _style_rules(sheets: Iterable[str]) -> dict[str, dict[str, str]]:
-    """The declarations of a page's own style sheets by selector. Rules under a condition such as @media don't count."""
-    rules: dict[str, dict[str, str]] = {}
-    for sheet in sheets:
-        parts, depth, selectors = re.split(r"([{}])", _CSS_NOISE.sub(" ", sheet)), 0, ""
-        for text, brace in zip(parts[::2], parts[1::2], strict=False):
-            if brace == "{" and depth == 0:
-                selectors = text.rpartition(";")[2]
-            elif brace == "}" and depth == 1:
-                declared = _declarations(text)
-                for selector in selectors.split(","):
-                    rules.setdefault(selector.strip(), {}).update(declared)
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return rules
+def _style_sheets(tokens: Iterable[tuple[str, str, str]]) -> Iterator[str]:
+    for (_, _, source), (kind, tag, sheet) in pairwise(tokens):
+        if kind == "text" and tag == "style":
+            media = _attributes(source).get("media", "").strip().lower()
+            yield sheet if media in ("", "all", "screen") else f"@media {media} {{{sheet}}}"
 
 
 class _TreeBuilder:
     """The stack of open elements, indexed by tag so that no step has to search it.
 
     ``html``, ``head`` and ``body`` are always implied: what belongs in the head is never shown anyway.
+    Their attributes count for selectors only, since a page that hides itself whole waits for a script to show it.
     """
 
-    def __init__(self, rules: dict[str, dict[str, str]]):
+    def __init__(self, cascade: Cascade):
         self.body = Element("body", {})
-        self._rules, self._stack = rules, [self.body]
+        self._cascade, self._stack = cascade, [self.body]
+        self._roots: dict[str, dict[str, str]] = {"html": {}, "body": {}}
+        self._match_roots()
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
 
@@ -149,6 +164,9 @@ class _TreeBuilder:
 
     def start(self, tag: str, source: str) -> None:
         if tag in ("html", "head", "body"):
+            if tag != "head" and not self._roots[tag]:
+                self._roots[tag] = _attributes(source)
+                self._match_roots()
             return
         if tag in _TABLE_PARTS:
             if not self._depths["table"]:
@@ -162,7 +180,7 @@ class _TreeBuilder:
             self._close(("p",), _SCOPES)
             if tag in HEADINGS and self._stack[-1].tag in HEADINGS:
                 self._unwind(len(self._stack) - 1)
-        self._open(tag, {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))})
+        self._open(tag, _attributes(source))
         if tag in _VOID or source.endswith("/") and self._innermost(("svg", "math")):
             self._unwind(len(self._stack) - 1)
 
@@ -185,6 +203,11 @@ class _TreeBuilder:
             # A misnested inline end tag leaves blocks open, but must not go on hiding the rest of the page.
             self._unwind(depth)
 
+    def _match_roots(self) -> None:
+        self.body.context = Context()
+        for tag, attributes in self._roots.items():
+            _, self.body.context = self._cascade.style(tag, attributes, self.body.context)
+
     def _prepare_table(self, tag: str) -> None:
         """End the open cell, row or row group as ``tag`` demands, and open those that it needs around it."""
         parents = ["table"]
@@ -229,27 +252,19 @@ class _TreeBuilder:
         self._stack.append(element)
 
     def _apply_style(self, element: Element, parent: Element) -> None:
-        """Cascade the browser's defaults, rules for the tag, its classes and its id, and the style attribute."""
+        """Decide how an element shows, from the browser's defaults, the page's styles and what it inherits."""
         tag, attributes = element.tag, element.attributes
-        style = self._rules.get(tag, {})
-        if attributes:
-            names = [*(f".{name}" for name in attributes.get("class", "").split()), f"#{attributes.get('id')}"]
-            for selector in (prefix + name for name in names for prefix in ("", tag)):
-                if selector in self._rules:
-                    style = style | self._rules[selector]
-            if "style" in attributes:
-                style = style | _declarations(attributes["style"])
-
+        style, element.context = self._cascade.style(tag, attributes, parent.context)
         is_hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
         element.display = style.get("display", "none" if is_hidden else "")
         element.is_displayed = (
             parent.is_displayed
             and element.display != "none"
             and tag not in _NEVER_SHOWN
-            and style.get("opacity") not in ("0", "0.0")
+            and style.get("opacity") not in HIDING["opacity"]
             and (tag == "summary" or not parent.is_folded)
         )
         visibility, spaces = style.get("visibility", "inherit"), style.get("white-space", "inherit")
-        element.is_visible = parent.is_visible if visibility == "inherit" else visibility not in ("hidden", "collapse")
+        element.is_visible = parent.is_visible if visibility == "inherit" else visibility not in HIDING["visibility"]
         inherits_spaces = spaces == "inherit" and (parent.keeps_spaces or tag in _PREFORMATTED)
-        element.keeps_spaces = inherits_spaces or spaces.startswith("pre")
+        element.keeps_spaces = inherits_spaces or spaces.startswith(("pre", "break-spaces"))

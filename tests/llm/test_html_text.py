@@ -30,6 +30,37 @@ PAGES = {
         "<style>/* c */ .ad, p#m {display:none} @media print {.n {display:none}}</style>",
         "a\n\nb",
     ),
+    "compound selectors": (
+        "<style>.tab.on {display:block} .tab {display:none}</style><p class=tab>x<p class='on tab'>a",
+        "a",
+    ),
+    "descendants and children": (
+        "<style>nav b, div > i, body.home u {display:none}</style><body class=home>"
+        "<nav><a><b>x</b>a</a></nav><div><i>x</i><b><i>b</i></b><u>x</u></div>",
+        "a\nb",
+    ),
+    "attribute selectors": (
+        """<style>[data-open="no"], b[lang] {display:none}</style>"""
+        "<i data-open=no>x</i><i data-open=yes>a</i><b lang>x</b><b>b</b>",
+        "ab",
+    ),
+    "order, specificity and importance": (
+        "<style>#m {display:block} .a {display:block} .b {display:none} .c {display:none!important}</style>"
+        "<p class='b a'>x<p class=b id=m>a<p class=c style=display:block>x<p class=c style=display:block!important>b",
+        "a\n\nb",
+    ),
+    "undecided rules show but never hide": (
+        "<style>.wide, .tab {display:none} @media (min-width:40em) {.wide {display:block} .narrow {display:none}}"
+        ".tab:nth-child(n + 1) {display:block} p:not(.a, .b), h1 + p {display:none}</style>"
+        "<p class=wide>a<p class=narrow>b<p class=tab>c",
+        "a\n\nb\n\nc",
+    ),
+    "rules that don't apply to a screen at rest": (
+        "<style>b {display:none} p:hover b {display:inline} p::after {display:none} @keyframes k {to {opacity:0}}"
+        "</style><style media=print>b {display:inline} p {display:none}</style><p>a<b>x</b>",
+        "a",
+    ),
+    "scripts in scripts": ("<script><!-- w('<script>x</script>y') //--></script>a<script><!--</script>b", "ab"),
     "visibility is inherited": ("a<b style=visibility:hidden>x<i style=visibility:visible>b</i></b>", "a b"),
     "folded details": ("<details><summary>s</summary>x<p>y</details><details open>o</details>", "s\no"),
     "misnested hiding": ("<b hidden><p>x</b>a", "a"),
@@ -78,6 +109,11 @@ def test_endless_junk_is_rendered(junk):
     assert render("seen " + junk * (500_000 // len(junk))).startswith("seen")
 
 
+@pytest.mark.parametrize("junk", ["a ", "a > ", "(", "[a=", "[a='", " ", "\\", "@media a{", "div div{display:block}"])
+def test_endless_selectors_are_matched_against_a_deep_page(junk):
+    assert render(f"<style>{junk * 20_000}b{{display:none}}</style>" + "<div>x" * 2000).count("x") == 2000
+
+
 def test_a_staircase_of_spans_keeps_every_cell_and_a_bounded_width():
     lines = render("<table>" + "<tr><td rowspan=0>x" * 20_000).split("\n")
     assert [line.strip() for line in lines] == ["x"] * 20_000 and max(map(len, lines)) < 400
