@@ -10,6 +10,8 @@ groups formed by sorting instead of learning. A *token* is the 64-bit hash of a
 4. A member's overlap with a union bounds its overlap with everyone in that group. Only groups whose
    bound reaches the threshold are opened and compared exactly. Two groups that lie so close that all
    their members must link stay closed as well.
+5. The matrix has a second level: groups that lie that close around one centre form a *family*, which
+   meets the others as a whole. So close copies cost linear work, however many groups they fill.
 
 Links are counted and reduced to stars in the task that finds them; no list of pairs is ever made.
 """
@@ -37,6 +39,8 @@ from cardvigil.runtime.frames import summarize
 from cardvigil.runtime.scratch import materialize, materialize_job
 
 _TOKENS_PER_SPARE = 6
+_PAIR = ["asking", "asked"]
+_SIZES = ("least_size", "greatest_size")
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,11 @@ class JaccardSettings:
         above, below = self.ratio
         return f"int(({above} * {size} + {below - 1}) DIV {below})"
 
+    def links(self, overlap: str, both_sizes: str) -> str:
+        """SQL for whether two sets with that overlap and that sum of sizes reach the threshold."""
+        above, below = self.ratio
+        return f"{above + below}L * ({overlap}) >= {above}L * ({both_sizes})"
+
 
 def similarity_groups(
     documents: DataFrame, settings: JaccardSettings = JaccardSettings(), key: str = "doc_id", text: str = "text"
@@ -105,18 +114,11 @@ def _join(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
             profiles, ["profile", "size"], "min(set_id) AS member", "sum(copies) AS weight", "first(tokens) AS tokens"
         )
     )
-    groups = materialize(_groups(members, settings))
-    neighbours = materialize(_neighbours(groups, settings))
-    opened = _qualifying_groups(groups, neighbours.where("NOT all_link"), settings)
-    compared = flat_map(opened, partial(_compare, settings.ratio), "member long, tie long, links long")
-    stars = materialize(compared.union(_links_in_bulk(groups, neighbours.where("all_link"))))
+    stars = materialize(_stars(materialize(_groups(members, settings)), settings))
 
     # Sets of one member share all its tokens and nothing else, which may or may not link them to each other.
-    above, below = settings.ratio
     verdicts = (
-        members.selectExpr(
-            "profile", "member", "weight", f"{above + below}L * size(tokens) >= {2 * above} * size AS is_clique"
-        )
+        members.selectExpr("profile", "member", "weight", f"{settings.links('size(tokens)', '2 * size')} AS is_clique")
         .join(summarize(stars, ["member"], "sum(links) AS links"), "member", "left")
         .join(components(stars.select("member", "tie")), "member", "left")
     )
@@ -237,49 +239,124 @@ def _outline(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray, int]:
     return union, union[is_central], int(is_central.sum() - holds[:, is_central].sum(axis=1).min())
 
 
-def _neighbours(groups: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The groups ``asking`` and ``group_id`` that share a probe and fit in size, and whether ``all_link``."""
-    postings = groups.selectExpr("explode(probes) AS token", "struct(group_id, least_size, greatest_size) AS a")
-    pairs = (
-        postings.join(postings.withColumnRenamed("a", "b"), "token")
-        .where("a.group_id < b.group_id")
-        .where(f"a.greatest_size >= {settings.least_overlap('b.least_size')}")
-        .where(f"b.greatest_size >= {settings.least_overlap('a.least_size')}")
-        .selectExpr("a.group_id AS asking", "b.group_id AS group_id")
+def _stars(groups: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """``member``, ``tie`` and ``links``, settled between families if possible, else between groups, else one by one."""
+    placed = materialize(_with_families(groups, settings))
+    outline = ("first(centre) AS centre", "max(radius) AS radius", "max(greatest_size) AS greatest_size")
+    families = splittable(summarize(placed, ["family"], *outline, "sum(weight) AS weight"))
+    postings = placed.selectExpr("explode(probes) AS token", "family", "group_id", "is_alone", *_SIZES)
+    meetings = _meetings(postings, settings)
+    by_family = materialize(_judged(meetings.drop("token").distinct(), families, "family", settings))
+
+    undecided = by_family.where("NOT all_link")
+    to_split = meetings.where("NOT both_alone").join(undecided.where("NOT both_alone"), _PAIR, "left_semi")
+    by_group = materialize(_judged(_groups_that_meet(to_split, postings, settings), groups, "group_id", settings))
+
+    to_open = undecided.where("both_alone").select(_PAIR).union(by_group.where("NOT all_link").select(_PAIR))
+    opened = _qualifying_groups(groups, to_open, settings)
+    return (
+        flat_map(opened, partial(_compare, settings.ratio), "member long, tie long, links long")
+        .union(_links_in_bulk(placed, by_group.where("all_link"), "group_id"))
+        .union(_links_in_bulk(placed, by_family.where("all_link"), "family"))
+        .union(_links_within_families(placed))
+    )
+
+
+def _with_families(groups: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The groups without their tokens, each with its ``family``, that family's ``centre``, and its ``radius`` from it.
+
+    Groups whose centres share a MinHash value are *kin*, and their *core* are the tokens in most of those centres:
+    at most twice as many as an average centre has. A group is *tight* around a core if it would link in bulk with
+    its like; then any two such groups do. They are a family, named after the least. Any other group ``is_alone``.
+    """
+
+    def is_tight(centre: str, radius: str) -> str:
+        return settings.links(f"size({centre}) - 2 * {radius}", "2 * greatest_size")
+
+    hashed = groups.selectExpr("*", "nvl(array_min(centre), group_id) AS kin")
+    voters = hashed.where(is_tight("centre", "radius")).select("kin", "centre")
+    several = materialize(summarize(voters, ["kin"], "count(*) AS voters").where("voters > 1"))
+    votes = splittable(voters.join(several, "kin")).selectExpr("kin", "voters", "explode(centre) AS token")
+    elected = summarize(votes, ["kin", "voters", "token"], "count(*) AS votes").where("2 * votes > voters")
+    cores = materialize(summarize(elected, ["kin"], "collect_list(token) AS core"))
+
+    lacking = "array_max(transform(members, m -> bigint(size(array_except(core, m.tokens)))))"
+    measured = materialize(
+        hashed.join(cores, "kin", "left")
+        .selectExpr("*", f"IF(core IS NULL, NULL, {lacking}) AS distance")
+        .selectExpr("*", f"({is_tight('core', 'distance')}) IS NOT TRUE AS is_alone")
+        .selectExpr(
+            "* EXCEPT (members, token_union, centre, radius, core, distance)",
+            "IF(is_alone, centre, core) AS centre",
+            "IF(is_alone, radius, distance) AS radius",
+            "members.member AS member_ids",
+        )
+    )
+    names = splittable(summarize(measured.where("NOT is_alone"), ["kin"], "min(group_id) AS least"))
+    return measured.join(names, "kin", "left").selectExpr("*", "IF(is_alone, group_id, least) AS family").drop("least")
+
+
+def _meetings(postings: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Each probe ``token`` with the families ``asking`` and ``asked`` that share it and fit in size."""
+    holder = "struct(family, is_alone, min(least_size) AS least_size, max(greatest_size) AS greatest_size) AS a"
+    holders = summarize(postings, ["token", "family", "is_alone"], holder).select("token", "a")
+    return (
+        holders.join(holders.toDF("token", "b"), "token")
+        .where(f"a.family < b.family AND {_fit_in_size(settings)}")
+        .selectExpr("token", "a.family AS asking", "b.family AS asked", "a.is_alone AND b.is_alone AS both_alone")
+    )
+
+
+def _groups_that_meet(meetings: DataFrame, postings: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The groups ``asking`` and ``asked`` that hold the probes at which their families meet."""
+    holders = postings.select("token", "family", F.struct("group_id", *_SIZES))
+    return (
+        meetings.join(holders.toDF("token", "asking", "a"), ["token", "asking"])
+        .join(holders.toDF("token", "asked", "b"), ["token", "asked"])
+        .where(_fit_in_size(settings))
+        .selectExpr("a.group_id AS asking", "b.group_id AS asked")
         .distinct()
     )
-    above, below = settings.ratio
-    outlines = groups.selectExpr("group_id", "struct(centre, radius, greatest_size, weight) AS b")
-    sure_overlap = "(size(array_intersect(a.centre, b.centre)) - a.radius - b.radius)"
+
+
+def _fit_in_size(settings: JaccardSettings) -> str:
+    sides = (("a", "b"), ("b", "a"))
+    return " AND ".join(f"{one}.greatest_size >= {settings.least_overlap(f'{two}.least_size')}" for one, two in sides)
+
+
+def _judged(pairs: DataFrame, units: DataFrame, key: str, settings: JaccardSettings) -> DataFrame:
+    """Pairs of groups, or of families, with their weights and whether their outlines prove that ``all_link``."""
+    outlines = units.selectExpr(key, "struct(centre, radius, greatest_size, weight)")
+    sure_overlap = "size(array_intersect(a.centre, b.centre)) - a.radius - b.radius"
+    all_link = settings.links(sure_overlap, "a.greatest_size + b.greatest_size")
     return (
         pairs.join(outlines.toDF("asking", "a"), "asking")
-        .join(outlines, "group_id")
-        .selectExpr(
-            "asking",
-            "group_id",
-            "a.weight AS asking_weight",
-            "b.weight",
-            f"{above + below}L * {sure_overlap} >= {above} * (a.greatest_size + b.greatest_size) AS all_link",
-        )
+        .join(outlines.toDF("asked", "b"), "asked")
+        .selectExpr(*pairs.columns, "a.weight AS asking_weight", "b.weight AS asked_weight", f"{all_link} AS all_link")
     )
 
 
-def _links_in_bulk(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-    """What `_compare` would yield for pairs of groups in which all members link, from their weights alone."""
-    both_ways = pairs.selectExpr("stack(2, asking, weight, group_id, asking_weight) AS (group_id, links)")
-    linked = groups.join(summarize(both_ways, ["group_id"], "sum(links) AS links"), "group_id")
-    to_first_member = linked.selectExpr("explode(members.member)", "group_id", "links")
-    return to_first_member.union(pairs.selectExpr("group_id", "asking", "0L"))
+def _links_in_bulk(placed: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
+    """What `_compare` would yield for pairs of groups, or families, in which all link, from their weights alone."""
+    both_ways = pairs.selectExpr(f"stack(2, asking, asked_weight, asked, asking_weight) AS ({key}, links)")
+    linked = placed.join(splittable(summarize(both_ways, [key], "sum(links) AS links")), key)
+    return linked.selectExpr("explode(member_ids)", key, "links").union(pairs.selectExpr("asked", "asking", "0L"))
+
+
+def _links_within_families(placed: DataFrame) -> DataFrame:
+    """Each member links with all documents in the other groups of its family."""
+    related = placed.where("NOT is_alone")
+    totals = splittable(summarize(related, ["family"], "sum(weight) AS total"))
+    return related.join(totals, "family").selectExpr("explode(member_ids)", "family", "total - weight")
 
 
 def _qualifying_groups(groups: DataFrame, pairs: DataFrame, settings: JaccardSettings) -> DataFrame:
     """``queries``, and the ``members`` of a group that their bounds oblige them to open."""
-    above, below = settings.ratio
     overlap_bound = "size(array_intersect(token_union, q.tokens))"
     least_partner = f"greatest(least_size, {settings.least_overlap('q.size')})"
-    may_link = f"{above + below}L * {overlap_bound} >= {above} * (q.size + {least_partner})"
+    may_link = settings.links(overlap_bound, f"q.size + {least_partner}")
     elsewhere = (
-        pairs.select("asking", "group_id")
+        pairs.selectExpr("asking", "asked AS group_id")
         .join(groups.selectExpr("group_id AS asking", "members AS queries"), "asking")
         .join(groups.select("group_id", "token_union", "least_size"), "group_id")
         .selectExpr("group_id", f"explode(array(filter(queries, q -> {may_link}))) AS queries")

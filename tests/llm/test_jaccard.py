@@ -15,13 +15,14 @@ from tests.support import assert_matches_sql, assert_same_rows, connect, data_fo
 
 
 def all_pairs(texts, settings):
-    sets, width = [], settings.shingle_words
+    sets, numbers, width, threshold = [], {}, settings.shingle_words, Fraction(str(settings.threshold))
     for text in texts:
         words = re.findall(rb"\S+", (text or "").encode().lower())
-        sets.append({tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))})
+        shingles = (tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words))))
+        sets.append({numbers.setdefault(shingle, len(numbers)) for shingle in shingles})
     components, links = list(range(len(sets))), [0] * len(sets)
     for a, b in combinations(range(len(sets)), 2):
-        if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(settings.threshold)) * len(sets[a] | sets[b]):
+        if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
             links[a], links[b] = links[a] + 1, links[b] + 1
             low, high = sorted((components[a], components[b]))
             components = [low if component == high else component for component in components]
@@ -66,6 +67,21 @@ def test_a_large_family_of_close_copies_is_linked_without_opening_its_groups(spa
     assert rows_of(found, "component_id", "n_links") == {(0, 2999): 3000} and opened == [0]
 
 
+def test_the_groups_of_one_family_are_not_paired_with_each_other(spark, monkeypatch):
+    random, original, judged = Random(3), prose(3, 400), []
+
+    def recording(pairs, *rest, judge=jaccard._judged):
+        judged.append(pairs.count())
+        return judge(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_judged", recording)
+    # The last few are so far off that they link with only some of the family.
+    texts = [" ".join(edited(original, random, edits)) for edits in [2] * 600 + [10, 11, 12]]
+    settings = JaccardSettings(members_per_group=2)
+    assert_same_rows(rows_of(similarity_groups(documents(spark, texts), settings)), all_pairs(texts, settings))
+    assert sum(judged) < 2 * len(texts)
+
+
 def test_the_sample_documents_group_as_in_sql(spark):
     folder = data_folder("sf0.01")
     assert assert_matches_sql(queries.near_duplicate_groups(spark, folder), connect(folder), SIMILARITY_GROUPS_SQL)
