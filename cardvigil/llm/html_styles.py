@@ -1,4 +1,4 @@
-"""Cascade a page's own style sheets, as far as they decide which text shows and where it breaks.
+"""Cascade a page's own style sheets, as far as they decide which text shows and how it is laid out.
 
 Selectors of tags, classes, ids and attributes are matched, joined as descendants or children. Rules for
 print, for generated content and for states such as hovering never apply. Whatever else can't be decided,
@@ -12,8 +12,10 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
+from cardvigil.llm.html_markers import LIST_STYLES
+
 HIDING = {"display": ("none",), "visibility": ("hidden", "collapse"), "opacity": ("0", "0.0", ".0", "0%")}
-_PROPERTIES = {*HIDING, "white-space"}
+_PROPERTIES = {*HIDING, "white-space", "text-align"}
 
 _NOISE = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
 _CONDITION = re.compile(r"@(?:media(?!\s*+(?:only\s++)?print\b[^,]*+\Z)|supports|container|layer)\b", re.IGNORECASE)
@@ -135,8 +137,12 @@ def _declarations(css: str) -> Iterator[tuple[str, str, bool]]:
     """Each property that matters to text, its value, and whether that is marked important."""
     for name, _, value in (declaration.partition(":") for declaration in css.lower().split(";")):
         text, mark, _ = value.partition("!")
-        if name.strip() in _PROPERTIES and text.strip():
-            yield name.strip(), text.strip(), bool(mark)
+        name, text = name.strip(), text.strip()
+        if text and name in _PROPERTIES:
+            yield name, text, bool(mark)
+        elif name in ("list-style", "list-style-type") and (known := LIST_STYLES.intersection(text.split())):
+            # Beside a style, the shorthand's "none" is about the marker's image.
+            yield "list-style-type", min(known - {"none"}, default="none"), bool(mark)
 
 
 def _without_arguments(selectors: str) -> str:

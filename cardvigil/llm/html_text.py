@@ -15,6 +15,7 @@ from pyspark.sql.types import BinaryType
 from cardvigil.llm.batches import per_value
 from cardvigil.llm.columns import named, text_of
 from cardvigil.llm.html_charset import decode_page
+from cardvigil.llm.html_markers import marker
 from cardvigil.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, visible_tree
 
 COLUMN_GAP = 2
@@ -29,6 +30,9 @@ _BREAKS = dict.fromkeys(BLOCKS | CELLS | {"caption", "legend", "option", "tr"},
     HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}, 2
 )
 _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table", "table-row")
+_KEEPS_SPACES = ("pre", "pre-wrap", "break-spaces")
+# The share of a cell's spare room that goes before its text.
+_LEADING_ROOM = {"center": 0.5, "right": 1.0, "end": 1.0}
 _SPACE_RUN = re.compile("  +")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
@@ -54,8 +58,9 @@ def render(html: str) -> str:
     """The visible text of one page.
 
     White space collapses except where the page preserves it. Blocks start a line; paragraphs, headings,
-    lists and tables stand between empty lines. List items get a dash or their number and are indented
-    by depth. Table cells are padded so that columns line up.
+    lists and tables stand between empty lines. List items get a dash or their number, in the list's
+    style, and are indented by depth. Table cells are padded so that columns line up, to the left unless
+    the page aligns them otherwise. Fields and buttons show their values.
     """
     return "\n".join(_lines(visible_tree(html)))
 
@@ -82,19 +87,25 @@ class _Flow:
             self._write(words)
             self._owes_space = text.endswith(" ")
 
-    def verbatim(self, text: str) -> None:
+    def text(self, text: str, white_space: str) -> None:
+        """Add a text under a value of the ``white-space`` property."""
+        if white_space not in _KEEPS_SPACES and white_space != "pre-line":
+            self.words(text)
+            return
         for number, line in enumerate(text.split("\n")):
             if number:
                 self.newline()
-            if line:
+            if white_space == "pre-line":
+                self.words(line)
+            elif line:
                 self._write(line)
 
-    def block(self, lines: list[str], marker: str = "") -> None:
-        """Finished lines: the first behind a marker, the others indented as far."""
+    def block(self, lines: list[str], lead: str = "") -> None:
+        """Finished lines: the first behind ``lead``, the others indented as far."""
         self.margin(1)
         if lines:
             self._settle()
-            self._lines += [marker + lines[0], *(line and " " * len(marker) + line for line in lines[1:])]
+            self._lines += [lead + lines[0], *(line and " " * len(lead) + line for line in lines[1:])]
 
     def finish(self) -> list[str]:
         self._end_line()
@@ -121,14 +132,21 @@ class _Flow:
 def _lines(element: Element) -> list[str]:
     """The content of an element, laid out on its own."""
     flow = _Flow()
-    for child in element.children:
-        _lay_out(child, element, flow)
+    _lay_out_children(element, flow)
     return flow.finish()
 
 
+def _lay_out_children(parent: Element, flow: _Flow) -> None:
+    if parent.tag in LISTS:
+        _lay_out_list(parent, flow)
+    else:
+        for child in parent.children:
+            _lay_out(child, parent, flow)
+
+
 def _lay_out(node: Element | str, parent: Element, flow: _Flow) -> None:
     if isinstance(node, str):
-        (flow.verbatim if parent.keeps_spaces else flow.words)(node)
+        flow.text(node, parent.white_space)
         return
     breaks = _breaks(node, parent)
     flow.margin(breaks)
@@ -136,20 +154,24 @@ def _lay_out(node: Element | str, parent: Element, flow: _Flow) -> None:
         flow.newline()
     elif node.tag == "table":
         _lay_out_table(node, flow)
-    elif node.tag == "ol":
-        _lay_out_numbered(node, flow)
-    elif node.tag == "li" and breaks:
-        flow.block(_lines(node), "- ")
+    elif _is_item(node):
+        flow.block(_lines(node), "" if node.list_style == "none" else "- ")
     elif node.tag in ("blockquote", "dd") or node.tag in LISTS and parent.tag in LISTS:
         flow.block(_lines(node), "  ")
+    elif node.display == "table-cell" or parent.display in ("inline-flex", "inline-grid"):
+        flow.words(" ")
+        _lay_out_children(node, flow)
+        flow.words(" ")
     else:
-        for child in node.children:
-            _lay_out(child, node, flow)
+        _lay_out_children(node, flow)
     flow.margin(breaks)
 
 
 def _breaks(element: Element, parent: Element) -> int:
-    if element.display.startswith("inline"):
+    # Each child of a flex or grid container is a block, whatever it says itself.
+    if parent.display in ("flex", "grid"):
+        return _BREAKS.get(element.tag, 1)
+    if element.display.startswith("inline") or element.display == "table-cell":
         return 0
     if element.tag in LISTS and (parent.tag == "li" or parent.tag in LISTS):
         return 1
@@ -165,13 +187,17 @@ def _integer(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _lay_out_numbered(items: Element, flow: _Flow) -> None:
+def _is_item(node: Element | str) -> bool:
+    return _is(node, "li") and node.display in ("", "list-item")
+
+
+def _lay_out_list(items: Element, flow: _Flow) -> None:
     step = -1 if "reversed" in items.attributes else 1
-    number = _integer(items, "start", 1 if step > 0 else sum(_is(child, "li") for child in items.children))
+    number = _integer(items, "start", 1 if step > 0 else sum(map(_is_item, items.children)))
     for child in items.children:
-        if _is(child, "li"):
+        if _is_item(child):
             number = _integer(child, "value", number)
-            flow.block(_lines(child), f"{number}. ")
+            flow.block(_lines(child), marker(child.list_style, number))
             number += step
         else:
             _lay_out(child, items, flow)
@@ -181,6 +207,7 @@ class _Cell(NamedTuple):
     column: int
     span: int
     lines: list[str]
+    alignment: str
 
 
 def _lay_out_table(table: Element, flow: _Flow) -> None:
@@ -201,10 +228,13 @@ def _lay_out_table(table: Element, flow: _Flow) -> None:
         pieces = [[] for _ in range(max((len(cell.lines) for cell in row), default=0))]
         used = [0] * len(pieces)
         for cell in row:
+            room = starts[cell.column + cell.span] - starts[cell.column] - COLUMN_GAP
             for number, line in enumerate(cell.lines):
-                padding = max(starts[cell.column] - used[number], COLUMN_GAP if used[number] else 0)
+                width = _width(line)
+                start = starts[cell.column] + int(max(room - width, 0) * _LEADING_ROOM.get(cell.alignment, 0))
+                padding = max(start - used[number], COLUMN_GAP if used[number] else 0)
                 pieces[number].append(" " * padding + line)
-                used[number] += padding + _width(line)
+                used[number] += padding + width
         lines += ["".join(line).rstrip(" ") for line in pieces]
     flow.block(lines)
 
@@ -219,7 +249,7 @@ def _place(rows: list[list[Element]]) -> Iterator[list[_Cell]]:
                 column += reaching_down[column][1]
             span = min(max(_integer(cell, "colspan", 1), 1), MAX_SPANNED_COLUMNS)
             reaching_down[column] = number + (_integer(cell, "rowspan", 1) or len(rows)), span
-            placed.append(_Cell(column, span, _lines(cell)))
+            placed.append(_Cell(column, span, _lines(cell), cell.alignment))
             column += span
         yield placed
 
@@ -227,7 +257,7 @@ def _place(rows: list[list[Element]]) -> Iterator[list[_Cell]]:
 def _column_starts(cells: list[_Cell]) -> list[int]:
     """Where each column begins. A spanning cell widens its last column if those it spans are too narrow."""
     widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
-    for column, span, lines in sorted((cell for cell in cells if cell.lines), key=lambda cell: cell.span):
+    for column, span, lines, _ in sorted((cell for cell in cells if cell.lines), key=lambda cell: cell.span):
         needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + COLUMN_GAP
         widths[column + span - 1] += max(needed - sum(widths[column : column + span]), 0)
     return list(accumulate(widths, initial=0))

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from html import unescape
 from itertools import pairwise
 
+from cardvigil.llm.html_markers import LIST_TYPES
 from cardvigil.llm.html_styles import HIDING, Cascade, Context
 
 # Classes of elements, as the HTML standard defines them.
@@ -24,9 +25,10 @@ _VOID = frozenset("area base br col embed frame hr img input link meta param sou
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _PREFORMATTED = frozenset("listing plaintext pre textarea xmp".split())
 _NEVER_SHOWN = frozenset(
-    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title
-    video""".split()
+    """annotation annotation-xml audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script
+    style template title video""".split()
 )
+_INPUTS_WITH_TEXT = frozenset("button email number reset search submit tel text url".split())
 _SCOPES = CELLS | {"caption", "object", "table", "template"}
 
 # A start tag ends the innermost open element among the first tags, unless one of the second lies within that.
@@ -60,11 +62,15 @@ _SCRIPT_MARK = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.IGNORECASE | r
 class Element:
     """An element, its ``children`` (elements and texts), and how it shows them."""
 
-    __slots__ = ("tag", "attributes", "children", "is_displayed", "is_visible", "keeps_spaces", "display", "context")
+    __slots__ = (
+        "tag", "attributes", "children", "context",
+        "is_displayed", "is_visible", "display", "white_space", "list_style", "alignment",
+    )
 
     def __init__(self, tag: str, attributes: dict[str, str]):
         self.tag, self.attributes, self.children = tag, attributes, []
-        self.is_displayed, self.is_visible, self.keeps_spaces, self.display = True, True, False, ""
+        self.is_displayed, self.is_visible, self.display = True, True, ""
+        self.white_space, self.list_style, self.alignment = "normal", "disc", ""
 
     @property
     def is_folded(self) -> bool:
@@ -133,6 +139,12 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
 
+def _input_text(attributes: dict[str, str]) -> str:
+    """What a field or button shows, set off from its neighbours."""
+    shown = attributes.get("value") or attributes.get("placeholder")
+    return f" {_decode(shown)} " if shown and (attributes.get("type") or "text").lower() in _INPUTS_WITH_TEXT else ""
+
+
 def _style_sheets(tokens: Iterable[tuple[str, str, str]]) -> Iterator[str]:
     for (_, _, source), (kind, tag, sheet) in pairwise(tokens):
         if kind == "text" and tag == "style":
@@ -181,6 +193,8 @@ class _TreeBuilder:
             if tag in HEADINGS and self._stack[-1].tag in HEADINGS:
                 self._unwind(len(self._stack) - 1)
         self._open(tag, _attributes(source))
+        if tag == "input":
+            self.text(_input_text(self._stack[-1].attributes))
         if tag in _VOID or source.endswith("/") and self._innermost(("svg", "math")):
             self._unwind(len(self._stack) - 1)
 
@@ -264,7 +278,14 @@ class _TreeBuilder:
             and style.get("opacity") not in HIDING["opacity"]
             and (tag == "summary" or not parent.is_folded)
         )
-        visibility, spaces = style.get("visibility", "inherit"), style.get("white-space", "inherit")
+        visibility = style.get("visibility", "inherit")
         element.is_visible = parent.is_visible if visibility == "inherit" else visibility not in HIDING["visibility"]
-        inherits_spaces = spaces == "inherit" and (parent.keeps_spaces or tag in _PREFORMATTED)
-        element.keeps_spaces = inherits_spaces or spaces.startswith(("pre", "break-spaces"))
+        white_space = style.get("white-space", "pre" if tag in _PREFORMATTED else "inherit")
+        element.white_space = parent.white_space if white_space == "inherit" else white_space
+
+        list_style = "decimal" if tag == "ol" else "disc" if tag in LISTS else parent.list_style
+        if tag in ("ol", "li"):
+            list_style = LIST_TYPES.get(attributes.get("type"), list_style)
+        element.list_style = style.get("list-style-type", list_style)
+        if tag in _TABLE_PARTS:
+            element.alignment = style.get("text-align") or attributes.get("align", "").lower() or parent.alignment

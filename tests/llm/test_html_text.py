@@ -67,6 +67,38 @@ PAGES = {
     "nested lists": ("<ul><li>a<ul><li>b<li>c<br>d</ul><li>e</ul>f", "- a\n  - b\n  - c\n    d\n- e\n\nf"),
     "numbered lists": ("<ol start=9><li>a<li hidden>x<li>b<br>c<li value=2>d</ol>", "9. a\n10. b\n    c\n2. d"),
     "reversed lists": ("<ol reversed><li>a<li>b</ol>", "2. a\n1. b"),
+    "lettered lists": ("<ol type=A start=26><li>a<li>b<li type=a value=703>c</ol>", "Z. a\nAA. b\naaa. c"),
+    "roman lists": (
+        "<ol style='list-style: none lower-roman' start=0><li>a<li value=1994>b<li value=4000>c</ol>",
+        "0. a\nmcmxciv. b\n4000. c",
+    ),
+    "lists without markers": (
+        "<style>.menu {list-style:none}</style><ul class=menu><li>a<ul><li>b</ul></ul>"
+        "<ol><li style=display:block>c<li>d</ol>",
+        "a\n- b\n\nc\n1. d",
+    ),
+    "lists straight within lists": ("<ul style=list-style-type:decimal><li>a</li><ol><li>b</ol></ul>", "1. a\n  1. b"),
+    "flex and grid items don't run together": (
+        "<nav style=display:flex><a>Home</a><a>News</a></nav><b style=display:inline-grid><i>a</i><i>b</i></b>",
+        "Home\nNews\na b",
+    ),
+    "cells by style": (
+        "<style>.r {display:table-row} .r > * {display:table-cell}</style>"
+        "<div class=r><b>a</b><b>b</b></div><div class=r><div>c</div><div>d</div></div>",
+        "a b\nc d",
+    ),
+    "only lines are kept": ("<div style=white-space:pre-line> a   b \n  <b>c\n\nd</b></div>", "a b\nc\n\nd"),
+    "fields and buttons": (
+        "a<input placeholder=Find><input type=hidden value=x><input type=password value=x><input hidden value=x>"
+        "<input type=Submit value='Go &amp; see'>b",
+        "a Find Go & see b",
+    ),
+    "formulas show once": ("<math><semantics><mi>y</mi><annotation>x</annotation></semantics></math>", "y"),
+    "aligned cells": (
+        "<table><tr><td>apple<td>1000<tr align=right><td style=text-align:center>b<td>7"
+        "<tr><td colspan=2 align=RIGHT>sum</table>",
+        "apple  1000\n  b       7\n        sum",
+    ),
     "definitions and quotes": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d<p>e</blockquote>", "a\n  b\nc\n\n  d\n\n  e"),
     "implied rows and cells": (
         "<table><th>Name<th>N<tr><td>Aa<td>10<tr><td><td>7</table>",
