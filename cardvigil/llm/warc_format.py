@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator, Mapping
@@ -15,6 +16,8 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _RECORD_END = b"\r\n\r\n"
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_CHUNK_SIZE = re.compile(rb"0*([0-9A-Fa-f]{1,15})")
+_CHUNK_SIZE_BYTES = 64
 
 
 class _Damage(Exception):
@@ -107,7 +110,7 @@ def _read_record(stream: BinaryIO, record: dict, keep_payload: bool) -> None:
     record["headers"] = headers
     if (remaining := _number(headers.get("content-length", ""))) is None:
         raise _Damage("bad_length")
-    block_digest, payload_digest = (_Digest(headers.get(f"warc-{part}-digest", "")) for part in ("block", "payload"))
+    block_digest = _Digest(headers.get("warc-block-digest", ""))
 
     http_headers = {}
     if headers.get("content-type", "").lower().startswith("application/http"):
@@ -117,11 +120,11 @@ def _read_record(stream: BinaryIO, record: dict, keep_payload: bool) -> None:
         record["http_line"], http_headers = _parse_head(http_head)
         record["http_headers"] = http_headers
 
-    payload_bytes, parts = remaining, []
+    payload_bytes, parts, payload_digests = remaining, [], _payload_digests(headers, http_headers)
     while remaining and (part := stream.read(min(remaining, _READ_BYTES))):
         remaining -= len(part)
-        block_digest.update(part)
-        payload_digest.update(part)
+        for digest in (block_digest, *payload_digests):
+            digest.update(part)
         if keep_payload:
             parts.append(part)
     if remaining or stream.read(len(_RECORD_END)) != _RECORD_END:
@@ -133,10 +136,24 @@ def _read_record(stream: BinaryIO, record: dict, keep_payload: bool) -> None:
     record["payload"] = b"".join(parts) if keep_payload and not is_revisit else None
     if block_digest.is_wrong():
         record["problem"] = "bad_block_digest"
-    elif not is_revisit and payload_digest.is_wrong():
+    elif payload_digests and all(digest.is_wrong() for digest in payload_digests):
         record["problem"] = "bad_payload_digest"
 
 
+def _payload_digests(headers: Mapping[str, str], http_headers: Mapping[str, str]) -> list[_Digest]:
+    """The readings of a record's payload digest, of which one must hold.
+
+    The standard digests a chunked body without its framing, but many crawlers digest it as it was sent.
+    The digest of a revisit or of a segment covers bytes in other records, and can't be checked here.
+    """
+    label = headers.get("warc-payload-digest")
+    if not label or headers.get("warc-type") == "revisit" or "warc-segment-number" in headers:
+        return []
+    if "chunked" in http_headers.get("transfer-encoding", "").lower():
+        return [_Digest(label), _ChunkDigest(label)]
+    return [_Digest(label)]
+
+
 def _read_head(stream: BinaryIO, limit: int) -> bytes:
     """The lines up to and including the first empty one, but no more than ``limit`` bytes."""
     lines = []
@@ -180,3 +197,30 @@ class _Digest:
             return False
         digest = self._hash.digest()
         return self._expected not in (digest.hex(), b32encode(digest).decode().lower().rstrip("="))
+
+
+class _ChunkDigest(_Digest):
+    """Checks only the data of a chunked HTTP body, wherever the updates cut it."""
+
+    def __init__(self, label: str):
+        super().__init__(label)
+        self._line, self._owed, self._has_ended = b"", 0, False
+
+    def update(self, data: bytes) -> None:
+        stream = io.BytesIO(data)
+        while not self._has_ended and (part := stream.read(self._owed) if self._owed else stream.readline()):
+            if self._owed:
+                super().update(part)
+                self._owed -= len(part)
+            else:
+                self._line = (self._line + part)[:_CHUNK_SIZE_BYTES]
+                if part.endswith(b"\n"):
+                    self._end_line()
+
+    def _end_line(self) -> None:
+        """An empty line closes a chunk. Any other gives the size of the next, or ends the data."""
+        if self._line.strip():
+            size = _CHUNK_SIZE.match(self._line)
+            self._owed = int(size[1], 16) if size else 0
+            self._has_ended = not self._owed
+        self._line = b""
