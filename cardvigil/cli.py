@@ -119,6 +119,7 @@ def _options(args: Namespace) -> NightlyOptions:
         last_file_only=args.last_file_only,
         strict=args.strict,
         dates_per_load=args.dates_per_load,
+        reread_since=args.reread_since,
     )
 
 
@@ -146,6 +147,7 @@ def _parser() -> ArgumentParser:
     inbox.add_argument("--strict", action="store_true", help="stop at any violation instead of quarantining")
     inbox.add_argument("--last-file-only", action="store_true", help="read one file per feed and date")
     inbox.add_argument("--dates-per-load", type=int, help="all dates at once by default")
+    inbox.add_argument("--reread-since", type=date.fromisoformat, help="compare all files from this date on by content")
 
     parser = ArgumentParser(prog="cardvigil", description=__doc__)
     commands = parser.add_subparsers(required=True)

@@ -2,6 +2,7 @@
 
 Files stay in the inbox. The file log holds the size, stamp and content digest with which each was last
 consumed. A file whose size or stamp differs is read, once, and is loaded if its digest differs too.
+Where senders' tools preserve modification times, the files from some date on can be read in any case.
 
 A load begins by claiming its files and ends by entering them in the file log. A run that finds a claim
 without its entry completes that load, with the same files, before it takes new ones.
@@ -17,7 +18,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.times import is_one_of
+from cardvigil.functions.times import day_literal, is_one_of
 from cardvigil.runtime.frames import distinct_days, summarize
 from cardvigil.runtime.scratch import materialize
 from cardvigil.sources.inbox import Inbox
@@ -25,6 +26,7 @@ from cardvigil.sources.manifest import classify, file_patterns
 from cardvigil.warehouse.layout import Warehouse
 
 _READY = "status = 'ready'"
+_LOOKS_NEW = "NOT (size_bytes <=> known.size_bytes AND stamp <=> known.stamp)"
 
 # By default Parquet weighs its buffers only after a hundred rows or more, and a row here holds a whole block.
 _LARGE_CELLS = {
@@ -52,7 +54,9 @@ class Intake:
     newest_day: date | None
 
 
-def intakes(warehouse: Warehouse, inbox: Inbox, dates_per_load: int | None = None) -> Iterator[Intake]:
+def intakes(
+    warehouse: Warehouse, inbox: Inbox, dates_per_load: int | None = None, reread_since: date | None = None
+) -> Iterator[Intake]:
     """The loads to do, in calendar order. Each must be `consume`d before the next one claims its files."""
     claims = warehouse.file_claims
     for load_id in claims.writes[-1:]:
@@ -63,9 +67,9 @@ def intakes(warehouse: Warehouse, inbox: Inbox, dates_per_load: int | None = Non
 
     last_seen = "max_by(struct(size_bytes, stamp, digest), entry_no) AS known"
     known = summarize(warehouse.file_log.read(), ["file_path"], last_seen)
-    candidates = classify(inbox.listing().join(known, "file_path", "left"), file_patterns(warehouse.feeds)).where(
-        "NOT (size_bytes <=> known.size_bytes AND stamp <=> known.stamp)"
-    )
+    listed = classify(inbox.listing().join(known, "file_path", "left"), file_patterns(warehouse.feeds))
+    is_reread = f"{_READY} AND batch_date >= {day_literal(reread_since)}" if reread_since else "false"
+    candidates = listed.where(f"{_LOOKS_NEW} OR {is_reread}")
     blocks = materialize(inbox.contents(candidates.where(_READY)), _LARGE_CELLS)
     digest = "sha2(to_json(sort_array(collect_list(struct(block_no, sha2(file_bytes, 256))))), 256) AS content"
     files = materialize(
@@ -74,14 +78,15 @@ def intakes(warehouse: Warehouse, inbox: Inbox, dates_per_load: int | None = Non
         .withColumn("digest", F.expr("nvl(content, string(size_bytes))"))
         .withColumn("status", F.expr("IF(digest = known.digest, 'unchanged', status)"))
         .withColumn("due", F.expr(f"IF({_READY}, batch_date, NULL)"))
+        .where(f"{_LOOKS_NEW} OR {_READY}")
     )
     found = files.select("status", "due").distinct().collect()
     if all(status == "unchanged" for status, _ in found):
         if found:
             consume(warehouse, files)
         return
-    if ("unchanged", None) in found:
-        blocks = blocks.join(files.where("status = 'unchanged'"), "file_path", "left_anti")
+    if reread_since or ("unchanged", None) in found:
+        blocks = blocks.join(files.where(_READY), "file_path", "left_semi")
     days = sorted(day for _, day in found if day)
     # Strays, and files that were merely touched, go with the first load.
     for number, taken in enumerate(batched(days, dates_per_load or len(days)) if days else [()]):

@@ -45,6 +45,8 @@ class NightlyOptions:
         strict: Stop at a delivery with any violation instead of quarantining its bad rows.
         dates_per_load: How many dates one load takes; by default all. Results are the same, but
             smaller loads repeat less work after a failure.
+        reread_since: Compare the content of all files dated from this day on. That finds corrections
+            which keep both size and modification time, at the cost of reading those files in every run.
         on_step: Called when a load is ``stored``, ``reported`` and ``finished``.
     """
 
@@ -54,6 +56,7 @@ class NightlyOptions:
     last_file_only: bool = False
     strict: bool = False
     dates_per_load: int | None = None
+    reread_since: date | None = None
     on_step: Callable[[str, Load], None] = _log_step
 
 
@@ -84,7 +87,7 @@ def run_nightly(
     prepare = once(lambda: together(spark, sync, warehouse.marks.seed))
 
     def load_inbox() -> None:
-        for intake in intakes(warehouse, inbox, options.dates_per_load):
+        for intake in intakes(warehouse, inbox, options.dates_per_load, options.reread_since):
             with scratch_scope(spark):
                 load = _store_files(warehouse, intake, options)
                 options.on_step("stored", load)

@@ -1,6 +1,7 @@
 """Whole nights: against SQL over the parsed inbox, and through failures, late files and reruns."""
 
 import json
+import os
 from pathlib import Path
 from queue import Queue
 
@@ -202,6 +203,23 @@ def test_a_correction_of_equal_size_is_loaded_and_a_touched_file_is_not(spark, w
     assert {name for name, ids in writes(warehouse).items() if ids != before[name]} == {"meta_file_log"}
 
 
+def test_rereading_finds_a_correction_that_keeps_size_and_modification_time(spark, warehouse, tmp_path):
+    def run(when, options=None):
+        write_files(tmp_path / "inbox", transactions(5, (1, when, 5, "SUCCESS", "T1")))
+        for path in (tmp_path / "inbox").rglob("*.txt"):
+            os.utime(path, (1e9, 1e9))
+        run_nightly(spark, str(tmp_path / "inbox"), None, warehouse.location, day(20), options)
+        return writes(warehouse)
+
+    write_files(tmp_path / "inbox", transactions(5, (2, "2024-02-36 12:00:00", 5, "SUCCESS", "T1"), office="other"))
+    first = run("2024-02-35 12:00:00")
+    quarantined = rows_of(warehouse.quarantine.read())
+    assert run("2024-02-05 12:00:00", NightlyOptions(reread_since=day(6))) == first
+    corrected = run("2024-02-05 12:00:00", NightlyOptions(reread_since=day(5)))
+    assert warehouse.transactions.read().count() == 1 and rows_of(warehouse.quarantine.read()) == quarantined
+    assert run("2024-02-05 12:00:00", NightlyOptions(reread_since=day(5))) == corrected
+
+
 def test_a_watch_that_broke_off_resumes_and_then_keeps_watching(spark, warehouse, tmp_path):
     def watch(on_step, every=None):
         arguments = (str(tmp_path / "inbox"), lambda: one_client_bank(spark, day(1)), warehouse.location, day(20))
