@@ -7,6 +7,11 @@ and repeated values; in short, a row is only ever removed for the reason that it
 
 from __future__ import annotations
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +20,11 @@ from cardvigil.llm.jaccard import drop_near_duplicates
 from cardvigil.llm.mixing import plan_mix, rotate_schedules, training_order, with_steps, word_count
 from cardvigil.llm.queries import CURRICULUM, table, toxicity_lexicon
 from cardvigil.llm.secret_scan import redact_secrets
+from cardvigil.llm.stages import files_digest, run_stages
 from cardvigil.llm.tokenization import Tokenizer
 from cardvigil.llm.toxicity import drop_toxic
 from cardvigil.runtime.scratch import Passes
+from cardvigil.runtime.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +74,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def prepare(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like `run`, but keep each result in ``output``. Called again, it goes on after the last finished stage."""
+    docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(docs, stages, output, inputs=f"{files_digest(docs)} {files_digest(labels)}")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into token ids in training order.")
+    parser.add_argument("--tables", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a run which is to go on")
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cardvigil").setLevel(logging.INFO)
+    prepare(build_session(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -44,6 +44,14 @@ def test_an_empty_corpus_passes_through(spark):
     assert not any(stage_results(spark, small_frame(spark, [], DOCUMENT)).values())
 
 
+def test_the_command_line_keeps_every_stage_and_ends_like_a_plain_run(spark, tmp_path):
+    corpus_pipeline.main(["--tables", data_folder("sf0.001"), "--output", str(tmp_path)])
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == len(corpus_pipeline.STAGES)
+    results = spark.read.parquet(f"{tmp_path}/5-tokenization"), corpus_pipeline.run(spark, data_folder("sf0.001"))
+    kept, plain = (result.orderBy("step").collect() for result in results)
+    assert kept == plain != []
+
+
 def test_the_sample_corpus_comes_out_clean(spark):
     rows = Tokenizer.load().decode(corpus_pipeline.run(spark, data_folder("sf0.01"))).collect()
     texts = {row.doc_id: row.text for row in rows}
