@@ -10,7 +10,8 @@ After Teflioudi et al., "LEMP" (2015), and Li et al., "FEXIPRO" (2017):
 
 The collection is cut into blocks by length. All queries search the block of the longest vectors
 first, which gives each a floor, and then only the blocks that can reach that floor. A task holds one
-block of vectors and one batch of queries, so neither side needs to fit anywhere as a whole.
+block of vectors and one batch of queries, so neither side needs to fit anywhere as a whole. A
+block is shuffled once per batch of its own visitors, and not at all if every query prunes it.
 """
 
 from __future__ import annotations
@@ -82,19 +83,17 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, exclude_own: bool, n
     if not n_queries or not n_vectors:
         return empty_frame(vectors.sparkSession, {"query_id": "long", "rank": "int", "vec_id": "long", "score": number})
     width = max(width, query_width, 1)
-    n_batches, n_blocks = (-(-rows // max(limit // width, 1)) for rows in (n_queries, n_vectors))
+    rows_per_tile = max(limit // width, 1)
     rotation, head = _principal_axes(vectors, width)
 
-    by_length = vectors.repartitionByRange(n_blocks, F.desc("norm"), "id")
+    by_length = vectors.repartitionByRange(-(-n_vectors // rows_per_tile), F.desc("norm"), "id")
     blocks = materialize(by_length.withColumn("block", F.spark_partition_id()))
 
     def search_tile(asking: pa.Table, block: pa.Table) -> pa.Table:
         return _scan_block(asking, block, rotation, head, k, exclude_own)
 
     def hits(visits: DataFrame, visited: DataFrame) -> DataFrame:
-        batch = f"int(pmod(xxhash64(id), {n_batches})) AS batch"
-        left = visits.selectExpr("block AS visit", batch, "id AS query_id", "vector AS query", "floor")
-        right = visited.selectExpr("block", f"explode(sequence(0, {n_batches - 1})) AS batch", "id", "vector")
+        left, right = _tile_sides(visits, visited, rows_per_tile)
         tiles = left.groupBy("visit", "batch").cogroup(right.groupBy("block", "batch"))
         return tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {number}")
 
@@ -114,6 +113,16 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, exclude_own: bool, n
     return _ranked(hits(visits, blocks.where("block > 0")).unionByName(first.drop("rank")), k)
 
 
+def _tile_sides(visits: DataFrame, blocks: DataFrame, rows_per_tile: int) -> tuple[DataFrame, DataFrame]:
+    """Each block's visitors, dealt into batches of about ``rows_per_tile``, and a copy of the block for each batch."""
+    demand = materialize(summarize(visits, ["block"], f"int(ceil(count(*) / {rows_per_tile})) AS batches"))
+    asking = visits.join(demand, "block").selectExpr(
+        "block AS visit", "int(pmod(xxhash64(id), batches)) AS batch", "id AS query_id", "vector AS query", "floor"
+    )
+    copies = "explode(sequence(0, batches - 1)) AS batch"
+    return asking, blocks.join(demand, "block").selectExpr("block", copies, "id", "vector")
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")

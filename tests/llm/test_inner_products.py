@@ -46,6 +46,14 @@ def test_most_pairs_are_never_scored(monkeypatch):
     assert sum(scored) < 0.02 * 100 * 5000
 
 
+def test_a_block_is_copied_only_as_often_as_its_visitors_need(spark):
+    blocks = spark.range(3).selectExpr("int(id) AS block", "id", "array(id) AS vector")
+    visits = spark.range(41).selectExpr("int(id DIV 40) AS block", "id", "array(id) AS vector", "0D AS floor")
+    asking, copies = inner_products._tile_sides(visits, blocks, rows_per_tile=10)
+    assert rows_of(copies, "block") == {(0,): 4, (1,): 1} and rows_of(asking, "visit") == {(0,): 40, (1,): 1}
+    assert rows_of(asking, "visit", "batch").keys() <= rows_of(copies, "block", "batch").keys()
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (2, [-9.0]), (3, []), (4, None), (None, [9.0, 9.0])]
     rows += [(5, [1.0, None]), (6, [float("nan"), 1.0]), (7, [float("inf"), 1.0]), (8, [1e200, 1.0])]
