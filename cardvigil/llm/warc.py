@@ -28,6 +28,7 @@ from cardvigil.runtime.filesystem import Folder
 from cardvigil.runtime.frames import summarize
 from cardvigil.runtime.scratch import materialize
 
+_FILES_PER_TASK = 8
 _PAGE_URN = "urn:x-page:"
 # The standard's name for a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -65,8 +66,10 @@ def read_archives(files: DataFrame, keep_payloads: bool = True) -> DataFrame:
     that is listed twice is read once; a null path, an empty file or an empty list gives no rows.
     """
     paths = files.select("path").dropna()
-    # Spark would merge the partitions of so small a table, but each row stands for a whole file.
-    tasks = max(1, min(paths.count(), 4 * files.sparkSession.sparkContext.defaultParallelism))
+    # Spark would merge the partitions of so small a table, but each row stands for a whole file. A task gets few
+    # files even while the cluster is still small, so that it can grow and a lost executor costs little.
+    count, cores = paths.count(), files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(count, 4 * cores), count // _FILES_PER_TASK)
     records = (
         paths.distinct().repartition(tasks).mapInArrow(partial(_read_files, keep_payloads), from_arrow_schema(_RECORDS))
     )

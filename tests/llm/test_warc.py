@@ -34,6 +34,11 @@ def outcomes(*members):
     return [record.get("problem") or record["payload"] for record in read_records(io.BytesIO(b"".join(members)))]
 
 
+def test_the_number_of_reading_tasks_grows_with_the_files_and_not_with_the_cluster(spark):
+    files = spark.range(8000).selectExpr("concat('file:///crawl/', id, '.warc.gz') AS path")
+    assert "RoundRobinPartitioning(1000)" in read_archives(files)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_the_length_frames_a_record():
     payloads = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", resource(b"inner"), Random(1).randbytes(300_000)]
     members = [resource(payload) for payload in payloads * 2]
