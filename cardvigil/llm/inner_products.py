@@ -97,7 +97,8 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, exclude_own: bool, n
         tiles = left.groupBy("visit", "batch").cogroup(right.groupBy("block", "batch"))
         return tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {number}")
 
-    opening = queries.selectExpr("*", "0 AS block", "double('-inf') AS floor")
+    # Stored, since Spark would fold a constant block away and leave the join on it without a key.
+    opening = materialize(queries.selectExpr("*", "0 AS block", "double('-inf') AS floor"))
     first = materialize(_ranked(hits(opening, blocks.where("block = 0")), k))
     reach = materialize(summarize(blocks.where("block > 0"), ["block"], "max(norm) AS longest"))
     if not (last_block := reach.selectExpr("max(block)").first()[0]):

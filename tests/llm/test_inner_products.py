@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cardvigil.llm import inner_products, queries
 from cardvigil.llm.inner_products import top_inner_products
@@ -54,6 +55,19 @@ def test_a_block_is_copied_only_as_often_as_its_visitors_need(spark):
     assert rows_of(asking, "visit", "batch").keys() <= rows_of(copies, "block", "batch").keys()
 
 
+def test_every_join_of_the_search_has_a_key(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    vectors = table(spark, [(number, [number, 1]) for number in range(20)])
+    top_inner_products(vectors, vectors, k=2, values_per_block=20)
+    assert plans and not any("NestedLoopJoin" in plan or "CartesianProduct" in plan for plan in plans)
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (2, [-9.0]), (3, []), (4, None), (None, [9.0, 9.0])]
     rows += [(5, [1.0, None]), (6, [float("nan"), 1.0]), (7, [float("inf"), 1.0]), (8, [1e200, 1.0])]
