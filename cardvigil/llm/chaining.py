@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 EDIT_PENALTY = 3
 """An alignment scores one for each word that it advances, less this for each edit."""
 
@@ -113,6 +115,30 @@ def align(words: list[int], source: list[int], matches: Sequence[Match]) -> Iter
             yield Alignment(start, stop, source_start, source_stop, edits)
 
 
+def accepted_parts(
+    words: list[int], source: list[int], matches: Sequence[Match], accepts: Callable
+) -> Iterator[Alignment]:
+    """The longest stretches, from one match of an alignment to another, whose length and edits ``accepts`` takes."""
+    gaps = ((words[a.stop : b.start], source[a.source_stop : b.source_start]) for a, b in pairwise(matches))
+    edits = np.cumsum([0, *(_extend(*gap, bridging=True)[2] for gap in gaps)])
+    starts, source_starts, lengths = np.array([_widen(words, source, match) for match in matches]).T
+    stops, source_stops = starts + lengths, source_starts + lengths
+    for first, (start, source_start) in enumerate(zip(starts, source_starts, strict=True)):
+        spans = np.minimum(stops[first:] - start, source_stops[first:] - source_start)
+        if len(lasts := first + np.flatnonzero(accepts(spans, edits[first:] - edits[first]))):
+            last = lasts[stops[lasts].argmax()]
+            part = start, stops[last], source_start, source_stops[last], edits[last] - edits[first]
+            yield Alignment(*map(int, part))
+
+
+def _widen(words: list[int], source: list[int], match: Match) -> Match:
+    """A match with all the equal words before and after it."""
+    start, diagonal = match.start, match.source_start - match.start
+    while start > max(0, -diagonal) and words[start - 1] == source[start - 1 + diagonal]:
+        start -= 1
+    return Match(start, start + diagonal, _slide(words, source, match.stop, diagonal) - start)
+
+
 def _extend(words: list[int], source: list[int], bridging: bool) -> tuple[int, int, int]:
     """Align two sequences from their beginnings; gives the words used of each, and the edits.
 

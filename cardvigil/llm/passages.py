@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardvigil.llm.batches import flat_map, per_slice, per_value, slices
-from cardvigil.llm.chaining import Match, align, chain
+from cardvigil.llm.chaining import Match, accepted_parts, align, chain
 from cardvigil.llm.columns import named, one_row_per_id, text_of, unused_name
 from cardvigil.llm.words import hash_ngrams, hash_words
 from cardvigil.operators.bloom import likely_matches, sparse_left_join
@@ -52,6 +52,15 @@ class PassageSettings:
         if not 0 < 2 * self.seed_words - 1 <= self.min_words:
             raise ValueError("seed_words must lie between 1 and half of min_words")
 
+    @property
+    def edit_rate(self) -> float:
+        """The edits allowed per word, a hair more so that rounding rejects no passage right at the limit."""
+        return 1 - self.min_identity + 1e-12
+
+    def accepts(self, length: int | np.ndarray, edits: int | np.ndarray) -> bool | np.ndarray:
+        """Whether two ranges, the shorter of that length, make a passage."""
+        return (length >= self.min_words) & (edits <= self.edit_rate * length)
+
 
 def repeated_passages(
     documents: DataFrame, settings: PassageSettings = PassageSettings(), key: str = "doc_id", text: str = "text"
@@ -238,12 +247,17 @@ def _union(ranges: list[tuple[int, int]]) -> list[list[int]]:
 def _align(
     settings: PassageSettings, origin: pa.StructScalar, links: pa.ListScalar, *excerpts: pa.BinaryScalar
 ) -> Iterator[tuple]:
-    """The passages in one chain."""
+    """The passages in one chain. An alignment with too many edits still gives its parts that have few enough."""
     doc_id, source_id, offset, source_offset = origin.as_py().values()
     words, source = (np.frombuffer(excerpt.as_buffer(), _WORD_CODE).tolist() for excerpt in excerpts)
-    for start, stop, source_start, source_stop, edits in align(words, source, [Match(*it) for it in links.as_py()]):
-        length = min(stop - start, source_stop - source_start)
-        if length >= settings.min_words and length - edits >= settings.min_identity * length:
+    matches = [Match(*link) for link in links.as_py()]
+    starts = [match.start for match in matches]
+    for whole in align(words, source, matches):
+        parts = [whole]
+        if not settings.accepts(min(whole.stop - whole.start, whole.source_stop - whole.source_start), whole.edits):
+            inside = matches[bisect_left(starts, whole.start) : bisect_left(starts, whole.stop)]
+            parts = accepted_parts(words, source, inside, settings.accepts)
+        for start, stop, source_start, source_stop, edits in parts:
             ranges = offset + start, offset + stop, source_offset + source_start, source_offset + source_stop
             yield doc_id, source_id, *ranges, edits
 

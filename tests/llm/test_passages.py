@@ -30,6 +30,13 @@ def exactly_repeated_words(texts, size):
     return repeated
 
 
+def assert_real(passages, texts, size=50):
+    for row in passages:
+        own, source = texts[row.doc_id][row.start : row.stop], texts[row.source_id][row.source_start : row.source_stop]
+        assert row.source_id < row.doc_id and min(len(own), len(source)) >= size
+        assert edit_distance(own, source) <= row.edits <= 0.2 * min(len(own), len(source))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_first_chain_is_the_best_one(seed):
     random = Random(seed)
@@ -88,6 +95,21 @@ def test_fuzzy_passages_are_found_and_short_or_scattered_ones_are_not(spark):
     assert removed[0] == 0 and all(185 <= words <= 210 for words in removed[1:21]) and removed[21:] == [0, 0, 0]
 
 
+def test_a_repeat_is_found_although_the_template_around_it_differs_too_much(spark):
+    def filled(block, template, own):
+        lines = (prose(own + line, 12) + prose(template + line, 15) for line in range(12))
+        return block + [word for line in lines for word in line]
+
+    block, other = prose(1, 200), prose(2, 200)
+    changed = ["changed" if place % 40 == 20 else word for place, word in enumerate(other)]
+    texts = [filled(block, 100, 200), filled(block, 100, 300), filled(other, 400, 500), filled(changed, 400, 600)]
+    passages = repeated_passages(documents(spark, texts)).collect()
+
+    covered = {(row.doc_id, place) for row in passages for place in range(row.start, row.stop)}
+    assert covered >= exactly_repeated_words(texts, 50) | {(3, place) for place in range(200)}
+    assert_real(passages, texts)
+
+
 def test_cutting_keeps_the_rest_of_the_text_and_of_the_row(spark):
     passage, long = " ".join(prose(1, 50)), " ".join(prose(2, 200_000))
     rows = [(1, passage), (2, f"Ёж  é\n{passage.upper()}\n\tthe end "), (3, long), (4, long + " tail"), (5, None)]
