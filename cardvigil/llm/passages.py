@@ -6,6 +6,8 @@
 3. A document's anchors to one source are chained, and the chains aligned; see `chaining`.
 4. A passage could hide from that if still earlier documents hold all its fragments. The few windows
    where this is possible become seeds of full passage length, and are joined in the same way.
+5. That settles most repeats in linear work. The words that are left are searched against all earlier
+   holders of their seeds, so that holders of mere fragments hide no fuzzy passage; see `holders`.
 
 So every word of every exact repeat of at least ``min_words`` words is found.
 """
@@ -28,6 +30,8 @@ from pyspark.sql import functions as F
 from cardvigil.llm.batches import flat_map, per_slice, per_value, slices
 from cardvigil.llm.chaining import Match, accepted_parts, align, chain
 from cardvigil.llm.columns import named, one_row_per_id, text_of, unused_name
+from cardvigil.llm.holders import WORD_CODE, remaining_passages
+from cardvigil.llm.surroundings import Aligner
 from cardvigil.llm.words import hash_ngrams, hash_words
 from cardvigil.operators.bloom import likely_matches, sparse_left_join
 from cardvigil.operators.skew import splittable
@@ -35,7 +39,6 @@ from cardvigil.runtime.frames import summarize
 from cardvigil.runtime.scratch import materialize, materialize_job
 
 _WORD = re.compile(r"[^ \t-\r]+")
-_WORD_CODE = np.dtype("<u4")
 _RANGES = "doc_id long, source_id long, start int, stop int, source_start int, source_stop int"
 
 
@@ -114,9 +117,15 @@ def cut_repeated_passages(
 
 
 def _search(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    encode = per_slice(lambda some: (words.astype(_WORD_CODE).tobytes() for words in hash_words(some)), "binary")
+    encode = per_slice(lambda some: (words.astype(WORD_CODE).tobytes() for words in hash_words(some)), "binary")
     coded = materialize(texts.select("doc_id", encode("text").alias("words")))
+    found = materialize_job(texts.sparkSession, lambda: _from_first_holders(coded, settings))
+    remaining = remaining_passages(coded, found, Aligner(settings, settings.seed_words))
+    return _outermost(found.unionByName(remaining), settings)
 
+
+def _from_first_holders(coded: DataFrame, settings: PassageSettings) -> DataFrame:
+    """All exact repeats, and the fuzzy passages that the first holders of long seeds lead to."""
     anchors = _anchors(_seeds(coded.selectExpr("doc_id", "0 AS start", "words"), partial(_minimizers, settings)))
     by_document = summarize(anchors, ["doc_id"], "collect_list(struct(source_id, start, source_start)) AS anchors")
     leads = materialize(flat_map(by_document, partial(_leads, settings), f"{_RANGES}, matches array<array<int>>"))
@@ -138,7 +147,7 @@ def _search(texts: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _excerpt(start: str, stop: str, words: str = "words") -> str:
-    width = _WORD_CODE.itemsize
+    width = WORD_CODE.itemsize
     return f"substring({words}, {width} * {start} + 1, {width} * ({stop} - {start}))"
 
 
@@ -147,7 +156,7 @@ def _seeds(excerpts: DataFrame, pick: Callable[[np.ndarray], tuple[np.ndarray, n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[part] for batch in batches for part in slices(batch["words"])):
-            picked = [pick(np.frombuffer(words, _WORD_CODE)) for words in some["words"].to_pylist()]
+            picked = [pick(np.frombuffer(words, WORD_CODE)) for words in some["words"].to_pylist()]
             hashes, places = map(np.concatenate, zip(*picked, strict=True))
             counts = [len(seeds) for seeds, _ in picked]
             ids, offsets = (np.repeat(some[name].to_numpy(), counts) for name in ("doc_id", "start"))
@@ -249,7 +258,7 @@ def _align(
 ) -> Iterator[tuple]:
     """The passages in one chain. An alignment with too many edits still gives its parts that have few enough."""
     doc_id, source_id, offset, source_offset = origin.as_py().values()
-    words, source = (np.frombuffer(excerpt.as_buffer(), _WORD_CODE).tolist() for excerpt in excerpts)
+    words, source = (np.frombuffer(excerpt.as_buffer(), WORD_CODE).tolist() for excerpt in excerpts)
     matches = [Match(*link) for link in links.as_py()]
     starts = [match.start for match in matches]
     for whole in align(words, source, matches):

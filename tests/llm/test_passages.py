@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from cardvigil.llm import queries
+from cardvigil.llm import holders, queries
 from cardvigil.llm.chaining import Match, align, chain
 from cardvigil.llm.passages import PassageSettings, cut_repeated_passages, repeated_passages
 from tests.llm.corpus import cluttered, documents, edited, keyed, prose, sample
@@ -110,6 +110,22 @@ def test_a_repeat_is_found_although_the_template_around_it_differs_too_much(spar
     assert_real(passages, texts)
 
 
+def test_holders_of_fragments_hide_no_fuzzy_copy(spark):
+    passage = prose(1, 80)
+    texts = [passage[:40] + prose(2, 30), prose(3, 30) + passage[40:], passage, [*passage[:40], "new", *passage[41:]]]
+    assert list(map(tuple, repeated_passages(documents(spark, texts)).collect())) == [(3, 2, 0, 80, 0, 80, 1)]
+
+
+def test_a_source_is_found_among_more_holders_than_a_tile_takes_and_in_any_pass(spark, monkeypatch):
+    monkeypatch.setattr(holders, "WORDS_PER_PASS", 50_000)
+    lines, many = (prose(1, 28), prose(2, 28)), 2 * holders.TILE_SIZE + 100
+    texts = [prose(10 + n, 15) + lines[n % 2] + prose(10_000 + n, 15) for n in range(many)]
+    texts.insert(500, [*lines[0], "old", *lines[1]])
+    texts += [[*lines[0], "new", *lines[1]], [*lines[1], "old", *lines[0]], [*lines[1], "new", *lines[0]]]
+    passages = sorted(map(tuple, repeated_passages(documents(spark, texts)).collect()))
+    assert passages == [(many + 1, 500, 0, 57, 0, 57, 1), (many + 3, many + 2, 0, 57, 0, 57, 1)]
+
+
 def test_cutting_keeps_the_rest_of_the_text_and_of_the_row(spark):
     passage, long = " ".join(prose(1, 50)), " ".join(prose(2, 200_000))
     rows = [(1, passage), (2, f"Ёж  é\n{passage.upper()}\n\tthe end "), (3, long), (4, long + " tail"), (5, None)]
