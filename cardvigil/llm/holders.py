@@ -7,6 +7,7 @@ No seed is left out for being common; the pairs of a common one are dealt out in
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +27,7 @@ from cardvigil.runtime.frames import summarize, union_all
 from cardvigil.runtime.scratch import materialize, materialize_job
 
 WORD_CODE = np.dtype("<u4")
-TILE_SIZE = 1024
+TILE_SIZE = 2048
 WORDS_PER_BUCKET = 1 << 19
 WORDS_PER_PASS = 1 << 23
 MAX_PASSES = 4
@@ -34,8 +35,9 @@ MAX_PASSES = 4
 
 _PAIRS_PER_BATCH = 1024
 _USE = np.dtype([("key", "<u4"), ("before", "<u4"), ("start", "<i4"), ("is_open", "?"), ("doc_id", "<i8")])
-_PLACES = "doc_id long, start int, row int, column int, first_row int, rows int, columns int"
-_TILES = "seed long, row int, column int, doc_id long, start int, open_from int, is_source boolean, words binary"
+_PLACES = "doc_id long, start int, part int, row int, column int, first_row int, rows int, columns int"
+_TILE = "seed long, part int, row int, column int"
+_TILES = f"{_TILE}, doc_id long, start int, open_from int, is_source boolean, words binary"
 _PASSAGES = "doc_id long, source_id long, start int, stop int, source_start int, source_stop int, edits int"
 _PASSAGE = pa.struct(
     [(name, pa.int64()) for name in ("doc_id", "source_id")]
@@ -69,7 +71,7 @@ def remaining_passages(coded: DataFrame, found: DataFrame, aligner: Aligner) ->
         packed = places.select("doc_id", F.array(*places.columns[1:]).alias("place"))
         by_document = materialize(summarize(packed, ["doc_id"], "collect_list(place) AS places"))
         tiles = flat_map(texts.join(by_document.hint("shuffle_hash"), "doc_id"), partial(_excerpts, aligner), _TILES)
-        in_order = tiles.repartition("seed", "row", "column").sortWithinPartitions(*tiles.columns[:5])
+        in_order = tiles.repartition(*tiles.columns[:4]).sortWithinPartitions(*tiles.columns[:6])
         return in_order.mapInArrow(partial(_compare, aligner), _PASSAGES)
 
     return union_all([materialize_job(spark, partial(search, number)) for number in range(passes)])
@@ -127,14 +129,30 @@ def _places(bucket: pa.Table) -> pa.Table:
     uses = uses[np.repeat(np.logical_or.reduceat(begins, firsts), counts)]
     uses = uses.take(np.lexsort((uses["start"], uses["doc_id"], uses["key"])))
 
+    is_usual, (firsts, counts) = np.zeros(len(uses), bool), _runs(uses["key"])
+    for first, count in np.column_stack((firsts, counts))[counts > TILE_SIZE]:
+        is_usual[first : first + count] = _is_usual(uses["before"][first : first + count])
+    is_usual &= uses["start"] > 0
+    parts = (uses["is_open"] & ~is_usual, True), (uses["is_open"] & is_usual, ~is_usual)
+    return pa.concat_tables(_tiles(uses, part, *roles) for part, roles in enumerate(parts))
+
+
+def _is_usual(before: np.ndarray) -> np.ndarray:
+    """The uses that follow the same word as most do, as inside a common line. No run begins between two of them."""
+    is_median = before == np.sort(before)[len(before) // 2]
+    return is_median & (2 * is_median.sum() > len(before))
+
+
+def _tiles(uses: np.ndarray, part: int, is_open: np.ndarray, is_source: np.ndarray | bool) -> pa.Table:
     firsts, counts = _runs(uses["key"])
     ids, spread = uses["doc_id"], partial(np.repeat, repeats=counts)
-    is_open = uses["is_open"] & (ids > spread(ids[firsts]))
-    is_source = ids < spread(np.maximum.reduceat(np.where(is_open, ids, spread(ids[firsts])), firsts))
+    is_open = is_open & (ids > spread(ids[firsts]))
+    is_source = is_source & (ids < spread(np.maximum.reduceat(np.where(is_open, ids, spread(ids[firsts])), firsts)))
     opens, sources = (np.cumsum(flags) - flags for flags in (is_open, is_source))
     opens, sources = opens - spread(opens[firsts]), sources - spread(sources[firsts])
     tiles = {
         "start": uses["start"],
+        "part": np.full(len(uses), part),
         "row": np.where(is_open, opens // TILE_SIZE, -1),
         "column": np.where(is_source, sources // TILE_SIZE, -1),
         "first_row": opens // TILE_SIZE,
@@ -163,15 +181,15 @@ def _excerpts(
     padded = np.zeros(len(words) + 2 * reach, WORD_CODE)
     padded[reach:-reach] = np.maximum(words, 2)
     for seed, distance, place in zip(seeds, distances, places.tolist(), strict=True):
-        start, row, column, first_row, rows, columns = place
+        start, part, row, column, first_row, rows, columns = place
         excerpt = padded[start : start + 2 * reach + aligner.seed_words].tobytes()
         for tile in {(row, it) for it in range(columns)} | {(it, column) for it in range(first_row, rows)}:
-            yield seed, *tile, doc_id, start, distance if tile[0] == row else None, tile[1] == column, excerpt
+            yield seed, part, *tile, doc_id, start, distance if tile[0] == row else None, tile[1] == column, excerpt
 
 
 def _compare(aligner: Aligner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
-    pairs = (pair for _, tile in groupby(rows, itemgetter(0, 1, 2)) for pair in _pairs(aligner, tile))
+    pairs = (pair for _, tile in groupby(rows, itemgetter(0, 1, 2, 3)) for pair in _pairs(aligner, tile))
     found = (passage for some in batched(pairs, _PAIRS_PER_BATCH) for passage in _passages(aligner, some))
     for some in batched(found, ROWS_PER_BATCH):
         yield pa.RecordBatch.from_struct_array(pa.array(some, _PASSAGE))
@@ -187,8 +205,19 @@ def _pairs(aligner: Aligner, tile: Iterator[tuple]) -> Iterator[tuple[_Holder, _
         if is_source:
             distinct.setdefault(words, holder)
     sources = list(distinct.values())
+    if len(holders) * len(sources) < _PAIRS_PER_BATCH:
+        yield from _likely_pairs(aligner, holders, sources)
+        return
+    usual = Counter(it.words[middle - 1] for it in holders).most_common(1)[0][0] or 1
+    unusual_sources = [it for it in sources if it.words[middle - 1] != usual]
+    yield from _likely_pairs(aligner, [it for it in holders if it.words[middle - 1] != usual], sources)
+    yield from _likely_pairs(aligner, [it for it in holders if it.words[middle - 1] == usual], unusual_sources)
+
 
-    if len(holders) * len(sources) < _PAIRS_PER_BATCH // 8:
+def _likely_pairs(aligner: Aligner, holders: list[_Holder], sources: list[_Holder]) -> Iterator[tuple]:
+    """The pairs in which the seed begins a run; of many, only those that pass the quick test."""
+    middle = aligner.reach
+    if len(holders) * len(sources) <= _PAIRS_PER_BATCH // 8:
         for holder in holders:
             before = holder.words[middle - 1] or 1
             yield from ((holder, it) for it in sources if it.doc_id < holder.doc_id and it.words[middle - 1] != before)
@@ -199,7 +228,7 @@ def _pairs(aligner: Aligner, tile: Iterator[tuple]) -> Iterator[tuple[_Holder, _
     is_possible &= np.not_equal.outer(words[:, middle - 1], source_words[:, middle - 1])
     is_possible &= aligner.share_enough_words(words, source_words)
     # All holders try the earliest sources first: one that finds its passage there needs few of the others.
-    for first, after in pairwise([0, *(4**power for power in range(len(sources).bit_length() // 2 + 2))]):
+    for first, after in pairwise([0, TILE_SIZE // 256, TILE_SIZE // 16, None]):
         for row in np.flatnonzero(is_possible[:, first:after].any(axis=1)):
             if (holder := holders[row]).open_from < aligner.settings.min_words:
                 columns = first + np.flatnonzero(is_possible[row, first:after])

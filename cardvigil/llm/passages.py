@@ -8,8 +8,11 @@
    where this is possible become seeds of full passage length, and are joined in the same way.
 5. That settles most repeats in linear work. The words that are left are searched against all earlier
    holders of their seeds, so that holders of mere fragments hide no fuzzy passage; see `holders`.
+   These seeds are all k-mers of a length that every passage has intact, and a single one is extended.
 
-So every word of every exact repeat of at least ``min_words`` words is found.
+So every word of every exact repeat of at least ``min_words`` words is found. Of every fuzzy passage of up to twice
+that length, all runs of `PassageSettings.certain_seed_words` equal words are found, each within the best
+alignment around it. Longer ones are found by their chains, or by their parts of that length.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +48,11 @@ _RANGES = "doc_id long, source_id long, start int, stop int, source_start int, s
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """A passage has at least ``min_words`` words, of which the share ``min_identity`` needs no edit."""
+    """A passage has at least ``min_words`` words, of which the share ``min_identity`` needs no edit.
+
+    It begins and ends with a word that its source has there too. ``seed_words`` and ``gap_cost`` tune the
+    quick search among first holders; the search of the remaining words takes `certain_seed_words`.
+    """
 
     min_words: int = 50
     min_identity: float = 0.8
@@ -54,12 +62,20 @@ class PassageSettings:
     def __post_init__(self) -> None:
         if not 0 < 2 * self.seed_words - 1 <= self.min_words:
             raise ValueError("seed_words must lie between 1 and half of min_words")
+        if not 0 < self.min_identity <= 1:
+            raise ValueError("min_identity must lie above 0 and be at most 1")
 
     @property
     def edit_rate(self) -> float:
         """The edits allowed per word, a hair more so that rounding rejects no passage right at the limit."""
         return 1 - self.min_identity + 1e-12
 
+    @property
+    def certain_seed_words(self) -> int:
+        """So many equal words in a row are in every passage, however its edits are spread."""
+        most_edits = {length: int(self.edit_rate * length) for length in range(self.min_words, 2 * self.min_words + 1)}
+        return min(ceil((length - edits) / (edits + 1)) for length, edits in most_edits.items())
+
     def accepts(self, length: int | np.ndarray, edits: int | np.ndarray) -> bool | np.ndarray:
         """Whether two ranges, the shorter of that length, make a passage."""
         return (length >= self.min_words) & (edits <= self.edit_rate * length)
@@ -120,7 +136,7 @@ def _search(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     encode = per_slice(lambda some: (words.astype(WORD_CODE).tobytes() for words in hash_words(some)), "binary")
     coded = materialize(texts.select("doc_id", encode("text").alias("words")))
     found = materialize_job(texts.sparkSession, lambda: _from_first_holders(coded, settings))
-    remaining = remaining_passages(coded, found, Aligner(settings, settings.seed_words))
+    remaining = remaining_passages(coded, found, Aligner(settings, settings.certain_seed_words))
     return _outermost(found.unionByName(remaining), settings)
 
 
@@ -194,7 +210,8 @@ def _leads(settings: PassageSettings, document: pa.Scalar, anchors: pa.ListScala
 
     A chain comes with a margin on both sides into which it can be extended. A window of ``min_words`` is
     doubtful if anchors cover it as they would cover a repeat, but no single match does. It needs a long
-    seed, and so does each window of a source that one of its anchors puts opposite it.
+    seed, and so does each window of a source that one of its anchors puts opposite it. Short chains
+    are left to `remaining_passages`, which extends every seed.
     """
     doc_id, size, fringe = document.as_py(), settings.min_words, settings.seed_words - 1
     by_source = _matches(*(field.to_numpy() for field in anchors.values.flatten()), settings.seed_words)

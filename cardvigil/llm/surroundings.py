@@ -16,9 +16,8 @@ from cardvigil.llm.chaining import EDIT_PENALTY, Alignment
 if TYPE_CHECKING:
     from cardvigil.llm.passages import PassageSettings
 
-_NEVER = np.int16(1 << 14)
 _WORD_CLASSES = 4096
-_WORDS_PER_STEP = 4
+_WORDS_PER_STEP = 5
 _PAIRS_PER_STEP = 1 << 16
 
 
@@ -29,6 +28,7 @@ class Aligner:
         self.settings, self.seed_words = settings, seed_words
         self.reach = 2 * settings.min_words - seed_words
         self._band = band = int(settings.edit_rate * 2 * settings.min_words)
+        self._never = np.min_scalar_type(2 * self.reach + 3).type(self.reach + 1)
 
         # The cells of the table of edit distances, by the words used of both sides together.
         self._sweeps, cells = [], {(0, 0): 0}
@@ -43,19 +43,23 @@ class Aligner:
 
     def share_enough_words(self, texts: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """A quick test of all texts against all sources that loses no passage: each word a source lacks is an edit."""
-        lacking = np.ones((2, _WORD_CLASSES, len(sources)), np.uint8)
+        kind = np.min_scalar_type(-self.reach - self._band - 2 * _WORDS_PER_STEP - 2)
+        lacking = np.ones((2, _WORD_CLASSES, len(sources)), kind)
         for table, side in zip(lacking, self._sides(sources % _WORD_CLASSES), strict=True):
             table[side, np.arange(len(sources))] = 0
-        lengths = np.minimum(np.arange(0, self.reach + 1, _WORDS_PER_STEP) + _WORDS_PER_STEP - 1, self.reach)
+        # Only whole steps are counted, so a side may be longer by the rest of a step. Small integers are quickest.
+        steps, rest, rate = np.arange(0, self.reach + 1, _WORDS_PER_STEP), _WORDS_PER_STEP - 1, self.settings.edit_rate
+        allowed, extra = np.ceil(rate * steps - 1e-6).astype(kind), int(rate * (self.seed_words + 2 * rest) + 1e-5)
 
         def least_edits(table: np.ndarray, side: np.ndarray) -> list[np.ndarray]:
-            counts = [np.zeros((side.shape[1], len(sources)), np.min_scalar_type(self.reach))]
-            for stop in range(_WORDS_PER_STEP, self.reach + 1, _WORDS_PER_STEP):
-                counts.append(sum(table[side[stop - _WORDS_PER_STEP : stop]], counts[-1]))
+            counts = [np.zeros((side.shape[1], len(sources)), kind)]
+            for stop in steps[1:]:
+                counts.append(sum(table.take(side[stop - _WORDS_PER_STEP : stop], axis=0), counts[-1]))
             return counts
 
         parts = np.array_split(texts % _WORD_CLASSES, len(texts) * len(sources) // _PAIRS_PER_STEP + 1)
-        return np.vstack([self._may_pass(*map(least_edits, lacking, self._sides(part)), lengths) for part in parts])
+        sides = (map(least_edits, lacking, self._sides(part)) for part in parts)
+        return np.vstack([self._may_pass(*edits, steps + rest, allowed, extra) for edits in sides])
 
     def passages(
         self, texts: np.ndarray, sources: np.ndarray, is_wanted: Callable[[int], bool]
@@ -65,45 +69,51 @@ class Aligner:
         edits = self._edits_up_to_equal_words(*sides)
         least = np.array([edits[0], *(edits[cell : cell + width + 1].min(axis=0) for _, width, cell in self._sweeps)])
         lengths = np.array([0, *(total / 2 for total, _, _ in self._sweeps)])
-        for row in filter(is_wanted, np.flatnonzero(self._may_pass(*np.hsplit(least, 2), lengths)).tolist()):
-            if found := self._best(edits[:, row].copy(), edits[:, len(texts) + row].copy()):
+        rate = self.settings.edit_rate
+        allowed, extra = (rate * lengths).astype(np.float32), rate * self.seed_words + 0.001
+        is_possible = self._may_pass(*np.hsplit(least, 2), lengths, allowed, extra)
+        for row in filter(is_wanted, np.flatnonzero(is_possible).tolist()):
+            if found := self._best(edits[:, row].astype(np.int32), edits[:, len(texts) + row].astype(np.int32)):
                 yield row, found
 
     def _sides(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return rows[:, self.reach - 1 :: -1].T, rows[:, -self.reach :].T
 
-    def _may_pass(self, left: np.ndarray | list, right: np.ndarray | list, lengths: np.ndarray) -> np.ndarray:
-        """Whether the sides can add up to a passage, given the least edits that each has at these lengths."""
-        rate, missing = self.settings.edit_rate, self.settings.min_words - self.seed_words
-        allowed = (rate * lengths).astype(np.float32)
-        spare, spare_right = np.full((2, *left[0].shape), -np.inf, np.float32)
+    def _may_pass(
+        self, left: np.ndarray | list, right: np.ndarray | list, lengths: np.ndarray, allowed: np.ndarray, extra: float
+    ) -> np.ndarray:
+        """Whether the sides can add up to a passage, given the least edits that each has at these lengths.
+
+        Each side is ``allowed`` some edits at each length, and both together ``extra`` ones.
+        """
+        missing, lengths = self.settings.min_words - self.seed_words, lengths.tolist()
+        spare, spare_right = np.full((2, *left[0].shape), -allowed[-1] - extra - 1, allowed.dtype)
         unseen = len(lengths)
         for step, length in enumerate(lengths):
             while unseen and length + lengths[unseen - 1] >= missing:
                 unseen -= 1
                 np.maximum(spare_right, allowed[unseen] - right[unseen], out=spare_right)
             np.maximum(spare, allowed[step] - left[step] + spare_right, out=spare)
-        return spare + rate * self.seed_words > -0.001
+        return spare >= -extra
 
     def _edits_up_to_equal_words(self, words: np.ndarray, source: np.ndarray) -> np.ndarray:
-        """For each cell and pair the edit distance, or at least `_NEVER` if the cell's last words differ."""
-        edits = np.zeros((len(self._used), words.shape[1]), np.int16)
+        """For each cell and pair the edit distance, or more than any side can have if the cell's last words differ."""
+        edits = np.zeros((len(self._used), words.shape[1]), self._never.dtype)
         middle = self._band + 1
-        front = np.repeat(abs(np.arange(-middle, middle + 1, dtype=np.int16))[:, None], words.shape[1], axis=1)
-        front[[0, -1]] = _NEVER
+        front = np.repeat(abs(np.arange(-middle, middle + 1)).astype(edits.dtype)[:, None], words.shape[1], axis=1)
+        front[[0, -1]] = self._never
         for total, width, cell in self._sweeps:
             places, low, high = slice((total - width) // 2 - 1, (total + width) // 2), middle - width, middle + width
-            differs, here = words[places][::-1] != source[places], front[low : high + 1 : 2]
+            differs, here = (words[places][::-1] != source[places]).view(np.uint8), front[low : high + 1 : 2]
             beside = np.minimum(front[low - 1 : high : 2], front[low + 1 : high + 2 : 2])
             np.minimum(here + differs, beside + 1, out=here)
-            np.add(here, differs * _NEVER, out=edits[cell : cell + width + 1])
+            np.add(here, differs * self._never, out=edits[cell : cell + width + 1])
         return edits
 
     def _best(self, left: np.ndarray, right: np.ndarray) -> Alignment | None:
         """The passage of the best score that takes in the seed's run of equal words and ends with such runs."""
-        firsts, lasts = (
-            np.flatnonzero((side < _NEVER) & (np.append(side, _NEVER)[self._next] >= _NEVER)) for side in (left, right)
-        )
+        equal = left < self._never, right < self._never
+        firsts, lasts = (np.flatnonzero(side & ~np.append(side, False)[self._next]) for side in equal)
         used, source_used, size = self._used, self._source_used, self.seed_words
         lasts = lasts[used[lasts] >= used[right == 0].max()]
         lengths = size + np.minimum(used[firsts, None] + used[lasts], source_used[firsts, None] + source_used[lasts])

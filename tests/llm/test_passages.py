@@ -1,5 +1,6 @@
 """Chaining against quadratic search, and repeated passages against a table of all windows."""
 
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -30,6 +31,28 @@ def exactly_repeated_words(texts, size):
     return repeated
 
 
+def fuzzily_repeated_words(texts, size):
+    """The first four words of each passage of up to twice the size that has them intact, by trying all ranges."""
+    repeated = set()
+    for (_, source), (number, words) in combinations(enumerate(texts), 2):
+        for start, other in product(range(len(words) - size + 1), range(len(source) - size + 1)):
+            own, theirs = words[start : start + 2 * size], source[other : other + 2 * size]
+            if own[:4] != theirs[:4]:
+                continue
+            row = list(range(len(theirs) + 1))
+            for i, word in enumerate(own, 1):
+                above, row = row, [i]
+                for j, their in enumerate(theirs, 1):
+                    row.append(min(above[j - 1] + (word != their), above[j] + 1, row[-1] + 1))
+                    if word == their and min(i, j) >= max(size, 5 * row[-1]):
+                        repeated.update((number, place) for place in range(start, start + 4))
+    return repeated
+
+
+def replaced(words, places):
+    return ["changed" if place in places else word for place, word in enumerate(words)]
+
+
 def assert_real(passages, texts, size=50):
     for row in passages:
         own, source = texts[row.doc_id][row.start : row.stop], texts[row.source_id][row.source_start : row.source_stop]
@@ -101,7 +124,7 @@ def test_a_repeat_is_found_although_the_template_around_it_differs_too_much(spar
         return block + [word for line in lines for word in line]
 
     block, other = prose(1, 200), prose(2, 200)
-    changed = ["changed" if place % 40 == 20 else word for place, word in enumerate(other)]
+    changed = replaced(other, range(20, 200, 40))
     texts = [filled(block, 100, 200), filled(block, 100, 300), filled(other, 400, 500), filled(changed, 400, 600)]
     passages = repeated_passages(documents(spark, texts)).collect()
 
@@ -126,6 +149,44 @@ def test_a_source_is_found_among_more_holders_than_a_tile_takes_and_in_any_pass(
     assert passages == [(many + 1, 500, 0, 57, 0, 57, 1), (many + 3, many + 2, 0, 57, 0, 57, 1)]
 
 
+@pytest.mark.parametrize(("identity", "words"), [(0.5, 1), (0.8, 4), (0.9, 8), (1, 50)])
+def test_the_seed_length_follows_from_what_a_passage_is(identity, words):
+    assert PassageSettings(min_identity=identity).certain_seed_words == words
+
+
+def test_copies_are_found_whole_wherever_their_edits_fall(spark):
+    random = Random(5)
+    cases = [(399, range(7, 399, 8)), (50, (13, 37)), (60, range(5, 60, 10)), (50, range(3, 50, 5))]
+    cases += [(size, random.sample(range(4, size - 4), size // 5)) for size in range(50, 101)]
+    cases += [(50, range(4, 48, 4))]
+    texts = [prose(number, size, 10**9) for number, (size, _) in enumerate(cases)]
+    texts += [replaced(words, places) for words, (_, places) in zip(texts, cases, strict=True)]
+    passages = repeated_passages(documents(spark, texts)).collect()
+
+    covered = {(row.doc_id - len(cases), place) for row in passages for place in range(row.start, row.stop)}
+    assert {number for number, _ in covered} == set(range(len(cases) - 1))
+    assert covered >= {(number, place) for number, (size, _) in enumerate(cases[:4]) for place in range(size)}
+    for number, (size, places) in enumerate(cases[:-1]):
+        intact = (start for start in range(size - 3) if set(places).isdisjoint(range(start, start + 4)))
+        assert covered >= {(number, start + step) for start in intact for step in range(4)}
+    assert_real(passages, texts)
+
+
+def test_fuzzy_passages_are_those_that_trying_all_ranges_finds(spark):
+    random, stream, texts = Random(6), prose(6, 300, vocabulary=40), []
+    for number in range(60):
+        starts = [random.randrange(260) for _ in range(2)]
+        fragments = [stream[start : start + random.randrange(10, 16 + number // 2)] for start in starts]
+        texts.append([word for fragment in fragments for word in edited(fragment, random, len(fragment) // 9)])
+    passages = repeated_passages(documents(spark, texts), PassageSettings(min_words=20)).collect()
+
+    covered = {(row.doc_id, place) for row in passages for place in range(row.start, row.stop)}
+    assert covered >= fuzzily_repeated_words(texts, 20) != set()
+    backwards = fuzzily_repeated_words([words[::-1] for words in texts], 20)
+    assert covered >= {(number, len(texts[number]) - 1 - place) for number, place in backwards}
+    assert_real(passages, texts, 20)
+
+
 def test_cutting_keeps_the_rest_of_the_text_and_of_the_row(spark):
     passage, long = " ".join(prose(1, 50)), " ".join(prose(2, 200_000))
     rows = [(1, passage), (2, f"Ёж  é\n{passage.upper()}\n\tthe end "), (3, long), (4, long + " tail"), (5, None)]
