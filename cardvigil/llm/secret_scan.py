@@ -43,18 +43,23 @@ _LEVELS_PER_HALVING, _TOP_LEVEL = 4, 400
 
 
 def find_secrets(
-    documents: DataFrame, text: str = "text", spans: str = "secrets", false_discovery_rate: float = 0.01
+    documents: DataFrame,
+    text: str = "text",
+    spans: str = "secrets",
+    false_discovery_rate: float = 0.01,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add, or replace, ``spans``: an array of ``kind``, ``start`` and ``end``, by start, then in the order of `RULES`.
 
     Positions count code points from 0, ends excluded. Spans may overlap. Of the tokens that the tests
-    clear, the expected share ``false_discovery_rate`` at most is random after all.
+    clear, the expected share ``false_discovery_rate`` at most is random after all. The span of an assignment
+    is its value; with ``whole_matches`` it begins at the name, as the pattern's match does.
 
     Every row gives one row, whatever its other columns hold. A null or empty text has no secrets. A
     token counts once towards the thresholds however often it is repeated, so copies change nothing.
     """
     thresholds = discovery_thresholds(documents, text, false_discovery_rate)
-    return documents.withColumn(spans, let(text_of(text), lambda whole: secret_spans(whole, thresholds)))
+    return documents.withColumn(spans, let(text_of(text), lambda whole: secret_spans(whole, thresholds, whole_matches)))
 
 
 def redact_secrets(
@@ -83,7 +88,7 @@ def discovery_thresholds(documents: DataFrame, text: str, false_discovery_rate:
     return dict(passing.groupBy("stratum").min("level").collect())
 
 
-def secret_spans(text: Column, thresholds: Mapping[str, int]) -> Column:
+def secret_spans(text: Column, thresholds: Mapping[str, int], whole_matches: bool = False) -> Column:
     """The spans of one text under given thresholds, which lets a stream reuse those of a corpus."""
     limits = F.create_map(*(F.lit(part) for entry in {"": 0, **thresholds}.items() for part in entry))
 
@@ -92,11 +97,14 @@ def secret_spans(text: Column, thresholds: Mapping[str, int]) -> Column:
 
     def by_rule(order: int, rule: Rule) -> Column:
         def secret(match: Column) -> Column:
-            length = F.length(F.regexp_extract(match["text"], rule.pattern, rule.group))
+            return F.regexp_extract(match["text"], rule.pattern, rule.group)
+
+        def located(match: Column) -> Column:
+            length = F.length(match["text"] if whole_matches else secret(match))
             return span(match["end"] - length, order, match["end"], rule.kind)
 
-        spans = F.transform(_matches(text, rule.pattern), secret)
-        return F.filter(spans, lambda it: it["end"] - it["start"] >= rule.min_length)
+        long_enough = F.filter(_matches(text, rule.pattern), lambda it: F.length(secret(it)) >= rule.min_length)
+        return F.transform(long_enough, located)
 
     def looks_random(token: Column) -> Column:
         return token["level"] < F.coalesce(F.try_element_at(limits, token["stratum"]), F.lit(_TOP_LEVEL))

@@ -23,9 +23,9 @@ HARMLESS = """AbstractSingletonProxyFactoryBean internationalization get_user_ac
     convertUtf8ToUtf16LittleEndian ---------------------------- MAXIMUM_NUMBER_OF_OPEN_CONNECTIONS""".split()
 
 
-def spans_by_pattern(text):
+def spans_by_pattern(text, whole_matches=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_matches else group), order, kind, match.end(group))
         for order, (kind, (pattern, group, shortest)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -84,8 +84,17 @@ def test_the_sample_report_is_native_and_lists_the_pattern_spans(spark):
     assert not re.search("Python|Arrow|Exchange", report._jdf.queryExecution().executedPlan().toString())
     expected = []
     for row in sample("documents"):
-        spans = spans_by_pattern(row["text"])
+        spans = spans_by_pattern(row["text"], whole_matches=True)
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         expected.append((row["doc_id"], *(sum(span[0] == kind for span in spans) for kind in PATTERNS), digest))
     assert_same_rows(rows_of(report.drop("spans", "n_random")), expected)
     assert report.where(F.col("n_random") > F.col("n_assign")).isEmpty()
+
+
+def test_the_report_gives_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = ["😀 Token = '0123456789abcdef' password: elevenchars", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.secret_report(spark, str(tmp_path))
+    found, nothing = (hashlib.sha256(spans).hexdigest() for spans in (b"assign:2:27,hex:11:27", b""))
+    expected = [(1, 0, 1, found), (0, 0, 0, nothing)]
+    assert_same_rows(rows_of(report, "n_assign", "n_access", "n_hex", "base_sha256"), expected)
