@@ -13,6 +13,8 @@ def one_edit_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFram
     Each text is written in every way that leaves a hole: in place of one character, or between two.
     Two different texts share such a form exactly if they are one edit apart. The join is on a hash
     of the form, so it yields true pairs only, apart from collisions, which are then checked.
+
+    Spark takes the forms for no larger than the texts, and would broadcast them; they are always shuffled instead.
     """
     after_hole = f"substr({text}, hole + covered + 1)"
     forms = (
@@ -24,7 +26,7 @@ def one_edit_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFram
     )
     return (
         forms.withColumnRenamed(text, "text_a")
-        .join(forms.withColumnRenamed(text, "text_b"), [*block, "form"])
+        .join(forms.withColumnRenamed(text, "text_b").hint("merge"), [*block, "form"])
         .where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1")
         .drop("form")
         .distinct()

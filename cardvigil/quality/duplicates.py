@@ -35,7 +35,7 @@ def same_people(clients: DataFrame) -> DataFrame:
         bearers = people.selectExpr(
             *person, f"text AS text_{side}", f"client_id AS id_{side}", f"passport_num AS passport_{side}"
         )
-        pairs = pairs.join(bearers, [*person, f"text_{side}"])
+        pairs = pairs.join(bearers.hint("merge"), [*person, f"text_{side}"])
     return pairs.where("text_a != text_b OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS client_a",
         "greatest(id_a, id_b) AS client_b",

@@ -11,10 +11,12 @@ from cardvigil.loads.transactions import stored_among
 from cardvigil.operators import bloom
 from cardvigil.operators.skew import splittable
 from cardvigil.plans.backfill import backfill
+from cardvigil.quality.duplicates import same_people
 from cardvigil.rules.guessing import falling_runs, flag_in_runs
 from cardvigil.runtime.frames import small_frame, summarize
 from cardvigil.runtime.scratch import materialize
 from cardvigil.runtime.session import session_settings
+from cardvigil.specs import CLIENTS
 from tests.made_up import at, day
 from tests.support import rows_of
 
@@ -98,3 +100,7 @@ def test_a_backfill_stays_in_the_jvm_pairs_no_rows_and_prunes_days(spark, wareho
     assert warehouse.transactions.days()[0] == date.min
     judged = [files for plan, files in writes if "report_day" in plan]
     assert "trans_day=2024-02-15" in str(judged) and "trans_day=0001" not in str(judged)
+
+
+def test_neither_clients_nor_the_forms_of_their_names_are_broadcast(spark, awkward_folder):
+    assert "Broadcast" not in plan_of(same_people(Dataset(spark, awkward_folder).bank_table(CLIENTS)))
