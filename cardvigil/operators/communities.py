@@ -14,6 +14,9 @@ from cardvigil.operators.skew import splittable
 from cardvigil.runtime.frames import rows_digest, summarize, union_all
 from cardvigil.runtime.scratch import Passes, materialize
 
+PAIRED_COMMUNITIES = 100
+"""Merging in pairs chooses best, but can take a pass per community. So it is kept for the last so many that merge."""
+
 
 def communities(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label both sides of distinct edges ``member``, ``tie``, ``weight``; weights are whole numbers.
@@ -27,14 +30,17 @@ def communities(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = materialize(edges.join(members, "member").join(ties, "tie"))
     total = edges.selectExpr("sum(weight)").first()[0] or 1
     members = edges.selectExpr("member", "member_degree", "member AS label").distinct()
-    passes, seen = Passes(edges.sparkSession, keep=3), set()
+    passes, seen = Passes(edges.sparkSession, keep=4), set()
     while True:
         ties = passes.store(_best_labels(edges, members, "member", "tie", total))
         if (labelling := members.selectExpr(rows_digest(["member", "label"])).first()[0]) in seen:
             return members.selectExpr("member", "label"), ties.selectExpr("tie", "label")
         seen.add(labelling)
         moved = passes.store(_best_labels(edges, ties, "tie", "member", total))
-        members = passes.store(_merged(edges, moved, ties, total))
+        wishes = passes.store(_wishes(edges, moved, ties, total))
+        mergers = _in_groups(wishes, total) if wishes.count() > PAIRED_COMMUNITIES else _in_pairs(wishes)
+        merged = moved.join(mergers, "label", "left")
+        members = passes.store(merged.selectExpr("member", "member_degree", "nvl(merged, label) AS label"))
 
 
 def _best_labels(edges: DataFrame, labelled: DataFrame, known: str, chooser: str, total: int) -> DataFrame:
@@ -46,8 +52,8 @@ def _best_labels(edges: DataFrame, labelled: DataFrame, known: str, chooser: str
     return summarize(pull.join(volumes, "label"), node, best)
 
 
-def _merged(edges: DataFrame, members: DataFrame, ties: DataFrame, total: int) -> DataFrame:
-    """The members after merging every two communities that are each other's best gain."""
+def _wishes(edges: DataFrame, members: DataFrame, ties: DataFrame, total: int) -> DataFrame:
+    """Each community that would ``gain`` by a merger, with its two volumes and the ``other`` that gains it most."""
     across = (
         edges.join(members.selectExpr("member", "label AS a"), "member")
         .join(ties.selectExpr("tie", "label AS b"), "tie")
@@ -63,8 +69,28 @@ def _merged(edges: DataFrame, members: DataFrame, ties: DataFrame, total: int) -
         .selectExpr("*", f"weight - (members / {total} * other_ties + other_members / {total} * ties) AS gain")
         .where("gain > 0")
     )
-    wishes = summarize(gains, ["label"], "min(struct(-gain, other)).other AS other")
+    best = "min(struct(-gain, other)).other AS other"
+    return summarize(gains, ["label", "members", "ties"], best, "max(gain) AS gain")
+
+
+def _in_pairs(wishes: DataFrame) -> DataFrame:
+    """``label`` and ``merged`` for every two communities that are each other's best gain."""
     pairs = wishes.selectExpr("greatest(label, other) AS label", "least(label, other) AS merged")
-    mutual = summarize(pairs, ["label", "merged"], "count(*) AS wishes").where("wishes = 2")
-    relabelled = members.join(mutual, "label", "left")
-    return relabelled.selectExpr("member", "member_degree", "nvl(merged, label) AS label")
+    return summarize(pairs, ["label", "merged"], "count(*) AS wishes").where("wishes = 2")
+
+
+def _in_groups(wishes: DataFrame, total: int) -> DataFrame:
+    """``label`` and ``merged`` where a community stays as the host of any number of guests.
+
+    A guest is the smaller of two that want each other, or one that nobody wants. A host's guests queue up by
+    their gain, and one is let in only if it would still gain without a single edge to all those before it.
+    """
+    theirs = wishes.selectExpr("label AS other", "other AS onward", "members + ties AS other_size")
+    is_smaller = "members + ties < other_size OR members + ties = other_size AND label > other"
+    asking = wishes.join(theirs, "other").where(f"onward != label OR {is_smaller}")
+    partners = asking.where("onward = label").select(*wishes.columns)
+    unwanted = wishes.join(wishes.selectExpr("other AS label").distinct(), "label", "left_anti")
+    guests = partners.unionByName(unwanted.join(partners.selectExpr("label AS other"), "other", "left_anti"))
+    before = "OVER (PARTITION BY other ORDER BY gain DESC, label ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    crowding = f"nvl(members / {total} * sum(ties) {before} + ties / {total} * sum(members) {before}, 0) AS crowding"
+    return guests.selectExpr("*", crowding).where("gain > crowding").selectExpr("label", "other AS merged")

@@ -135,3 +135,19 @@ def test_one_more_pass_over_the_sample_communities_changes_nothing(spark, monkey
     assert all(gain(member, label) <= gain(member, members[member]) for member, label in pulls)
     for (a, b), weight in (pair for pair in across.items() if len(pair[0]) == 2):
         assert total * weight <= member_volumes[a] * tie_volumes[b] + member_volumes[b] * tie_volumes[a]
+
+
+def test_a_community_that_hundreds_want_to_join_takes_few_passes(spark, monkeypatch):
+    edges = [("hub", "plaza", 2000), ("stranger", "far away", 100_000)]
+    for number in range(300):
+        edges += [(f"client {number}", f"shop {number}", 3), (f"client {number}", "plaza", 1)]
+    steps, best_labels = [], communities._best_labels
+
+    def counted(*arguments):
+        steps.append(arguments)
+        assert len(steps) <= 9
+        return best_labels(*arguments)
+
+    monkeypatch.setattr(communities, "_best_labels", counted)
+    members, _ = communities.communities(small_frame(spark, edges, {**MEMBERSHIP, "weight": "int"}))
+    assert sorted(rows_of(members, "label").values()) == [1, 301]
