@@ -26,6 +26,7 @@ from cardvigil.functions.times import (
     interval,
     time_bucket,
 )
+from cardvigil.operators.bloom import likely_matches
 from cardvigil.operators.sessions import merge_sessions
 from cardvigil.plans.reporting import stored_cities, stored_owners
 from cardvigil.rules.cities import flag_different_cities
@@ -101,8 +102,11 @@ class ExpiredContractAlerts(Monitor):
     }
 
     def update(self, warehouse: Warehouse, load_id: str) -> None:
-        accounts = materialize(stored_owners(warehouse).drop("card_num").distinct())
-        alerts = flag_expired_contract(_new_facts(warehouse, load_id).join(accounts, "card_key"))
+        new = _new_facts(warehouse, load_id)
+        last_day = new.selectExpr("nvl(unix_date(max(trans_day)), 0)").first()[0]
+        ended = stored_owners(warehouse).where(f"valid_to <= date_from_unix_date({last_day})")
+        accounts = materialize(ended.drop("card_num").distinct())
+        alerts = flag_expired_contract(likely_matches(new, accounts, "card_key").join(accounts, "card_key"))
         self._table(warehouse).append(self._dated(alerts.withColumnRenamed("trans_date", "event_dt")), load_id)
 
 
