@@ -17,14 +17,18 @@ from pyspark.sql import functions as F
 
 from cardvigil.functions.text import quoted
 from cardvigil.functions.times import day_literal, is_one_of
+from cardvigil.operators.bloom import likely_matches
 from cardvigil.plans.feeds import control_totals, open_load, store_load
 from cardvigil.plans.reporting import report_days
 from cardvigil.rules.screening import DEFAULT_SETTINGS, RuleSettings
 from cardvigil.runtime.concurrency import together
-from cardvigil.runtime.frames import summarize, union_all
+from cardvigil.runtime.frames import row_hash, summarize, union_all
+from cardvigil.runtime.scratch import materialize
 from cardvigil.specs import MAX_DATE, MIN_DATE, TERMINALS
 from cardvigil.warehouse.layout import ENTRY_COLUMNS, FACT_COLUMNS, Warehouse
 
+_BUCKETS_PER_DATE = 4096
+
 
 class ArchiveIncomplete(LookupError):
     """A later delivery can't be replayed, so the retraction would lose rows. Nothing was changed."""
@@ -84,15 +88,32 @@ def loaded_rows(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def account_for_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and load date of two `loaded_rows`: its rows before and after, and how many went and came."""
+    """Per table and load date of two `loaded_rows`: its rows before and after, and how many went and came.
+
+    A date's rows are dealt into buckets, whose counts and sums of 64-bit hashes are taken map-side. Only the
+    rows of buckets that are filled on both sides and differ are shuffled, and matched value for value.
+    """
+    place, sides = ["table_name", "load_date", "bucket"], ("count_if(side < 0) AS old", "count_if(side > 0) AS new")
+
+    def dealt(name: str) -> DataFrame:
+        both = before[name].selectExpr("*", "-1 AS side").union(after[name].selectExpr("*", "1"))
+        hashed = both.selectExpr("*", f"'{name}' AS table_name", f"{row_hash(before[name].columns)} AS hash")
+        return hashed.selectExpr("*", f"xxhash64(load_date, pmod(xxhash64(hash), {_BUCKETS_PER_DATE})) AS bucket")
+
+    rows = {name: dealt(name) for name in before}
+    differs = "sum(side) != 0 OR sum(side * (hash & 4294967295)) != 0 OR sum(side * shiftright(hash, 32)) != 0"
+    hashes = union_all(it.select(*place, "side", "hash") for it in rows.values())
+    buckets = materialize(summarize(hashes, place, *sides, f"min(side) < max(side) AND ({differs}) AS is_mixed"))
+    mixed = materialize(buckets.where("is_mixed").selectExpr("table_name", "bucket").distinct())
 
     def matched(name: str) -> DataFrame:
-        both = before[name].selectExpr("*", "true AS is_old").union(after[name].selectExpr("*", "false"))
-        copies = summarize(both, before[name].columns, "count_if(is_old) AS old", "count_if(NOT is_old) AS new")
+        own = mixed.where(f"table_name = '{name}'").select("bucket")
+        doubtful = likely_matches(rows[name], own, "bucket").join(own, "bucket")
+        copies = summarize(doubtful, before[name].columns, *sides)
         return copies.selectExpr(f"'{name}' AS table_name", "load_date", "old", "new")
 
     return summarize(
-        union_all(map(matched, before)),
+        union_all([buckets.where("NOT is_mixed"), *map(matched, before)]),
         ["table_name", "load_date"],
         "sum(old) AS rows_before",
         "sum(new) AS rows_after",

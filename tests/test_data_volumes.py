@@ -6,9 +6,11 @@ import pytest
 
 from cardvigil.loads.transactions import store_facts
 from cardvigil.plans.bank import sync_bank
+from cardvigil.plans.retraction import account_for_changes
 from cardvigil.runtime.session import session_settings
 from cardvigil.streaming import monitors
 from tests.made_up import day, one_client_bank
+from tests.support import assert_same_rows, rows_of
 
 FACTS = 20_000
 
@@ -48,3 +50,15 @@ def test_facts_under_running_contracts_are_not_shuffled(spark, warehouse, facts)
     sync_bank(warehouse, one_client_bank(spark, valid_to=day(1)), day(1))
     store_facts(warehouse, facts, "load")
     assert shuffled_rows(spark, lambda: monitors.ExpiredContractAlerts().update(warehouse, "load")) < FACTS / 10
+
+
+def test_accounting_for_changes_shuffles_few_of_the_rows_that_stayed(spark):
+    numbers = spark.range(0, 200_000, numPartitions=2)
+    before = numbers.selectExpr("id DIV 2 AS value", "IF(id < 10, NULL, DATE '2024-02-01') AS load_date")
+    after = before.where("value != 1").selectExpr("nullif(value, 77) AS value", "load_date")
+    expected = [("facts", None, 10, 8, 2, 0), ("facts", day(1), 199_990, 199_990, 2, 2)]
+
+    def account():
+        assert_same_rows(rows_of(account_for_changes({"facts": before}, {"facts": after})), expected)
+
+    assert shuffled_rows(spark, account) < 20_000
