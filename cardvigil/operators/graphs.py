@@ -1,6 +1,6 @@
 """Graph algorithms as joins and aggregations.
 
-A node's neighbours are only ever reduced map-side, never collected, so hubs do no harm. Each
+A node's neighbours are reduced map-side or kept in lists of bounded size, so hubs do no harm. Each
 pass is written to shared storage, which cuts the lineage and lets a job outlive its executors.
 
 *Memberships* are distinct rows of ``member`` and ``tie``: all members of one tie are linked to
@@ -18,6 +18,7 @@ from cardvigil.runtime.frames import summarize, union_all
 from cardvigil.runtime.scratch import Passes, materialize
 
 ROWS_PER_TASK = 200_000
+TARGETS_PER_LIST = 2_000
 PASSES_PER_CHECKPOINT = 5
 
 
@@ -115,27 +116,30 @@ def personalized_rank(
     ``edges`` is a stored table of distinct undirected edges ``a``, ``b``; ``base`` has ``node`` and
     ``rank`` for the nodes that start above 0.
 
-    A hub's edges are dealt out to shards of about ``rows_per_task`` rows, and its rank is sent to
-    each shard. The passes between two checkpoints share one shuffle of the edges.
+    Nodes are numbered, and their neighbours stored as lists of numbers, so that a pass joins a row per node
+    and not one per edge. A hub has several lists, of about `TARGETS_PER_LIST` or ``rows_per_task`` if that
+    is less, and its rank is sent to each. The passes between two checkpoints share one shuffle of the lists.
     """
-    arcs = edges.selectExpr("inline(array(struct(a AS node, b AS target), struct(b AS node, a AS target)))")
     nodes = materialize(
-        summarize(arcs, ["node"], "count(*) AS degree")
+        summarize(edges.selectExpr("explode(array(a, b)) AS node"), ["node"], "count(*) AS degree")
         .join(base, "node", "left")
-        .selectExpr("node", "degree", "nvl(rank, 0D) AS base")
+        .selectExpr("node", "monotonically_increasing_id() AS number", "degree", "nvl(rank, 0D) AS base")
     )
-    last_shard = f"degree DIV {rows_per_task}"
-    sharded = materialize(
-        arcs.join(nodes, "node").selectExpr("node", f"pmod(xxhash64(target), {last_shard} + 1) AS shard", "target")
-    )
-    restart = nodes.selectExpr("node", "degree", f"{1 - damping}D * base AS share")
-    ranks = nodes.selectExpr("node", "degree", "base AS rank")
+    for end in "ab":
+        edges = edges.join(nodes.selectExpr(f"node AS {end}", f"number AS {end}_no", f"degree AS {end}_degree"), end)
+    arcs = edges.selectExpr("stack(2, a_no, a_degree, b_no, b_no, b_degree, a_no) AS (number, degree, target)")
+    shard, last_shard = ["number", "shard"], f"degree DIV {min(rows_per_task, TARGETS_PER_LIST)}"
+    sharded = arcs.selectExpr("number", f"pmod(xxhash64(target), {last_shard} + 1) AS shard", "target")
+    lists = materialize(summarize(sharded.repartition(*shard), shard, "collect_list(target) AS targets"))
+
+    restart = nodes.selectExpr("number", "degree", f"{1 - damping}D * base AS share")
+    ranks = nodes.selectExpr("number", "degree", "base AS rank")
     for done in range(1, passes + 1):
         offers = ranks.selectExpr(
-            "node", f"explode(sequence(0, {last_shard})) AS shard", f"{damping}D * rank / degree AS share"
+            "number", f"explode(sequence(0, {last_shard})) AS shard", f"{damping}D * rank / degree AS share"
         )
-        received = sharded.join(offers, ["node", "shard"]).selectExpr("target AS node", "share")
-        ranks = summarize(union_all([restart, received]), ["node"], "max(degree) AS degree", "sum(share) AS rank")
+        received = lists.join(offers.hint("shuffle_hash"), shard).selectExpr("explode(targets) AS number", "share")
+        ranks = summarize(union_all([restart, received]), ["number"], "max(degree) AS degree", "sum(share) AS rank")
         if done % PASSES_PER_CHECKPOINT == 0 and done < passes:
             ranks = materialize(ranks)
-    return ranks.drop("degree")
+    return ranks.join(nodes.hint("shuffle_hash"), "number").select("node", "rank")

@@ -5,6 +5,7 @@ from uuid import uuid4
 import pytest
 
 from cardvigil.loads.transactions import store_facts
+from cardvigil.operators.graphs import personalized_rank
 from cardvigil.plans.bank import sync_bank
 from cardvigil.plans.retraction import account_for_changes
 from cardvigil.runtime.session import session_settings
@@ -62,3 +63,10 @@ def test_accounting_for_changes_shuffles_few_of_the_rows_that_stayed(spark):
         assert_same_rows(rows_of(account_for_changes({"facts": before}, {"facts": after})), expected)
 
     assert shuffled_rows(spark, account) < 20_000
+
+
+def test_the_passes_of_a_rank_do_not_move_a_row_per_edge(spark):
+    edges = spark.range(0, 90_000, numPartitions=2).selectExpr("'a' || (id % 300) AS a", "'b' || (id DIV 300) AS b")
+    ranks = personalized_rank(edges, spark.sql("SELECT 'a0' AS node, 1D AS rank"), passes=2, damping=0.5)
+    assert shuffled_rows(spark, ranks.collect) < 30_000
+    assert ranks.selectExpr("sum(rank)").first()[0] == pytest.approx(1)
