@@ -104,3 +104,7 @@ def test_a_backfill_stays_in_the_jvm_pairs_no_rows_and_prunes_days(spark, wareho
 
 def test_neither_clients_nor_the_forms_of_their_names_are_broadcast(spark, awkward_folder):
     assert "Broadcast" not in plan_of(same_people(Dataset(spark, awkward_folder).bank_table(CLIENTS)))
+
+
+def test_owners_are_linked_without_broadcasting_a_bank_table(spark, awkward_folder):
+    assert "Broadcast" not in plan_of(Dataset(spark, awkward_folder).owners())
