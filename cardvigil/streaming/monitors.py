@@ -71,9 +71,10 @@ class Monitor(ABC):
 
         New facts can then change rows one slot away, and those depend on facts two slots away.
         """
-        table, vicinity = self._table(warehouse), Vicinity(_new_facts(warehouse, load_id), key, width, reach=2)
+        table, whole_days = self._table(warehouse), _mostly_new_days(warehouse, load_id)
+        vicinity = Vicinity(_new_facts(warehouse, load_id), key, width, reach=2, whole_days=whole_days)
         context = vicinity.inside(_facts_of(warehouse, vicinity.days), "trans_date", reach=2)
-        fresh = vicinity.inside(self._dated(derive(context)), self.time, reach=1)
+        fresh = vicinity.inside(materialize(self._dated(derive(context))), self.time, reach=1)
         unaffected = vicinity.outside(table.read_partitions(vicinity.days), self.time, reach=1)
         table.replace_partitions(fresh.unionByName(unaffected), vicinity.days, load_id)
 
@@ -86,6 +87,13 @@ def _facts_of(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     return with_card_key(warehouse.transactions.read_partitions(days))
 
 
+def _mostly_new_days(warehouse: Warehouse, load_id: str) -> list[date]:
+    """The days of which a load brought at least half the facts. It is cheaper to take those whole than to sift them."""
+    facts = _facts_of(warehouse, distinct_days(_new_facts(warehouse, load_id), "trans_day"))
+    shares = summarize(facts, ["trans_day"], f"avg(int(load_id = {quoted(load_id)})) AS share")
+    return distinct_days(shares.where("share >= 0.5"), "trans_day")
+
+
 class ExpiredContractAlerts(Monitor):
     """One alert per transaction and account whose contract had ended."""
 

@@ -2,46 +2,87 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from cardvigil.functions.times import days_between, epoch_micros, from_epoch_micros, in_micros, time_bucket
+from cardvigil.functions.times import day_literal, days_between, epoch_micros, from_epoch_micros, in_micros, time_bucket
+from cardvigil.operators.bloom import likely_matches
 from cardvigil.runtime.frames import distinct_days, summarize
 from cardvigil.runtime.scratch import materialize
 
+MAX_STRETCHES = 32
+
+_EPOCH = date(1970, 1, 1)
+
 
 class Vicinity:
     """For each key of the new facts, the time slots at most ``reach`` slots away from one of them.
 
+    On ``whole_days`` every key counts as having new facts at all times, so that no slots are listed for them.
+    Beyond the `MAX_STRETCHES` longest stretches of such days, slots are listed as on any other day.
+
     Attributes:
         days: The days that those slots touch: the only partitions that need to be read or rewritten.
     """
 
-    def __init__(self, new: DataFrame, key: str, width: timedelta, reach: int):
+    def __init__(self, new: DataFrame, key: str, width: timedelta, reach: int, whole_days: Collection[date] = ()):
         self._key, self._width = key, width
+        stretches = _stretches(whole_days)[:MAX_STRETCHES]
+        self._spans = [self._span(first, last) for first, last in stretches]
+        is_whole = " OR ".join(f"trans_day BETWEEN {day_literal(a)} AND {day_literal(b)}" for a, b in stretches)
+        scattered = new.where(f"{key} IS NOT NULL AND trans_date IS NOT NULL AND NOT ({is_whole or 'false'})")
         around = (
-            self._slotted(new.where(f"{key} IS NOT NULL AND trans_date IS NOT NULL"), "trans_date")
+            self._slotted(scattered, "trans_date")
             .selectExpr(key, "slot", f"explode(sequence({-reach}, {reach})) AS step")
             .selectExpr(key, "slot + step AS slot", "abs(step) AS distance")
         )
         self._slots = materialize(summarize(around, [key, "slot"], "min(distance) AS distance"))
-        first, last = (
-            from_epoch_micros(f"slot * {in_micros(width)} + {offset}") for offset in (0, in_micros(width) - 1)
-        )
-        self.days = distinct_days(self._slots.selectExpr("slot").distinct(), f"explode({days_between(first, last)})")
+
+        spans = self._slots.selectExpr("slot AS low", "slot AS high").distinct()
+        for low, high in self._spans:
+            spans = spans.union(new.sparkSession.sql(f"SELECT {low - reach}L, {high + reach}L"))
+        first, last = map(from_epoch_micros, (f"low * {in_micros(width)}", f"(high + 1) * {in_micros(width)} - 1"))
+        self.days = distinct_days(spans, f"explode({days_between(first, last)})")
 
     def inside(self, rows: DataFrame, time: str, reach: int) -> DataFrame:
-        """The rows within ``reach`` slots of a new fact of their key."""
-        return self._match(rows, time, reach, "left_semi")
+        """The rows within ``reach`` slots of a new fact of their key. Whole days and the rest are read apart."""
+        is_spanned, slots = self._is_spanned(time, reach), self._slots.where(f"distance <= {reach}")
+        rows = rows.where(f"{self._key} IS NOT NULL")
+        others = self._slotted(rows.where(f"NOT {is_spanned}"), time)
+        # Spark would move a semi-join in front of the filter. Slots are distinct, so an inner join does the same.
+        near = likely_matches(others, slots, f"xxhash64({self._key}, slot)").join(slots, [self._key, "slot"])
+        return rows.where(is_spanned).unionByName(near.select(*rows.columns))
 
     def outside(self, rows: DataFrame, time: str, reach: int) -> DataFrame:
         """All other rows."""
-        return self._match(rows, time, reach, "left_anti")
+        is_spanned = f"{self._key} IS NOT NULL AND {self._is_spanned(time, reach)}"
+        others = self._slotted(rows.where(f"({is_spanned}) IS NOT TRUE"), time)
+        return others.join(self._slots.where(f"distance <= {reach}"), [self._key, "slot"], "left_anti").drop("slot")
 
-    def _match(self, rows: DataFrame, time: str, reach: int, how: str) -> DataFrame:
-        slots = self._slots.where(f"distance <= {reach}")
-        return self._slotted(rows, time).join(slots, [self._key, "slot"], how).drop("slot")
+    def _span(self, first: date, last: date) -> tuple[int, int]:
+        """The first and last slot of a stretch of days."""
+        end = last - _EPOCH + timedelta(days=1, microseconds=-1)
+        return (first - _EPOCH) // self._width, end // self._width
+
+    def _is_spanned(self, time: str, reach: int) -> str:
+        def start(slot: int) -> str:
+            return from_epoch_micros(f"{slot * in_micros(self._width)}L")
+
+        spans = (f"{time} >= {start(low - reach)} AND {time} < {start(high + reach + 1)}" for low, high in self._spans)
+        return f"({' OR '.join(spans) or 'false'})"
 
     def _slotted(self, rows: DataFrame, time: str) -> DataFrame:
         return rows.selectExpr("*", f"{time_bucket(epoch_micros(time), self._width)} AS slot")
+
+
+def _stretches(days: Collection[date]) -> list[list[date]]:
+    """The first and last day of each run of consecutive days, the longest run first."""
+    runs: list[list[date]] = []
+    for day in sorted(days):
+        if runs and (day - runs[-1][1]).days == 1:
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+    return sorted(runs, key=lambda run: run[0] - run[1])

@@ -70,3 +70,8 @@ def test_the_passes_of_a_rank_do_not_move_a_row_per_edge(spark):
     ranks = personalized_rank(edges, spark.sql("SELECT 'a0' AS node, 1D AS rank"), passes=2, damping=0.5)
     assert shuffled_rows(spark, ranks.collect) < 30_000
     assert ranks.selectExpr("sum(rank)").first()[0] == pytest.approx(1)
+
+
+def test_days_that_are_all_new_are_not_sifted_slot_by_slot(spark, warehouse, facts):
+    store_facts(warehouse, facts, "load")
+    assert 0 < shuffled_rows(spark, lambda: monitors.AmountGuessingAlerts().update(warehouse, "load")) < 1.1 * FACTS

@@ -56,6 +56,18 @@ def test_a_late_fact_completes_a_chain_and_a_later_one_breaks_it(deliver, wareho
     assert guessing.read(warehouse).isEmpty() and windows.read(warehouse).isEmpty()
 
 
+def test_a_chain_is_followed_between_a_new_day_and_a_day_with_one_late_fact(deliver, warehouse):
+    (guessing,) = watching = [monitors.AmountGuessingAlerts()]
+    attempts = [("a", "23:50", 1, "900"), ("c", "23:58", 1, "700"), ("b", "23:55", 2, "800")]
+    first, second, late = (payment(key, at(1, clock), *rest, oper_result="REJECT") for key, clock, *rest in attempts)
+    deliver(watching, transactions=[first, second])
+    deliver(watching, transactions=[late, payment("d", at(2, "00:10"), 2, "600")])
+    assert ids(guessing.read(warehouse)) == "abcd"
+
+    deliver(watching, transactions=[payment("x", at(1, "23:56"), 3, "5000")])
+    assert guessing.read(warehouse).isEmpty()
+
+
 def test_a_late_fact_joins_two_sessions_and_finds_its_partners(spark, deliver, warehouse):
     sessions, cities = watching = [monitors.CardSessions(), monitors.DifferentCitiesAlerts()]
     sync_bank(warehouse, one_client_bank(spark), day(1))
