@@ -189,7 +189,8 @@ class DifferentCitiesAlerts(Monitor):
             return located.selectExpr("trans_id", "passport", "trans_date", "terminal_city", "trans_day")
 
         table, window = self._table(warehouse), self.settings.city_window
-        vicinity = Vicinity(uses(_new_facts(warehouse, load_id)), "passport", window, reach=1)
+        whole_days = _mostly_new_days(warehouse, load_id)
+        vicinity = Vicinity(uses(_new_facts(warehouse, load_id)), "passport", window, reach=1, whole_days=whole_days)
         nearby = vicinity.inside(uses(_facts_of(warehouse, vicinity.days)), "trans_date", reach=1)
         flagged = flag_different_cities(materialize(nearby), window).where(_REPORTABLE)
         alerts = flagged.join(table.read_partitions(vicinity.days), ["trans_id", "passport"], "left_anti")

@@ -1,5 +1,6 @@
 """How many rows the jobs move between tasks when no table is small enough to be broadcast."""
 
+from datetime import timedelta
 from uuid import uuid4
 
 import pytest
@@ -8,6 +9,7 @@ from cardvigil.loads.transactions import store_facts
 from cardvigil.operators.graphs import personalized_rank
 from cardvigil.plans.bank import sync_bank
 from cardvigil.plans.retraction import account_for_changes
+from cardvigil.rules.cities import flag_different_cities
 from cardvigil.runtime.session import session_settings
 from cardvigil.streaming import monitors
 from tests.made_up import day, one_client_bank
@@ -75,3 +77,12 @@ def test_the_passes_of_a_rank_do_not_move_a_row_per_edge(spark):
 def test_days_that_are_all_new_are_not_sifted_slot_by_slot(spark, warehouse, facts):
     store_facts(warehouse, facts, "load")
     assert 0 < shuffled_rows(spark, lambda: monitors.AmountGuessingAlerts().update(warehouse, "load")) < 1.1 * FACTS
+
+
+def test_uses_without_a_partner_are_not_shuffled_to_meet_the_suspects(spark, facts):
+    uses = facts.selectExpr(
+        "trans_id", "trans_date", "IF(trans_id = '1', '0', trans_id) AS passport", "trans_id AS terminal_city"
+    )
+    flagged = flag_different_cities(uses, timedelta(hours=1))
+    assert shuffled_rows(spark, flagged.collect) < FACTS / 10
+    assert_same_rows(rows_of(flagged, "trans_id"), [("0",), ("1",)])
