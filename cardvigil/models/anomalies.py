@@ -8,6 +8,7 @@ card with little history sensible ones, and makes scores comparable between card
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardvigil.functions.amounts import IS_REJECT
 from cardvigil.functions.times import is_night
@@ -21,6 +22,9 @@ from cardvigil.warehouse.table import Table
 # The habits of all cards weigh as much as this many of a card's own facts.
 PRIOR_FACTS = 5
 
+# A card is scored in several shards if it has more than one in so many facts. That bounds the number of such cards.
+_SHARDS = 1024
+
 _MIN_VARIANCE = 0.05
 _MIN_CHANCE = 0.001
 _LONGEST_PAUSE_SECONDS = 86_400
@@ -90,14 +94,27 @@ def score(warehouse: Warehouse, observed: DataFrame) -> DataFrame:
         rarity("reject", "usual_reject"),
         rarity("terminal_city IS NOT NULL", "(nvl(visits, 0) + 0.5D) / (nvl(facts, 0) + 0.5D)"),
     ]
+    observed, cards, places = _sharded(observed, cards, places)
     return (
-        observed.join(cards, "card_key", "left")
-        .join(places, ["card_key", "terminal_city"], "left")
+        observed.join(cards, ["card_key", "shard"], "left")
+        .join(places, ["card_key", "shard", "terminal_city"], "left")
         .selectExpr("*", *habits)
         .selectExpr("trans_id", "card_key", f"{' + '.join(surprises)} AS anomaly_score")
     )
 
 
+def _sharded(observed: DataFrame, cards: DataFrame, places: DataFrame) -> tuple[DataFrame, ...]:
+    """Deal a busy card's facts out to shards, and repeat its habits for each, so that no task sorts them all."""
+    per_shard = cards.selectExpr(f"greatest(sum(facts) DIV {_SHARDS}, {_SHARDS})").first()[0]
+    busy = F.broadcast(cards.selectExpr("card_key", f"facts DIV {per_shard} AS last_shard").where("last_shard > 0"))
+
+    def with_shard(rows: DataFrame, shard: str) -> DataFrame:
+        return rows.join(busy, "card_key", "left").selectExpr(*rows.columns, f"{shard} AS shard")
+
+    learned = (with_shard(rows, "explode(sequence(0, nvl(last_shard, 0)))").hint("merge") for rows in (cards, places))
+    return with_shard(observed, "pmod(xxhash64(trans_id), nvl(last_shard, 0) + 1)"), *learned
+
+
 def _tail_surprise(deviation: str) -> str:
     """Minus the logarithm of the chance of so many standard deviations or more, by the logistic curve."""
     return f"ln(1 + exp(1.7D * {deviation}))"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from cardvigil.dataset import Dataset
 from cardvigil.loads.transactions import stored_among
+from cardvigil.models import anomalies
 from cardvigil.operators import bloom
 from cardvigil.operators.skew import splittable
 from cardvigil.plans.backfill import backfill
@@ -108,3 +109,18 @@ def test_neither_clients_nor_the_forms_of_their_names_are_broadcast(spark, awkwa
 
 def test_owners_are_linked_without_broadcasting_a_bank_table(spark, awkward_folder):
     assert "Broadcast" not in plan_of(Dataset(spark, awkward_folder).owners())
+
+
+def test_a_pooled_card_is_scored_in_many_tasks(spark, warehouse, skewed):
+    traits = "'Омск' AS terminal_city", "1D AS log_amt", "1D AS log_pause", "false AS night", "false AS reject"
+    observed = skewed.selectExpr("text AS trans_id", "string(key) AS card_key", *traits)
+    anomalies.learn(warehouse, observed)
+    as_if_huge = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, as_if_huge):
+        scored = anomalies.score(warehouse, observed).selectExpr("*", "spark_partition_id() AS task")
+        tasks = rows_of(scored.where("card_key = '0'"), "task", "anomaly_score")
+    assert tasks.total() == 30_000 and max(tasks.values()) < 15_000
+    assert len({score for _, score in tasks}) == 1
