@@ -13,7 +13,7 @@ from cardvigil.plans.feeds import finish_load, open_load, store_load
 from cardvigil.runtime.concurrency import together
 from cardvigil.runtime.filesystem import Folder
 from cardvigil.runtime.frames import ddl, union_all
-from cardvigil.runtime.scratch import scratch_scope
+from cardvigil.runtime.scratch import COMPACT, scratch_scope
 from cardvigil.specs import FEEDS
 from cardvigil.streaming.monitors import Monitor
 from cardvigil.warehouse.layout import Warehouse
@@ -28,7 +28,7 @@ def land(rows: DataFrame, landing: str) -> None:
     That takes storage on which renaming a folder is atomic; elsewhere, land while the stream is stopped.
     """
     folder, name = Folder(rows.sparkSession, landing), f"delivery-{uuid4().hex}"
-    rows.write.parquet(f"{folder.location}/_{name}")
+    rows.write.options(**COMPACT).parquet(f"{folder.location}/_{name}")
     folder.publish(f"_{name}", name)
 
 

@@ -282,15 +282,18 @@ class CardSessions(Monitor):
 
     def update(self, warehouse: Warehouse, load_id: str) -> None:
         new = _new_facts(warehouse, load_id).where("card_key IS NOT NULL AND trans_date IS NOT NULL")
-        touched = materialize(new.selectExpr("card_key", "trans_day AS day").distinct())
-        first_day = touched.selectExpr("min(day)").first()[0]
+        first_day = new.selectExpr("min(trans_day)").first()[0]
         if first_day is None:
             return
         table = self._table(warehouse)
         stored = table.read_partitions([day for day in table.days() if first_day - day < self.gap + timedelta(days=1)])
+        last_end = day_literal(max(table.days(), default=date.min))
+        early = new.where(f"date(trans_date - {interval(self.gap)}) <= {last_end}")
+        touched = materialize(early.selectExpr("card_key", "trans_day AS day").distinct())
         in_reach = days_between(f"start_dt - {interval(self.gap)}", f"end_dt + {interval(self.gap)}")
-        nearby = stored.selectExpr("*", f"explode({in_reach}) AS day").join(touched, ["card_key", "day"], "left_semi")
-        reopened = materialize(nearby.drop("day").distinct())
+        by_day = stored.selectExpr("*", f"explode({in_reach}) AS day")
+        likely = likely_matches(by_day, touched, "xxhash64(card_key, day)")
+        reopened = materialize(likely.join(touched, ["card_key", "day"]).drop("day").distinct())
         pieces = reopened.unionByName(self._dated(self._singles(new)))
 
         max_gap, sums = self.gap - timedelta(microseconds=1), ["transactions", "rejects", "success_amt"]

@@ -86,3 +86,12 @@ def test_uses_without_a_partner_are_not_shuffled_to_meet_the_suspects(spark, fac
     flagged = flag_different_cities(uses, timedelta(hours=1))
     assert shuffled_rows(spark, flagged.collect) < FACTS / 10
     assert_same_rows(rows_of(flagged, "trans_id"), [("0",), ("1",)])
+
+
+def test_one_late_fact_does_not_shuffle_the_sessions_of_later_days(spark, warehouse, facts):
+    sessions = monitors.CardSessions()
+    store_facts(warehouse, facts.where("day(trans_date) > 1"), "load")
+    sessions.update(warehouse, "load")
+    store_facts(warehouse, facts.where("trans_id = '0'"), "late")
+    assert shuffled_rows(spark, lambda: sessions.update(warehouse, "late")) < FACTS / 10
+    assert sessions.read(warehouse).count() == warehouse.transactions.read().count()
