@@ -65,9 +65,10 @@ def transaction_features(facts: DataFrame, cities: DataFrame) -> DataFrame:
             "nvl(terminal_city, '') AS city",
         )
     )
-    by_card = Timeline(located, ["card"], "trans_date", "trans_id").with_trailing_sums(_CARD_SUMS)
-    by_card = materialize(by_card.selectExpr("* EXCEPT (micros, previous_micros)", "micros - previous_micros AS pause"))
-    by_city = Timeline(by_card, ["card", "city"], "trans_date", "trans_id").with_trailing_sums(_CITY_SUMS)
-    return by_city.selectExpr(
+    by_city = Timeline(located, ["card", "city"], "trans_date", "trans_id").with_trailing_sums(_CITY_SUMS)
+    by_city = materialize(by_city.drop("micros", "previous_micros"))
+    # The card's many sums come last, so that they are neither stored nor shuffled.
+    by_card = Timeline(by_city, ["card"], "trans_date", "trans_id").with_trailing_sums(_CARD_SUMS)
+    return by_card.selectExpr("*", "micros - previous_micros AS pause").selectExpr(
         "trans_id", "trans_date", *(f"double({value}) AS {name}" for name, value in FEATURES.items())
     )

@@ -11,6 +11,7 @@ from cardvigil.functions.times import midnight
 from cardvigil.models import anomalies, forecast, scoring, segments
 from cardvigil.models.features import transaction_features
 from cardvigil.models.rule_mining import mine_rules
+from cardvigil.operators.bloom import likely_matches
 from cardvigil.rules.screening import Evidence, Screening
 from cardvigil.runtime.concurrency import together
 from cardvigil.runtime.scratch import materialize, materialize_all
@@ -63,4 +64,5 @@ def fraud_rule_mining(spark: SparkSession, sf_dir: str, split: date = SPLIT) ->
     hits, features = together(
         spark, Screening.since(evidence).hits, lambda: transaction_features(evidence.facts, evidence.cities)
     )
-    return mine_rules(features.join(data.verdicts(), "trans_id").join(hits, "trans_id", "left_anti"), split)
+    unflagged = materialize(data.verdicts().join(hits, "trans_id", "left_anti"))
+    return mine_rules(likely_matches(features, unflagged, "trans_id").join(unflagged, "trans_id"), split)

@@ -6,6 +6,7 @@ from uuid import uuid4
 import pytest
 
 from cardvigil.loads.transactions import store_facts
+from cardvigil.models.features import transaction_features
 from cardvigil.operators.graphs import personalized_rank
 from cardvigil.plans.bank import sync_bank
 from cardvigil.plans.retraction import account_for_changes
@@ -95,3 +96,11 @@ def test_one_late_fact_does_not_shuffle_the_sessions_of_later_days(spark, wareho
     store_facts(warehouse, facts.where("trans_id = '0'"), "late")
     assert shuffled_rows(spark, lambda: sessions.update(warehouse, "late")) < FACTS / 10
     assert sessions.read(warehouse).count() == warehouse.transactions.read().count()
+
+
+def test_the_sums_of_a_card_are_not_stored_between_the_passes_of_the_features(spark, facts):
+    cities = spark.sql("SELECT 'T1' AS terminal, 'Омск' AS terminal_city")
+    features = transaction_features(facts.where("int(trans_id) < 3").selectExpr("*", "'card' AS card_key"), cities)
+    assert "count_24h" not in spark.read.parquet(*features.inputFiles()).columns
+    found = rows_of(features, "trans_id", "count_24h", "earlier_in_city", "60 * minutes_since_previous")
+    assert_same_rows(found, [("0", 0.0, 0.0, None), ("1", 1.0, 1.0, 10.0), ("2", 2.0, 2.0, 10.0)])
