@@ -24,9 +24,11 @@ SPLIT = date(2024, 2, 22)
 def fraud_score_model(spark: SparkSession, sf_dir: str, split: date = SPLIT) -> DataFrame:
     """A fraud score for each transaction since the split, learned from the verdicts given before it."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.temporary(spark)
-    features = materialize(transaction_features(data.facts(), materialize(data.cities())))
+    is_new = f"trans_date >= {midnight(split)}"
+    features = transaction_features(data.facts(), materialize(data.cities()))
+    features = materialize(likely_matches(features, data.verdicts(), "trans_id", spare=is_new))
     scoring.train(warehouse, features, data.verdicts(), split)
-    return scoring.score(warehouse, features.where(f"trans_date >= {midnight(split)}"))
+    return scoring.score(warehouse, features.where(is_new))
 
 
 def transaction_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from uuid import uuid4
 import pytest
 
 from cardvigil.loads.transactions import store_facts
+from cardvigil.models import scoring
 from cardvigil.models.features import transaction_features
 from cardvigil.operators.graphs import personalized_rank
 from cardvigil.plans.bank import sync_bank
@@ -104,3 +105,9 @@ def test_the_sums_of_a_card_are_not_stored_between_the_passes_of_the_features(sp
     assert "count_24h" not in spark.read.parquet(*features.inputFiles()).columns
     found = rows_of(features, "trans_id", "count_24h", "earlier_in_city", "60 * minutes_since_previous")
     assert_same_rows(found, [("0", 0.0, 0.0, None), ("1", 1.0, 1.0, 10.0), ("2", 2.0, 2.0, 10.0)])
+
+
+def test_training_does_not_shuffle_the_features_that_have_no_verdict(spark, warehouse, facts):
+    verdicts = spark.range(50).selectExpr("string(id) AS trans_id", "DATE '2024-02-05' review_date", "id < 5 is_fraud")
+    assert shuffled_rows(spark, lambda: scoring.train(warehouse, facts, verdicts, day(1))) < FACTS / 10
+    assert_same_rows(rows_of(scoring.model_log(warehouse).read(), "held_out_verdicts", "held_out_frauds"), [(50, 5)])

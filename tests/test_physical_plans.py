@@ -124,3 +124,9 @@ def test_a_pooled_card_is_scored_in_many_tasks(spark, warehouse, skewed):
         tasks = rows_of(scored.where("card_key = '0'"), "task", "anomaly_score")
     assert tasks.total() == 30_000 and max(tasks.values()) < 15_000
     assert len({score for _, score in tasks}) == 1
+
+
+def test_thinning_spares_rows_that_have_no_match(spark):
+    rows = spark.range(3000).selectExpr("id AS number", "nullif(id, 2995) AS id")
+    kept = rows_of(bloom.likely_matches(rows, spark.range(0, 3000, 50), "id", spare="number >= 2900"), "number")
+    assert all(kept[number,] == 1 for number in {*range(0, 3000, 50), *range(2900, 3000)}) and kept.total() < 200
