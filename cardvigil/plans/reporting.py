@@ -104,8 +104,12 @@ def report_days(
 
 
 def _evidence(warehouse: Warehouse, in_reach: Collection[date], load_id: str | None) -> Evidence:
-    """The warehouse as the rules see it: rows of the given load count only from their own date."""
+    """The warehouse as the rules see it: rows of the given load count only from their own date.
+
+    The blacklist grows with the bank and is far larger than its compressed files suggest, so it isn't broadcast.
+    """
     is_new = f"load_id = {quoted(load_id)}" if load_id else "false"
+    entries = warehouse.blacklist.read().hint("merge")
 
     def facts() -> DataFrame:
         stored = warehouse.transactions.read_partitions(in_reach)
@@ -120,11 +124,11 @@ def _evidence(warehouse: Warehouse, in_reach: Collection[date], load_id: str | N
 
     def blacklist() -> DataFrame:
         period = (f"IF({is_new}, batch_date, {DAWN}) AS effective_from", f"{DUSK} AS effective_to")
-        return warehouse.blacklist.read().selectExpr("passport_num", "entry_dt", *period)
+        return entries.selectExpr("passport_num", "entry_dt", *period)
 
     def passport_holders() -> DataFrame:
         cards, accounts, clients = (warehouse.history(spec).read() for spec in (CARDS, ACCOUNTS, CLIENTS))
-        holders = with_listing(link_owners(current(cards), accounts, clients), warehouse.blacklist.read())
+        holders = with_listing(link_owners(current(cards), accounts, clients), entries)
         return materialize(holders.where("is_listed"))
 
     def owners() -> DataFrame:

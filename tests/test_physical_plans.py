@@ -7,17 +7,20 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cardvigil.dataset import Dataset
+from cardvigil.loads.blacklist import load_blacklist
 from cardvigil.loads.transactions import stored_among
 from cardvigil.models import anomalies
 from cardvigil.operators import bloom
 from cardvigil.operators.skew import splittable
+from cardvigil.plans import reporting
 from cardvigil.plans.backfill import backfill
 from cardvigil.quality.duplicates import same_people
+from cardvigil.rules.documents import match_entries
 from cardvigil.rules.guessing import falling_runs, flag_in_runs
 from cardvigil.runtime.frames import small_frame, summarize
 from cardvigil.runtime.scratch import materialize
 from cardvigil.runtime.session import session_settings
-from cardvigil.specs import CLIENTS
+from cardvigil.specs import BLACKLIST_FEED, CLIENTS
 from tests.made_up import at, day
 from tests.support import rows_of
 
@@ -130,3 +133,12 @@ def test_thinning_spares_rows_that_have_no_match(spark):
     rows = spark.range(3000).selectExpr("id AS number", "nullif(id, 2995) AS id")
     kept = rows_of(bloom.likely_matches(rows, spark.range(0, 3000, 50), "id", spare="number >= 2900"), "number")
     assert all(kept[number,] == 1 for number in {*range(0, 3000, 50), *range(2900, 3000)}) and kept.total() < 200
+
+
+def test_a_report_meets_the_stored_blacklist_without_broadcasting_it(spark, warehouse):
+    listed = small_frame(spark, [("made-up passport", day(1), day(1))], BLACKLIST_FEED.delivery_columns)
+    load_blacklist(warehouse, listed, "load")
+    columns = {"passport": "string", "trans_date": "timestamp_ntz", "lookup_day": "date", "passport_valid_to": "date"}
+    uses = small_frame(spark, [("made-up passport", at(2), day(2), None), ("another", at(2), day(2), None)], columns)
+    matches = match_entries(uses, reporting._evidence(warehouse, [], "load").blacklist)
+    assert "Broadcast" not in plan_of(matches) and matches.count() == 1
