@@ -5,7 +5,7 @@ from uuid import uuid4
 
 import pytest
 
-from cardvigil.loads.transactions import store_facts
+from cardvigil.loads.transactions import store_facts, transaction_facts
 from cardvigil.models import scoring
 from cardvigil.models.features import transaction_features
 from cardvigil.operators.graphs import personalized_rank
@@ -111,3 +111,14 @@ def test_training_does_not_shuffle_the_features_that_have_no_verdict(spark, ware
     verdicts = spark.range(50).selectExpr("string(id) AS trans_id", "DATE '2024-02-05' review_date", "id < 5 is_fraud")
     assert shuffled_rows(spark, lambda: scoring.train(warehouse, facts, verdicts, day(1))) < FACTS / 10
     assert_same_rows(rows_of(scoring.model_log(warehouse).read(), "held_out_verdicts", "held_out_frauds"), [(50, 5)])
+
+
+def test_of_transactions_that_were_sent_once_only_the_ids_are_shuffled(spark, facts):
+    names = {"trans_id": "transaction_id", "trans_date": "transaction_date", "batch_date": "file_date"}
+    rows = facts.withColumnsRenamed(names).selectExpr("* EXCEPT (amt)", "string(amt) AS amount")
+    delivered = rows.union(rows.where("int(transaction_id) < 100"))
+
+    def load():
+        assert transaction_facts(delivered).count() == FACTS
+
+    assert shuffled_rows(spark, load) < 1.1 * FACTS
