@@ -122,3 +122,15 @@ def test_of_transactions_that_were_sent_once_only_the_ids_are_shuffled(spark, fa
         assert transaction_facts(delivered).count() == FACTS
 
     assert shuffled_rows(spark, load) < 1.1 * FACTS
+
+
+def test_passports_that_stay_in_one_city_are_not_shuffled_slot_by_slot(spark, facts):
+    uses = facts.selectExpr(
+        "trans_id", "trans_date", "int(trans_id) % 100 AS passport", "string(trans_id = '2900') AS terminal_city"
+    )
+
+    def flag():
+        flagged = rows_of(flag_different_cities(uses, timedelta(hours=1)), "int(trans_id)")
+        assert_same_rows(flagged, [(number,) for number in range(2600, 3300, 100)])
+
+    assert shuffled_rows(spark, flag) < FACTS / 10
