@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cardvigil.dataset import Dataset
+from cardvigil.functions.times import from_epoch_micros
 from cardvigil.loads.blacklist import load_blacklist
 from cardvigil.loads.transactions import stored_among
 from cardvigil.models import anomalies
 from cardvigil.operators import bloom
 from cardvigil.operators.skew import splittable
+from cardvigil.operators.timeline import Timeline
 from cardvigil.plans import reporting
 from cardvigil.plans.backfill import backfill
 from cardvigil.quality.duplicates import same_people
@@ -142,3 +144,11 @@ def test_a_report_meets_the_stored_blacklist_without_broadcasting_it(spark, ware
     uses = small_frame(spark, [("made-up passport", at(2), day(2), None), ("another", at(2), day(2), None)], columns)
     matches = match_entries(uses, reporting._evidence(warehouse, [], "load").blacklist)
     assert "Broadcast" not in plan_of(matches) and matches.count() == 1
+
+
+def test_trailing_sums_generate_no_method_that_is_too_long_for_the_jvm_to_compile(spark, skewed, capsys):
+    rows = materialize(skewed.selectExpr("*", f"{from_epoch_micros('1000 * crc32(text)')} AS time"))
+    sums = {f"count_{hours}h": ("1", timedelta(hours=hours)) for hours in range(1, 8)}
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "200"}):
+        Timeline(rows, ["key"], "time", "text").with_trailing_sums(sums).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
