@@ -10,6 +10,7 @@ from cardvigil.dataset import Dataset
 from cardvigil.functions.times import from_epoch_micros
 from cardvigil.loads.blacklist import load_blacklist
 from cardvigil.loads.transactions import stored_among
+from cardvigil.loads.validation import prepare
 from cardvigil.models import anomalies
 from cardvigil.operators import bloom
 from cardvigil.operators.skew import splittable
@@ -22,7 +23,7 @@ from cardvigil.rules.guessing import falling_runs, flag_in_runs
 from cardvigil.runtime.frames import small_frame, summarize
 from cardvigil.runtime.scratch import materialize
 from cardvigil.runtime.session import session_settings
-from cardvigil.specs import BLACKLIST_FEED, CLIENTS
+from cardvigil.specs import BLACKLIST_FEED, CLIENTS, TRANSACTION_FEED
 from tests.made_up import at, day
 from tests.support import rows_of
 
@@ -152,3 +153,8 @@ def test_trailing_sums_generate_no_method_that_is_too_long_for_the_jvm_to_compil
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "200"}):
         Timeline(rows, ["key"], "time", "text").with_trailing_sums(sums).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_the_amount_of_a_valid_row_is_parsed_once(spark, awkward_folder):
+    prepared = prepare(Dataset(spark, awkward_folder).feed("transactions"), TRANSACTION_FEED)
+    assert plan_of(prepared.where("problem IS NULL").select("amt")).count("regexp_replace") == 1
