@@ -250,8 +250,12 @@ class TerminalRejectWindows(Monitor):
             .selectExpr("*", "explode(array(slot - 1, slot)) AS first_slot")
             .selectExpr("*", f"{from_epoch_micros(f'first_slot * {in_micros(self.slide)}')} AS window_start")
         )
+        # Rejects are few, so they are counted first. Only the windows with enough of them are totalled.
+        rejects = in_windows.where(IS_REJECT) if self.min_rejects > 0 else in_windows
+        counts = summarize(rejects, ["terminal", "first_slot"], "count(*) AS rejects")
+        piled_up = materialize(counts.where(f"rejects >= {self.min_rejects}"))
         return summarize(
-            in_windows,
+            likely_matches(in_windows, piled_up, "xxhash64(terminal, first_slot)"),
             ["terminal", "window_start"],
             "count(*) AS transactions",
             f"count_if({IS_REJECT}) AS rejects",

@@ -134,3 +134,13 @@ def test_passports_that_stay_in_one_city_are_not_shuffled_slot_by_slot(spark, fa
         assert_same_rows(flagged, [(number,) for number in range(2600, 3300, 100)])
 
     assert shuffled_rows(spark, flag) < FACTS / 10
+
+
+def test_windows_with_few_rejects_are_not_shuffled(spark, warehouse, facts):
+    result = "IF(int(trans_id) < 3, 'REJECT', 'SUCCESS') AS oper_result"
+    facts = facts.selectExpr("* EXCEPT (terminal, oper_result)", "string(int(trans_id) DIV 4) AS terminal", result)
+    store_facts(warehouse, facts, "load")
+    windows = monitors.TerminalRejectWindows()
+    assert shuffled_rows(spark, lambda: windows.update(warehouse, "load")) < FACTS / 10
+    found = rows_of(windows.read(warehouse), "terminal", "transactions", "rejects", "rejected_amt")
+    assert_same_rows(found, [("0", 4, 3, 30)] * 2)
