@@ -139,10 +139,10 @@ def test_thinning_spares_rows_that_have_no_match(spark):
 
 
 def test_a_report_meets_the_stored_blacklist_without_broadcasting_it(spark, warehouse):
-    listed = small_frame(spark, [("made-up passport", day(1), day(1))], BLACKLIST_FEED.delivery_columns)
+    listed = small_frame(spark, [("made-up", day(1), day(1))], BLACKLIST_FEED.delivery_columns)
     load_blacklist(warehouse, listed, "load")
     columns = {"passport": "string", "trans_date": "timestamp_ntz", "lookup_day": "date", "passport_valid_to": "date"}
-    uses = small_frame(spark, [("made-up passport", at(2), day(2), None), ("another", at(2), day(2), None)], columns)
+    uses = small_frame(spark, [("made-up", at(2), day(2), None), ("another", at(2), day(2), None)], columns)
     matches = match_entries(uses, reporting._evidence(warehouse, [], "load").blacklist)
     assert "Broadcast" not in plan_of(matches) and matches.count() == 1
 
