@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from cardvigil.loads.blacklist import load_blacklist
 from cardvigil.rules.screening import Evidence, Screening
 from cardvigil.runtime.scratch import materialize
 from tests.made_up import day
@@ -45,3 +46,17 @@ def test_a_report_does_not_collect_the_owners(spark):
         assert_same_rows(rows_of(alerts, "fio"), [("7",)] * 2)
 
     assert largest_result(spark, report) < FEW_BYTES
+
+
+def test_loading_a_blacklist_collects_neither_its_entries_nor_the_stored_ones(spark, warehouse):
+    # Made-up passports, of which the second list has one more.
+    entries = spark.range(0, ROWS, numPartitions=2).selectExpr(
+        "id", "left(md5(string(id)), 11) AS passport", "DATE '2024-01-01' AS entry_date"
+    )
+
+    def load():
+        load_blacklist(warehouse, entries.where("id > 0").selectExpr("*", "DATE '2024-02-01' AS file_date"), "first")
+        load_blacklist(warehouse, entries.selectExpr("*", "DATE '2024-02-02' AS file_date"), "second")
+
+    assert largest_result(spark, load) < FEW_BYTES
+    assert rows_of(warehouse.blacklist.read(), "batch_date") == {(day(1),): ROWS - 1, (day(2),): 1}
