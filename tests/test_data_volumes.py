@@ -5,7 +5,7 @@ from uuid import uuid4
 
 import pytest
 
-from cardvigil.loads.transactions import store_facts, transaction_facts
+from cardvigil.loads.transactions import load_transactions, store_facts, transaction_facts
 from cardvigil.models import scoring
 from cardvigil.models.features import transaction_features
 from cardvigil.operators.graphs import personalized_rank
@@ -124,6 +124,14 @@ def test_of_transactions_that_were_sent_once_only_the_ids_are_shuffled(spark, fa
     assert shuffled_rows(spark, load) < 1.1 * FACTS
 
 
+def test_a_load_shuffles_whole_transactions_only_to_store_them(spark, warehouse, facts):
+    names = {"trans_id": "transaction_id", "trans_date": "transaction_date", "batch_date": "file_date"}
+    rows = facts.withColumnsRenamed(names).selectExpr("* EXCEPT (amt)", "string(amt) AS amount")
+    delivered = rows.union(rows.where("int(transaction_id) < 100"))
+    assert shuffled_rows(spark, lambda: load_transactions(warehouse, delivered, "load")) < 2.2 * FACTS
+    assert warehouse.transactions.read().count() == FACTS and warehouse.quarantine.is_empty()
+
+
 def test_passports_that_stay_in_one_city_are_not_shuffled_slot_by_slot(spark, facts):
     uses = facts.selectExpr(
         "trans_id", "trans_date", "int(trans_id) % 100 AS passport", "string(trans_id = '2900') AS terminal_city"
