@@ -67,14 +67,17 @@ def intakes(
 
     last_seen = "max_by(struct(size_bytes, stamp, digest), entry_no) AS known"
     known = summarize(warehouse.file_log.read(), ["file_path"], last_seen)
-    listed = classify(inbox.listing().join(known, "file_path", "left"), file_patterns(warehouse.feeds))
+    listing = inbox.listing()
+    # The log grows with the inbox. Broadcasting it pays only if the files' contents would be shuffled otherwise.
+    known = known if "file_bytes" in listing.columns else known.hint("merge")
+    listed = classify(listing.join(known, "file_path", "left"), file_patterns(warehouse.feeds))
     is_reread = f"{_READY} AND batch_date >= {day_literal(reread_since)}" if reread_since else "false"
     candidates = listed.where(f"{_LOOKS_NEW} OR {is_reread}")
     blocks = materialize(inbox.contents(candidates.where(_READY)), _LARGE_CELLS)
     digest = "sha2(to_json(sort_array(collect_list(struct(block_no, sha2(file_bytes, 256))))), 256) AS content"
     files = materialize(
         candidates.drop("file_bytes")
-        .join(summarize(blocks, ["file_path"], digest), "file_path", "left")
+        .join(summarize(blocks, ["file_path"], digest).hint("merge"), "file_path", "left")
         .withColumn("digest", F.expr("nvl(content, string(size_bytes))"))
         .withColumn("status", F.expr("IF(digest = known.digest, 'unchanged', status)"))
         .withColumn("due", F.expr(f"IF({_READY}, batch_date, NULL)"))

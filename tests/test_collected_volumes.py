@@ -3,8 +3,10 @@
 from uuid import uuid4
 
 from cardvigil.loads.blacklist import load_blacklist
+from cardvigil.plans.intake import consume, intakes
 from cardvigil.rules.screening import Evidence, Screening
 from cardvigil.runtime.scratch import materialize
+from cardvigil.sources.inbox import FolderInbox
 from tests.made_up import day
 from tests.support import assert_same_rows, rows_of
 
@@ -60,3 +62,18 @@ def test_loading_a_blacklist_collects_neither_its_entries_nor_the_stored_ones(sp
 
     assert largest_result(spark, load) < FEW_BYTES
     assert rows_of(warehouse.blacklist.read(), "batch_date") == {(day(1),): ROWS - 1, (day(2),): 1}
+
+
+def test_looking_for_new_files_does_not_collect_the_file_log(spark, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/transactions_01022024.txt").write_text("made up for the test")
+    inbox = FolderInbox(spark, str(tmp_path / "inbox"))
+    (first,) = intakes(warehouse, inbox)
+    paths = spark.range(0, ROWS, numPartitions=2).selectExpr("md5(string(id)) AS file_path")
+    consume(warehouse, paths.crossJoin(first.files.drop("file_path")), first.load_id)
+
+    def look():
+        (second,) = intakes(warehouse, inbox)
+        assert_same_rows(rows_of(second.files, "file_path"), [("transactions_01022024.txt",)])
+
+    assert largest_result(spark, look) < FEW_BYTES
