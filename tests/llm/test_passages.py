@@ -3,11 +3,13 @@
 from itertools import combinations, product
 from random import Random
 
+import numpy as np
 import pytest
 
 from cardvigil.llm import holders, queries
 from cardvigil.llm.chaining import Match, align, chain
 from cardvigil.llm.passages import PassageSettings, cut_repeated_passages, repeated_passages
+from cardvigil.llm.surroundings import Aligner
 from tests.llm.corpus import cluttered, documents, edited, keyed, prose, sample
 from tests.support import assert_same_rows, data_folder, rows_of
 
@@ -60,6 +62,24 @@ def assert_real(passages, texts, size=50):
         assert edit_distance(own, source) <= row.edits <= 0.2 * min(len(own), len(source))
 
 
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the pairs of texts that are tested or aligned in the search of the remaining words."""
+    pairs = spark.sparkContext.accumulator(0)
+
+    class CountingAligner(Aligner):
+        def share_enough_words(self, texts, sources):
+            pairs.add(len(texts) * len(sources))
+            return super().share_enough_words(texts, sources)
+
+        def passages(self, texts, sources, is_wanted):
+            pairs.add(len(texts))
+            return super().passages(texts, sources, is_wanted)
+
+    monkeypatch.setattr("cardvigil.llm.passages.Aligner", CountingAligner)
+    return pairs
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_first_chain_is_the_best_one(seed):
     random = Random(seed)
@@ -149,6 +169,34 @@ def test_a_source_is_found_among_more_holders_than_a_tile_takes_and_in_any_pass(
     assert passages == [(many + 1, 500, 0, 57, 0, 57, 1), (many + 3, many + 2, 0, 57, 0, 57, 1)]
 
 
+def test_the_holders_of_a_common_line_are_not_compared_pair_by_pair(spark, compared):
+    # Every fourth word after the line is changed, so only the line's own seeds lead from a copy to its source.
+    line, many, sources = prose(1, 13), 17_000, (3, 9000, 16_900)
+    texts = [prose(100_000 + n, 5) + line + prose(200_000 + n, 40) for n in range(many)]
+    texts += [replaced(texts[source][5:], range(13, 53, 4)) for source in sources]
+    passages = sorted(map(tuple, repeated_passages(documents(spark, texts)).collect()))
+    assert passages == [(many + n, source, 0, 53, 5, 58, 10) for n, source in enumerate(sources)]
+    assert 0 < compared.value < many
+
+
+def test_texts_that_share_seeds_by_chance_are_hardly_compared(spark, compared):
+    texts = [prose(number, 200, vocabulary=40) for number in range(500)]
+    assert repeated_passages(documents(spark, texts)).isEmpty()
+    assert compared.value < 10
+
+
+@pytest.mark.parametrize("identity", [0.7, 0.8, 0.9])
+def test_the_quick_test_passes_every_pair_that_has_a_passage(identity):
+    settings = PassageSettings(min_words=20, min_identity=identity)
+    aligner = Aligner(settings, settings.certain_seed_words)
+    rows = np.random.default_rng(1).integers(2, 30, (120, 2 * aligner.reach + aligner.seed_words), np.uint32)
+    rows[:, aligner.reach : aligner.reach + int(20 * identity) - 2] = np.arange(100, 98 + int(20 * identity))
+    texts, sources = rows[:60], rows[60:]
+    found = [row for row, _ in aligner.passages(texts.repeat(60, axis=0), np.tile(sources, (60, 1)), lambda _: True)]
+    passed = aligner.share_enough_words(texts, sources).ravel()
+    assert found and passed[found].all() and not passed.all()
+
+
 @pytest.mark.parametrize(("identity", "words"), [(0.5, 1), (0.8, 4), (0.9, 8), (1, 50)])
 def test_the_seed_length_follows_from_what_a_passage_is(identity, words):
     assert PassageSettings(min_identity=identity).certain_seed_words == words
